@@ -160,7 +160,8 @@ def forecast_area_prices(
     series = require_fields(area_prices, *AREA_SERIES).select(
         *AREA_MONTH, F.col("mean_unit_value").cast("double").alias("price")
     )
-    return ridge.forecast_next_month(series, AREA_SERIES, settings).select(
+    outlooks = ridge.forecast_next_month(series, AREA_SERIES, settings)
+    return outlooks.where(F.col("n_train_months") >= settings.min_train).select(
         *AREA_SERIES,
         "forecast_month",
         denoised(F.col("forecast_price")).alias("forecast_unit_value"),

@@ -1,0 +1,29 @@
+"""Finding a ready-made query by its name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricelens.queries import (
+    dashboard,
+    forecasting,
+    insights,
+    loading,
+    merging,
+    models,
+    quality,
+    streams,
+)
+
+_MODULES = (loading, models, quality, forecasting, dashboard, insights, merging, streams)
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the query modules, under its own name."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

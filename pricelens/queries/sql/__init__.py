@@ -52,23 +52,23 @@ def names() -> frozenset[str]:
 def statement(name: str) -> str:
     """One self-contained statement, with the files that it builds on as common table expressions.
 
-    A line ``-- with A from B`` in the named file makes all of them read ``B`` in place of ``A``.
+    A line ``-- with A from B`` in a file makes everything it builds on read ``B`` for ``A``.
     """
-    replacements = dict(_REPLACEMENT.findall(_text(name)))
     definitions: dict[str, str] = {}
 
-    def define(relation: str) -> None:
-        text = _text(relation)
-        for replaced, replacement in replacements.items():
-            if relation != replacement:
-                text = re.sub(rf"\b(FROM|JOIN)\s+{replaced}\b", rf"\1 {replacement}", text)
+    def define_inputs(text: str) -> str:
         for used in _RELATION.findall(text):
             if used in names() and used not in definitions:
-                define(used)
-        definitions[relation] = f"{relation} AS (\n{_expand(text)})"
-
-    define(name)
-    return "WITH " + ",\n".join(definitions.values()) + f"\nSELECT * FROM {name}"
+                replaces_inputs = _REPLACEMENT.search(_text(used))
+                body = statement(used) if replaces_inputs else define_inputs(_text(used))
+                definitions[used] = body
+        return _expand(text)
+
+    for replaced, replacement in _REPLACEMENT.findall(_text(name)):
+        definitions[replaced] = define_inputs(f"SELECT * FROM {replacement}\n")
+    query = define_inputs(_text(name))
+    inputs = ",\n".join(f"{used} AS (\n{body})" for used, body in definitions.items())
+    return f"WITH {inputs}\nSELECT * FROM (\n{query})" if inputs else query
 
 
 def _text(name: str) -> str:

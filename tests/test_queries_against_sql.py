@@ -1,0 +1,17 @@
+"""Every query whose result SQL can state returns what DuckDB returns."""
+
+import pytest
+
+from pricelens.queries import sql
+from pricelens.queries.catalog import available_queries
+from tests.compare import assert_same_rows, read_inputs, run_sql
+
+QUERIES = {name: query for name, query in available_queries().items() if name in sql.names()}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_sql(spark, data_root, name):
+    data_dir = data_root / "sf0.01"
+    expected = run_sql(name, read_inputs(data_dir))
+    assert expected.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, str(data_dir)), expected)
