@@ -1 +1,5 @@
-"""Column expressions: parsing, cleaning, dates and exact decimal arithmetic."""
+"""Column expressions: parsing, cleaning, dates and exact decimal arithmetic.
+
+A parameter typed ``str`` takes a column name or any SQL expression. The helpers that the staging
+models use dozens of times are written as SQL text, which reaches the JVM in a single call.
+"""

@@ -11,20 +11,23 @@ _PLAIN_DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)\s*+\z"
 _SCIENTIFIC_DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)[eE][+-]?+\d++\s*+\z"
 
 
-def safe_integer(text: Column) -> Column:
+def safe_integer(text: str) -> Column:
     """Read an optional sign and ASCII digits as a 64-bit integer: ``07`` is 7, ``7.0`` null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS bigint) END")
 
 
-def safe_decimal(text: Column) -> Column:
+def safe_decimal(text: str) -> Column:
     """Read a plain or scientific number as an amount, rounding halves away from zero."""
     # Rescaling a number like 1e-999999999 as a decimal would stall the task.
-    vanishes = text.try_cast("double") == 0
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(AMOUNT)).when(
-        text.rlike(_SCIENTIFIC_DECIMAL), F.when(vanishes, "0").otherwise(text).try_cast(AMOUNT)
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN try_cast({text} AS {AMOUNT})
+            WHEN {text} RLIKE r'{_SCIENTIFIC_DECIMAL}'
+                THEN try_cast(if(try_cast({text} AS double) = 0, '0', {text}) AS {AMOUNT})
+        END"""
     )
 
 
-def safe_flag(text: Column) -> Column:
+def safe_flag(text: str) -> Column:
     """True for the word ``true`` in any case; false for anything else, null included."""
-    return F.coalesce(text.rlike(r"^(?i)true\z"), F.lit(False))
+    return F.expr(rf"coalesce({text} RLIKE r'^(?i)true\z', false)")

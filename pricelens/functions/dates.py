@@ -9,22 +9,25 @@ MONTHLY_PERIODS = tuple(f"M{month:02d}" for month in range(1, 13))
 _SECONDS_PER_DAY = 86_400
 
 
-def is_monthly_period(period: Column) -> Column:
+def is_monthly_period(period: str) -> Column:
     """True for exactly ``M01`` to ``M12``; false for anything else, null included."""
-    return period.isNotNull() & period.isin(*MONTHLY_PERIODS)
+    return F.expr(f"{period} IS NOT NULL AND {period} IN {MONTHLY_PERIODS}")
 
 
-def period_month(period: Column) -> Column:
+def period_month(period: str) -> Column:
     """The month number of a monthly period."""
-    return F.substring(period, 2, 2).try_cast("long")
+    return F.expr(f"try_cast(substring({period}, 2) AS bigint)")
 
 
-def month_key(year: Column, month: Column) -> Column:
+def month_key(year: str, month: str) -> Column:
     """First day of a month, or null when a part is missing. An impossible month fails the job."""
-    possible = year.between(1, 9999) & month.between(1, 12)
-    complaint = F.format_string("impossible month: year %d, month %d", year, month)
-    return F.when(possible, F.make_date(year.cast("int"), month.cast("int"), F.lit(1))).when(
-        year.isNotNull() & month.isNotNull(), F.raise_error(complaint)
+    return F.expr(
+        f"""CASE
+            WHEN {year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12
+                THEN make_date(int({year}), int({month}), 1)
+            WHEN {year} IS NOT NULL AND {month} IS NOT NULL
+                THEN raise_error(concat('impossible month: year ', {year}, ', month ', {month}))
+        END"""
     )
 
 

@@ -8,22 +8,22 @@
   variant, whose cast nulls only that element.
 * Asked for a string, it returns an object or array as its JSON text, which looks just like a
   string that starts with a bracket. Such strings are therefore tagged before the parse, with a
-  character that Unicode reserves for a program's own use. ``json_scalar``, ``json_subtree`` and
+  character that Unicode reserves for a program's own use. The ``json_`` helpers and
   ``variant_to_json`` take the tag off, so read parsed text through them.
 
 Unquoted fractions are read with double precision, as JSON producers write them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "mistyped",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'mistyped'
+)"""
 _STRING_TAG = chr(0xFDD0)
 
 # The first character of a JSON value tells its type. Numbers are what is left.
@@ -32,90 +32,95 @@ _JSON_TYPES = """map(
 )"""
 
 
-def text_fields(names: Sequence[str]) -> str:
+def text_fields(names: Iterable[str]) -> str:
     """A field list for ``parse_object`` that reads each named key as text."""
     return ", ".join(f"`{name}` string" for name in names)
 
 
-def parse_object(payload: Column, fields: str) -> Column:
+def parse_object(payload: str, fields: str) -> Column:
     """The given fields of a JSON object as a struct; null unless it is one well-formed object."""
-    return _parse(payload, f"struct<{fields}>")
+    return F.expr(_parsed(payload, f"struct<{fields}>"))
 
 
-def parse_array(payload: Column, fields: str) -> Column:
+def parse_array(payload: str, fields: str) -> Column:
     """The given fields of each object in a JSON array; null unless it is one well-formed array."""
-    return _parse(payload, f"array<struct<{fields}>>")
+    return F.expr(_parsed(payload, f"array<struct<{fields}>>"))
 
 
-def json_scalar(value: Column) -> Column:
+def json_scalar(value: str) -> Column:
     """The text of a parsed string, number or boolean; null for an object or array."""
-    return F.when(~_is_container(value), _untagged(value))
+    return F.expr(f"if({_is_container(value)}, NULL, {_untagged(value)})")
 
 
-def json_subtree(value: Column, payload: Column, path: Column) -> Column:
+def json_subtree(value: str, payload: str, path: str) -> Column:
     """A parsed value as JSON text; null when it is missing or null.
 
     Parsing drops the quotes of a string, so the rare scalar is read again from ``path``.
     """
-    scalar = F.to_json(F.try_variant_get(F.try_parse_json(payload), path, "variant"))
-    return F.when(_is_container(value), _untagged(value)).when(value.isNotNull(), scalar)
+    return F.expr(_as_json(value, payload, f"'{path}'"))
 
 
-def variant_to_json(value: Column) -> Column:
-    """JSON text of a field parsed as ``variant``, which tells a null from a missing key."""
-    return _untagged(F.to_json(value))
+def json_elements(values: str, payload: str, path: str) -> Column:
+    """The JSON text of each element of the array at ``path``, once parsed as ``array<string>``."""
+    element = _as_json("element", payload, f"concat('{path}[', i, ']')")
+    return F.expr(f"transform({values}, (element, i) -> coalesce({element}, 'null'))")
 
 
-def json_string(text: Column) -> Column:
-    """Text as a quoted and escaped JSON string."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+def variant_to_json(value: str) -> Column:
+    """JSON text of a field parsed as ``variant``, which tells a null from a missing key."""
+    return F.expr(f"replace(to_json({value}), '{_STRING_TAG}')")
 
 
-def field_count(payload: Column) -> Column:
+def field_count(payload: str) -> Column:
     """The number of top-level keys of a JSON object; 0 for any other value."""
-    return F.coalesce(F.array_size(F.json_object_keys(payload)), F.lit(0)).cast("long")
+    return F.expr(f"bigint(coalesce(array_size(json_object_keys({payload})), 0))")
 
 
-def typed_keys(payload: Column) -> Column:
+def typed_keys(payload: str) -> Column:
     """The ``field_name`` and ``json_type`` of each top-level key; null unless it is an object."""
-
-    def describe(entry: Column) -> Column:
-        kind = F.try_element_at(F.expr(_JSON_TYPES), F.substring(F.to_json(entry["value"]), 1, 1))
-        return F.struct(
-            _untagged(entry["key"]).alias("field_name"),
-            F.coalesce(kind, F.lit("number")).alias("json_type"),
-        )
-
-    entries = F.map_entries(_parse(payload, "map<string, variant>"))
-    return F.array_distinct(F.transform(entries, describe))
+    return F.expr(
+        f"""transform(map_entries({_parsed(payload, "map<string, variant>")}), entry -> struct(
+            {_untagged("entry.key")} AS field_name,
+            coalesce({_JSON_TYPES}[left(to_json(entry.value), 1)], 'number') AS json_type
+        ))"""
+    )
 
 
-def _parse(payload: Column, data_type: str) -> Column:
-    envelope = F.concat(F.lit('{"values":['), _tagged(payload), F.lit('],"reached_end":true}'))
-    values_type = f"array<{data_type}>"
-    schema = f"values {values_type}, reached_end boolean, mistyped string"
+def _parsed(payload: str, data_type: str) -> str:
+    envelope = f"""concat('{{"items":[', {_tagged(payload)}, '],"reached_end":true}}')"""
+    schema = f"items array<{data_type}>, reached_end boolean, mistyped string"
+    reread = f"try_variant_get(try_parse_json({envelope}), '$.items', 'array<{data_type}>')"
+    # Each lambda names a value, so that it is computed once however often it is used.
+    return f"""transform(
+        transform(array(from_json({envelope}, '{schema}', {_STRICT_JSON})), parsed -> CASE
+            WHEN parsed.reached_end IS NOT TRUE THEN NULL
+            WHEN parsed.mistyped IS NULL THEN parsed.items
+            ELSE coalesce({reread}, parsed.items)
+        END),
+        items -> if(size(items) = 1, items[0], NULL)
+    )[0]"""
 
-    def unpack(parsed: Column) -> Column:
-        reread = F.try_variant_get(F.try_parse_json(envelope), "$.values", values_type)
-        values = F.when(parsed["mistyped"].isNull(), parsed["values"]).otherwise(
-            F.coalesce(reread, parsed["values"])
-        )
-        return F.when(parsed["reached_end"] & (F.size(values) == 1), F.get(values, 0))
 
-    # Passing the result through a lambda keeps Spark from parsing once for each use of it.
-    return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), unpack)[0]
+def _as_json(value: str, payload: str, path: str) -> str:
+    return f"""CASE
+        WHEN {_is_container(value)} THEN {_untagged(value)}
+        WHEN {value} IS NOT NULL THEN to_json(try_variant_get(try_parse_json({payload}), {path}))
+    END"""
 
 
-def _is_container(value: Column) -> Column:
-    return value.startswith("{") | value.startswith("[")
+def _is_container(value: str) -> str:
+    return f"(startswith({value}, '{{') OR startswith({value}, '['))"
 
 
-def _tagged(payload: Column) -> Column:
+def _tagged(payload: str) -> str:
     # A closing quote is never followed by an opening bracket, so this only touches strings.
-    for bracket in "{[":
-        payload = F.replace(payload, F.lit(f'"{bracket}'), F.lit(f'"{_STRING_TAG}{bracket}'))
-    return payload
+    # Few payloads have such a string, and looking is far cheaper than replacing.
+    return rf"""if(
+        contains({payload}, '"{{') OR contains({payload}, '"[') OR contains({payload}, r'\u00'),
+        regexp_replace({payload}, r'"(?=[{{\[]|\\u00[57][bB])', '"{_STRING_TAG}'),
+        {payload}
+    )"""
 
 
-def _untagged(text: Column) -> Column:
-    return F.replace(text, F.lit(_STRING_TAG))
+def _untagged(text: str) -> str:
+    return f"if(contains({text}, '{_STRING_TAG}'), replace({text}, '{_STRING_TAG}'), {text})"

@@ -102,6 +102,13 @@ def publish_lookups(warehouse: Warehouse, crosswalk: DataFrame, items: DataFrame
     )
 
 
+def register_published(warehouse: Warehouse) -> None:
+    """Enter the tables that earlier sessions published into this session's catalog."""
+    for table in _STORED.values():
+        if version := warehouse.current(table):
+            warehouse.register(table, version)
+
+
 def read_published(warehouse: Warehouse, name: str) -> DataFrame:
     """A raw table, lookup, staging view or analytics table, by name."""
     return warehouse.read(_STORED[name]) if name in _STORED else warehouse.read_view(name)

@@ -77,6 +77,8 @@ def refresh_tables(
         "derived_tables": lambda: build.build_models(warehouse, build.DERIVED_TABLES),
     }
     progress = RunProgress(warehouse, resume)
+    if resume:
+        build.register_published(warehouse)
     for stage in STAGES:
         if stage == "base_tables":
             # Views end with their session, so a resumed run needs them published again.

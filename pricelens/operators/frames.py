@@ -1,16 +1,22 @@
 """Small helpers for shaping DataFrames."""
 
 import functools
-import operator
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.runtime import parallelism
+
 # By default Spark cuts files into splits of no less than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows, which the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return functools.reduce(
@@ -31,7 +37,7 @@ def with_constants(rows: DataFrame, **constants) -> DataFrame:
 
 def require_fields(rows: DataFrame, *columns: str) -> DataFrame:
     """Drop the rows in which any of the columns is null, with filters that reach the scan."""
-    return rows.where(functools.reduce(operator.and_, (F.col(c).isNotNull() for c in columns)))
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -41,8 +47,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     column, which repeats a JSON parse several times. It does not copy out of a generator.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(fields)))
+    return rows.select("*", F.inline(F.array(fields)))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -50,12 +55,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_small_scan(scan: DataFrame, *by: str) -> DataFrame:
-    """Share a scan among all cores if its files are too small for Spark to split that far.
+def spread_if_small(rows: DataFrame, *by: str | Column) -> DataFrame:
+    """Share rows among all cores if they are too few for Spark to split them by itself.
 
-    A few compressed megabytes can hold seconds of JSON parsing. A large scan is left as it is.
+    A few compressed megabytes can hold seconds of parsing. Anything larger is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(scan) >= cores * _SMALLEST_SPLIT_BYTES // 2:
-        return scan
-    return scan.repartition(cores, *by)
+    if estimated_bytes(rows) > _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(parallelism(rows.sparkSession), *by)

@@ -17,7 +17,7 @@ def null_safe_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which null keys match each other."""
     renamed = {key: f"right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -27,6 +27,16 @@ def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return kept.unionByName(new.select(*stored.columns))
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Write out the small side of a join, and broadcast it if its real size allows.
+
+    The other side, however skewed, then needs no shuffle. Beyond the limit the join is shuffled,
+    and adaptive execution splits its hot keys.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_LIMIT_BYTES else stored
+
+
 def fan_out_join(
     facts: DataFrame,
     lookup: DataFrame,

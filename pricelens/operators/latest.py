@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.runtime import materialize
+from pricelens.operators.joins import as_lookup
 
 # The fetch time in a landed file's name, such as 20250714T091152Z, and the text around it.
 _STAMPED_NAME = r"(?s)^(.*?)([0-9]{8}T[0-9]{6}Z)(.*)\z"
@@ -32,15 +32,11 @@ def latest_snapshot(rows: DataFrame) -> DataFrame:
 
     A file's feed is its name without the fetch time. A name without one is always kept.
     """
-    return rows.join(superseded_files(rows), "source_file", "left_anti")
+    return rows.join(as_lookup(superseded_files(rows)), "source_file", "left_anti")
 
 
 def superseded_files(rows: DataFrame) -> DataFrame:
-    """The ``source_file`` names for which a later fetch of the same feed exists.
-
-    The list is written out, so that Spark can broadcast it on its real size instead of
-    shuffling the rows that it filters.
-    """
+    """The ``source_file`` names for which a later fetch of the same feed exists."""
     files = (
         rows.select("source_file")
         .distinct()
@@ -52,4 +48,4 @@ def superseded_files(rows: DataFrame) -> DataFrame:
     )
     newest = files.groupBy("feed").agg(F.max("stamp").alias("newest_stamp"))
     superseded = F.nullif("stamp", F.lit("")) < F.col("newest_stamp")
-    return materialize(files.join(newest, "feed").where(superseded).select("source_file"))
+    return files.join(newest, "feed").where(superseded).select("source_file")

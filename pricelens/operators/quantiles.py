@@ -37,8 +37,8 @@ def exact_quantiles(
     )
     candidates = null_safe_join(
         binned.drop(*labels), _locate(bins, keys, fractions, labels), [*keys, "bin"]
-    )
-    ascending = Window.partitionBy(*keys, "bin", "quantile").orderBy(value)
+    ).repartition(*keys)
+    ascending = Window.partitionBy(*keys, "quantile").orderBy(value)
     reached = candidates.withColumn("seen", F.sum("count").over(ascending)).where(
         F.col("seen") >= F.col("position_in_bin")
     )
@@ -75,17 +75,12 @@ def _locate(
         F.sum("in_bin").over(whole_group).alias("total"),
         *(F.min(label).over(whole_group).alias(label) for label in labels),
     )
-    positions = (
-        F.struct(
-            F.lit(name).alias("quantile"),
-            (F.ceil(F.col("total") * q.numerator / q.denominator) - F.col("before_bin")).alias(
-                "position_in_bin"
-            ),
-        )
+    positions = ", ".join(
+        f"'{name}', ceil(total * {q.numerator} / {q.denominator}) - before_bin"
         for name, q in fractions.items()
     )
     return (
-        running.select("*", F.inline(F.array(*positions)))
-        .where(F.col("position_in_bin").between(1, F.col("in_bin")))
+        running.selectExpr("*", f"explode(map({positions})) AS (quantile, position_in_bin)")
+        .where("position_in_bin BETWEEN 1 AND in_bin")
         .drop("in_bin", "before_bin")
     )

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.arithmetic import percent_error
-from pricelens.functions.dates import next_month
 
 # sin(2 * pi * k / 12), written so that months with equal sines get identical doubles.
 _QUARTER_WAVE = (0.0, 0.5, math.sqrt(3) / 2)
@@ -75,18 +74,17 @@ def expanding_moments(series: DataFrame, keys: Sequence[str], holdout: int) -> D
     ``n_months`` counts the prices so far. ``target_month`` is the month to predict next, and
     ``actual`` is its price, null after the last row.
     """
-    in_time = Window.partitionBy(*keys).orderBy("month_date")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    following_month = F.lead("month_date").over(in_time)
-    moments = with_features(series, keys).select(
+    in_time = f"PARTITION BY {', '.join(keys)} ORDER BY month_date"
+    so_far = f"{in_time} ROWS UNBOUNDED PRECEDING"
+    moments = with_features(series, keys).selectExpr(
         *series.columns,
-        F.count("*").over(so_far).alias("n_months"),
-        F.coalesce(following_month, next_month(F.col("month_date"))).alias("target_month"),
-        F.lead("price").over(in_time).alias("actual"),
-        F.lead("month_date", holdout + 1).over(in_time).isNull().alias("near_end"),
-        *(F.avg(name).over(so_far).alias(f"mean_{x}") for x, name in _VARIABLES.items()),
+        f"count(*) OVER ({so_far}) AS n_months",
+        f"coalesce(lead(month_date) OVER ({in_time}), add_months(month_date, 1)) AS target_month",
+        f"lead(price) OVER ({in_time}) AS actual",
+        f"lead(month_date, {holdout + 1}) OVER ({in_time}) IS NULL AS near_end",
+        *(f"avg({name}) OVER ({so_far}) AS mean_{x}" for x, name in _VARIABLES.items()),
         *(
-            F.covar_pop(_VARIABLES[x], _VARIABLES[y]).over(so_far).alias(f"cov_{x}{y}")
+            f"covar_pop({_VARIABLES[x]}, {_VARIABLES[y]}) OVER ({so_far}) AS cov_{x}{y}"
             for x, y in _COVARIANCES
         ),
     )

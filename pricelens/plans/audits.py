@@ -9,11 +9,11 @@ from pricelens.functions.arithmetic import exactly, ratio
 from pricelens.functions.casts import safe_decimal, safe_integer
 from pricelens.functions.dates import is_monthly_period, utc_date
 from pricelens.functions.payloads import json_scalar, parse_object, typed_keys
-from pricelens.operators.frames import compute_once, union_all
+from pricelens.operators.frames import compute_once, spread_if_small, union_all
 from pricelens.plans import staging
 from pricelens.runtime import materialize
 from pricelens.sources.feeds import FOOD_PAGES, PRICE_WORKBOOKS, SERIES_RESPONSES, Feed
-from pricelens.sources.landing import file_text
+from pricelens.sources.landing import with_text
 from pricelens.tables import AREA_MONTH, RAW_NUTRITION, RAW_PRICES_BLS, RAW_PRICES_FMAP, Table
 
 # 2 ** 14 registers give a standard error of about 0.8 %.
@@ -25,22 +25,21 @@ def payload_audit(pages: DataFrame, responses: DataFrame, workbooks: DataFrame)
 
     Workbooks are not opened, and no file fails the audit.
     """
-    document = F.col("document")
     return union_all(
         [
             _audit_documents(
                 pages,
                 FOOD_PAGES,
                 "foods array<string>, totalPages string",
-                food_count=_length(document["foods"]),
-                total_pages=safe_integer(document["totalPages"]),
+                food_count=_length("document.foods"),
+                total_pages=safe_integer("document.totalPages"),
             ),
             _audit_documents(
                 responses,
                 SERIES_RESPONSES,
                 "Results struct<series array<string>>, status string",
-                series_count=_length(document["Results"]["series"]),
-                status=F.coalesce(json_scalar(document["status"]), F.lit("?")),
+                series_count=_length("document.Results.series"),
+                status=F.coalesce(json_scalar("document.status"), F.lit("?")),
             ),
             workbooks.select(*_inventory(PRICE_WORKBOOKS, F.lit(False))),
         ]
@@ -54,15 +53,18 @@ def payload_field_profile(raw_foods: DataFrame, raw_worksheets: DataFrame) -> Da
         .when(staging.in_index_workbook(), "supplemental")
         .otherwise("main")
     )
-    payloads = raw_foods.select(F.lit("food").alias("payload_kind"), "raw_json").union(
-        raw_worksheets.select(worksheet_kind, "raw_json")
+    payloads = union_all(
+        spread_if_small(raw, "raw_json").select(kind.alias("payload_kind"), "raw_json")
+        for raw, kind in [(raw_foods, F.lit("food")), (raw_worksheets, worksheet_kind)]
     )
-    # Every payload also gives one nameless field, so that the same pass counts the payloads.
-    fields = F.concat(F.coalesce(typed_keys(F.col("raw_json")), F.array()), F.array(F.lit(None)))
+    # Payloads come in few shapes, so shapes are counted first and only then taken apart. Each
+    # also gives one nameless field, so that the same pass counts the payloads.
+    shapes = payloads.groupBy("payload_kind", typed_keys("raw_json").alias("shape")).count()
+    fields = F.expr("concat(array_distinct(coalesce(shape, array())), array(NULL))")
     counts = materialize(
-        payloads.select("payload_kind", F.inline(fields))
+        shapes.select("payload_kind", "count", F.inline(fields))
         .groupBy("payload_kind", "field_name", "json_type")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )
     nameless = F.col("field_name").isNull()
     totals = counts.where(nameless).select("payload_kind", F.col("row_count").alias("kind_rows"))
@@ -73,10 +75,10 @@ def staging_row_accounting(
     raw_foods: DataFrame, raw_observations: DataFrame, raw_worksheets: DataFrame
 ) -> DataFrame:
     """How many rows of each raw table staging keeps, supersedes or drops, and why."""
-    unusable_observation = F.when(~is_monthly_period(F.col("period")), "not_monthly").when(
-        safe_decimal(F.col("value")).isNull(), "no_price"
+    unusable_observation = F.when(~is_monthly_period("period"), "not_monthly").when(
+        safe_decimal("value").isNull(), "no_price"
     )
-    observation_key = F.struct("series_id", safe_integer(F.col("year")).alias("year"), "period")
+    observation_key = F.struct("series_id", safe_integer("year").alias("year"), "period")
 
     price_field = {"mean_unit_value": staging.PRICE_FIELDS["mean_unit_value"]}
     records = staging.read_worksheet_fields(raw_worksheets, price_field)
@@ -103,13 +105,13 @@ def load_fault_counts(raw_observations: DataFrame, items: DataFrame) -> DataFram
     """
     price = F.col("price")
     faults = {
-        "non_monthly_rows": ~is_monthly_period(F.col("period")),
+        "non_monthly_rows": ~is_monthly_period("period"),
         "unpriced_rows": price.isNull(),
         "negative_rows": price < 0,
     }
     unlabelled_rows = F.when(F.col("is_listed"), 0).otherwise(F.col("row_count"))
     return (
-        compute_once(raw_observations, price=safe_decimal(F.col("value")))
+        compute_once(raw_observations, price=safe_decimal("value"))
         .groupBy(utc_date(F.col("loaded_at")).alias("load_date"), "series_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -161,7 +163,7 @@ def distinct_keys_approx(raw_foods: DataFrame, raw_observations: DataFrame) -> D
     )
 
 
-def _length(array: Column) -> Column:
+def _length(array: str) -> Column:
     return F.zeroifnull(F.array_size(array)).cast("long")
 
 
@@ -173,9 +175,9 @@ def _inventory(feed: Feed, is_malformed: Column) -> list[Column]:
 
 
 def _audit_documents(files: DataFrame, feed: Feed, fields: str, **findings: Column) -> DataFrame:
-    document = F.when(F.col("source_file").endswith(feed.suffix), parse_object(file_text(), fields))
+    document = F.when(F.col("source_file").endswith(feed.suffix), parse_object("text", fields))
     is_ready = F.col("document").isNotNull()
-    return compute_once(files, document=document).select(
+    return compute_once(with_text(files), document=document).select(
         *_inventory(feed, ~is_ready),
         *(F.when(is_ready, finding).alias(name) for name, finding in findings.items()),
     )

@@ -70,10 +70,10 @@ def crosswalk_change_effect(
         .when(old != new, "remapped")
         .otherwise("same")
     )
+    old_targets = category_targets(old_crosswalk).toDF("efpg_code", "old_category")
+    new_targets = category_targets(new_crosswalk).toDF("efpg_code", "new_category")
     return (
-        category_targets(old_crosswalk)
-        .toDF("efpg_code", "old_category")
-        .join(category_targets(new_crosswalk).toDF("efpg_code", "new_category"), "efpg_code", "full")
+        old_targets.join(new_targets, "efpg_code", "full")
         .withColumn("change", change)
         .join(effect, "efpg_code", "left")
         .fillna(0, ["old_rows", "new_rows", "reranked_rows"])

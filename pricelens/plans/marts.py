@@ -48,14 +48,14 @@ def unnest_nutrients(foods: DataFrame) -> DataFrame:
     """One row per entry of a food's nutrient array that has a number and a readable value."""
     fields = text_fields(["nutrientNumber", "nutrientName", "unitName", "value"])
     entries = foods.select(
-        "fdc_id", "food_category", F.inline(parse_array(F.col("food_nutrients"), fields))
+        "fdc_id", "food_category", F.inline(parse_array("food_nutrients", fields))
     )
-    typed = compute_once(entries, amount_per_100g=safe_decimal(F.col("value"))).select(
+    typed = compute_once(entries, amount_per_100g=safe_decimal("value")).select(
         "fdc_id",
         "food_category",
-        json_scalar(F.col("nutrientNumber")).alias("nutrient_number"),
-        json_scalar(F.col("nutrientName")).alias("nutrient_name"),
-        json_scalar(F.col("unitName")).alias("unit"),
+        json_scalar("nutrientNumber").alias("nutrient_number"),
+        json_scalar("nutrientName").alias("nutrient_name"),
+        json_scalar("unitName").alias("unit"),
         "amount_per_100g",
     )
     return require_fields(typed, "nutrient_number", "amount_per_100g")

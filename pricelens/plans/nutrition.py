@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.arithmetic import exactly, per_dollar
 from pricelens.functions.dates import month_index
-from pricelens.operators.frames import compute_once, require_fields
-from pricelens.operators.joins import null_safe_join
+from pricelens.operators.frames import require_fields
+from pricelens.operators.joins import as_lookup, null_safe_join
 from pricelens.operators.latest import top_per_group
 from pricelens.operators.quantiles import exact_quantiles
 from pricelens.plans.marts import apply_crosswalk, fan_out_nutrients, mapped_categories
@@ -79,10 +79,10 @@ def top_foods_per_dollar(
     a price, and only its ``count`` richest can place, so no others are paired with prices.
     """
     by_amount = [F.desc("amount_per_100g"), F.asc("fdc_id")]
-    foods = require_fields(values, "fdc_id").where(
+    foods = require_fields(mapped_categories(values, crosswalk), "fdc_id").where(
         nutrient.matches() & (F.col("amount_per_100g") > 0)
     )
-    richest = top_per_group(mapped_categories(foods, crosswalk), ["food_category"], by_amount, count)
+    richest = top_per_group(foods, ["food_category"], by_amount, count)
     priced = require_fields(area_prices, "region_code").where(F.col("mean_unit_value") > 0)
     cheapest = top_per_group(
         apply_crosswalk(priced, crosswalk),
@@ -121,13 +121,13 @@ def nutrient_outlier_foods(values: DataFrame) -> DataFrame:
         QUARTILES,
     )
     q1, q3, amount = F.col("q1"), F.col("q3"), F.col("amount_per_100g")
-    fences = compute_once(
-        quartiles,
-        low_fence=exactly(lambda low, high: low - 3 * (high - low), q1, q3),
-        high_fence=exactly(lambda low, high: high + 3 * (high - low), q1, q3),
+    fences = quartiles.select(
+        "*",
+        exactly(lambda low, high: low - 3 * (high - low), q1, q3).alias("low_fence"),
+        exactly(lambda low, high: high + 3 * (high - low), q1, q3).alias("high_fence"),
     )
     side = F.when(amount < F.col("low_fence"), "low").when(amount > F.col("high_fence"), "high")
-    judged = null_safe_join(values, fences, CATEGORY_NUTRIENT).select(
+    judged = null_safe_join(values, as_lookup(fences), CATEGORY_NUTRIENT).select(
         "fdc_id",
         *NUTRIENT,
         "food_category",

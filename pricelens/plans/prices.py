@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.arithmetic import denoised, exactly, percent_change
 from pricelens.functions.dates import month_index, next_month
 from pricelens.operators.frames import require_fields
+from pricelens.operators.joins import as_lookup
 from pricelens.operators.latest import keep_latest
 from pricelens.operators.panel import estimate_gaps
 from pricelens.operators.quantiles import approximate_quantiles
@@ -83,7 +84,7 @@ def regional_price_premium(area_prices: DataFrame) -> DataFrame:
     log_ratio = F.log(regional.cast("double") / national.cast("double"))
     return (
         prices.where(~is_national)
-        .join(benchmarks, ["efpg_code", "month_date"])
+        .join(as_lookup(benchmarks), ["efpg_code", "month_date"])
         .groupBy(*REGION_MONTH)
         .agg(
             F.count("*").alias("category_count"),

@@ -15,7 +15,7 @@ from pricelens.functions.casts import safe_decimal, safe_flag, safe_integer
 from pricelens.functions.dates import is_monthly_period, month_key, period_month
 from pricelens.functions.payloads import json_scalar, json_subtree, parse_object, text_fields
 from pricelens.functions.text import blank_to_null, normalize_label, null_sentinels
-from pricelens.operators.frames import compute_once, require_fields
+from pricelens.operators.frames import compute_once, require_fields, spread_if_small
 from pricelens.operators.latest import keep_latest
 from pricelens.tables import AREA_MONTH, BLS_SERIES_ITEMS, FCT_BLS_PRICES, SERIES_MONTH
 
@@ -30,7 +30,7 @@ NO_CATEGORY = ("", "not included in a food category", "not in a food category")
 DATA_SHEET = "Data"
 INDEX_WORKBOOK_MARK = "supplemental"
 
-Fields = Mapping[str, tuple[str, Callable[[Column], Column]]]
+Fields = Mapping[str, tuple[str, Callable[[str], Column]]]
 
 # Staged column: the worksheet header that it comes from, and how the cell is read.
 KEY_FIELDS: Fields = {
@@ -60,19 +60,18 @@ INDEX_FIELDS: Fields = {
 
 def stg_nutrition(raw: DataFrame) -> DataFrame:
     """One clean row per food id. Only the winning version of each food is parsed."""
-    return clean_foods(keep_latest(raw, ["fdc_id"], FOOD_VERSION))
+    return clean_foods(keep_latest(spread_if_small(raw, "fdc_id"), ["fdc_id"], FOOD_VERSION))
 
 
 def clean_foods(raw: DataFrame) -> DataFrame:
     """Type raw foods row by row, and give each a normalised category to join on."""
-    payload = F.col("raw_json")
     fields = text_fields(["description", "dataType", "foodCategory", "foodNutrients"])
-    category = normalize_label(json_scalar(F.col("food.foodCategory")))
-    nutrients = json_subtree(F.col("food.foodNutrients"), payload, F.lit("$.foodNutrients"))
-    return compute_once(raw, food=parse_object(payload, fields)).select(
+    category = normalize_label(json_scalar("food.foodCategory"))
+    nutrients = json_subtree("food.foodNutrients", "raw_json", "$.foodNutrients")
+    return compute_once(raw, food=parse_object("raw_json", fields)).select(
         "fdc_id",
-        blank_to_null(json_scalar(F.col("food.description"))).alias("description"),
-        blank_to_null(json_scalar(F.col("food.dataType"))).alias("data_type"),
+        blank_to_null(json_scalar("food.description")).alias("description"),
+        blank_to_null(json_scalar("food.dataType")).alias("data_type"),
         null_sentinels(category, NO_CATEGORY).alias("food_category"),
         nutrients.alias("food_nutrients"),
     )
@@ -91,13 +90,14 @@ def series_prices(raw: DataFrame) -> DataFrame:
 
 def priced_observations(raw: DataFrame) -> DataFrame:
     """Every monthly observation that has a readable price, typed, revisions included."""
-    priced = compute_once(filter_monthly_periods(raw), price_usd=safe_decimal(F.col("value")))
+    monthly = spread_if_small(filter_monthly_periods(raw), "series_id", "year", "period")
+    priced = compute_once(monthly, price_usd=safe_decimal("value"))
     return require_fields(priced, "price_usd").select(
         "series_id",
-        safe_integer(F.col("year")).alias("year"),
-        period_month(F.col("period")).alias("month_num"),
+        safe_integer("year").alias("year"),
+        period_month("period").alias("month_num"),
         "price_usd",
-        safe_flag(F.col("latest")).alias("is_latest"),
+        safe_flag("latest").alias("is_latest"),
         "loaded_at",
         "source_file",
     )
@@ -105,7 +105,7 @@ def priced_observations(raw: DataFrame) -> DataFrame:
 
 def filter_monthly_periods(raw: DataFrame) -> DataFrame:
     """Drop annual averages and any other period that is not a calendar month."""
-    return raw.where(is_monthly_period(F.col("period")))
+    return raw.where(is_monthly_period("period"))
 
 
 def label_series(rows: DataFrame, items: DataFrame) -> DataFrame:
@@ -166,11 +166,12 @@ def route_workbook_rows(raw: DataFrame, supplemental: bool) -> DataFrame:
 def read_worksheet_fields(raw: DataFrame, fields: Fields) -> DataFrame:
     """Replace each worksheet record by its typed key columns and ``fields``."""
     wanted = {**KEY_FIELDS, **fields}
-    headers = text_fields([header for header, _ in wanted.values()])
-    records = compute_once(raw, record=parse_object(F.col("raw_json"), headers))
-    typed = {name: read(F.col("record")[header]) for name, (header, read) in wanted.items()}
+    headers = text_fields(header for header, _ in wanted.values())
+    record = parse_object("raw_json", headers)
+    records = compute_once(spread_if_small(raw, "row_index"), record=record)
+    typed = {name: read(f"record.{header}") for name, (header, read) in wanted.items()}
     return records.withColumns(typed).drop("record", "raw_json")
 
 
 def with_month_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month_date", month_key(F.col("year"), F.col("month_num")))
+    return rows.withColumn("month_date", month_key("year", "month_num"))

@@ -7,10 +7,9 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import tables
-from pricelens.operators.frames import spread_small_scan
 from pricelens.plans import marts, staging
 from pricelens.plans.serving import Nutrient
-from pricelens.runtime import concurrently, scratch_folder, shuffle_partitions
+from pricelens.runtime import concurrently, parallelism, scratch_folder
 from pricelens.sources.archive import restore_files
 from pricelens.sources.feeds import FOOD_PAGES, PRICE_WORKBOOKS, SERIES_RESPONSES, Feed
 from pricelens.sources.warehouse import Warehouse
@@ -58,12 +57,11 @@ class Dataset:
 
     def warehouse(self, *given: Table, sharded: bool = False) -> Warehouse:
         """A new scratch warehouse whose ``given`` tables start out as those of the data folder."""
-        shards = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
         warehouse = Warehouse(
             self.spark,
             scratch_folder(self.spark, "warehouse"),
             namespace=f"scratch_{uuid.uuid4().hex[:12]}",
-            shards=shards if sharded else 1,
+            shards=parallelism(self.spark) if sharded else 1,
         )
         for table in given:
             warehouse.attach(table, self.location(table.name))
@@ -85,11 +83,11 @@ class Dataset:
 
     @cached_property
     def raw_prices_bls(self) -> DataFrame:
-        return spread_small_scan(self.table(tables.RAW_PRICES_BLS), "series_id", "year", "period")
+        return self.table(tables.RAW_PRICES_BLS)
 
     @cached_property
     def raw_prices_fmap(self) -> DataFrame:
-        return spread_small_scan(self.table(tables.RAW_PRICES_FMAP), "row_index")
+        return self.table(tables.RAW_PRICES_FMAP)
 
     @cached_property
     def category_crosswalk(self) -> DataFrame:

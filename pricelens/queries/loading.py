@@ -1,7 +1,6 @@
 """Queries that load, audit and export landed files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelens.functions.payloads import field_count
 from pricelens.jobs import load
@@ -13,7 +12,7 @@ from pricelens.sources import workbooks
 from pricelens.sources.archive import archived_files
 from pricelens.sources.feeds import FEEDS, FOOD_PAGES, PRICE_WORKBOOKS, SERIES_RESPONSES, Feed
 from pricelens.sources.sinks import read_json_landing, write_json_landing
-from pricelens.tables import RAW_NUTRITION, RAW_PRICES_BLS, RAW_TABLES
+from pricelens.tables import RAW_NUTRITION, RAW_TABLES
 
 
 def load_food_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the raw observations from the newest fetch of each basket of series."""
-    return latest.latest_snapshot(Dataset(spark, data_dir).table(RAW_PRICES_BLS))
+    return latest.latest_snapshot(Dataset(spark, data_dir).raw_prices_bls)
 
 
 def export_json_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +78,4 @@ def _loaded(data: Dataset, feed: Feed) -> DataFrame:
 
 
 def _with_field_count(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("field_count", field_count(F.col("raw_json")))
+    return raw.withColumn("field_count", field_count("raw_json"))

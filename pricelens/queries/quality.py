@@ -9,7 +9,7 @@ from pricelens.jobs.gate import run_gate
 from pricelens.operators import checks
 from pricelens.plans import audits, quality
 from pricelens.queries.dataset import Dataset
-from pricelens.tables import AREA_MONTH, NUTRIENT, RAW_PRICES_BLS, SERIES_MONTH
+from pricelens.tables import AREA_MONTH, NUTRIENT, SERIES_MONTH
 
 
 def quality_gate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def unit_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct foods and series of each load day, and of all days so far."""
     data = Dataset(spark, data_dir)
-    return audits.distinct_keys_approx(data.raw_nutrition, data.table(RAW_PRICES_BLS))
+    return audits.distinct_keys_approx(data.raw_nutrition, data.raw_prices_bls)
 
 
 def _gate_report(data: Dataset, suite: Sequence[checks.TableChecks]) -> DataFrame:

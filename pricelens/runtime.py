@@ -49,6 +49,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the cores busy, within the session's shuffle width."""
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the slots another leaves.
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.casts import safe_integer
-from pricelens.functions.payloads import json_scalar, json_subtree, text_fields, variant_to_json
+from pricelens.functions.payloads import json_elements, json_scalar, text_fields, variant_to_json
 from pricelens.operators.frames import compute_once
-from pricelens.sources.landing import file_text, json_document
+from pricelens.sources.landing import scan_json_documents
 
 # Raw column: the key that it has in an observation.
 _OBSERVATION_FIELDS = {
@@ -20,33 +20,29 @@ _OBSERVATION_FIELDS = {
 
 def explode_food_pages(pages: DataFrame) -> DataFrame:
     """One row per food on a page, with its whole payload and its ``position`` on the page."""
-    payloads = F.transform(
-        json_document("foods array<string>")["foods"],
-        lambda food, position: F.coalesce(
-            json_subtree(food, file_text(), F.format_string("$.foods[%d]", position)),
-            F.lit("null"),
-        ),
+    payloads = json_elements("document.foods", "text", "$.foods")
+    foods = scan_json_documents(pages, "foods array<string>").select(
+        "source_file", F.posexplode(payloads).alias("position", "raw_json")
     )
-    foods = pages.select("source_file", F.posexplode(payloads).alias("position", "raw_json"))
     identified = compute_once(foods, id_text=F.get_json_object("raw_json", "$.fdcId"))
     return identified.select(
-        "source_file", safe_integer(F.col("id_text")).alias("fdc_id"), "raw_json", "position"
+        "source_file", safe_integer("id_text").alias("fdc_id"), "raw_json", "position"
     )
 
 
 def flatten_series_observations(responses: DataFrame) -> DataFrame:
     """One row per observation of every series in a response, with its fields left as text."""
-    observation = f"{text_fields(list(_OBSERVATION_FIELDS.values()))}, footnotes variant"
+    observation = f"{text_fields(_OBSERVATION_FIELDS.values())}, footnotes variant"
     series = f"seriesID string, data array<struct<{observation}>>"
-    response = json_document(f"Results struct<series array<struct<{series}>>>")
     return (
-        responses.select("source_file", F.inline(response["Results"]["series"]))
-        .select("source_file", json_scalar(F.col("seriesID")).alias("series_id"), "data")
+        scan_json_documents(responses, f"Results struct<series array<struct<{series}>>>")
+        .select("source_file", F.inline("document.Results.series"))
+        .select("source_file", json_scalar("seriesID").alias("series_id"), "data")
         .select("source_file", "series_id", F.inline("data"))
         .select(
             "source_file",
             "series_id",
-            *(json_scalar(F.col(key)).alias(name) for name, key in _OBSERVATION_FIELDS.items()),
-            F.coalesce(variant_to_json(F.col("footnotes")), F.lit("[]")).alias("footnotes"),
+            *(json_scalar(key).alias(name) for name, key in _OBSERVATION_FIELDS.items()),
+            F.coalesce(variant_to_json("footnotes"), F.lit("[]")).alias("footnotes"),
         )
     )

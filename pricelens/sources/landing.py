@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.payloads import parse_object
+from pricelens.operators.frames import compute_once, empty_frame
 from pricelens.sources.storage import StoragePath
 from pricelens.tables import Table
 
@@ -27,7 +28,7 @@ class UnreadableFileError(ValueError):
 def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files directly in a folder whose names match a glob; none if there is no such folder."""
     if not StoragePath(spark, folder).exists():
-        return _named(spark.createDataFrame([], _BINARY_FILE_SCHEMA))
+        return _named(empty_frame(spark, _BINARY_FILE_SCHEMA))
     return _named(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
 
 
@@ -56,14 +57,15 @@ def require_all_read(files: DataFrame, folder: str, pattern: str) -> None:
         )
 
 
-def file_text() -> Column:
-    """The file as text; null when it is not UTF-8."""
-    return F.try_validate_utf8(F.col("content").cast("string"))
+def with_text(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by its ``text``, which is null when it is not UTF-8."""
+    return compute_once(files, text=F.expr("try_validate_utf8(string(content))")).drop("content")
 
 
-def json_document(fields: str) -> Column:
-    """The given fields of a file that holds one JSON object. Any other file fails the job."""
-    return F.coalesce(parse_object(file_text(), fields), fail_on_file("not one JSON object"))
+def scan_json_documents(files: DataFrame, fields: str) -> DataFrame:
+    """Parse the given fields of each file into ``document``. A malformed file fails the job."""
+    document = F.coalesce(parse_object("text", fields), fail_on_file("not one JSON object"))
+    return compute_once(with_text(files), document=document)
 
 
 def fail_on_file(reason: str) -> Column:

@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.operators.frames import empty_frame
 from pricelens.runtime import shuffle_partitions
 from pricelens.sources.sinks import write_clustered
 from pricelens.sources.storage import StoragePath
@@ -104,8 +105,7 @@ class Warehouse:
             if folder and (shards is None or shard in shards)
         ]
         if not folders:
-            blank = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-            return self.spark.range(1).select(*blank).limit(0)
+            return empty_frame(self.spark, table.ddl)
         return self.spark.read.schema(table.ddl).parquet(*folders)
 
     def touched_shards(self, changes: DataFrame, *tables: Table) -> Shards:
@@ -131,7 +131,7 @@ class Warehouse:
         """Write the next version of a table, without showing it to readers yet."""
         previous = self.current(table)
         target = f"{self.folder(table)}/data-{uuid.uuid4().hex}"
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
+        rows = rows.selectExpr(*(f"cast({c} AS {kind}) {c}" for c, kind in table.columns.items()))
         if table.shard_by and self.shards > 1:
             folders = self._write_sharded(table, rows, target)
         else:

@@ -1,15 +1,14 @@
 """Cells and header-keyed records from ``.xlsx`` workbooks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricelens.functions.payloads import json_string
 from pricelens.operators.frames import compute_once
 from pricelens.runtime import shuffle_partitions
 from pricelens.sources import xlsx
@@ -17,6 +16,8 @@ from pricelens.sources import xlsx
 # Tasks receive the helper with their code, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
+Batches = Iterator[pa.RecordBatch]
+
 BLOCK_BYTES = 512 * 1024
 
 _PLACE = "source_file string, sheet_name string, rows_before bigint, from_1904 boolean"
@@ -24,31 +25,65 @@ _CELL = "struct<column_no bigint, cell_type string, number_value double, text_va
 _XML_BLOCK = f"{_PLACE}, xml binary, strings map<int, string>, date_styles array<string>"
 _PARSED_BLOCK = f"{_PLACE}, sheet_rows array<struct<row_no bigint, cells array<{_CELL}>>>"
 
-# Serial day numbers of 1970-01-01 in the two date systems of spreadsheets.
-_UNIX_EPOCH_FROM_1900 = 25_569
-_UNIX_EPOCH_FROM_1904 = 24_107
-# The 1900 system counts a 29 February 1900 that never was; earlier days are off by one.
-_PHANTOM_LEAP_DAY = 60
+# The serial number of 1970-01-01 depends on the workbook's date system. The 1900 system counts a
+# 29 February 1900 that never was, as day 60, so the days before it are off by one.
+_UNIX_EPOCH_SERIAL = """CASE
+    WHEN from_1904 THEN 24107
+    WHEN cell.number_value >= 1 AND cell.number_value < 60 THEN 25568
+    ELSE 25569
+END"""
+
+# Any ``cell`` as text: whole numbers without a fraction, and dates to the second.
+_CELL_TEXT = f"""CASE
+    WHEN cell.cell_type = 'date' THEN left(string(coalesce(
+        TIMESTAMP_NTZ '1970-01-01'
+            + INTERVAL 1 SECOND * round((cell.number_value - {_UNIX_EPOCH_SERIAL}) * 86400),
+        try_cast(cell.text_value AS timestamp_ntz))), 19)
+    WHEN cell.number_value IS NULL THEN cell.text_value
+    WHEN cell.number_value != rint(cell.number_value) THEN string(cell.number_value)
+    WHEN abs(cell.number_value) < 1e18 THEN string(bigint(cell.number_value))
+    ELSE format_string('%.0f', cell.number_value)
+END"""
+
+# The key of each column that a block uses: its header, or else col_<i>, counting from 0.
+_HEADER = f"""if(
+    get(sheet_rows, 0).row_no = 1, transform(sheet_rows[0].cells, cell -> {_CELL_TEXT}), array()
+)"""
+_COLUMN_KEYS = """transform(
+    sequence(0, array_max(transform(sheet_rows, stored -> size(stored.cells)))),
+    i -> coalesce(get(header, i), concat('col_', i))
+)"""
+
+# Each key as JSON, and how many columns further on it comes again; 0 if it does not.
+_COLUMNS = """transform(keys, (key, i) -> struct(
+    btrim(to_json(array(key)), '[]') AS json_key,
+    array_position(slice(keys, i + 2, size(keys)), key) AS next_repeat
+))"""
+
+# A row's ``cells`` as a JSON object that keeps their types. Of equal keys, the rightmost wins.
+_RECORD = f"""concat('{{', array_join(transform(cells, (cell, i) -> CASE
+    WHEN columns[i].next_repeat > 0 AND i + columns[i].next_repeat < size(cells) THEN NULL
+    WHEN cell.cell_type IN ('number', 'boolean') THEN concat(columns[i].json_key, ':', {_CELL_TEXT})
+    ELSE concat(columns[i].json_key, ':', btrim(to_json(array({_CELL_TEXT})), '[]'))
+END), ','), '}}')"""
 
 
 def scan_workbook_cells(workbooks: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One typed row per cell that holds a value. A formula counts as its cached value."""
-    cell = F.col("cell")
-    is_number = cell["cell_type"] == "number"
     return (
         scan_workbooks(workbooks, block_bytes)
         .select("*", F.inline("sheet_rows"))
-        .where(F.col("row_no") > F.col("rows_before"))
+        .where("row_no > rows_before")
         .withColumn("cell", F.explode("cells"))
-        .where(cell["cell_type"].isNotNull())
-        .select(
+        .where("cell.cell_type IS NOT NULL")
+        .selectExpr(
             "source_file",
             "sheet_name",
             "row_no",
             "cell.column_no",
             "cell.cell_type",
-            F.when(is_number, cell["number_value"]).alias("number_value"),
-            F.when(~is_number, _cell_text(cell)).alias("text_value"),
+            "if(cell.cell_type = 'number', cell.number_value, NULL) AS number_value",
+            f"if(cell.cell_type = 'number', NULL, {_CELL_TEXT}) AS text_value",
         )
     )
 
@@ -67,11 +102,11 @@ def scan_workbooks(workbooks: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
     xml_blocks = to_arrow_schema(StructType.fromDDL(_XML_BLOCK))
     parsed_blocks = to_arrow_schema(StructType.fromDDL(_PARSED_BLOCK))
 
-    def cut(file: dict) -> Iterator[pa.RecordBatch]:
+    def cut(file: dict) -> Batches:
         for block in xlsx.cut_workbook(file["content"], block_bytes):
             yield pa.RecordBatch.from_pylist([file | block], xml_blocks)
 
-    def parse(block: dict) -> Iterator[pa.RecordBatch]:
+    def parse(block: dict) -> Batches:
         rows = xlsx.parse_block(block["xml"], dict(block["strings"]), set(block["date_styles"]))
         yield pa.RecordBatch.from_pylist([block | {"sheet_rows": rows}], parsed_blocks)
 
@@ -90,43 +125,28 @@ def sheet_rows_to_records(blocks: DataFrame) -> DataFrame:
     A record reaches from the first column through the row's last stored cell. A row that is not
     stored, but lies above one that is, gives an empty record.
     """
-    rows = F.col("sheet_rows")
-    with_keys = compute_once(blocks, keys=_column_keys(rows))
-    with_columns = compute_once(with_keys, columns=_with_next_repeat(F.col("keys")))
-    spans = F.transform(
-        rows,
-        lambda row, i: row.withField("row_above", F.coalesce(F.get(rows, i - 1).row_no, F.lit(1))),
-    )
-    stored = with_columns.select("*", F.inline(spans)).where(
-        F.col("row_no") > F.greatest("rows_before", F.lit(1))
-    )
-    numbered = stored.withColumn("row_index", F.explode(F.expr("sequence(row_above, row_no - 1)")))
-    record = record_to_json(F.col("columns"), F.col("cells"))
-    is_stored = F.col("row_index") == F.col("row_no") - 1
-    return numbered.select(
-        "source_file",
-        "sheet_name",
-        "row_index",
-        F.when(is_stored, record).otherwise("{}").alias("raw_json"),
+    for name, expression in {"header": _HEADER, "keys": _COLUMN_KEYS, "columns": _COLUMNS}.items():
+        blocks = compute_once(blocks, **{name: F.expr(expression)})
+    stored_rows = """inline(transform(sheet_rows, (stored, i) -> struct(
+        stored.row_no, stored.cells, coalesce(get(sheet_rows, i - 1).row_no, 1) AS row_above
+    )))"""
+    return (
+        blocks.selectExpr("*", stored_rows)
+        .where("row_no > greatest(rows_before, 1)")
+        .selectExpr("*", "explode(sequence(row_above, row_no - 1)) AS row_index")
+        .selectExpr(
+            "source_file",
+            "sheet_name",
+            "row_index",
+            f"if(row_index = row_no - 1, {_RECORD}, '{{}}') AS raw_json",
+        )
     )
 
 
-def record_to_json(columns: Column, cells: Column) -> Column:
-    """A row as a JSON object that keeps cell types. Of equal keys, the row's rightmost wins."""
-
-    def member(cell: Column, i: Column) -> Column:
-        unquoted = cell["cell_type"].isin("number", "boolean")
-        value = F.when(unquoted, _cell_text(cell)).otherwise(json_string(_cell_text(cell)))
-        repeated = columns[i]["next_repeat"].between(1, F.size(cells) - i - 1)
-        return F.when(~repeated, F.concat(columns[i]["json_key"], F.lit(":"), value))
-
-    return F.concat(F.lit("{"), F.array_join(F.transform(cells, member), ","), F.lit("}"))
-
-
-def _row_by_row(step):
+def _row_by_row(step: Callable[[dict], Batches]) -> Callable[[Batches], Batches]:
     """Adapt a step on one row to ``mapInArrow``, and name the file when it fails."""
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task(batches: Batches) -> Batches:
         for batch in batches:
             for index in range(batch.num_rows):
                 (row,) = batch.slice(index, 1).to_pylist()
@@ -136,53 +156,3 @@ def _row_by_row(step):
                     raise ValueError(f"malformed file {row['source_file']}: {error!r}") from error
 
     return task
-
-
-def _column_keys(rows: Column) -> Column:
-    """The key of each column that a block uses: its header, or else ``col_<i>`` from 0."""
-    first = F.get(rows, 0)
-    header = F.when(first["row_no"] == 1, first["cells"])
-    width = F.array_max(F.transform(rows, lambda row: F.size(row["cells"])))
-    return F.transform(
-        F.sequence(F.lit(0), width),
-        lambda i: F.coalesce(_cell_text(F.get(header, i)), F.format_string("col_%d", i)),
-    )
-
-
-def _with_next_repeat(keys: Column) -> Column:
-    """Each key as JSON, with how many columns further on it comes again; 0 if it does not."""
-    return F.transform(
-        keys,
-        lambda key, i: F.struct(
-            json_string(key).alias("json_key"),
-            F.array_position(F.slice(keys, i + 2, F.size(keys)), key).alias("next_repeat"),
-        ),
-    )
-
-
-def _cell_text(cell: Column) -> Column:
-    """Any cell as text: whole numbers without a fraction, dates to the second."""
-    number = cell["number_value"]
-    number_text = (
-        F.when(number != F.rint(number), number.cast("string"))
-        .when(F.abs(number) < 1e18, number.cast("long").cast("string"))
-        .otherwise(F.format_string("%.0f", number))
-    )
-    return (
-        F.when(cell["cell_type"] == "number", number_text)
-        .when(cell["cell_type"] == "date", F.substring(_moment(cell).cast("string"), 1, 19))
-        .otherwise(cell["text_value"])
-    )
-
-
-def _moment(cell: Column) -> Column:
-    """The moment in a date cell, which holds either a serial day number or ISO text."""
-    serial = cell["number_value"]
-    unix_epoch = (
-        F.when(F.col("from_1904"), _UNIX_EPOCH_FROM_1904)
-        .when((serial >= 1) & (serial < _PHANTOM_LEAP_DAY), _UNIX_EPOCH_FROM_1900 - 1)
-        .otherwise(_UNIX_EPOCH_FROM_1900)
-    )
-    seconds = F.round((serial - unix_epoch) * 86_400).try_cast("long")
-    from_serial = F.lit("1970-01-01").cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND") * seconds
-    return F.coalesce(from_serial, cell["text_value"].try_cast("timestamp_ntz"))

@@ -111,6 +111,7 @@ FCT_BLS_PRICES = Table(
     shard_by=("series_id",),
 )
 
+_AREA_MONTH_COLUMNS = {"efpg_code": "bigint", "region_code": "bigint", "month_date": "date"}
 _AREA_PRICE_COLUMNS = {
     "efpg_code": "bigint",
     "efpg_name": "string",
@@ -216,9 +217,7 @@ KNOWN_PRICE_INDEXES = Table(
     "known_price_indexes",
     "state",
     {
-        "efpg_code": "bigint",
-        "region_code": "bigint",
-        "month_date": "date",
+        **_AREA_MONTH_COLUMNS,
         **dict.fromkeys(ATTACHED_INDEXES, AMOUNT),
     },
     key=AREA_MONTH,
@@ -269,8 +268,12 @@ LIVE_NUTRITION_PER_DOLLAR = Table(
     "nutrition_per_dollar",
     "live",
     {
-        name: FCT_NUTRITION_PER_DOLLAR.columns[name]
-        for name in (*AREA_MONTH, *NUTRIENT, "mean_unit_value", "amount_per_dollar", "nutrient_rank")
+        **_AREA_MONTH_COLUMNS,
+        "nutrient_number": "string",
+        "unit": "string",
+        "mean_unit_value": AMOUNT,
+        "amount_per_dollar": AMOUNT,
+        "nutrient_rank": "bigint",
     },
     key=FCT_NUTRITION_PER_DOLLAR.key,
     shard_by=REGION_MONTH,
@@ -310,9 +313,7 @@ WINNING_AREA_PRICES = Table(
     "winning_area_prices",
     "state",
     {
-        "efpg_code": "bigint",
-        "region_code": "bigint",
-        "month_date": "date",
+        **_AREA_MONTH_COLUMNS,
         "mean_unit_value": AMOUNT,
         "loaded_at": "timestamp",
         "source_file": "string",
