@@ -1,6 +1,6 @@
 """Calendar months. A month is always keyed by its first day."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 # Series periods that are calendar months; M13 is the year's average.
@@ -46,6 +46,13 @@ def month_from_index(index: Column) -> Column:
     return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))
 
 
+def monthly_run(*keys: str) -> Column:
+    """A number that the consecutive values of ``month_date`` within a group share."""
+    # Within a run the month and the row number advance together, so their difference names it.
+    row_no = F.row_number().over(Window.partitionBy(*keys).orderBy("month_date"))
+    return month_index(F.col("month_date")) - row_no
+
+
 def month_label(day: Column) -> Column:
     """A label such as ``Jan 2018``."""
     return F.date_format(day, "MMM yyyy")

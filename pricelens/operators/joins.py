@@ -27,16 +27,20 @@ def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return kept.unionByName(new.select(*stored.columns))
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Write out the small side of a join, and broadcast it if its real size allows.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Broadcast one side of a join if the files that it is read from are within the limit.
 
     The other side, however skewed, then needs no shuffle. Beyond the limit the join is shuffled,
     and adaptive execution splits its hot keys.
     """
-    stored = materialize(rows)
     return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_LIMIT_BYTES else stored
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """The same for a computed side, which is written out first so that its size is known."""
+    return broadcast_if_small(materialize(rows))
+
+
 def fan_out_join(
     facts: DataFrame,
     lookup: DataFrame,

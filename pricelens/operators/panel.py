@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import month_from_index, month_index
+from pricelens.operators.joins import as_lookup
 from pricelens.runtime import materialize
 
 # Tasks receive the helpers with their code, so that executors need not have this package.
@@ -39,7 +40,7 @@ def estimate_gaps(cells: DataFrame, panel: str, member: str) -> DataFrame:
             ).alias("cells")
         )
     )
-    effects = materialize(_month_effects(members))
+    effects = as_lookup(_month_effects(members))
 
     months = F.col("cells.month")
     missing = F.array_except(F.sequence(F.array_min(months), F.array_max(months)), months)

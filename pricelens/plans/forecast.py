@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.arithmetic import denoised, percent_change, percent_error
 from pricelens.operators import ridge
 from pricelens.operators.frames import require_fields
-from pricelens.operators.joins import null_safe_join
+from pricelens.operators.joins import as_lookup, null_safe_join
 from pricelens.operators.ranking import rank_values
 from pricelens.operators.ridge import DEFAULT_SETTINGS, ForecastSettings
 from pricelens.plans.marts import category_targets
@@ -214,7 +214,7 @@ def forecast_summary(forecasts: DataFrame) -> DataFrame:
 
 def accuracy_leaderboard(forecasts: DataFrame) -> DataFrame:
     """Forecasts from the most to the least accurate; those without a backtest come last."""
-    ranks = rank_values(forecasts, "mape_backtest")
+    ranks = as_lookup(rank_values(forecasts, "mape_backtest"))
     return (
         null_safe_join(forecasts, ranks, ["mape_backtest"])
         .select(

@@ -7,7 +7,7 @@ from pricelens.functions.arithmetic import per_dollar
 from pricelens.functions.casts import safe_decimal
 from pricelens.functions.payloads import json_scalar, parse_array, text_fields
 from pricelens.operators.frames import compute_once, require_fields
-from pricelens.operators.joins import fan_out_join
+from pricelens.operators.joins import broadcast_if_small, fan_out_join
 from pricelens.operators.quantiles import MEDIAN, approximate_quantiles, exact_quantiles
 from pricelens.tables import (
     AREA_MONTH,
@@ -136,13 +136,13 @@ def category_targets(crosswalk: DataFrame) -> DataFrame:
 
 def apply_crosswalk(prices: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Give each price its nutrition category; unmapped price categories drop out."""
-    return prices.join(category_targets(crosswalk), "efpg_code")
+    return prices.join(broadcast_if_small(category_targets(crosswalk)), "efpg_code")
 
 
 def mapped_categories(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The foods or profile rows whose category the crosswalk points to."""
     targets = crosswalk.select(F.col("fdc_food_category").alias("food_category"))
-    return rows.join(targets, "food_category", "left_semi")
+    return rows.join(broadcast_if_small(targets), "food_category", "left_semi")
 
 
 def profiled_prices(prices: DataFrame, crosswalk: DataFrame, profile: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.arithmetic import exactly, per_dollar
-from pricelens.functions.dates import month_index
+from pricelens.functions.dates import monthly_run
 from pricelens.operators.frames import require_fields
 from pricelens.operators.joins import as_lookup, null_safe_join
 from pricelens.operators.latest import top_per_group
@@ -52,10 +52,8 @@ def best_value_streaks(amounts: DataFrame) -> DataFrame:
     leaders = require_fields(amounts, "region_code", "unit").where(
         (F.col("nutrient_rank") == 1) & (F.col("amount_per_dollar") > 0)
     )
-    # Within a run the month and the row number advance together, so their difference names it.
-    row_no = F.row_number().over(Window.partitionBy(*contender).orderBy("month_date"))
     return (
-        leaders.withColumn("run", month_index(F.col("month_date")) - row_no)
+        leaders.withColumn("run", monthly_run(*contender))
         .groupBy(*contender, "run")
         .agg(
             F.min("month_date").alias("first_month"),

@@ -2,11 +2,11 @@
 
 import operator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.arithmetic import denoised, exactly, percent_change
-from pricelens.functions.dates import month_index, next_month
+from pricelens.functions.dates import month_index, monthly_run, next_month, utc_date
 from pricelens.operators.frames import require_fields
 from pricelens.operators.joins import as_lookup
 from pricelens.operators.latest import keep_latest
@@ -50,6 +50,40 @@ def series_price_history(raw: DataFrame) -> DataFrame:
     )
 
 
+def price_revision_summary(history: DataFrame) -> DataFrame:
+    """Per UTC load day: how many prices it first published, how many it revised, and how far."""
+    in_time = Window.partitionBy("series_id", "month_date").orderBy("valid_from")
+    price = F.col("price_usd").cast("double")
+    revision = F.abs(percent_change(price, F.lag(price).over(in_time)))
+    return (
+        history.withColumn("revision_pct", revision)
+        .groupBy(utc_date(F.col("valid_from")).alias("load_date"))
+        .agg(
+            F.count_if(F.col("version_no") == 1).alias("new_prices"),
+            F.count_if(F.col("version_no") > 1).alias("revised_prices"),
+            F.avg("revision_pct").alias("mean_abs_revision_pct"),
+            F.max("revision_pct").alias("max_abs_revision_pct"),
+        )
+    )
+
+
+def calendar_inflation(prices: DataFrame) -> DataFrame:
+    """Inflation against exactly one and twelve calendar months before; null across a gap."""
+    price = F.col("price_usd").cast("double")
+    in_time = Window.partitionBy("series_id").orderBy(month_index(F.col("month_date")))
+
+    def change_over(months: int) -> Column:
+        return percent_change(price, F.max(price).over(in_time.rangeBetween(-months, -months)))
+
+    return require_fields(prices, "series_id", "month_date").select(
+        "series_id",
+        "month_date",
+        price.alias("price_usd"),
+        change_over(1).alias("mom_pct"),
+        change_over(12).alias("yoy_pct"),
+    )
+
+
 def series_gaps(prices: DataFrame) -> DataFrame:
     """The runs of missing months inside each series, across which row-based lags overreach."""
     in_time = Window.partitionBy("series_id").orderBy("month_date")
@@ -108,6 +142,40 @@ def category_annual_inflation(area_prices: DataFrame) -> DataFrame:
     return yearly.withColumn("yoy_pct", denoised(change))
 
 
+def chained_price_index(purchases: DataFrame) -> DataFrame:
+    """Each region's overall food price level by month, as a chained Törnqvist index.
+
+    A month's link is the mean log price change of the categories bought in it and in the month
+    before, weighted by their mean share of spending. ``price_index`` is 100 in ``base_month``.
+    A month without any such category breaks the chain, and the next link starts a new one.
+    """
+    in_time = Window.partitionBy(*AREA_SERIES).orderBy("month_date")
+    price, spent = F.col("mean_unit_value").cast("double"), F.col("purchase_dollars").cast("double")
+    matched = (
+        usable_prices(purchases.where(spent > 0))
+        .select(
+            *REGION_MONTH,
+            F.lag("month_date").over(in_time).alias("month_before"),
+            F.log(price / F.lag(price).over(in_time)).alias("log_change"),
+            spent.alias("spent"),
+            F.lag(spent).over(in_time).alias("spent_before"),
+        )
+        .where(F.col("month_date") == next_month(F.col("month_before")))
+    )
+    weights = ("spent", "spent_before")
+    now, before = (F.sum(F.col(w) * F.col("log_change")) / F.sum(w) for w in weights)
+    links = matched.groupBy(*REGION_MONTH, "month_before").agg(
+        F.count("*").alias("category_count"), ((now + before) / 2).alias("log_link")
+    )
+    chain = Window.partitionBy("region_code", "run").orderBy("month_date")
+    return links.withColumn("run", monthly_run("region_code")).select(
+        *REGION_MONTH,
+        F.min("month_before").over(chain).alias("base_month"),
+        "category_count",
+        (100 * F.exp(F.sum("log_link").over(chain))).alias("price_index"),
+    )
+
+
 def price_index_comparison(staged_prices: DataFrame, staged_indexes: DataFrame) -> DataFrame:
     """How far each supplemental index method strays from the main workbook's index."""
     methods = [F.col(name).alias(name.removeprefix("price_index_")) for name in INDEX_FIELDS]

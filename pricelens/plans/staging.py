@@ -16,6 +16,7 @@ from pricelens.functions.dates import is_monthly_period, month_key, period_month
 from pricelens.functions.payloads import json_scalar, json_subtree, parse_object, text_fields
 from pricelens.functions.text import blank_to_null, normalize_label, null_sentinels
 from pricelens.operators.frames import compute_once, require_fields, spread_if_small
+from pricelens.operators.joins import broadcast_if_small
 from pricelens.operators.latest import keep_latest
 from pricelens.tables import AREA_MONTH, BLS_SERIES_ITEMS, FCT_BLS_PRICES, SERIES_MONTH
 
@@ -109,16 +110,14 @@ def filter_monthly_periods(raw: DataFrame) -> DataFrame:
 
 
 def label_series(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Add each series' ``item_label`` and ``unit``; an unknown series stays, with nulls.
-
-    The lookup grows with the series, so broadcasting it is left to Spark's size check.
-    """
-    return rows.join(items.select(*BLS_SERIES_ITEMS.columns), "series_id", "left")
+    """Add each series' ``item_label`` and ``unit``; an unknown series stays, with nulls."""
+    labels = broadcast_if_small(items.select(*BLS_SERIES_ITEMS.columns))
+    return rows.join(labels, "series_id", "left")
 
 
 def stg_prices_fmap(raw: DataFrame) -> DataFrame:
     """One published price per category, region and month, from the main workbooks."""
-    return keep_latest(area_price_versions(raw), AREA_MONTH, WORKSHEET_VERSION).select(
+    return area_purchases(raw).select(
         "efpg_code",
         normalize_label(F.col("efpg_name")).alias("efpg_name"),
         "region_code",
@@ -135,6 +134,11 @@ def stg_prices_fmap(raw: DataFrame) -> DataFrame:
     )
 
 
+def area_purchases(raw: DataFrame) -> DataFrame:
+    """The winning row of each category, region and month, with its dollars and grams."""
+    return keep_latest(area_price_versions(raw), AREA_MONTH, WORKSHEET_VERSION)
+
+
 def area_price_versions(raw: DataFrame) -> DataFrame:
     """Every main-workbook row that has a price and a month, typed, revisions included."""
     records = read_worksheet_fields(route_workbook_rows(raw, supplemental=False), PRICE_FIELDS)

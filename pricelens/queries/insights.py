@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.plans import crosswalk, marts, nutrition, prices
+from pricelens.plans import crosswalk, marts, nutrition, prices, staging
 from pricelens.queries.dataset import Dataset
 
 
@@ -43,11 +43,27 @@ def series_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.series_price_history(Dataset(spark, data_dir).raw_prices_bls)
 
 
+def price_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many retail prices each load day added and revised, and how large its revisions were."""
+    return prices.price_revision_summary(series_price_history(spark, data_dir))
+
+
+def calendar_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retail inflation by the calendar, which never compares across a missing month."""
+    return prices.calendar_inflation(Dataset(spark, data_dir).unlabelled_prices)
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing months inside each retail series."""
     return prices.series_gaps(Dataset(spark, data_dir).unlabelled_prices)
 
 
+def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's overall food price level by month, weighted by what was spent there."""
+    purchases = staging.area_purchases(Dataset(spark, data_dir).raw_prices_fmap)
+    return prices.chained_price_index(purchases)
+
+
 def price_index_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each supplemental index method strays from the main workbook's index."""
     data = Dataset(spark, data_dir)

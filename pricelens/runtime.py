@@ -46,7 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose cost their input size does not show."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelens import tables
 from pricelens.functions.arithmetic import percent_change
-from pricelens.operators.frames import require_fields, union_all
+from pricelens.operators.frames import require_fields, spread_if_small, union_all
 from pricelens.operators.joins import null_safe_join, upsert
 from pricelens.operators.latest import keep_latest
 from pricelens.plans import audits, marts, staging
@@ -191,4 +191,5 @@ class LiveLoadMonitor(LiveTable):
 
 
 def _histogram(raw_foods: DataFrame) -> DataFrame:
-    return marts.amount_histogram(marts.food_nutrient_values(staging.clean_foods(raw_foods)))
+    foods = staging.clean_foods(spread_if_small(raw_foods, "fdc_id"))
+    return marts.amount_histogram(marts.food_nutrient_values(foods))
