@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelens.operators.frames import require_fields, union_all
 
 
-class Reference(NamedTuple):
+class ForeignKey(NamedTuple):
     """A column whose non-null values must occur in a column of a parent table."""
 
     column: str
@@ -23,18 +23,18 @@ class TableChecks:
     """The checks declared on one table.
 
     ``key`` must not repeat: a single column is checked as ``unique``, which ignores nulls, and
-    several as a ``grain``, in which nulls are equal. A ``reference`` is on one of its columns.
+    several as a ``grain``, in which nulls are equal. A ``foreign_key`` is on one of its columns.
     """
 
     table: str
     key: tuple[str, ...]
     not_null: tuple[str, ...] = ()
     minimum: Mapping[str, int] = field(default_factory=dict)
-    reference: Reference | None = None
+    foreign_key: ForeignKey | None = None
 
     def __post_init__(self):
-        if self.reference and self.reference.column not in self.key:
-            raise ValueError(f"{self.reference.column} is not part of the key of {self.table}")
+        if self.foreign_key and self.foreign_key.column not in self.key:
+            raise ValueError(f"{self.foreign_key.column} is not part of the key of {self.table}")
 
 
 def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
@@ -97,8 +97,8 @@ def _table_report(checks: TableChecks, read: Callable[[str], DataFrame]) -> Data
     def totals() -> list[Column]:
         return [F.zeroifnull(F.sum(c)).alias(c) for c in ("checked_rows", *counters.values())]
 
-    if checks.reference:
-        column, parent, parent_column = checks.reference
+    if checks.foreign_key:
+        column, parent, parent_column = checks.foreign_key
         known = read(parent).select(F.col(parent_column).alias("known")).distinct()
         orphaned = F.col(column).isNotNull() & F.col("known").isNull()
         counts = (

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pricelens.runtime import parallelism
 
-# By default Spark cuts files into splits of no less than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# By default Spark reads this much in at most three tasks.
+SMALL_INPUT_BYTES = 12 * 1024 * 1024
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -60,6 +60,6 @@ def spread_if_small(rows: DataFrame, *by: str | Column) -> DataFrame:
 
     A few compressed megabytes can hold seconds of parsing. Anything larger is left as it is.
     """
-    if estimated_bytes(rows) > _SMALLEST_SPLIT_BYTES:
+    if estimated_bytes(rows) > SMALL_INPUT_BYTES:
         return rows
     return rows.repartition(parallelism(rows.sparkSession), *by)

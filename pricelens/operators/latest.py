@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import as_lookup
@@ -16,7 +16,9 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return top_per_group(rows, keys, [F.desc(column) for column in order], 1).drop("place")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence, count: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in a column ``place``.
 
     Spark applies the limit in every map task before it shuffles, so a hot key sends at most
@@ -32,20 +34,13 @@ def latest_snapshot(rows: DataFrame) -> DataFrame:
 
     A file's feed is its name without the fetch time. A name without one is always kept.
     """
-    return rows.join(as_lookup(superseded_files(rows)), "source_file", "left_anti")
-
-
-def superseded_files(rows: DataFrame) -> DataFrame:
-    """The ``source_file`` names for which a later fetch of the same feed exists."""
-    files = (
+    stamp = F.regexp_extract("source_file", _STAMPED_NAME, 2)
+    feed = F.regexp_replace("source_file", _STAMPED_NAME, "$1$3")
+    newest_first = Window.partitionBy(feed, stamp == "").orderBy(stamp.desc())
+    newest = (
         rows.select("source_file")
         .distinct()
-        .select(
-            "source_file",
-            F.regexp_replace("source_file", _STAMPED_NAME, "$1$3").alias("feed"),
-            F.regexp_extract("source_file", _STAMPED_NAME, 2).alias("stamp"),
-        )
+        .withColumn("recency", F.rank().over(newest_first))
+        .where("recency = 1")
     )
-    newest = files.groupBy("feed").agg(F.max("stamp").alias("newest_stamp"))
-    superseded = F.nullif("stamp", F.lit("")) < F.col("newest_stamp")
-    return files.join(newest, "feed").where(superseded).select("source_file")
+    return rows.join(as_lookup(newest.select("source_file")), "source_file", "left_semi")

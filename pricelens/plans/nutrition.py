@@ -1,9 +1,8 @@
 """Reports on nutrient value: side by side, over time, and down to single foods."""
 
-from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.arithmetic import exactly, per_dollar
@@ -32,17 +31,35 @@ QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 
 
 def nutrition_per_dollar_wide(
-    amounts: DataFrame, nutrients: Mapping[str, Nutrient] = HEADLINE_NUTRIENTS
+    area_prices: DataFrame, crosswalk: DataFrame, profile: DataFrame
 ) -> DataFrame:
-    """One row per category, region and month, with a per-dollar column for each nutrient."""
-    return amounts.groupBy(*AREA_MONTH, "mean_unit_value").agg(
+    """One row per category, region and month, with a per-dollar column for each headline nutrient.
+
+    The small profile is pivoted before it meets the prices, so the long table is never made.
+    """
+    amounts = profile.groupBy("food_category").agg(
         *(
-            F.max(F.when(nutrient.matches(), F.col("amount_per_dollar"))).alias(
-                f"{name}_per_dollar"
-            )
-            for name, nutrient in nutrients.items()
-        ),
-        F.max(F.when(PROTEIN.matches(), F.col("nutrient_rank"))).alias("protein_rank"),
+            F.max(F.when(nutrient.matches(), F.col("amount_per_100g"))).alias(name)
+            for name, nutrient in HEADLINE_NUTRIENTS.items()
+        )
+    )
+    has_protein = F.col("has_protein")
+    best_first = Window.partitionBy(*REGION_MONTH, has_protein).orderBy(
+        F.desc_nulls_last("protein_g_per_dollar")
+    )
+    return (
+        fan_out_nutrients(apply_crosswalk(area_prices, crosswalk), amounts)
+        .select(
+            *AREA_MONTH,
+            "mean_unit_value",
+            *(
+                per_dollar(F.col(name), F.col("mean_unit_value")).alias(f"{name}_per_dollar")
+                for name in HEADLINE_NUTRIENTS
+            ),
+            F.col("protein_g").isNotNull().alias("has_protein"),
+        )
+        .withColumn("protein_rank", F.when(has_protein, F.rank().over(best_first).cast("long")))
+        .drop("has_protein")
     )
 
 

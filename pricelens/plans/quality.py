@@ -1,6 +1,6 @@
 """The data checks declared on the lookups, the staging views and the analytics tables."""
 
-from pricelens.operators.checks import Reference, TableChecks
+from pricelens.operators.checks import ForeignKey, TableChecks
 from pricelens.tables import AREA_MONTH, CATEGORY_NUTRIENT, NUTRIENT
 
 REQUIRED_PRICE_COLUMNS = (*AREA_MONTH, "mean_unit_value")
@@ -27,7 +27,7 @@ STAGING_CHECKS = (
         key=_SERIES_DATE,
         not_null=_SERIES_DATE,
         minimum={"price_usd": 0},
-        reference=Reference("series_id", "bls_series_items", "series_id"),
+        foreign_key=ForeignKey("series_id", "bls_series_items", "series_id"),
     ),
     TableChecks(
         "stg_prices_fmap",
@@ -57,7 +57,7 @@ ANALYTICS_CHECKS = (
         key=(*AREA_MONTH, *NUTRIENT),
         not_null=(*AREA_MONTH, *NUTRIENT),
         minimum={"amount_per_dollar": 0},
-        reference=Reference("efpg_code", "category_crosswalk", "fmap_efpg_code"),
+        foreign_key=ForeignKey("efpg_code", "category_crosswalk", "fmap_efpg_code"),
     ),
 )
 

@@ -23,7 +23,10 @@ def nutrient_outlier_foods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nutrition_per_dollar_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven headline nutrients per dollar, side by side."""
-    return nutrition.nutrition_per_dollar_wide(Dataset(spark, data_dir).fct_nutrition_per_dollar)
+    data = Dataset(spark, data_dir)
+    return nutrition.nutrition_per_dollar_wide(
+        data.stg_prices_fmap, data.category_crosswalk, data.mapped_profile()
+    )
 
 
 def best_value_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

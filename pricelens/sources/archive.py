@@ -28,7 +28,8 @@ def archived_files(archive: DataFrame) -> DataFrame:
 def restore_files(archive: DataFrame, folder: str, subfolder: Column | None = None) -> None:
     """Write each archived file into a folder, or the ``subfolder`` of it, from the executors.
 
-    A file is written under a hidden name and then renamed, so a retried task does no harm.
+    A file is written under a hidden name and then renamed, and one that is already there is left
+    alone, so a retried task does no harm.
     """
     root = StoragePath(archive.sparkSession, folder)
     root.make_folder()
@@ -40,6 +41,8 @@ def restore_files(archive: DataFrame, folder: str, subfolder: Column | None = No
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
                 target = f"{root_path}/{name.as_py()}"
+                if storage.get_file_info(target).is_file:
+                    continue
                 parent = posixpath.dirname(target)
                 storage.create_dir(parent)
                 draft = f"{parent}/.{uuid.uuid4().hex}.draft"

@@ -15,21 +15,24 @@ from pricelens.sources.storage import StoragePath
 
 
 def deliver_files(archive: DataFrame, folder: str, deliveries: int) -> Iterator[int]:
-    """Deliver the files of an archive to a landing folder."""
+    """Deliver the files of a stored archive to a landing folder."""
     held = scratch_folder(archive.sparkSession, "deliveries")
     restore_files(archive, held, F.format_string("delivery=%d", _dealt(deliveries)))
     yield from _release(archive.sparkSession, held, folder, deliveries)
 
 
 def deliver_rows(rows: DataFrame, folder: str, deliveries: int) -> Iterator[int]:
-    """Deliver the rows of a table to a folder, as Parquet files."""
+    """Deliver the rows of a stored table to a folder, as Parquet files."""
     held = scratch_folder(rows.sparkSession, "deliveries")
     rows.withColumn("delivery", _dealt(deliveries)).write.parquet(held, partitionBy="delivery")
     yield from _release(rows.sparkSession, held, folder, deliveries)
 
 
 def _dealt(deliveries: int) -> Column:
-    """Deal rows out in turn, which gives deliveries of even size without counting them first."""
+    """Deal rows out in turn, which gives deliveries of even size without counting them first.
+
+    A stored table is always scanned in the same order, so a retried task deals the same way.
+    """
     return F.monotonically_increasing_id() % deliveries
 
 

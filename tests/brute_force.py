@@ -126,8 +126,8 @@ def _cells(book: zipfile.ZipFile) -> Iterator[tuple]:
     targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     for sheet in elements("workbook.xml", "sheet"):
         for cell in elements(targets[sheet.getAttribute("r:id")], "c"):
-            reference, kind, style = map(cell.getAttribute, "rts")
-            place = sheet.getAttribute("name"), int(reference[1:]), ord(reference[0]) - ord("A") + 1
+            address, kind, style = map(cell.getAttribute, "rts")
+            place = sheet.getAttribute("name"), int(address[1:]), ord(address[0]) - ord("A") + 1
             value = text(cell, "v")
             if kind in ("s", "inlineStr"):
                 yield *place, "text", None, strings[int(value)] if value else text(cell, "t")

@@ -121,12 +121,12 @@ def price_workbook(records: list[dict]) -> bytes:
 def sheet_xml(rows: list[list]) -> str:
     """Rows of values as sheet XML. Empty rows and ``None`` cells are not stored."""
 
-    def cell(reference: str, value) -> str:
+    def cell(address: str, value) -> str:
         if isinstance(value, str):
-            return f'<c r="{reference}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+            return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
         if isinstance(value, bool):
-            return f'<c r="{reference}" t="b"><v>{value:d}</v></c>'
-        return "" if value is None else f'<c r="{reference}"><v>{value}</v></c>'
+            return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
+        return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     def row(number: int, values: list) -> str:
         cells = (cell(f"{chr(ord('A') + i)}{number}", value) for i, value in enumerate(values))

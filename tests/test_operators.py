@@ -137,11 +137,11 @@ class TestChecks:
         assert tuples(orphans, "b") == [(3,), (4,)]
 
     def test_the_report_counts_the_same_violations(self, tables):
-        reference = checks.Reference("a", "parent", "id")
+        foreign_key = checks.ForeignKey("a", "parent", "id")
         suite = [
-            checks.TableChecks("child", ("a", "b"), ("a", "b"), {"v": 0}, reference),
+            checks.TableChecks("child", ("a", "b"), ("a", "b"), {"v": 0}, foreign_key),
             checks.TableChecks("parent", ("id",)),
-            checks.TableChecks("empty", ("a",), reference=reference),
+            checks.TableChecks("empty", ("a",), foreign_key=foreign_key),
         ]
         assert tuples(checks.quality_report(tables.get, suite)) == [
             ("child", "grain", "a,b", 2, False, 6),

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from pricelens import tables
+from pricelens.operators import latest
 from pricelens.plans import forecast, marts
 from pricelens.queries.dataset import RUN_TIME, Dataset
 from pricelens.runtime import materialize
@@ -14,7 +15,7 @@ from pricelens.sources.sinks import write_clustered
 @pytest.fixture
 def data(spark, data_root, monkeypatch):
     """The smallest tables, planned as large ones are."""
-    monkeypatch.setattr("pricelens.operators.frames._SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr("pricelens.operators.frames.SMALL_INPUT_BYTES", 0)
     return Dataset(spark, str(data_root / "sf0.001"))
 
 
@@ -41,6 +42,15 @@ def test_exact_medians_read_and_parse_the_foods_once(data):
     assert "ReusedExchange" in plan
 
 
+def test_newest_files_are_chosen_among_distinct_names(data, monkeypatch):
+    plans = []
+    monkeypatch.setattr(latest, "as_lookup", lambda rows: plans.append(final_plan(rows)) or rows)
+    latest.latest_snapshot(data.raw_prices_bls)
+    (plan,) = plans
+    assert plan.count("FileScan") == 1
+    assert plan.rindex("regexp_") < plan.index("HashAggregate")
+
+
 def test_per_dollar_rows_are_never_shuffled(data):
     prices, profile = materialize(data.stg_prices_fmap), materialize(data.dim_nutrition)
     plan = final_plan(marts.fct_nutrition_per_dollar(prices, data.category_crosswalk, profile))
