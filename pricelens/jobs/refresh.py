@@ -30,14 +30,14 @@ class RefreshResult:
 
 
 class RunProgress:
-    """Which stages of a run have finished, as one marker file each under ``<root>/_runs``."""
+    """A run's finished stages and its outcome, as one small file each under ``<root>/_runs``."""
 
-    _COMPLETE = "complete"
+    _OUTCOME = "outcome"
 
     def __init__(self, warehouse: Warehouse, resume: bool):
         runs = StoragePath(warehouse.spark, f"{warehouse.root}/_runs")
         last = runs.last_name("[0-9]*")
-        resumable = resume and last and not (runs / last / self._COMPLETE).exists()
+        resumable = resume and last and not (runs / last / self._OUTCOME).exists()
         self._folder = runs / (last if resumable else f"{int(last or 0) + 1:08d}")
         self._folder.make_folder()
 
@@ -47,8 +47,8 @@ class RunProgress:
     def finish(self, stage: str) -> None:
         (self._folder / stage).write_text("")
 
-    def complete(self) -> None:
-        self.finish(self._COMPLETE)
+    def conclude(self, passed: bool) -> None:
+        (self._folder / self._OUTCOME).write_text("passed" if passed else "failed")
 
 
 def refresh_tables(
@@ -92,7 +92,7 @@ def refresh_tables(
         if stage == stop_after:
             return None
     gate = run_gate(warehouse)
-    progress.complete()
+    progress.conclude(gate.passed)
     return RefreshResult(_summarise(warehouse, gate), gate.passed)
 
 

@@ -6,11 +6,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.runtime import parallelism
-
-# By default Spark reads this much in at most three tasks.
-SMALL_INPUT_BYTES = 12 * 1024 * 1024
-
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
@@ -48,18 +43,3 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(fields)))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a frame's size; for a stored table, the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread_if_small(rows: DataFrame, *by: str | Column) -> DataFrame:
-    """Share rows among all cores if they are too few for Spark to split them by itself.
-
-    A few compressed megabytes can hold seconds of parsing. Anything larger is left as it is.
-    """
-    if estimated_bytes(rows) > SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(parallelism(rows.sparkSession), *by)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.frames import estimated_bytes
-from pricelens.runtime import materialize, shuffle_partitions
+from pricelens.operators.sizing import estimated_bytes, shuffle_width, spread
+from pricelens.runtime import materialize
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 MAX_SALTS = 256
@@ -55,12 +55,12 @@ def fan_out_join(
     multiply, and later windows and groupings on those columns need no further shuffle. A larger
     lookup is joined on ``key`` salted with ``spread_by``.
     """
-    partitions = shuffle_partitions(facts.sparkSession)
     if estimated_bytes(lookup) > broadcast_limit:
         lookup = materialize(lookup)
     if estimated_bytes(lookup) <= broadcast_limit:
-        return facts.repartition(partitions, *spread_by).join(F.broadcast(lookup), key)
+        return spread(facts, *spread_by).join(F.broadcast(lookup), key)
 
+    partitions = shuffle_width(facts.sparkSession)
     salts = min(partitions, MAX_SALTS)
     salted = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -28,8 +28,8 @@ def exact_quantiles(
     one row per group, with its ``count``, a column per entry of ``fractions``, and the least
     value of each ``labels`` column.
 
-    No task sees a whole group. Values are binned on a logarithmic scale, running totals over the
-    bins tell which bin holds each position, and only the values in that bin are sorted.
+    Values are binned on a logarithmic scale, and running totals over the bins tell which one
+    holds each position. Only the distinct values in that narrow bin are sorted in one task.
     """
     binned = histogram.withColumn("bin", _bin_of(F.col(value)))
     bins = binned.groupBy(*keys, "bin").agg(

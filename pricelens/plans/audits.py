@@ -9,7 +9,8 @@ from pricelens.functions.arithmetic import exactly, ratio
 from pricelens.functions.casts import safe_decimal, safe_integer
 from pricelens.functions.dates import is_monthly_period, utc_date
 from pricelens.functions.payloads import json_scalar, parse_object, typed_keys
-from pricelens.operators.frames import compute_once, spread_if_small, union_all
+from pricelens.operators.frames import compute_once, union_all
+from pricelens.operators.sizing import spread_if_small
 from pricelens.plans import staging
 from pricelens.runtime import materialize
 from pricelens.sources.feeds import FOOD_PAGES, PRICE_WORKBOOKS, SERIES_RESPONSES, Feed

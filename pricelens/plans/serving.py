@@ -141,7 +141,7 @@ def recent_series_window(
     )
 
 
-def dimension_values(area_prices: DataFrame, retail_prices: DataFrame) -> DataFrame:
+def dimension_values(area_prices: DataFrame, priced_items: DataFrame) -> DataFrame:
     """The values of the region, category, month and item pickers, each numbered in order."""
 
     def values(rows: DataFrame, **dimensions: str) -> DataFrame:
@@ -150,7 +150,7 @@ def dimension_values(area_prices: DataFrame, retail_prices: DataFrame) -> DataFr
 
     found = values(
         area_prices, region="region_name", category="efpg_name", month="month_date"
-    ).union(values(retail_prices, item="item_label"))
+    ).union(values(priced_items, item="item_label"))
     ranked = rank_values(
         require_fields(found, "dimension_value"), "dimension_value", ["dimension"], dense=True
     )

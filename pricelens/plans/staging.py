@@ -15,9 +15,10 @@ from pricelens.functions.casts import safe_decimal, safe_flag, safe_integer
 from pricelens.functions.dates import is_monthly_period, month_key, period_month
 from pricelens.functions.payloads import json_scalar, json_subtree, parse_object, text_fields
 from pricelens.functions.text import blank_to_null, normalize_label, null_sentinels
-from pricelens.operators.frames import compute_once, require_fields, spread_if_small
+from pricelens.operators.frames import compute_once, require_fields
 from pricelens.operators.joins import broadcast_if_small
 from pricelens.operators.latest import keep_latest
+from pricelens.operators.sizing import spread_if_small
 from pricelens.tables import AREA_MONTH, BLS_SERIES_ITEMS, FCT_BLS_PRICES, SERIES_MONTH
 
 # Among the versions of a row, the greatest by these columns wins.
@@ -85,15 +86,14 @@ def stg_prices_bls(raw: DataFrame, items: DataFrame) -> DataFrame:
 
 def series_prices(raw: DataFrame) -> DataFrame:
     """The winning price of each series and month, with the columns that made it win."""
-    winners = keep_latest(priced_observations(raw), SERIES_MONTH, OBSERVATION_VERSION)
-    return with_month_date(winners)
+    return keep_latest(retail_price_versions(raw), SERIES_MONTH, OBSERVATION_VERSION)
 
 
-def priced_observations(raw: DataFrame) -> DataFrame:
+def retail_price_versions(raw: DataFrame) -> DataFrame:
     """Every monthly observation that has a readable price, typed, revisions included."""
     monthly = spread_if_small(filter_monthly_periods(raw), "series_id", "year", "period")
     priced = compute_once(monthly, price_usd=safe_decimal("value"))
-    return require_fields(priced, "price_usd").select(
+    typed = require_fields(priced, "price_usd").select(
         "series_id",
         safe_integer("year").alias("year"),
         period_month("period").alias("month_num"),
@@ -102,6 +102,7 @@ def priced_observations(raw: DataFrame) -> DataFrame:
         "loaded_at",
         "source_file",
     )
+    return _with_month_date(typed)
 
 
 def filter_monthly_periods(raw: DataFrame) -> DataFrame:
@@ -142,13 +143,13 @@ def area_purchases(raw: DataFrame) -> DataFrame:
 def area_price_versions(raw: DataFrame) -> DataFrame:
     """Every main-workbook row that has a price and a month, typed, revisions included."""
     records = read_worksheet_fields(route_workbook_rows(raw, supplemental=False), PRICE_FIELDS)
-    return with_month_date(require_fields(records, "mean_unit_value", "year", "month_num"))
+    return _with_month_date(require_fields(records, "mean_unit_value", "year", "month_num"))
 
 
 def stg_fmap_price_index(raw: DataFrame) -> DataFrame:
     """The six published price indexes per category, region and month."""
     records = read_worksheet_fields(route_workbook_rows(raw, supplemental=True), INDEX_FIELDS)
-    dated = with_month_date(require_fields(records, "year", "month_num"))
+    dated = _with_month_date(require_fields(records, "year", "month_num"))
     winners = keep_latest(dated, AREA_MONTH, WORKSHEET_VERSION)
     return winners.select(*KEY_FIELDS, "month_date", *INDEX_FIELDS)
 
@@ -177,5 +178,5 @@ def read_worksheet_fields(raw: DataFrame, fields: Fields) -> DataFrame:
     return records.withColumns(typed).drop("record", "raw_json")
 
 
-def with_month_date(rows: DataFrame) -> DataFrame:
+def _with_month_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month_date", month_key("year", "month_num"))

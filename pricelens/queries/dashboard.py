@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.plans import marts, serving
+from pricelens.plans import marts, serving, staging
 from pricelens.queries.dataset import RUN_TIME, Dataset
 from pricelens.runtime import materialize
 from pricelens.tables import FCT_BLS_PRICES, FCT_FMAP_PRICES, FCT_NUTRITION_PER_DOLLAR
@@ -43,7 +43,9 @@ def recent_series_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted values of the region, category, month and item pickers."""
     data = Dataset(spark, data_dir)
-    return serving.dimension_values(data.stg_prices_fmap, data.fct_bls_prices)
+    priced_series = data.retail_price_versions.select("series_id").distinct()
+    items = staging.label_series(priced_series, data.bls_series_items)
+    return serving.dimension_values(data.stg_prices_fmap, items)
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +53,13 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     # A category has a profile exactly when one of its generic foods has a nutrient entry.
     entries = marts.unnest_nutrients(marts.filter_generic_foods(data.mapped_foods))
-    ranked_prices = marts.profiled_prices(data.stg_prices_fmap, data.category_crosswalk, entries)
+    months = materialize(data.area_price_versions.select("efpg_code", "month_date").distinct())
+    ranked_months = marts.profiled_prices(months, data.category_crosswalk, entries)
     return serving.date_coverage(
         {
-            FCT_FMAP_PRICES.name: data.stg_prices_fmap,
-            FCT_BLS_PRICES.name: data.unlabelled_prices,
-            FCT_NUTRITION_PER_DOLLAR.name: ranked_prices,
+            FCT_FMAP_PRICES.name: months,
+            FCT_BLS_PRICES.name: data.retail_price_versions,
+            FCT_NUTRITION_PER_DOLLAR.name: ranked_months,
         }
     )
 
@@ -64,9 +67,8 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def nutrient_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nutrients that can be ranked per dollar, with their display labels."""
     data = Dataset(spark, data_dir)
-    return serving.nutrient_menu(
-        marts.priced_profile(data.stg_prices_fmap, data.category_crosswalk, data.mapped_profile())
-    )
+    prices, profile = data.area_price_versions, data.mapped_profile()
+    return serving.nutrient_menu(marts.priced_profile(prices, data.category_crosswalk, profile))
 
 
 def nutrient_slice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import tables
+from pricelens.operators.sizing import parallelism
 from pricelens.plans import marts, staging
 from pricelens.plans.serving import Nutrient
-from pricelens.runtime import concurrently, parallelism, scratch_folder
+from pricelens.runtime import concurrently, scratch_folder
 from pricelens.sources.archive import restore_files
 from pricelens.sources.feeds import FOOD_PAGES, PRICE_WORKBOOKS, SERIES_RESPONSES, Feed
 from pricelens.sources.warehouse import Warehouse
@@ -101,6 +102,16 @@ class Dataset:
     def stg_nutrition(self) -> DataFrame:
         return staging.stg_nutrition(self.raw_nutrition)
 
+    @cached_property
+    def retail_price_versions(self) -> DataFrame:
+        """The retail prices before revisions are settled: the same keys, without a shuffle."""
+        return staging.retail_price_versions(self.raw_prices_bls)
+
+    @cached_property
+    def area_price_versions(self) -> DataFrame:
+        """The regional prices before revisions are settled: the same keys, without a shuffle."""
+        return staging.area_price_versions(self.raw_prices_fmap)
+
     @cached_property
     def unlabelled_prices(self) -> DataFrame:
         """The retail prices, for queries that can do without the join to their labels."""

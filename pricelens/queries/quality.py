@@ -1,25 +1,37 @@
 """Queries that check and audit the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.jobs.gate import run_gate
 from pricelens.operators import checks
-from pricelens.plans import audits, quality
+from pricelens.plans import audits, marts, quality
 from pricelens.queries.dataset import Dataset
+from pricelens.runtime import materialize_all
 from pricelens.tables import AREA_MONTH, NUTRIENT, SERIES_MONTH
 
 
 def quality_gate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks declared on the lookups and the staging views, and report each one."""
-    return _gate_report(Dataset(spark, data_dir), quality.STAGING_CHECKS)
+    data = Dataset(spark, data_dir)
+    return _gate_report(data, quality.STAGING_CHECKS, data.model)
 
 
 def quality_gate_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks declared on the analytics tables, and report each one."""
-    return _gate_report(Dataset(spark, data_dir), quality.ANALYTICS_CHECKS)
+    data = Dataset(spark, data_dir)
+    crosswalk = data.category_crosswalk
+    prices, profile = materialize_all(data.fct_fmap_prices, data.dim_nutrition)
+    tables = {
+        "category_crosswalk": crosswalk,
+        "fct_bls_prices": data.fct_bls_prices,
+        "fct_fmap_prices": prices,
+        "dim_nutrition": profile,
+        "fct_nutrition_per_dollar": marts.fct_nutrition_per_dollar(prices, crosswalk, profile),
+    }
+    return _gate_report(data, quality.ANALYTICS_CHECKS, tables.get)
 
 
 def check_missing_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +95,7 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.distinct_keys_approx(data.raw_nutrition, data.raw_prices_bls)
 
 
-def _gate_report(data: Dataset, suite: Sequence[checks.TableChecks]) -> DataFrame:
-    return run_gate(data.warehouse(), suite, data.model).report.drop("checked_rows")
+def _gate_report(
+    data: Dataset, suite: Sequence[checks.TableChecks], read: Callable[[str], DataFrame]
+) -> DataFrame:
+    return run_gate(data.warehouse(), suite, read).report.drop("checked_rows")

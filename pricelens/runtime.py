@@ -44,15 +44,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for steps whose cost their input size does not show."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks it takes to keep the cores busy, within the session's shuffle width."""
-    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several frames side by side."""
+    writes = [functools.partial(materialize, rows) for rows in frames]
+    return concurrently(frames[0].sparkSession, writes)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

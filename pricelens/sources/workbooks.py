@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pricelens.operators.frames import compute_once
-from pricelens.runtime import shuffle_partitions
+from pricelens.operators.sizing import spread
 from pricelens.sources import xlsx
 
 # Tasks receive the helper with their code, so that executors need not have this package.
@@ -110,13 +110,9 @@ def scan_workbooks(workbooks: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
         rows = xlsx.parse_block(block["xml"], dict(block["strings"]), set(block["date_styles"]))
         yield pa.RecordBatch.from_pylist([block | {"sheet_rows": rows}], parsed_blocks)
 
-    tasks = shuffle_partitions(workbooks.sparkSession)
-    return (
-        workbooks.select("source_file", "content")
-        .mapInArrow(_row_by_row(cut), _XML_BLOCK)
-        .repartition(tasks, "source_file", "sheet_name", "rows_before")
-        .mapInArrow(_row_by_row(parse), _PARSED_BLOCK)
-    )
+    blocks = workbooks.select("source_file", "content").mapInArrow(_row_by_row(cut), _XML_BLOCK)
+    shuffled = spread(blocks, "source_file", "sheet_name", "rows_before")
+    return shuffled.mapInArrow(_row_by_row(parse), _PARSED_BLOCK)
 
 
 def sheet_rows_to_records(blocks: DataFrame) -> DataFrame:

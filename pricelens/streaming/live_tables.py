@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelens import tables
 from pricelens.functions.arithmetic import percent_change
-from pricelens.operators.frames import require_fields, spread_if_small, union_all
+from pricelens.operators.frames import require_fields, union_all
 from pricelens.operators.joins import null_safe_join, upsert
 from pricelens.operators.latest import keep_latest
+from pricelens.operators.sizing import spread_if_small
 from pricelens.plans import audits, marts, staging
 from pricelens.plans.serving import YEAR_LAG
 from pricelens.runtime import concurrently, materialize
@@ -88,7 +89,7 @@ class LiveSeriesInflation(LiveTable):
         key, version = ("series_id", "month_date"), staging.OBSERVATION_VERSION
         shards = self.warehouse.touched_shards(batch, self.table)
         stored = self.warehouse.read_or_empty(self.table, shards)
-        arrivals = staging.with_month_date(staging.priced_observations(batch))
+        arrivals = staging.retail_price_versions(batch)
         contenders = stored.select("series_id", F.inline("recent_months")).unionByName(
             require_fields(arrivals, *key).select(*key, *version)
         )

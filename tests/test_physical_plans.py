@@ -15,7 +15,7 @@ from pricelens.sources.sinks import write_clustered
 @pytest.fixture
 def data(spark, data_root, monkeypatch):
     """The smallest tables, planned as large ones are."""
-    monkeypatch.setattr("pricelens.operators.frames.SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr("pricelens.operators.sizing.SMALL_INPUT_BYTES", 0)
     return Dataset(spark, str(data_root / "sf0.001"))
 
 
