@@ -15,13 +15,15 @@ from pricelens.jobs.gate import run_gate
 from pricelens.jobs.refresh import STAGES, refresh_tables
 from pricelens.operators.ridge import DEFAULT_SETTINGS, ForecastSettings
 from pricelens.plans.audits import payload_audit
-from pricelens.queries.catalog import available_queries
+from pricelens.queries.registry import available_queries
 from pricelens.session import get_session
 from pricelens.sources.feeds import FEEDS
-from pricelens.sources.landing import scan_files
-from pricelens.sources.lookups import load_seed
-from pricelens.sources.warehouse import Warehouse
-from pricelens.streaming.ingest import incremental_ingest
+from pricelens.sources.landing import UnreadableFileError, scan_files
+from pricelens.sources.warehouse import MissingTableError, Warehouse
+from pricelens.streaming import live_tables
+from pricelens.streaming.ingest import incremental_ingest, ingested_folder
+
+log = logging.getLogger("pricelens")
 
 _SHOWN_ROWS = 50
 _FEEDS = {feed.name: feed for feed in FEEDS}
@@ -30,13 +32,27 @@ _MERGES = {
     "bls": merge.merge_series_prices,
     "fmap": merge.merge_nutrition_per_dollar,
 }
+# Each live table, and the stored tables that it is given.
+_LIVE_TABLES = {
+    "series_inflation": (live_tables.LiveSeriesInflation, [tables.BLS_SERIES_ITEMS]),
+    "load_counts": (live_tables.LiveLoadMonitor, [tables.BLS_SERIES_ITEMS]),
+    "nutrient_profile": (live_tables.LiveNutrientProfile, []),
+    "nutrition_per_dollar": (
+        live_tables.LiveNutritionPerDollar,
+        [tables.CATEGORY_CROSSWALK, tables.DIM_NUTRITION],
+    ),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("pricelens").setLevel(logging.INFO)
-    return 0 if options.command(get_session(), options) else 1
+    log.setLevel(logging.INFO)
+    try:
+        return 0 if options.command(get_session(), options) else 1
+    except (MissingTableError, UnreadableFileError, merge.InvalidCrosswalkError) as error:
+        log.error("%s", error)
+        return 1
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -60,7 +76,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Publish the staging views and analytics tables from the raw tables."""
     warehouse = _warehouse(spark, options)
     if options.lookups:
-        build.publish_lookups(warehouse, *_lookups(spark, options))
+        build.publish_lookups(warehouse, *_lookups(warehouse, options.lookups))
     build.build_analytics(warehouse, options.only)
     return True
 
@@ -76,17 +92,18 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run the daily job: load the newest snapshot, build, and check."""
+    warehouse = _warehouse(spark, options)
     result = refresh_tables(
-        _warehouse(spark, options),
+        warehouse,
         options.landing,
-        *_lookups(spark, options),
+        *_lookups(warehouse, options.lookups),
         loaded_at=_now(),
         resume=options.resume,
         stop_after=options.stop_after,
     )
     if result is None:
         return True
-    _show(result.summary)
+    _show(result.summary.orderBy("table_name"))
     return result.passed
 
 
@@ -126,6 +143,16 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Bring a live table up to date with the rows that have been ingested."""
+    warehouse = _warehouse(spark, options)
+    kind, inputs = _LIVE_TABLES[options.table]
+    live = kind(warehouse, *map(warehouse.read, inputs))
+    live.follow(ingested_folder(warehouse, live.source), options.every).awaitTermination()
+    _show(live.read())
+    return True
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made query over a data folder."""
     rows = available_queries()[options.name](spark, options.data)
@@ -146,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--shards", type=int, default=1, help="shards of the tables that merge")
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--landing", required=True, help=f"folder with {', '.join(_FEEDS)} in it")
+    streamed = argparse.ArgumentParser(add_help=False)
+    streamed.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     def add(command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = command.__name__.lstrip("_"), command.__doc__
@@ -180,9 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_merge, stored, landed).add_argument("feed", choices=_FEEDS)
     add(_crosswalk, stored).add_argument("--lookups", required=True, help="folder of the CSV file")
 
-    command = add(_ingest, stored, landed)
-    command.add_argument("feed", choices=_FEEDS)
-    command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    add(_ingest, stored, landed, streamed).add_argument("feed", choices=_FEEDS)
+    add(_follow, stored, streamed).add_argument("table", choices=_LIVE_TABLES)
 
     command = add(_query)
     command.add_argument("name", choices=available_queries(), metavar="NAME", help="%(choices)s")
@@ -195,8 +223,10 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.namespace, options.shards)
 
 
-def _lookups(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    return [load_seed(spark, options.lookups, lookup) for lookup in tables.LOOKUPS]
+def _lookups(warehouse: Warehouse, folder: str) -> list[DataFrame]:
+    """Load the lookups. One that has no records in the folder stays as it was last loaded."""
+    load.load_lookups(warehouse, folder)
+    return [warehouse.read(raw) for raw in tables.RAW_LOOKUPS.values()]
 
 
 def _now() -> datetime:

@@ -21,6 +21,13 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def changed_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The new rows whose key is not stored, or is stored with other values."""
+    values = F.struct(*stored.drop(*keys).columns)
+    paired = null_safe_join(new, stored.select(*keys, values.alias("stored")), keys, "left")
+    return paired.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
+
+
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The new rows, and the stored rows whose key is not among them."""
     kept = null_safe_join(stored, new.select(*keys), keys, "left_anti")

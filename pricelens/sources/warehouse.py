@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.frames import empty_frame
 from pricelens.operators.sizing import task_count
+from pricelens.sources.catalog import create_database, point_shards_at, point_table_at
 from pricelens.sources.sinks import write_clustered
 from pricelens.sources.storage import StoragePath
 from pricelens.tables import Table
@@ -165,29 +166,18 @@ class Warehouse:
     def register(self, table: Table, version: Version) -> None:
         """Point the catalog at a version, creating the layer's database if it is missing."""
         name = self.catalog_name(table)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.namespace}_{table.layer} "
-            f"LOCATION {_sql_string(f'{self.root}/{table.layer}')}"
-        )
-        if self.spark.catalog.tableExists(name):
-            # Dropping an external table removes its catalog entry and none of its files.
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} already exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {name}")
-        create = f"CREATE TABLE {name} ({table.ddl}) USING parquet"
+        create_database(self.spark, name.partition(".")[0], f"{self.root}/{table.layer}")
         if len(version.folders) == 1:
-            self.spark.sql(f"{create} LOCATION {_sql_string(version.folders[0])}")
-            return
-        self.spark.sql(
-            f"{create} PARTITIONED BY (shard int) LOCATION {_sql_string(self.folder(table))}"
-        )
-        partitions = " ".join(
-            f"PARTITION (shard = {shard}) LOCATION {_sql_string(folder)}"
-            for shard, folder in enumerate(version.folders)
-            if folder
-        )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {name} ADD {partitions}")
+            point_table_at(self.spark, name, table.ddl, version.folders[0])
+        else:
+            point_shards_at(self.spark, name, table.ddl, self.folder(table), version.folders)
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's data folders that its current version does not use, for a retention job."""
+        version = self.current(table) or Version(0, [])
+        used = {folder.partition("/shard=")[0] for folder in version.folders if folder}
+        names = StoragePath(self.spark, self.folder(table)).names("data-*")
+        return sorted({f"{self.folder(table)}/{name}" for name in names} - used)
 
     def _versions(self, table: Table) -> StoragePath:
         return StoragePath(self.spark, f"{self.folder(table)}/_versions")
@@ -203,8 +193,3 @@ class Warehouse:
         written = set(StoragePath(self.spark, target).names("shard=*"))
         names = (f"shard={shard}" for shard in range(self.shards))
         return [f"{target}/{name}" if name in written else None for name in names]
-
-
-def _sql_string(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

@@ -158,8 +158,10 @@ class TestMerge:
 
         changed = merge.merge_series_prices(built, str(new)).where("change != 'unchanged'")
         assert tuples(changed, "previous_price_usd", "price_usd") == [(1, 7)]
+        folders = built.current(tables.FCT_BLS_PRICES).folders
         repeated = merge.merge_series_prices(built, str(new))
         assert tuples(repeated, "change") == [("unchanged",)] * 13
+        assert built.current(tables.FCT_BLS_PRICES).folders == folders
 
         described = ("fdc_id", "previous_category", "food_category")
         first, second = (merge.merge_foods(built, str(new)) for _ in range(2))

@@ -48,7 +48,9 @@ def test_newest_files_are_chosen_among_distinct_names(data, monkeypatch):
     latest.latest_snapshot(data.raw_prices_bls)
     (plan,) = plans
     assert plan.count("FileScan") == 1
-    assert plan.rindex("regexp_") < plan.index("HashAggregate")
+    per_row_work = plan.rpartition("Exchange")[2]
+    assert "HashAggregate(keys=[source_file" in per_row_work
+    assert "regexp_" not in per_row_work
 
 
 def test_per_dollar_rows_are_never_shuffled(data):

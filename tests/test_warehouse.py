@@ -26,11 +26,12 @@ def test_a_missing_table_is_an_error_unless_it_is_optional(warehouse):
 
 def test_a_table_can_be_replaced_from_itself(spark, warehouse):
     warehouse.replace(NUMBERS, numbers(spark, "'0813'"))
-    before = warehouse.read(NUMBERS)
+    before, first_folders = warehouse.read(NUMBERS), warehouse.current(NUMBERS).folders
     warehouse.replace(NUMBERS, before.where("id = 1"))
     assert before.count() == 40
     assert tuples(spark.table(warehouse.catalog_name(NUMBERS))) == [(1, "0813")]
     assert tuples(Warehouse(spark, warehouse.root).read(NUMBERS)) == [(1, "0813")]
+    assert warehouse.unused_folders(NUMBERS) == first_folders
 
 
 def test_a_failed_or_unpublished_write_leaves_the_old_table(spark, warehouse):
@@ -62,6 +63,7 @@ def test_replacing_some_shards_keeps_the_files_of_the_others(spark, sharded_ware
     warehouse.replace(NUMBERS, change, shards)
     assert len(set(before) & set(warehouse.current(NUMBERS).folders)) == 3
     assert spark.table(warehouse.catalog_name(NUMBERS)).count() == 40 - in_shard + 1
+    assert len(warehouse.unused_folders(NUMBERS)) == 1
 
     warehouse.replace(NUMBERS, change.limit(0), shards)
     assert warehouse.read(NUMBERS).count() == 40 - in_shard
