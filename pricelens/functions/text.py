@@ -26,9 +26,11 @@ def null_sentinels(text: Column, sentinels: Sequence[str]) -> Column:
     return F.when(~text.isin(*sentinels), text)
 
 
-def words(text: Column) -> Column:
-    """The distinct lower-case words of a text, in order of first use."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0))
+def word_stems(text: Column) -> Column:
+    """The distinct lower-case words of a text, with English plurals folded (Harman, 1991)."""
+    singular = F.regexp_replace(F.lower(text), r"(?<=\p{L}[^ae\P{L}])ies\b", "y")
+    singular = F.regexp_replace(singular, r"(?<=\p{L}{2}[^us\P{L}])s\b", "")
+    return F.array_distinct(F.regexp_extract_all(singular, F.lit(r"[\p{L}\p{M}]+"), 0))
 
 
 def nutrient_label(name: Column, number: Column, unit: Column) -> Column:

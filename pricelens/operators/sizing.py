@@ -46,4 +46,8 @@ def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
     A few compressed megabytes can hold seconds of parsing. Anything larger is left as it is, so
     a hot key in ``by`` never brings more than those few megabytes together.
     """
-    return rows.repartition(parallelism(rows.sparkSession), *by) if has_small_input(rows) else rows
+    if not has_small_input(rows):
+        return rows
+    # With the keys named once, Spark would fold this into an earlier shuffle on the same keys,
+    # and then coalesce that.
+    return rows.repartition(parallelism(rows.sparkSession), *by, *by)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import words
+from pricelens.functions.text import word_stems
 from pricelens.operators.frames import require_fields, union_all
 from pricelens.operators.latest import top_per_group
 from pricelens.plans.marts import category_targets, filter_generic_foods
@@ -93,7 +93,7 @@ def crosswalk_suggestions(
     unmapped = materialize(
         _usual_names(area_prices).join(category_targets(crosswalk), "efpg_code", "left_anti")
     )
-    asked = unmapped.select("efpg_code", F.explode(words(F.col("efpg_name"))).alias("word"))
+    asked = unmapped.select("efpg_code", F.explode(word_stems(F.col("efpg_name"))).alias("word"))
     evidence = materialize(_word_evidence(foods, asked.select("word").distinct()))
     rarity = evidence.groupBy("word").agg((1 / F.log2(1 + F.count("*"))).alias("rarity"))
     weighted = asked.join(rarity, "word", "left").fillna(1.0, ["rarity"])
@@ -104,7 +104,7 @@ def crosswalk_suggestions(
         .groupBy("efpg_code", "food_category", "n_foods")
         .agg(
             F.round(F.sum(F.col("share") * F.col("evidence")), 6).alias("score"),
-            F.array_join(F.array_sort(F.collect_list("word")), " ").alias("shared_words"),
+            F.array_join(F.array_sort(F.collect_list("word")), " ").alias("shared_stems"),
         )
     )
     best_first = [F.desc("score"), F.desc("n_foods"), F.asc("food_category")]
@@ -115,7 +115,7 @@ def crosswalk_suggestions(
         "place",
         F.col("food_category").alias("suggested_category"),
         "score",
-        "shared_words",
+        "shared_stems",
         "n_foods",
     )
 
@@ -132,7 +132,7 @@ def _word_evidence(foods: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """How strongly each word of a vocabulary points to each nutrition category, from 0 to 1."""
     described = materialize(filter_generic_foods(foods).select("food_category", "description"))
     categories = described.groupBy("food_category").agg(F.count("*").alias("n_foods"))
-    name_words = words(F.col("food_category"))
+    name_words = word_stems(F.col("food_category"))
     # A word says less about a category the more words the category's name has.
     in_names = categories.select(
         "food_category",
@@ -141,7 +141,7 @@ def _word_evidence(foods: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
     in_descriptions = described.select(
         "food_category",
-        F.explode(words(F.col("description"))).alias("word"),
+        F.explode(word_stems(F.col("description"))).alias("word"),
         F.lit(1).alias("mentions"),
     )
     from_name = NAME_WEIGHT * F.zeroifnull("name_share")

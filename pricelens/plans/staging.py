@@ -62,7 +62,7 @@ INDEX_FIELDS: Fields = {
 
 def stg_nutrition(raw: DataFrame) -> DataFrame:
     """One clean row per food id. Only the winning version of each food is parsed."""
-    return clean_foods(keep_latest(spread_if_small(raw, "fdc_id"), ["fdc_id"], FOOD_VERSION))
+    return clean_foods(keep_latest(raw, ["fdc_id"], FOOD_VERSION))
 
 
 def clean_foods(raw: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def clean_foods(raw: DataFrame) -> DataFrame:
     fields = text_fields(["description", "dataType", "foodCategory", "foodNutrients"])
     category = normalize_label(json_scalar("food.foodCategory"))
     nutrients = json_subtree("food.foodNutrients", "raw_json", "$.foodNutrients")
-    return compute_once(raw, food=parse_object("raw_json", fields)).select(
+    parsed = compute_once(spread_if_small(raw, "fdc_id"), food=parse_object("raw_json", fields))
+    return parsed.select(
         "fdc_id",
         blank_to_null(json_scalar("food.description")).alias("description"),
         blank_to_null(json_scalar("food.dataType")).alias("data_type"),

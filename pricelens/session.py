@@ -10,7 +10,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs a later operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # JSON compresses well and parses slowly, so a small shuffle block is still worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One run generates several hundred classes, and a stream needs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column adds to the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -65,6 +65,11 @@ def test_labels_are_trimmed_by_unicode_rules_but_collapse_only_ascii_space(asser
     assert_maps(text.blank_to_null(F.col("x")), {" A  b\n": "A  b", "\u3000": None})
 
 
+def test_word_stems(assert_maps):
+    cases = {"Berries, berry & EGGS": ["berry", "egg"], "Swiss hummus 2%": ["swiss", "hummus"]}
+    assert_maps(text.word_stems(F.col("x")), cases)
+
+
 def test_json_fields_are_scalars_of_one_well_formed_object(spark):
     cases = {
         '{"a": "text"}': "text",

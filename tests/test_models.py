@@ -147,6 +147,24 @@ def test_indexes_attach_to_prices_but_add_no_rows(spark):
     assert found == [(2015, 1, None), (2016, 1, 3)]
 
 
+def test_suggestions_draw_on_descriptions_when_no_name_matches(spark):
+    names = {1: "Eggs and egg substitutes", 2: "Cheddar, aged", 3: "Bottled water"}
+    records = [area_record(code, 0, 0, 1, EFPG_name=name) for code, name in names.items()]
+    foods = [
+        food(1, "Dairy and egg products", description="Egg, whole"),
+        food(2, "Fats and oils", description="Olive oil"),
+        food(3, "Cheese", description="Cheddar"),
+    ]
+    suggestions = crosswalk.crosswalk_suggestions(
+        staging.stg_prices_fmap(frame(spark, tables.RAW_PRICES_FMAP, worksheet_rows(records))),
+        frame(spark, tables.CATEGORY_CROSSWALK, []),
+        staging.stg_nutrition(frame(spark, tables.RAW_NUTRITION, food_rows(foods))),
+        count=1,
+    )
+    found = tuples(suggestions, "efpg_code", "suggested_category")
+    assert found == [(1, "dairy and egg products"), (2, "cheese"), (3, None)]
+
+
 def test_suggestions_recover_a_withheld_crosswalk(spark, data_root):
     data = Dataset(spark, str(data_root / "sf0.01"))
     curated = data.category_crosswalk
