@@ -4,8 +4,8 @@
 
 * It ignores whatever follows the first value. The payload is therefore parsed inside an
   envelope, whose end must come out intact.
-* It drops a whole array when one element has the wrong type. Such a payload is read again as a
-  variant, whose cast nulls only that element.
+* It drops a whole array when one element is damaged or has the wrong type. Such a payload is read
+  again as a variant, which refuses damage and nulls only a mistyped element.
 * Asked for a string, it returns an object or array as its JSON text, which looks just like a
   string that starts with a bracket. Such strings are therefore tagged before the parse, with a
   character that Unicode reserves for a program's own use. The ``json_`` helpers and
@@ -95,7 +95,7 @@ def _parsed(payload: str, data_type: str) -> str:
         transform(array(from_json({envelope}, '{schema}', {_STRICT_JSON})), parsed -> CASE
             WHEN parsed.reached_end IS NOT TRUE THEN NULL
             WHEN parsed.mistyped IS NULL THEN parsed.items
-            ELSE coalesce({reread}, parsed.items)
+            ELSE {reread}
         END),
         items -> if(size(items) = 1, items[0], NULL)
     )[0]"""

@@ -1,5 +1,6 @@
 """A data folder: one ``<name>.parquet`` for each raw table, lookup and file archive."""
 
+import math
 import uuid
 from datetime import UTC, datetime
 from functools import cached_property, partial
@@ -7,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import tables
-from pricelens.operators.sizing import parallelism
+from pricelens.operators.sizing import parallelism, shuffle_width
 from pricelens.plans import marts, staging
 from pricelens.plans.serving import Nutrient
 from pricelens.runtime import concurrently, scratch_folder
@@ -58,11 +59,12 @@ class Dataset:
 
     def warehouse(self, *given: Table, sharded: bool = False) -> Warehouse:
         """A new scratch warehouse whose ``given`` tables start out as those of the data folder."""
+        shards = math.gcd(parallelism(self.spark), shuffle_width(self.spark))
         warehouse = Warehouse(
             self.spark,
             scratch_folder(self.spark, "warehouse"),
             namespace=f"scratch_{uuid.uuid4().hex[:12]}",
-            shards=parallelism(self.spark) if sharded else 1,
+            shards=shards if sharded else 1,
         )
         for table in given:
             warehouse.attach(table, self.location(table.name))

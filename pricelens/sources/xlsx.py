@@ -4,9 +4,11 @@ A zip archive cannot be split, but inflating it is cheap next to parsing its XML
 cuts the sheets of a workbook into self-contained blocks of rows, and many tasks parse the blocks.
 """
 
+import functools
 import io
 import posixpath
 import re
+import string
 from collections.abc import Iterator
 from typing import IO
 from xml.etree.ElementTree import Element, fromstring
@@ -50,16 +52,22 @@ def cut_workbook(content: bytes, block_bytes: int) -> Iterator[dict]:
 
 
 def parse_block(xml: bytes, strings: dict[int, str], date_styles: set[str]) -> list[tuple]:
-    """The stored rows of a block, as ``(row_no, [(column_no, cell_type, number, text), ...])``."""
+    """The stored rows of a block, as ``(row_no, [(column_no, cell_type, number, text), ...])``.
+
+    A cell that is not stored, but lies before one that is, is ``None``.
+    """
+    sheet = fromstring(xml)
+    namespace = sheet.tag[: sheet.tag.find("}") + 1]
+    column_of = functools.cache(_column_no)
     rows = []
     row_no = 0
-    for row in fromstring(xml).iterfind("{*}sheetData/{*}row"):
-        namespace = row.tag.removesuffix("row")
+    for row in sheet.iter(namespace + "row"):
         row_no = int(row.get("r", row_no + 1))
         cells = []
-        for cell in row.findall(f"{namespace}c"):
-            column_no = _column_no(cell.get("r", "")) or len(cells) + 1
-            cells += [(gap, None, None, None) for gap in range(len(cells) + 1, column_no + 1)]
+        for cell in row.iter(namespace + "c"):
+            column_no = column_of(cell.get("r", "").rstrip(string.digits)) or len(cells) + 1
+            while len(cells) < column_no:
+                cells.append(None)
             cells[column_no - 1] = (column_no, *_value(cell, namespace, strings, date_styles))
         rows.append((row_no, cells))
     return rows
@@ -91,9 +99,9 @@ def _cut_sheet(stream: IO[bytes], block_bytes: int) -> Iterator[tuple[int, bytes
 
 def _value(cell: Element, namespace: str, strings: dict[int, str], date_styles: set[str]) -> tuple:
     kind = cell.get("t", "n")
-    if kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
+    if kind == "inlineStr" and (inline := cell.find(namespace + "is")) is not None:
         return "text", None, _string(inline)
-    stored = cell.findtext(f"{namespace}v")
+    stored = cell.findtext(namespace + "v")
     if not stored:
         return None, None, None
     if kind == "n":
@@ -107,14 +115,14 @@ def _value(cell: Element, namespace: str, strings: dict[int, str], date_styles:
 
 def _string(item: Element) -> str:
     """A plain or rich string, without its phonetic guides."""
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
+    runs = (run for part in item if not part.tag.endswith("}rPh") for run in part.iter())
+    text = "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _column_no(address: str) -> int:
+def _column_no(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

@@ -1,6 +1,7 @@
 """Column expressions on edge-case values. The malformed inputs are made up for the tests."""
 
 import json
+import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 
@@ -97,6 +98,28 @@ def test_json_fields_are_scalars_of_one_well_formed_object(spark):
     assert dict(parsed.select("x", payloads.json_scalar("parsed.a")).collect()) == cases
 
 
+def test_damaged_json_is_accepted_exactly_when_python_accepts_it(evaluate):
+    rng = random.Random(5)
+    intact = '{"a": [{"b": 1}, {"b": [2, "x"]}], "c": [1, {"d": "e"}], "f": {"g": null}, "h": "i"}'
+
+    def damaged():
+        at = rng.randrange(len(intact))
+        insert = rng.choice(["", "7,", "[],", "{},", *'{}[]",:x0\\\n'])
+        return intact[:at] + insert + intact[at + rng.choice([0, 0, 1, 2, 8]) :]
+
+    def elements(payload):
+        try:
+            parsed = json.loads(payload)
+        except ValueError:
+            return None
+        return len(parsed["a"]) if isinstance(parsed.get("a"), list) else 0
+
+    cases = sorted({damaged() for _ in range(20_000)})
+    document = payloads.parse_object("x", "a array<struct<b string>>, c string, h string")
+    found = evaluate(F.when(document.isNotNull(), F.zeroifnull(F.array_size(document.a))), cases)
+    assert [case for case, count in zip(cases, found) if count != elements(case)] == []
+
+
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.text('[{"\\}],:aé\n'),
     lambda inner: st.lists(inner) | st.dictionaries(st.text('[{"a'), inner),

@@ -1,6 +1,10 @@
 """Reading landed files. The malformed files are made up for the tests."""
 
+import csv
+import io
 import json
+import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -148,6 +152,24 @@ def test_csv_text_is_unchanged_and_codes_are_typed(files):
     ]
 
 
+def test_csv_round_trips_random_fields(files):
+    rng = random.Random(6)
+    expected, contents = [], {}
+    for name in map(str, range(60)):
+        rows = [
+            ["".join(rng.choices('a" ,\r\n\t\\#é\0', k=rng.randint(0, 4))) for _ in range(3)]
+            for _ in range(40)
+        ]
+        text = io.StringIO()
+        quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        writer = csv.writer(text, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"]))
+        writer.writerows([tables.BLS_SERIES_ITEMS.columns, *rows])
+        contents[name] = text.getvalue()
+        expected += [(name, *(field or None for field in row)) for row in rows]
+    found = csv_records(files(**contents), tables.BLS_SERIES_ITEMS)
+    assert Counter(tuples(found)) == Counter(expected)
+
+
 @pytest.mark.parametrize(
     "content",
     ["series_id,item_label,unit\na,b", "series_id,item_label,unit\na,b,c,", "id,label,unit\na,b,c"],
