@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.frames import require_fields, union_all
+from pricelens.operators.joins import fits_broadcast
 
 
 class ForeignKey(NamedTuple):
@@ -63,8 +64,12 @@ def check_relationship(
     rows: DataFrame, column: str, parent: DataFrame, parent_column: str
 ) -> DataFrame:
     """The rows whose non-null value of ``column`` the parent lacks."""
-    known = parent.select(F.col(parent_column).alias(column))
-    return require_fields(rows, column).join(known, column, "left_anti")
+    keyed = require_fields(rows, column)
+    known = parent.select(F.col(parent_column).alias(column), F.lit(True).alias("is_known"))
+    if fits_broadcast(known):
+        return keyed.join(F.broadcast(known), column, "left_anti")
+    # Spark would move a shuffled anti join ahead of a dedup, to where the keys are still hot.
+    return keyed.join(known, column, "left").where("is_known IS NULL").drop("is_known")
 
 
 def quality_report(read: Callable[[str], DataFrame], suite: Iterable[TableChecks]) -> DataFrame:

@@ -34,13 +34,17 @@ def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return kept.unionByName(new.select(*stored.columns))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Broadcast one side of a join if the files that it is read from are within the limit.
 
     The other side, however skewed, then needs no shuffle. Beyond the limit the join is shuffled,
     and adaptive execution splits its hot keys.
     """
-    return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_LIMIT_BYTES else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -49,22 +53,18 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 
 def fan_out_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]
 ) -> DataFrame:
     """Inner join of many facts to a lookup that has few keys and many rows for each.
 
     A plain shuffle on ``key`` would keep only as many tasks busy as there are keys. If the
-    lookup is within ``broadcast_limit``, the facts are partitioned on ``spread_by`` before they
+    lookup is small enough to broadcast, the facts are partitioned on ``spread_by`` before they
     multiply, and later windows and groupings on those columns need no further shuffle. A larger
     lookup is joined on ``key`` salted with ``spread_by``.
     """
-    if estimated_bytes(lookup) > broadcast_limit:
+    if not fits_broadcast(lookup):
         lookup = materialize(lookup)
-    if estimated_bytes(lookup) <= broadcast_limit:
+    if fits_broadcast(lookup):
         return spread(facts, *spread_by).join(F.broadcast(lookup), key)
 
     partitions = shuffle_width(facts.sparkSession)

@@ -49,6 +49,14 @@ def configured(spark):
     return apply
 
 
+@pytest.fixture
+def no_broadcasts(configured, monkeypatch):
+    """Plan every join as if both of its sides were large."""
+    monkeypatch.setattr("pricelens.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")

@@ -93,13 +93,11 @@ def test_upsert_matches_null_keys(spark):
     assert tuples(upsert(stored, new, ["k"])) == [(None, "new"), (1, "old"), (2, None), (3, "new")]
 
 
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, configured):
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, no_broadcasts):
     facts = spark.range(400).selectExpr("id", "if(id < 390, 'hot', 'rare') AS k")
     lookup = frame(spark, "k string, n int", [("hot", 1), ("hot", 2), ("unused", 3)])
-    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        salted = fan_out_join(facts, lookup, "k", ["id"], broadcast_limit=0)
-        per_task = salted.groupBy(F.spark_partition_id()).count().collect()
-        assert tuples(salted) == tuples(fan_out_join(facts, lookup, "k", ["id"]))
+    salted = fan_out_join(facts, lookup, "k", ["id"])
+    per_task = salted.groupBy(F.spark_partition_id()).count().collect()
     assert tuples(salted) == tuples(facts.join(lookup, "k"))
     assert max(count for _, count in per_task) < 780 / 2
 

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from pricelens import tables
-from pricelens.operators import latest
+from pricelens.operators import checks, latest
 from pricelens.plans import forecast, marts
 from pricelens.queries.dataset import RUN_TIME, Dataset
+from pricelens.queries.registry import available_queries
 from pricelens.runtime import materialize
 from pricelens.sources.sinks import write_clustered
+from tests.expected import Expected
 
 
 @pytest.fixture
@@ -67,6 +69,21 @@ def test_the_forecast_takes_one_shuffle_and_no_python(data):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_a_shuffled_relationship_check_comes_after_the_dedup(data, no_broadcasts):
+    prices, items = data.unlabelled_prices, data.bls_series_items
+    plan = final_plan(checks.check_relationship(prices, "series_id", items, "series_id"))
+    assert plan.index("SortMergeJoin") < plan.index("WindowGroupLimit")
+
+
+@pytest.mark.parametrize(
+    "name", ["fct_nutrition_per_dollar", "check_unlabelled_series", "latest_snapshot"]
+)
+def test_the_plans_for_large_inputs_give_the_same_rows(data, data_root, no_broadcasts, name):
+    data_dir = data_root / "sf0.001"
+    rows = available_queries()[name](data.spark, str(data_dir))
+    Expected(data_dir).verify(name, rows.toArrow())
+
+
 def test_reading_one_nutrient_skips_most_of_the_others(spark, tmp_path):
     rows = spark.range(0, 200_000, numPartitions=2).selectExpr("string(id % 50) nutrient_number")
     write_clustered(rows, str(tmp_path / "rows"), tables.FCT_NUTRITION_PER_DOLLAR.cluster_by)
