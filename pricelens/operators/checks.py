@@ -81,7 +81,7 @@ def quality_report(read: Callable[[str], DataFrame], suite: Iterable[TableChecks
 
 
 def _table_report(checks: TableChecks, read: Callable[[str], DataFrame]) -> DataFrame:
-    """Count faults per key, roll them up per referenced value, and then over the table."""
+    """Count faults per key, roll them up per foreign key, and then over the table."""
     faults = {("not_null", c): F.col(c).isNull() for c in checks.not_null}
     faults |= {("minimum", c): F.col(c) < least for c, least in checks.minimum.items()}
     counters = {check: f"faults_{i}" for i, check in enumerate(faults)}

@@ -25,6 +25,12 @@ def count_rows(**frames: DataFrame) -> DataFrame:
     return union_all(marked).agg(*(F.count(name).alias(name) for name in frames))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes when the rows do, whatever their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    return str(rows.agg(F.sum(row_hash)).first()[0])
+
+
 def with_constants(rows: DataFrame, **constants) -> DataFrame:
     """Put constant columns in front, such as the name of what the rows describe."""
     return rows.select(*(F.lit(value).alias(name) for name, value in constants.items()), "*")

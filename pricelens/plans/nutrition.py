@@ -142,7 +142,7 @@ def nutrient_outlier_foods(values: DataFrame) -> DataFrame:
         exactly(lambda low, high: high + 3 * (high - low), q1, q3).alias("high_fence"),
     )
     side = F.when(amount < F.col("low_fence"), "low").when(amount > F.col("high_fence"), "high")
-    judged = null_safe_join(values, as_lookup(fences), CATEGORY_NUTRIENT).select(
+    compared = null_safe_join(values, as_lookup(fences), CATEGORY_NUTRIENT).select(
         "fdc_id",
         *NUTRIENT,
         "food_category",
@@ -151,4 +151,4 @@ def nutrient_outlier_foods(values: DataFrame) -> DataFrame:
         F.col("count").alias("n_foods"),
         side.alias("side"),
     )
-    return require_fields(judged, "side")
+    return require_fields(compared, "side")

@@ -3,7 +3,7 @@ WITH documents AS (
     SELECT 'nutrition' AS source, source_file, content FROM food_pages
     UNION ALL
     SELECT 'bls', source_file, content FROM series_responses
-), judged AS (
+), classified AS (
     SELECT source, source_file, strlen(content) AS size_bytes,
         CASE WHEN source_file NOT LIKE '%.json' THEN 'ignored'
             WHEN NOT json_valid(content) THEN 'malformed'
@@ -22,7 +22,7 @@ SELECT source, source_file, size_bytes, state,
         THEN coalesce(json_array_length(response, '$.Results.series'), 0)::BIGINT
     END AS series_count,
     CASE WHEN response IS NOT NULL THEN coalesce(json_text(response, 'status'), '?') END AS status
-FROM judged
+FROM classified
 UNION ALL BY NAME
 SELECT 'fmap' AS source, source_file, length(hex(content)) // 2 AS size_bytes,
     CASE WHEN source_file LIKE '%.xlsx' THEN 'ready' ELSE 'ignored' END AS state

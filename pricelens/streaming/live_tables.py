@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelens import tables
 from pricelens.functions.arithmetic import percent_change
-from pricelens.operators.frames import require_fields, union_all
-from pricelens.operators.joins import null_safe_join, upsert
+from pricelens.operators.frames import fingerprint, require_fields, union_all
+from pricelens.operators.joins import as_lookup, null_safe_join, upsert
 from pricelens.operators.latest import keep_latest
 from pricelens.plans import audits, marts, staging
 from pricelens.plans.serving import YEAR_LAG
@@ -85,13 +85,17 @@ class LiveSeriesInflation(LiveTable):
         return super().read().drop("recent_months")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key, version = ("series_id", "month_date"), staging.OBSERVATION_VERSION
-        shards = self.warehouse.touched_shards(batch, self.table)
+        touched = as_lookup(batch.select("series_id").distinct())
+        shards = self.warehouse.touched_shards(touched, self.table)
         stored = self.warehouse.read_or_empty(self.table, shards)
-        arrivals = staging.retail_price_versions(batch)
-        contenders = stored.select("series_id", F.inline("recent_months")).unionByName(
-            require_fields(arrivals, *key).select(*key, *version)
-        )
+        updated = self._advance(stored.join(touched, "series_id", "left_semi"), batch)
+        untouched = stored.join(touched, "series_id", "left_anti")
+        self.warehouse.replace(self.table, untouched.unionByName(updated), shards)
+
+    def _advance(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        key, version = ("series_id", "month_date"), staging.OBSERVATION_VERSION
+        arrivals = require_fields(staging.retail_price_versions(batch), *key).select(*key, *version)
+        contenders = stored.select("series_id", F.inline("recent_months")).unionByName(arrivals)
         newest_first = F.sort_array(F.collect_list(F.struct("month_date", *version)), asc=False)
         series = (
             keep_latest(contenders, key, version)
@@ -99,7 +103,7 @@ class LiveSeriesInflation(LiveTable):
             .agg(F.slice(newest_first, 1, YEAR_LAG + 1).alias("recent_months"))
         )
         prices = F.col("recent_months.price_usd").cast("array<double>")
-        current = staging.label_series(series, self._items).withColumns(
+        return staging.label_series(series, self._items).withColumns(
             {
                 "month_date": F.col("recent_months.month_date")[0],
                 "price_usd": prices[0],
@@ -107,7 +111,6 @@ class LiveSeriesInflation(LiveTable):
                 "yoy_pct": percent_change(prices[0], F.get(prices, YEAR_LAG)),
             }
         )
-        self.warehouse.replace(self.table, current, shards)
 
 
 class LiveNutrientProfile(LiveTable):
@@ -151,9 +154,10 @@ class LiveNutrientProfile(LiveTable):
 
 
 class LiveNutritionPerDollar(LiveTable):
-    """The ranked nutrients per dollar, for a fixed crosswalk and nutrient profile.
+    """The ranked nutrients per dollar, for a given crosswalk and nutrient profile.
 
     The categories of a region and month share a shard, so they are all ranked again together.
+    After a restart with another crosswalk or profile, the first batch ranks every shard again.
     """
 
     source = tables.RAW_PRICES_FMAP
@@ -163,17 +167,19 @@ class LiveNutritionPerDollar(LiveTable):
         super().__init__(warehouse)
         self._crosswalk = crosswalk
         self._profile = materialize(marts.mapped_categories(profile, crosswalk))
+        self._basis = fingerprint(union_all([marts.category_targets(crosswalk), self._profile]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         warehouse, prices = self.warehouse, tables.WINNING_AREA_PRICES
         arrivals = materialize(staging.area_price_versions(batch).select(*prices.columns))
-        shards = warehouse.touched_shards(arrivals, prices, self.table)
+        same_basis = warehouse.note(self.table) == self._basis
+        shards = warehouse.touched_shards(arrivals, prices, self.table) if same_basis else None
         contenders = warehouse.read_or_empty(prices, shards).unionByName(arrivals)
         winners = keep_latest(contenders, prices.key, staging.WORKSHEET_VERSION)
         warehouse.replace(prices, winners, shards)
         current = warehouse.read(prices, shards)
         ranked = marts.nutrients_per_dollar(current, self._crosswalk, self._profile)
-        warehouse.replace(self.table, ranked, shards)
+        warehouse.replace(self.table, ranked, shards, note=self._basis)
 
 
 class LiveLoadMonitor(LiveTable):

@@ -69,10 +69,13 @@ def test_late_rows_correct_inflation_by_load_time_not_arrival(spark, sharded_war
         (observations("A", [9] * 14, at=EARLY), (8, 100, 300)),
         (observations("A", [*[None] * 12, 16, "-"], at=LATER, file="f2"), (8, -50, 300)),
     ]
-    for batch_id, (rows, current) in enumerate(batches):
+    bystanders = [row for series in "BCDEFGHIJK" for row in observations(series, [5])]
+    live.apply(frame(spark, live.source, bystanders), 0)
+    for batch_id, (rows, current) in enumerate(batches, start=1):
         for _ in range(2):
             live.apply(frame(spark, live.source, rows), batch_id)
-            assert tuples(live.read(), "price_usd", "mom_pct", "yoy_pct") == [current]
+            found = tuples(live.read(), "price_usd", "mom_pct", "yoy_pct")
+            assert found == [*[(5, None, None)] * len(bystanders), current]
 
 
 @pytest.mark.parametrize(
@@ -95,11 +98,9 @@ def test_a_revised_food_leaves_its_old_groups_once(spark, sharded_warehouse, cut
 
 
 def test_a_new_price_reranks_its_rivals_and_no_other_shard(spark, sharded_warehouse):
-    live = live_tables.LiveNutritionPerDollar(
-        sharded_warehouse,
-        frame(spark, tables.CATEGORY_CROSSWALK, [("", 1, "cheese"), ("", 2, "cheese")]),
-        frame(spark, tables.DIM_NUTRITION, [("cheese", "203", "Protein", "G", 1, 24)]),
-    )
+    crosswalk = frame(spark, tables.CATEGORY_CROSSWALK, [("", 1, "cheese"), ("", 2, "cheese")])
+    profile = frame(spark, tables.DIM_NUTRITION, [("cheese", "203", "Protein", "G", 1, 24)])
+    live = live_tables.LiveNutritionPerDollar(sharded_warehouse, crosswalk, profile)
     first = worksheet_rows([area_record(1, 0, offset, 1) for offset in range(24)], at=LATER)
     live.apply(frame(spark, live.source, first), 0)
     folders = set(sharded_warehouse.current(live.table).folders)
@@ -113,3 +114,8 @@ def test_a_new_price_reranks_its_rivals_and_no_other_shard(spark, sharded_wareho
     assert tuples(january, "nutrient_rank", "amount_per_dollar") == [(1, 48), (2, 24)]
     assert live.read().count() == 25
     assert len(folders - set(sharded_warehouse.current(live.table).folders)) == 1
+
+    narrowed = crosswalk.where("fmap_efpg_code = 2")
+    restarted = live_tables.LiveNutritionPerDollar(sharded_warehouse, narrowed, profile)
+    restarted.apply(frame(spark, live.source, late), 2)
+    assert tuples(restarted.read(), "efpg_code") == [(2,)]
