@@ -211,3 +211,16 @@ def test_the_command_line_reports_failure_in_its_exit_status(warehouse, landing,
     assert cli.main(["forecast", *stored, "--min-train", "14"]) == 1
     assert cli.main(["forecast", *stored]) == 0
     assert tuples(warehouse.read(tables.FCT_BLS_FORECAST), "item_label") == [("Eggs",)]
+
+
+def test_the_command_line_ingests_follows_and_merges(built, landing, capsys):
+    stored = ["--warehouse", built.root, "--namespace", built.namespace, "--shards", "4"]
+    land(landing, SERIES_RESPONSES, {"b.json": series_response(observations("B", [2, 3]))})
+    assert cli.main(["merge", "bls", *stored, "--landing", str(landing)]) == 0
+    assert built.read(tables.FCT_BLS_PRICES).count() == 15
+    assert cli.main(["ingest", "bls", *stored, "--landing", str(landing)]) == 0
+    assert cli.main(["follow", "series_inflation", *stored]) == 0
+    current = built.read(tables.LIVE_SERIES_INFLATION)
+    assert tuples(current, "series_id", "price_usd") == [("A", 13), ("B", 3)]
+    assert cli.main(["audit", "--landing", str(landing)]) == 0
+    assert "supplemental.xlsx" in capsys.readouterr().out
