@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.casts import AMOUNT
 from pricelens.operators.joins import null_safe_join
+from pricelens.operators.sizing import spread_if_small
 
 MEDIAN = Fraction(1, 2)
 
@@ -31,7 +32,7 @@ def exact_quantiles(
     Values are binned on a logarithmic scale, and running totals over the bins tell which one
     holds each position. Only the distinct values in that narrow bin are sorted in one task.
     """
-    binned = histogram.withColumn("bin", _bin_of(F.col(value)))
+    binned = spread_if_small(histogram, *keys).withColumn("bin", _bin_of(F.col(value)))
     bins = binned.groupBy(*keys, "bin").agg(
         F.sum("count").alias("in_bin"), *(F.min(label).alias(label) for label in labels)
     )

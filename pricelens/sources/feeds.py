@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pricelens.sources.documents import explode_food_pages, flatten_series_observations
-from pricelens.sources.landing import require_all_read, scan_files, stamp_lineage
+from pricelens.sources.landing import scan_all_files, stamp_lineage
 from pricelens.sources.workbooks import worksheet_records
 from pricelens.tables import RAW_NUTRITION, RAW_PRICES_BLS, RAW_PRICES_FMAP, Table
 
@@ -34,9 +34,7 @@ class Feed:
 
     def files(self, spark: SparkSession, landing: str) -> DataFrame:
         """The feed's landed files. Fails if there are some that Spark would not read."""
-        files = scan_files(spark, self.folder(landing), self.pattern)
-        require_all_read(files, self.folder(landing), self.pattern)
-        return files
+        return scan_all_files(spark, self.folder(landing), self.pattern)
 
     def raw_rows(self, files: DataFrame, loaded_at: datetime | Column) -> DataFrame:
         """The rows that the files add to the raw table. A malformed file fails the job."""

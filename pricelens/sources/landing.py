@@ -32,6 +32,19 @@ def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return _named(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
 
 
+def scan_all_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Like ``scan_files``, but fails instead of passing over a matching file.
+
+    Spark silently skips empty files, and files whose names start with ``_`` or ``.``.
+    """
+    landed = StoragePath(spark, folder).count(pattern)
+    files = scan_files(spark, folder, pattern)
+    skipped = landed - files.count()
+    if skipped > 0:
+        raise UnreadableFileError(f"{skipped} of the files {folder}/{pattern} are empty or hidden")
+    return files
+
+
 def watch_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """A stream of the matching files that appear in a folder or its subfolders."""
     StoragePath(spark, folder).make_folder()
@@ -45,18 +58,6 @@ def watch_rows(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.ddl).options(**_WATCH_OPTIONS).parquet(folder)
 
 
-def require_all_read(files: DataFrame, folder: str, pattern: str) -> None:
-    """Fail if a scan passes over any matching file.
-
-    Spark silently skips empty files, and files whose names start with ``_`` or ``.``.
-    """
-    skipped = StoragePath(files.sparkSession, folder).count(pattern) - files.count()
-    if skipped > 0:
-        raise UnreadableFileError(
-            f"{skipped} of the {pattern} files in {folder} are empty, hidden or still arriving"
-        )
-
-
 def with_text(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``text``, which is null when it is not UTF-8."""
     return compute_once(files, text=F.expr("try_validate_utf8(string(content))")).drop("content")
