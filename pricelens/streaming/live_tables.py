@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelens import tables
 from pricelens.functions.arithmetic import percent_change
 from pricelens.operators.frames import fingerprint, require_fields, union_all
-from pricelens.operators.joins import as_lookup, null_safe_join, upsert
+from pricelens.operators.joins import broadcast_if_small, null_safe_join, upsert
 from pricelens.operators.latest import keep_latest
 from pricelens.plans import audits, marts, staging
 from pricelens.plans.serving import YEAR_LAG
@@ -85,9 +85,10 @@ class LiveSeriesInflation(LiveTable):
         return super().read().drop("recent_months")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = as_lookup(batch.select("series_id").distinct())
-        shards = self.warehouse.touched_shards(touched, self.table)
+        series = materialize(batch.select("series_id").distinct())
+        shards = self.warehouse.touched_shards(series, self.table)
         stored = self.warehouse.read_or_empty(self.table, shards)
+        touched = broadcast_if_small(series)
         updated = self._advance(stored.join(touched, "series_id", "left_semi"), batch)
         untouched = stored.join(touched, "series_id", "left_anti")
         self.warehouse.replace(self.table, untouched.unionByName(updated), shards)
