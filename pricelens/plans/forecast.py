@@ -177,27 +177,27 @@ def forecast_per_dollar(
 ) -> DataFrame:
     """Rank each region's categories by the amount of one nutrient a dollar is forecast to buy.
 
-    Only forecasts for the region's latest forecast month compete. A region has one row per price
-    category, which bounds both windows.
+    Only forecasts for the region's latest forecast month compete. Every category counts towards
+    that month, but only mapped ones are gathered, so the crosswalk bounds a region's rows.
     """
     amounts = category_targets(crosswalk).join(
         nutrient_profile, F.col("fdc_food_category") == F.col("food_category")
     )
-    region = Window.partitionBy("region_code")
-    best_first = region.orderBy(F.round("forecast_per_dollar", 6).desc())
+    competes = F.col("amount_per_100g").isNotNull() & (F.col("forecast_unit_value") > 0)
+    entry = F.struct("efpg_code", "forecast_month", "forecast_unit_value", "amount_per_100g")
     per_dollar = F.col("amount_per_100g").cast("double") / F.col("forecast_unit_value")
+    best_first = Window.partitionBy("region_code").orderBy(F.round(per_dollar, 6).desc())
     return (
-        area_forecasts.withColumn("latest_month", F.max("forecast_month").over(region))
-        .where("forecast_month = latest_month AND forecast_unit_value > 0")
-        .join(amounts.select("efpg_code", "amount_per_100g"), "efpg_code")
-        .select(
-            "region_code",
-            "efpg_code",
-            "forecast_month",
-            "forecast_unit_value",
-            "amount_per_100g",
-            per_dollar.alias("forecast_per_dollar"),
+        area_forecasts.join(as_lookup(amounts), "efpg_code", "left")
+        .groupBy("region_code")
+        .agg(
+            F.max("forecast_month").alias("latest_month"),
+            F.collect_list(F.when(competes, entry)).alias("entries"),
         )
+        .select("region_code", "latest_month", F.inline("entries"))
+        .where("forecast_month = latest_month")
+        .drop("latest_month")
+        .withColumn("forecast_per_dollar", per_dollar)
         .withColumn("forecast_rank", F.rank().over(best_first).cast("long"))
     )
 

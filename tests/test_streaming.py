@@ -1,4 +1,7 @@
-"""Streams across restarts, late rows, and batches that are cut off or repeated."""
+"""Streams across restarts, late rows, and batches that are cut off or repeated.
+
+The prices, foods and the truncated file are made up for the tests.
+"""
 
 import os
 
@@ -51,6 +54,36 @@ def test_each_landed_file_is_ingested_once_and_can_feed_a_live_table(warehouse,
     assert sorted(os.listdir(tmp_path / "bls")) == ["a.json", "b.json"]
 
 
+def test_running_streams_pick_up_files_as_they_land(warehouse, items, tmp_path):
+    live = live_tables.LiveSeriesInflation(warehouse, items)
+    follower = live.follow(ingested_folder(warehouse, live.source), every="100 milliseconds")
+    ingest = incremental_ingest(warehouse, str(tmp_path), SERIES_RESPONSES, every="1 second")
+    try:
+        for name, prices in [("b.json", [2, 3]), ("a.json", [2, 4])]:
+            response = series_response(observations("A", prices))
+            land(tmp_path, SERIES_RESPONSES, {"new.tmp": response})
+            (tmp_path / "bls" / "new.tmp").rename(tmp_path / "bls" / name)
+            ingest.processAllAvailable()
+            follower.processAllAvailable()
+            assert tuples(live.read(), "price_usd") == [(prices[-1],)]
+    finally:
+        ingest.stop()
+        follower.stop()
+
+
+def test_a_malformed_file_stops_an_ingest_until_it_is_repaired(warehouse, tmp_path):
+    response = series_response(observations("A", [1]))
+    landing = land(tmp_path, SERIES_RESPONSES, {"a.json": response, "b.json": response[:-1]})
+    with pytest.raises(StreamingQueryException, match="malformed file b.json"):
+        incremental_ingest(warehouse, landing, SERIES_RESPONSES).awaitTermination()
+    assert warehouse.read(tables.RAW_PRICES_BLS).isEmpty()
+
+    land(tmp_path, SERIES_RESPONSES, {"b.json": response})
+    incremental_ingest(warehouse, landing, SERIES_RESPONSES).awaitTermination()
+    stored = warehouse.spark.table(warehouse.catalog_name(tables.RAW_PRICES_BLS))
+    assert tuples(stored, "source_file") == [("a.json",), ("b.json",)]
+
+
 def test_counts_survive_a_failed_and_a_repeated_batch(spark, warehouse, items, tmp_path):
     raw = frame(spark, tables.RAW_PRICES_BLS, observations("A", [1] * 9)).coalesce(1)
     monitor, inbox = live_tables.LiveLoadMonitor(warehouse, items), str(tmp_path / "inbox")
