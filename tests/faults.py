@@ -1,8 +1,12 @@
-"""Stopping a job at a chosen point, as a lost process would."""
+"""Failures to put a job through: a stop at a chosen point, and lost executors."""
 
-from contextlib import AbstractContextManager
+import threading
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from pricelens.sources.warehouse import Warehouse
 from pricelens.tables import Table
 
@@ -21,3 +25,26 @@ def interrupt_before_publishing(table: Table) -> AbstractContextManager:
         publish(warehouse, published, version)
 
     return patch.object(Warehouse, "publish", publish_or_stop)
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, times: int = 3) -> Iterator[None]:
+    """Forget all shuffle output now and then, as Spark does when an executor is gone.
+
+    Spark tries a stage four times, so three losses can never exhaust its attempts.
+    """
+    environment = spark.sparkContext._jsc.env()
+    finished = threading.Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not finished.wait(timeout=0.8):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import checks
-from pricelens.operators.joins import fan_out_join, upsert
+from pricelens.operators.frames import fingerprint
+from pricelens.operators.joins import changed_rows, fan_out_join, upsert
 from pricelens.operators.latest import keep_latest, latest_snapshot
 from pricelens.operators.panel import estimate_gaps
 from pricelens.operators.quantiles import approximate_quantiles, exact_quantiles
@@ -93,6 +94,20 @@ def test_upsert_matches_null_keys(spark):
     assert tuples(upsert(stored, new, ["k"])) == [(None, "new"), (1, "old"), (2, None), (3, "new")]
 
 
+def test_changed_rows_compare_nulls_as_values(spark):
+    stored = frame(spark, "k int, v string", [(None, None), (1, "a"), (2, "a")])
+    new = frame(spark, "k int, v string", [(None, None), (1, "a"), (2, None), (3, None)])
+    assert tuples(changed_rows(stored, new, ["k"])) == [(2, None), (3, None)]
+
+
+def test_a_fingerprint_ignores_order_but_not_content(spark):
+    def of(*rows):
+        return fingerprint(frame(spark, "a string, b string", list(rows)))
+
+    assert of(("x", None), ("y", "z")) == of(("y", "z"), ("x", None))
+    assert len({of(), of(("x", None)), of((None, "x")), of(("x", None), ("x", None))}) == 4
+
+
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, no_broadcasts):
     facts = spark.range(400).selectExpr("id", "if(id < 390, 'hot', 'rare') AS k")
     lookup = frame(spark, "k string, n int", [("hot", 1), ("hot", 2), ("unused", 3)])

@@ -12,6 +12,7 @@ from pricelens.queries.registry import available_queries
 from pricelens.runtime import materialize
 from pricelens.sources.sinks import write_clustered
 from tests.expected import Expected
+from tests.faults import losing_shuffle_output
 
 
 @pytest.fixture
@@ -38,6 +39,15 @@ def test_staging_filters_at_the_scan_parses_once_and_dedups_before_its_shuffle(d
     assert re.search(r"WindowGroupLimit .* Partial", below_shuffle)
 
 
+def test_a_hot_key_sends_one_row_per_task_through_the_shuffle(spark, configured):
+    rows = spark.range(0, 90_000, numPartitions=6).selectExpr("id < 0 AS key", "id AS version")
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        node = executed(latest.keep_latest(rows, ["key"], ["version"]))
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert node.metrics().apply("shuffleRecordsWritten").value() == 6
+
+
 def test_exact_medians_read_and_parse_the_foods_once(data):
     plan = final_plan(data.dim_nutrition)
     assert plan.count("FileScan") == 1
@@ -84,6 +94,14 @@ def test_the_plans_for_large_inputs_give_the_same_rows(data, data_root, no_broad
     Expected(data_dir).verify(name, rows.toArrow())
 
 
+@pytest.mark.parametrize("name", ["accuracy_leaderboard", "merge_series_prices"])
+def test_results_survive_lost_shuffle_output(data, data_root, name):
+    data_dir = data_root / "sf0.001"
+    with losing_shuffle_output(data.spark):
+        rows = available_queries()[name](data.spark, str(data_dir)).toArrow()
+    Expected(data_dir).verify(name, rows)
+
+
 def test_reading_one_nutrient_skips_most_of_the_others(spark, tmp_path):
     rows = spark.range(0, 200_000, numPartitions=2).selectExpr("string(id % 50) nutrient_number")
     write_clustered(rows, str(tmp_path / "rows"), tables.FCT_NUTRITION_PER_DOLLAR.cluster_by)
