@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.frames import compute_once
 from pricelens.operators.sizing import estimated_bytes, shuffle_width, spread
 from pricelens.runtime import materialize
 
@@ -65,10 +66,16 @@ def fan_out_join(
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
-        return spread(facts, *spread_by).join(F.broadcast(lookup), key)
+        return _presorted(spread(facts, *spread_by), spread_by).join(F.broadcast(lookup), key)
 
     partitions = shuffle_width(facts.sparkSession)
     salts = min(partitions, MAX_SALTS)
     salted = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.repartition(partitions, key, "salt").join(copies, [key, "salt"]).drop("salt")
+
+
+def _presorted(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sort rows while they are still few, so that sorting their multiples mostly merges runs."""
+    # Spark drops a sort that lies right below a join; a generator in between keeps it.
+    return compute_once(rows.sortWithinPartitions(*by), keeps_sort=F.lit(True)).drop("keeps_sort")
