@@ -1,40 +1,49 @@
-"""Ranks over a whole table, without sending the table through one task."""
+"""Ranks and running totals over a whole table, without sending the table through one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import null_safe_join
 from pricelens.runtime import materialize
 
 
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = (), **totals: str
+) -> DataFrame:
+    """Add, under each name in ``totals``, a column's sum over the earlier rows of the group.
+
+    The rows are cut into ranges that are summed side by side; only one total per range is
+    brought together, to offset the ranges after it. A group may therefore be of any size.
+    """
+    # Range bounds come from a sample, so the ranges are written once and then read twice.
+    this_range = F.struct(*groups, F.spark_partition_id().alias("range_no"))
+    ranges = materialize(rows.repartitionByRange(*groups, *order).withColumn("range", this_range))
+
+    def before(column: str, window) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+    across = Window.partitionBy(*(f"range.{group}" for group in groups)).orderBy("range.range_no")
+    offsets = (
+        ranges.groupBy("range")
+        .agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+        .withColumns({name: before(name, across) for name in totals})
+    )
+    within = Window.partitionBy("range").orderBy(*order)
+    sums = {name: F.col(name) + before(column, within) for name, column in totals.items()}
+    return ranges.join(offsets, "range").withColumns(sums).drop("range")
+
+
 def rank_values(
     rows: DataFrame, value: str, groups: Sequence[str] = (), dense: bool = False
 ) -> DataFrame:
     """One row per distinct value of each group, with its ascending ``rank``, nulls last.
 
     A value's rank is 1 plus the number of rows with a smaller one, or the number of smaller
-    values if ``dense``. The distinct values are cut into ranges that are ranked side by side;
-    only one total per range is brought together, to offset the ranges after it.
+    values if ``dense``.
     """
-    order = F.asc_nulls_last(value)
     weight = F.lit(1) if dense else F.count("*")
-    # Range bounds come from a sample, so the ranges are written once and then read twice.
-    ranges = materialize(
-        rows.groupBy(*groups, value)
-        .agg(weight.alias("weight"))
-        .repartitionByRange(*groups, order)
-        .withColumn("range_no", F.spark_partition_id())
-    )
-    earlier_ranges = Window.partitionBy(*groups).orderBy("range_no")
-    offsets = (
-        ranges.groupBy(*groups, "range_no")
-        .agg(F.sum("weight").alias("in_range"))
-        .withColumn("offset", F.sum("in_range").over(earlier_ranges) - F.col("in_range"))
-    )
-    within_range = Window.partitionBy(*groups, "range_no").orderBy(order)
-    rank = F.col("offset") + F.sum("weight").over(within_range) - F.col("weight") + 1
-    return null_safe_join(ranges, offsets, [*groups, "range_no"]).select(
-        *groups, value, rank.alias("rank")
-    )
+    values = rows.groupBy(*groups, value).agg(weight.alias("weight"))
+    ranked = running_totals(values, [F.asc_nulls_last(value)], groups, smaller="weight")
+    return ranked.select(*groups, value, (F.col("smaller") + 1).alias("rank"))
