@@ -1,53 +1,19 @@
-"""Choosing task counts where the bytes going into a step say little about the work it does."""
+"""Size estimates, and task counts for steps whose input says little about the work they do."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-# By default Spark reads this much in at most three tasks.
-SMALL_INPUT_BYTES = 12 * 1024 * 1024
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a frame's size; for a stored table, the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether everything that a frame is computed from is known to be small."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return sum(sizes) <= SMALL_INPUT_BYTES
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start out with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks it takes to keep the cores busy, within the session's shuffle width."""
-    return min(spark.sparkContext.defaultParallelism, shuffle_width(spark))
-
-
-def task_count(rows: DataFrame) -> int:
-    """Tasks for a costly step on these rows, which adaptive execution would pack too tightly."""
-    spark = rows.sparkSession
-    return parallelism(spark) if has_small_input(rows) else shuffle_width(spark)
-
-
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Partition rows ahead of a costly step. For a stream, Spark sizes each batch by itself."""
-    return rows.repartition(*by) if rows.isStreaming else rows.repartition(task_count(rows), *by)
-
-
-def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
-    """Share rows among all cores if they are too few for Spark to split them by itself.
-
-    A few compressed megabytes can hold seconds of parsing. Anything larger is left as it is, so
-    a hot key in ``by`` never brings more than those few megabytes together.
-    """
-    if not has_small_input(rows):
-        return rows
-    # With the keys named once, Spark would fold this into an earlier shuffle on the same keys,
-    # and then coalesce that.
-    return rows.repartition(parallelism(rows.sparkSession), *by, *by)
+    """Partition rows ahead of a costly step, which adaptive execution would pack too tightly."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *by)

@@ -10,7 +10,6 @@ from pricelens.functions.casts import safe_decimal, safe_integer
 from pricelens.functions.dates import is_monthly_period, utc_date
 from pricelens.functions.payloads import json_scalar, parse_object, typed_keys
 from pricelens.operators.frames import compute_once, union_all
-from pricelens.operators.sizing import spread_if_small
 from pricelens.plans import staging
 from pricelens.runtime import materialize
 from pricelens.sources.feeds import FOOD_PAGES, PRICE_WORKBOOKS, SERIES_RESPONSES, Feed
@@ -55,7 +54,7 @@ def payload_field_profile(raw_foods: DataFrame, raw_worksheets: DataFrame) -> Da
         .otherwise("main")
     )
     payloads = union_all(
-        spread_if_small(raw, "raw_json").select(kind.alias("payload_kind"), "raw_json")
+        raw.select(kind.alias("payload_kind"), "raw_json")
         for raw, kind in [(raw_foods, F.lit("food")), (raw_worksheets, worksheet_kind)]
     )
     # Payloads come in few shapes, so shapes are counted first and only then taken apart. Each

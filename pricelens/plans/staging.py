@@ -18,7 +18,6 @@ from pricelens.functions.text import blank_to_null, normalize_label, null_sentin
 from pricelens.operators.frames import compute_once, require_fields
 from pricelens.operators.joins import broadcast_if_small
 from pricelens.operators.latest import keep_latest
-from pricelens.operators.sizing import spread_if_small
 from pricelens.tables import AREA_MONTH, BLS_SERIES_ITEMS, FCT_BLS_PRICES, SERIES_MONTH
 
 # Among the versions of a row, the greatest by these columns wins.
@@ -70,7 +69,7 @@ def clean_foods(raw: DataFrame) -> DataFrame:
     fields = text_fields(["description", "dataType", "foodCategory", "foodNutrients"])
     category = normalize_label(json_scalar("food.foodCategory"))
     nutrients = json_subtree("food.foodNutrients", "raw_json", "$.foodNutrients")
-    parsed = compute_once(spread_if_small(raw, "fdc_id"), food=parse_object("raw_json", fields))
+    parsed = compute_once(raw, food=parse_object("raw_json", fields))
     return parsed.select(
         "fdc_id",
         blank_to_null(json_scalar("food.description")).alias("description"),
@@ -92,8 +91,7 @@ def series_prices(raw: DataFrame) -> DataFrame:
 
 def retail_price_versions(raw: DataFrame) -> DataFrame:
     """Every monthly observation that has a readable price, typed, revisions included."""
-    monthly = spread_if_small(filter_monthly_periods(raw), "series_id", "year", "period")
-    priced = compute_once(monthly, price_usd=safe_decimal("value"))
+    priced = compute_once(filter_monthly_periods(raw), price_usd=safe_decimal("value"))
     typed = require_fields(priced, "price_usd").select(
         "series_id",
         safe_integer("year").alias("year"),
@@ -173,8 +171,7 @@ def read_worksheet_fields(raw: DataFrame, fields: Fields) -> DataFrame:
     """Replace each worksheet record by its typed key columns and ``fields``."""
     wanted = {**KEY_FIELDS, **fields}
     headers = text_fields(header for header, _ in wanted.values())
-    record = parse_object("raw_json", headers)
-    records = compute_once(spread_if_small(raw, "row_index"), record=record)
+    records = compute_once(raw, record=parse_object("raw_json", headers))
     typed = {name: read(f"record.{header}") for name, (header, read) in wanted.items()}
     return records.withColumns(typed).drop("record", "raw_json")
 

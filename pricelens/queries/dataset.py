@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import tables
-from pricelens.operators.sizing import parallelism, shuffle_width
+from pricelens.operators.sizing import shuffle_width
 from pricelens.plans import marts, staging
 from pricelens.plans.serving import Nutrient
 from pricelens.runtime import concurrently, scratch_folder
@@ -59,7 +59,7 @@ class Dataset:
 
     def warehouse(self, *given: Table, sharded: bool = False) -> Warehouse:
         """A new scratch warehouse whose ``given`` tables start out as those of the data folder."""
-        shards = math.gcd(parallelism(self.spark), shuffle_width(self.spark))
+        shards = math.gcd(self.spark.sparkContext.defaultParallelism, shuffle_width(self.spark))
         warehouse = Warehouse(
             self.spark,
             scratch_folder(self.spark, "warehouse"),

@@ -10,7 +10,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs a later operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON compresses well and parses slowly, so a small shuffle block is still worth a task.
+    # JSON compresses well and parses slowly, so a small file split or shuffle block is still
+    # worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One run generates several hundred classes, and a stream needs the same ones in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

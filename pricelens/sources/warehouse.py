@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.frames import empty_frame
-from pricelens.operators.sizing import task_count
+from pricelens.operators.sizing import shuffle_width
 from pricelens.sources.catalog import create_database, point_shards_at, point_table_at
 from pricelens.sources.sinks import write_clustered
 from pricelens.sources.storage import StoragePath
@@ -187,7 +187,7 @@ class Warehouse:
 
     def _write_sharded(self, table: Table, rows: DataFrame, target: str) -> list[str | None]:
         # Spark places rows by the same hash, so each of these tasks writes into a single shard.
-        tasks = self.shards * math.ceil(task_count(rows) / self.shards)
+        tasks = self.shards * math.ceil(shuffle_width(self.spark) / self.shards)
         placed = rows.repartition(tasks, *table.shard_by).withColumn("shard", self._shard_of(table))
         write_clustered(placed, target, table.cluster_by, partition_by=("shard",))
         written = set(StoragePath(self.spark, target).names("shard=*"))

@@ -16,9 +16,7 @@ from tests.faults import losing_shuffle_output
 
 
 @pytest.fixture
-def data(spark, data_root, monkeypatch):
-    """The smallest tables, planned as large ones are."""
-    monkeypatch.setattr("pricelens.operators.sizing.SMALL_INPUT_BYTES", 0)
+def data(spark, data_root):
     return Dataset(spark, str(data_root / "sf0.001"))
 
 
@@ -65,10 +63,11 @@ def test_newest_files_are_chosen_among_distinct_names(data, monkeypatch):
     assert "regexp_" not in per_row_work
 
 
-def test_per_dollar_rows_are_never_shuffled(data):
+def test_prices_are_sorted_before_they_multiply_and_never_shuffled_after(data):
     prices, profile = materialize(data.stg_prices_fmap), materialize(data.dim_nutrition)
     plan = final_plan(marts.fct_nutrition_per_dollar(prices, data.category_crosswalk, profile))
-    above_fan_out, _ = plan.split("BroadcastHashJoin [fdc_food_category")
+    above_fan_out, below_fan_out = plan.split("BroadcastHashJoin [fdc_food_category")
+    assert "Sort [region_code" in below_fan_out
     assert "Window" in above_fan_out
     assert "Exchange" not in above_fan_out
 
@@ -88,7 +87,7 @@ def test_a_shuffled_relationship_check_comes_after_the_dedup(data, no_broadcasts
 @pytest.mark.parametrize(
     "name", ["fct_nutrition_per_dollar", "check_unlabelled_series", "latest_snapshot"]
 )
-def test_the_plans_for_large_inputs_give_the_same_rows(data, data_root, no_broadcasts, name):
+def test_shuffled_joins_give_the_same_rows_as_broadcast_ones(data, data_root, no_broadcasts, name):
     data_dir = data_root / "sf0.001"
     rows = available_queries()[name](data.spark, str(data_dir))
     Expected(data_dir).verify(name, rows.toArrow())
