@@ -99,9 +99,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``und``, a null family and score 0. Every row is judged alone, without a shuffle; no rows give
     none.
     """
-    names = ("lang_pred", "score", "family")
-    found = map_texts(partial(_predict, model=model), "lang_pred string, score double, family string")
-    return docs.withColumns({name: found[name] for name in names})
+    schema = "lang_pred string, score double, family string"
+    found = map_texts(partial(_predict, model=model), schema)
+    return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "family")})
 
 
 def letter_ngrams(texts: pa.Array, bits: int) -> np.ndarray:

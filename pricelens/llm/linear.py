@@ -46,7 +46,7 @@ def sparse_rows(
 ) -> list[SparseRow]:
     """The columns and values of the features that each text has."""
     rows = (row for batch in texts.chunks for chunk in chunks(batch) for row in features(chunk))
-    return [(np.flatnonzero(row).astype(np.int32), row[row != 0].astype(np.float32)) for row in rows]
+    return [(np.int32(np.flatnonzero(row)), np.float32(row[row != 0])) for row in rows]
 
 
 def fit_svm(
