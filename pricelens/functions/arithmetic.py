@@ -1,11 +1,12 @@
 """Arithmetic on amounts.
 
 When a decimal result needs more than 38 digits, Spark gives up decimal places: the difference
-of two ``decimal(38,9)`` values keeps 8 and their quotient 6. These helpers narrow the operands
-so that all 9 survive, and use the wide operands only for amounts too large to be narrowed.
+of two ``decimal(38,9)`` values keeps 8 and their quotient 6. These helpers keep all 9, however
+large the operands are.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,20 +14,32 @@ from pyspark.sql import functions as F
 from pricelens.functions.casts import AMOUNT
 
 NOISE_LEVEL = 1e-9
+_SUM_LIMIT = Decimal(10**28)
 
 
 def exactly(formula: Callable[..., Column], *amounts: Column) -> Column:
-    """Evaluate sums, differences and small multiples of amounts without losing a place."""
-    narrow = formula(*(amount.try_cast("decimal(32,9)") for amount in amounts))
-    wide = formula(*(amount.cast("decimal(32,2)") for amount in amounts))
-    return F.coalesce(narrow.try_cast(AMOUNT), wide.try_cast(AMOUNT))
+    """Evaluate sums, differences and small multiples of amounts; from 1e28 on, fail the job."""
+    whole, fraction = _in_parts(formula, amounts)
+    fitted = F.when(F.abs(whole) >= _SUM_LIMIT, F.raise_error("sum of amounts out of range"))
+    return (fitted.otherwise(whole).cast("decimal(28,0)") + fraction).cast(AMOUNT)
+
+
+def is_positive(formula: Callable[..., Column], *amounts: Column) -> Column:
+    """Whether such a formula is above zero, even where its value would not fit an amount."""
+    whole, fraction = _in_parts(formula, amounts)
+    return whole > F.floor(-fraction)
 
 
 def ratio(dividend: Column, divisor: Column) -> Column:
-    """The quotient rounded once to 9 places, halves away from zero; null for a zero divisor."""
+    """The quotient rounded once to 9 places, halves away from zero.
+
+    It is null for a zero divisor and, like any number, when it is too large for an amount.
+    """
     # decimal(29,9) / decimal(38,9) has exactly the type decimal(38,9).
     narrow = F.try_divide(dividend.try_cast("decimal(29,9)"), divisor.cast(AMOUNT))
-    return F.coalesce(narrow.try_cast(AMOUNT), F.try_divide(dividend, divisor).try_cast(AMOUNT))
+    # A longer dividend leaves 6 places, and 6 places of 1000 times the quotient are 9 of its own.
+    thousandfold = F.try_divide(dividend.cast(AMOUNT), _thousandth(divisor, "decimal(38,12)"))
+    return F.coalesce(narrow.try_cast(AMOUNT), _thousandth(thousandfold, AMOUNT))
 
 
 def per_dollar(amount_per_100g: Column, price_per_100g: Column) -> Column:
@@ -52,3 +65,16 @@ def percent_error(actual: Column, predicted: Column) -> Column:
 def denoised(value: Column) -> Column:
     """Report floating-point residue as an exact zero."""
     return F.when(F.abs(value) < NOISE_LEVEL, 0.0).otherwise(value)
+
+
+def _in_parts(formula: Callable[..., Column], amounts: Sequence[Column]) -> tuple[Column, Column]:
+    """A linear formula over the amounts' whole parts, and over their fractions."""
+    typed = [amount.cast(AMOUNT) for amount in amounts]
+    fractions = (F.pmod(amount, F.lit(1)).cast("decimal(10,9)") for amount in typed)
+    return formula(*map(F.floor, typed)), formula(*fractions)
+
+
+def _thousandth(number: Column, data_type: str) -> Column:
+    """Move the point in the number's text, since multiplying would round it."""
+    digits = F.call_function("format_number", number, F.lit("0.#########"))
+    return F.concat(digits, F.lit("e-3")).try_cast(data_type)

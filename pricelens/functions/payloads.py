@@ -1,17 +1,19 @@
 """Reading JSON payloads with one parse per row.
 
-``from_json`` has three habits that matter for untrusted payloads, and this module corrects them.
+``from_json`` has four habits that matter for untrusted payloads, and this module corrects them.
 
 * It ignores whatever follows the first value. The payload is therefore parsed inside an
   envelope, whose end must come out intact.
 * It drops a whole array when one element is damaged or has the wrong type. Such a payload is read
   again as a variant, which refuses damage and nulls only a mistyped element.
 * Asked for a string, it returns an object or array as its JSON text, which looks just like a
-  string that starts with a bracket. Such strings are therefore tagged before the parse, with a
-  character that Unicode reserves for a program's own use. The ``json_`` helpers and
-  ``variant_to_json`` take the tag off, so read parsed text through them.
+  string that starts with a bracket. Such strings are therefore tagged before the parse.
+* It passes fractions through a double, so that ``2.50`` becomes ``2.5`` and long ones lose digits.
+  They are therefore turned into tagged strings before the parse.
 
-Unquoted fractions are read with double precision, as JSON producers write them.
+A tag is a character that Unicode reserves for a program's own use, and a letter; where the payload
+has that character itself, it gets a letter too. The ``json_`` helpers and ``variant_to_json`` undo
+all this, so read parsed text through them.
 """
 
 from collections.abc import Iterable
@@ -19,12 +21,21 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricelens.functions.casts import safe_decimal, safe_integer
+
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'mistyped'
 )"""
-_STRING_TAG = chr(0xFDD0)
+_MARK = chr(0xFDD0)
+_STRING_TAG, _NUMBER_TAG, _OWN_MARK = (_MARK + letter for letter in "snm")
+
+# From the end of the last match over strings, punctuation and short integers, to any other number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?+[1-9]\d{0,17}+)(?![\d.eE]))*+)'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,\]}])"
+)
 
 # The first character of a JSON value tells its type. Numbers are what is left.
 _JSON_TYPES = """map(
@@ -52,6 +63,16 @@ def json_scalar(value: str) -> Column:
     return F.expr(f"if({_is_container(value)}, NULL, {_untagged(value)})")
 
 
+def json_integer(value: str) -> Column:
+    """A parsed number or string as ``safe_integer`` reads it."""
+    return safe_integer(f"replace({value}, '{_NUMBER_TAG}')")
+
+
+def json_decimal(value: str) -> Column:
+    """A parsed number or string as ``safe_decimal`` reads it, with every digit as written."""
+    return safe_decimal(f"replace({value}, '{_NUMBER_TAG}')")
+
+
 def json_subtree(value: str, payload: str, path: str) -> Column:
     """A parsed value as JSON text; null when it is missing or null.
 
@@ -68,7 +89,7 @@ def json_elements(values: str, payload: str, path: str) -> Column:
 
 def variant_to_json(value: str) -> Column:
     """JSON text of a field parsed as ``variant``, which tells a null from a missing key."""
-    return F.expr(f"replace(to_json({value}), '{_STRING_TAG}')")
+    return F.expr(_restored(f"to_json({value})"))
 
 
 def field_count(payload: str) -> Column:
@@ -78,10 +99,11 @@ def field_count(payload: str) -> Column:
 
 def typed_keys(payload: str) -> Column:
     """The ``field_name`` and ``json_type`` of each top-level key; null unless it is an object."""
+    opening = f"""replace(left(to_json(entry.value), 3), '"{_NUMBER_TAG}')"""
     return F.expr(
         f"""transform(map_entries({_parsed(payload, "map<string, variant>")}), entry -> struct(
             {_untagged("entry.key")} AS field_name,
-            coalesce({_JSON_TYPES}[left(to_json(entry.value), 1)], 'number') AS json_type
+            coalesce({_JSON_TYPES}[left({opening}, 1)], 'number') AS json_type
         ))"""
     )
 
@@ -103,7 +125,8 @@ def _parsed(payload: str, data_type: str) -> str:
 
 def _as_json(value: str, payload: str, path: str) -> str:
     return f"""CASE
-        WHEN {_is_container(value)} THEN {_untagged(value)}
+        WHEN {_is_container(value)} THEN {_restored(value)}
+        WHEN startswith({value}, '{_NUMBER_TAG}') THEN {_untagged(value)}
         WHEN {value} IS NOT NULL THEN to_json(try_variant_get(try_parse_json({payload}), {path}))
     END"""
 
@@ -113,14 +136,23 @@ def _is_container(value: str) -> str:
 
 
 def _tagged(payload: str) -> str:
+    marks = rf"regexp_replace({payload}, r'{_MARK}|(?<!\\)(?:\\\\)*+\\u(?i:fdd0)', '$0m')"
     # A closing quote is never followed by an opening bracket, so this only touches strings.
-    # Few payloads have such a string, and looking is far cheaper than replacing.
-    return rf"""if(
-        contains({payload}, '"{{') OR contains({payload}, '"[') OR contains({payload}, r'\u00'),
-        regexp_replace({payload}, r'"(?=[{{\[]|\\u00[57][bB])', '"{_STRING_TAG}'),
+    # Few payloads have such a string or the mark, and looking is far cheaper than replacing.
+    signs = ('"{', '"[', r"\u005", r"\u007", _MARK, r"\uf", r"\uF")
+    strings = rf"""if(
+        {" OR ".join(f"contains({payload}, r'{sign}')" for sign in signs)},
+        regexp_replace({marks}, r'"(?=[{{\[]|\\u00[57][bB])', '"{_STRING_TAG}'),
         {payload}
     )"""
+    return f"""regexp_replace({strings}, r'{_NEXT_NUMBER}', '$1"{_NUMBER_TAG}$2"')"""
 
 
 def _untagged(text: str) -> str:
-    return f"if(contains({text}, '{_STRING_TAG}'), replace({text}, '{_STRING_TAG}'), {text})"
+    bare = f"replace(replace({text}, '{_STRING_TAG}'), '{_NUMBER_TAG}')"
+    return f"replace({bare}, '{_OWN_MARK}', '{_MARK}')"
+
+
+def _restored(json_text: str) -> str:
+    """JSON text without tags, its numbers unquoted again."""
+    return _untagged(f"""regexp_replace({json_text}, '"{_NUMBER_TAG}([^"]*+)"', '$1')""")

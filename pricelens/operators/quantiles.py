@@ -6,8 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.casts import AMOUNT
-from pricelens.operators.joins import null_safe_join
+from pricelens.operators.joins import as_lookup, null_safe_join
+from pricelens.runtime import materialize
 
 MEDIAN = Fraction(1, 2)
 
@@ -47,13 +47,32 @@ def exact_quantiles(
     )
 
 
-def approximate_quantiles(value: Column, fractions: Sequence[float], accuracy: int) -> Column:
-    """Aggregate amounts into an array of quantiles, each at most n / accuracy positions off.
+def approximate_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    accuracy: int,
+    labels: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``exact_quantiles`` on single rows, but each may be n / accuracy positions off.
 
-    The sketch holds doubles, so it returns amounts of up to 15 significant digits unchanged.
+    The sketch holds doubles, so a second pass finds the group's value that each of them stands for.
     """
-    sketched = F.percentile_approx(value.cast("double"), list(fractions), accuracy)
-    return sketched.cast(f"array<{AMOUNT}>")
+    rows = materialize(rows.select(*keys, *labels, value))
+    as_double = F.col(value).cast("double")
+    sketches = rows.groupBy(*keys).agg(
+        F.percentile_approx(as_double, list(fractions.values()), accuracy).alias("sketched")
+    )
+    members = (
+        F.min(F.when(as_double == F.col("sketched")[i], F.col(value))).alias(name)
+        for i, name in enumerate(fractions)
+    )
+    return (
+        null_safe_join(rows, as_lookup(sketches), keys)
+        .groupBy(*keys)
+        .agg(*(F.min(name).alias(name) for name in labels), F.count("*").alias("count"), *members)
+    )
 
 
 def _bin_of(value: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.arithmetic import exactly, ratio
 from pricelens.functions.casts import safe_decimal, safe_integer
 from pricelens.functions.dates import is_monthly_period, utc_date
-from pricelens.functions.payloads import json_scalar, parse_object, typed_keys
+from pricelens.functions.payloads import json_integer, json_scalar, parse_object, typed_keys
 from pricelens.operators.frames import compute_once, union_all
 from pricelens.plans import staging
 from pricelens.runtime import materialize
@@ -32,7 +32,7 @@ def payload_audit(pages: DataFrame, responses: DataFrame, workbooks: DataFrame)
                 FOOD_PAGES,
                 "foods array<string>, totalPages string",
                 food_count=_length("document.foods"),
-                total_pages=safe_integer("document.totalPages"),
+                total_pages=json_integer("document.totalPages"),
             ),
             _audit_documents(
                 responses,

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.arithmetic import per_dollar
-from pricelens.functions.casts import safe_decimal
-from pricelens.functions.payloads import json_scalar, parse_array, text_fields
+from pricelens.functions.payloads import json_decimal, json_scalar, parse_array, text_fields
 from pricelens.operators.frames import compute_once, require_fields
 from pricelens.operators.joins import broadcast_if_small, fan_out_join
 from pricelens.operators.quantiles import MEDIAN, approximate_quantiles, exact_quantiles
@@ -50,7 +49,7 @@ def unnest_nutrients(foods: DataFrame) -> DataFrame:
     entries = foods.select(
         "fdc_id", "food_category", F.inline(parse_array("food_nutrients", fields))
     )
-    typed = compute_once(entries, amount_per_100g=safe_decimal("value")).select(
+    typed = compute_once(entries, amount_per_100g=json_decimal("value")).select(
         "fdc_id",
         "food_category",
         json_scalar("nutrientNumber").alias("nutrient_number"),
@@ -92,23 +91,16 @@ def category_median_profile(histogram: DataFrame) -> DataFrame:
     medians = exact_quantiles(
         histogram, CATEGORY_NUTRIENT, "amount_per_100g", {"median": MEDIAN}, ["nutrient_name"]
     )
-    named = medians.withColumnsRenamed({"count": "n_foods", "median": "amount_per_100g"})
-    return named.select(*DIM_NUTRITION.columns)
+    return _as_profile(medians)
 
 
 def dim_nutrition_approx(foods: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The profiles from one sketching pass; a median is at most n / accuracy positions off."""
-    median = approximate_quantiles(F.col("amount_per_100g"), [0.5], accuracy)[0]
-    return (
-        food_nutrient_values(foods)
-        .groupBy(*CATEGORY_NUTRIENT)
-        .agg(
-            F.min("nutrient_name").alias("nutrient_name"),
-            F.count("*").alias("n_foods"),
-            median.alias("amount_per_100g"),
-        )
-        .select(*DIM_NUTRITION.columns)
+    values = food_nutrient_values(foods)
+    medians = approximate_quantiles(
+        values, CATEGORY_NUTRIENT, "amount_per_100g", {"median": 0.5}, accuracy, ["nutrient_name"]
     )
+    return _as_profile(medians)
 
 
 def fct_nutrition_per_dollar(
@@ -174,3 +166,8 @@ def rank_per_dollar(amounts: DataFrame) -> DataFrame:
         F.desc_nulls_last("amount_per_dollar")
     )
     return amounts.withColumn("nutrient_rank", F.rank().over(best_first).cast("long"))
+
+
+def _as_profile(medians: DataFrame) -> DataFrame:
+    named = medians.withColumnsRenamed({"count": "n_foods", "median": "amount_per_100g"})
+    return named.select(*DIM_NUTRITION.columns)

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.arithmetic import exactly, per_dollar
+from pricelens.functions.arithmetic import is_positive, per_dollar
 from pricelens.functions.dates import monthly_run
 from pricelens.operators.frames import require_fields
 from pricelens.operators.joins import as_lookup, null_safe_join
@@ -136,13 +136,10 @@ def nutrient_outlier_foods(values: DataFrame) -> DataFrame:
         QUARTILES,
     )
     q1, q3, amount = F.col("q1"), F.col("q3"), F.col("amount_per_100g")
-    fences = quartiles.select(
-        "*",
-        exactly(lambda low, high: low - 3 * (high - low), q1, q3).alias("low_fence"),
-        exactly(lambda low, high: high + 3 * (high - low), q1, q3).alias("high_fence"),
-    )
-    side = F.when(amount < F.col("low_fence"), "low").when(amount > F.col("high_fence"), "high")
-    compared = null_safe_join(values, as_lookup(fences), CATEGORY_NUTRIENT).select(
+    too_low = is_positive(lambda low, high, x: low - 3 * (high - low) - x, q1, q3, amount)
+    too_high = is_positive(lambda low, high, x: x - high - 3 * (high - low), q1, q3, amount)
+    side = F.when((amount < q1) & too_low, "low").when((amount > q3) & too_high, "high")
+    compared = null_safe_join(values, as_lookup(quartiles), CATEGORY_NUTRIENT).select(
         "fdc_id",
         *NUTRIENT,
         "food_category",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.arithmetic import denoised, exactly, percent_change
-from pricelens.functions.dates import month_index, monthly_run, next_month, utc_date
+from pricelens.functions.dates import month_index, next_month, utc_date
 from pricelens.operators.frames import require_fields
 from pricelens.operators.joins import as_lookup
 from pricelens.operators.latest import keep_latest
@@ -141,33 +141,31 @@ def chained_price_index(purchases: DataFrame) -> DataFrame:
     """Each region's overall food price level by month, as a chained Törnqvist index.
 
     A month's link is the mean log price change of the categories bought in it and in the month
-    before, weighted by their mean share of spending. ``price_index`` is 100 in ``base_month``.
-    A month without any such category breaks the chain, and the next link starts a new one.
+    before, weighted by their mean share of spending. A month with purchases, but without any such
+    category, is the ``base_month`` of a new chain: its ``price_index`` is 100.
     """
     in_time = Window.partitionBy(*AREA_SERIES).orderBy("month_date")
     price, spent = F.col("mean_unit_value").cast("double"), F.col("purchase_dollars").cast("double")
-    matched = (
-        usable_prices(purchases.where(spent > 0))
-        .select(
-            *REGION_MONTH,
-            F.lag("month_date").over(in_time).alias("month_before"),
-            F.log(price / F.lag(price).over(in_time)).alias("log_change"),
-            spent.alias("spent"),
-            F.lag(spent).over(in_time).alias("spent_before"),
-        )
-        .where(F.col("month_date") == next_month(F.col("month_before")))
+    follows = F.col("month_date") == next_month(F.lag("month_date").over(in_time))
+    matched = usable_prices(purchases.where(spent > 0)).select(
+        *REGION_MONTH,
+        F.when(follows, F.log(price / F.lag(price).over(in_time))).alias("log_change"),
+        F.when(follows, spent).alias("spent"),
+        F.when(follows, F.lag(spent).over(in_time)).alias("spent_before"),
     )
     weights = ("spent", "spent_before")
     now, before = (F.sum(F.col(w) * F.col("log_change")) / F.sum(w) for w in weights)
-    links = matched.groupBy(*REGION_MONTH, "month_before").agg(
-        F.count("*").alias("category_count"), ((now + before) / 2).alias("log_link")
+    links = matched.groupBy(*REGION_MONTH).agg(
+        F.count("log_change").alias("category_count"), ((now + before) / 2).alias("log_link")
     )
-    chain = Window.partitionBy("region_code", "run").orderBy("month_date")
-    return links.withColumn("run", monthly_run("region_code")).select(
+    so_far = Window.partitionBy("region_code").orderBy("month_date")
+    base_month = F.max(F.when(F.col("category_count") == 0, F.col("month_date"))).over(so_far)
+    chain = Window.partitionBy("region_code", "base_month").orderBy("month_date")
+    return links.withColumn("base_month", base_month).select(
         *REGION_MONTH,
-        F.min("month_before").over(chain).alias("base_month"),
+        "base_month",
         "category_count",
-        (100 * F.exp(F.sum("log_link").over(chain))).alias("price_index"),
+        (100 * F.exp(F.zeroifnull(F.sum("log_link").over(chain)))).alias("price_index"),
     )
 
 
@@ -195,16 +193,11 @@ def price_index_comparison(staged_prices: DataFrame, staged_indexes: DataFrame)
 def area_price_quantiles_approx(area_prices: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The spread of each category's monthly price across metro areas, from mergeable sketches."""
     metro = ~F.col("region_code").between(NATIONAL_REGION, LAST_WIDE_REGION)
-    sketch = approximate_quantiles(F.col("mean_unit_value"), SPREAD_QUANTILES.values(), accuracy)
-    return (
-        require_fields(area_prices, "efpg_code")
-        .where(metro)
-        .groupBy("efpg_code", "month_date")
-        .agg(
-            F.count("*").alias("area_count"),
-            *(sketch[i].alias(name) for i, name in enumerate(SPREAD_QUANTILES)),
-        )
+    prices = require_fields(area_prices, "efpg_code").where(metro)
+    spreads = approximate_quantiles(
+        prices, ["efpg_code", "month_date"], "mean_unit_value", SPREAD_QUANTILES, accuracy
     )
+    return spreads.withColumnRenamed("count", "area_count")
 
 
 def fill_missing_area_prices(area_prices: DataFrame) -> DataFrame:

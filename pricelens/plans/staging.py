@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from pricelens.functions.arithmetic import unit_value_check
 from pricelens.functions.casts import safe_decimal, safe_flag, safe_integer
 from pricelens.functions.dates import is_monthly_period, month_key, period_month
-from pricelens.functions.payloads import json_scalar, json_subtree, parse_object, text_fields
+from pricelens.functions.payloads import (
+    json_decimal,
+    json_integer,
+    json_scalar,
+    json_subtree,
+    parse_object,
+    text_fields,
+)
 from pricelens.functions.text import blank_to_null, normalize_label, null_sentinels
 from pricelens.operators.frames import compute_once, require_fields
 from pricelens.operators.joins import broadcast_if_small
@@ -35,27 +42,27 @@ Fields = Mapping[str, tuple[str, Callable[[str], Column]]]
 
 # Staged column: the worksheet header that it comes from, and how the cell is read.
 KEY_FIELDS: Fields = {
-    "efpg_code": ("EFPG_code", safe_integer),
-    "region_code": ("Metroregion_code", safe_integer),
-    "year": ("Year", safe_integer),
-    "month_num": ("Month", safe_integer),
+    "efpg_code": ("EFPG_code", json_integer),
+    "region_code": ("Metroregion_code", json_integer),
+    "year": ("Year", json_integer),
+    "month_num": ("Month", json_integer),
 }
 PRICE_FIELDS: Fields = {
     "efpg_name": ("EFPG_name", json_scalar),
     "region_name": ("Metroregion_name", json_scalar),
-    "mean_unit_value": ("Unit_value_mean_wtd", safe_decimal),
-    "purchase_dollars": ("Purchase_dollars_wtd", safe_decimal),
-    "purchase_grams": ("Purchase_grams_wtd", safe_decimal),
-    "price_index_geks": ("Price_index_GEKS", safe_decimal),
-    "number_stores": ("Number_stores", safe_integer),
+    "mean_unit_value": ("Unit_value_mean_wtd", json_decimal),
+    "purchase_dollars": ("Purchase_dollars_wtd", json_decimal),
+    "purchase_grams": ("Purchase_grams_wtd", json_decimal),
+    "price_index_geks": ("Price_index_GEKS", json_decimal),
+    "number_stores": ("Number_stores", json_integer),
 }
 INDEX_FIELDS: Fields = {
-    "price_index_laspeyres": ("Price_index_Laspeyres", safe_decimal),
-    "price_index_paasche": ("Price_index_Paasche", safe_decimal),
-    "price_index_tornqvist": ("Price_index_Tornqvist", safe_decimal),
-    "price_index_fisher_ideal": ("Price_index_Fisher_Ideal", safe_decimal),
-    "price_index_geks_supp": ("Price_index_GEKS", safe_decimal),
-    "price_index_ccd": ("Price_index_CCD", safe_decimal),
+    "price_index_laspeyres": ("Price_index_Laspeyres", json_decimal),
+    "price_index_paasche": ("Price_index_Paasche", json_decimal),
+    "price_index_tornqvist": ("Price_index_Tornqvist", json_decimal),
+    "price_index_fisher_ideal": ("Price_index_Fisher_Ideal", json_decimal),
+    "price_index_geks_supp": ("Price_index_GEKS", json_decimal),
+    "price_index_ccd": ("Price_index_CCD", json_decimal),
 }
 
 

@@ -9,8 +9,7 @@ WITH winners AS (
         PARTITION BY efpg_code, region_code, year, month_num
         ORDER BY loaded_at DESC, source_file DESC, row_index DESC) = 1
 ), pairs AS (
-    SELECT region_code, this.month_date, earlier.month_date AS month_before,
-        this.price / earlier.price AS relative,
+    SELECT region_code, this.month_date, this.price / earlier.price AS relative,
         (this.dollars / sum(this.dollars) OVER basket
             + earlier.dollars / sum(earlier.dollars) OVER basket) / 2 AS share
     FROM winners AS this JOIN winners AS earlier USING (efpg_code, region_code)
@@ -18,14 +17,16 @@ WITH winners AS (
         AND this.price > 0 AND earlier.price > 0 AND this.dollars > 0 AND earlier.dollars > 0
     WINDOW basket AS (PARTITION BY region_code, this.month_date)
 ), links AS (
-    SELECT region_code, month_date, month_before, count(*) AS category_count,
-        product(pow(relative, share)) AS link,
-        lag(month_date) OVER (PARTITION BY region_code ORDER BY month_date)
-            IS DISTINCT FROM month_before AS starts_chain
-    FROM pairs
-    GROUP BY region_code, month_date, month_before
+    SELECT region_code, month_date, count(relative) AS category_count,
+        coalesce(product(pow(relative, share)), 1) AS link
+    FROM (
+        SELECT DISTINCT region_code, month_date FROM winners
+        WHERE price > 0 AND dollars > 0 AND efpg_code IS NOT NULL AND region_code IS NOT NULL
+    )
+    LEFT JOIN pairs USING (region_code, month_date)
+    GROUP BY region_code, month_date
 ), chains AS (
-    SELECT *, max(month_before) FILTER (starts_chain)
+    SELECT *, max(month_date) FILTER (category_count = 0)
         OVER (PARTITION BY region_code ORDER BY month_date) AS base_month
     FROM links
 )

@@ -15,7 +15,7 @@ from xml.etree.ElementTree import Element, fromstring
 from zipfile import ZipFile
 
 # Built-in number formats that show a date or a time.
-_DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_", re.IGNORECASE)
 _ROOT_NAME = re.compile(rb"<([\w.-]+:|)worksheet\b")
@@ -102,6 +102,8 @@ def _value(cell: Element, namespace: str, strings: dict[int, str], date_styles:
     if kind == "inlineStr" and (inline := cell.find(namespace + "is")) is not None:
         return "text", None, _string(inline)
     stored = cell.findtext(namespace + "v")
+    if kind == "str" and stored is not None:
+        return "text", None, _unescaped(stored)
     if not stored:
         return None, None, None
     if kind == "n":
@@ -116,7 +118,10 @@ def _value(cell: Element, namespace: str, strings: dict[int, str], date_styles:
 def _string(item: Element) -> str:
     """A plain or rich string, without its phonetic guides."""
     runs = (run for part in item if not part.tag.endswith("}rPh") for run in part.iter())
-    text = "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
+    return _unescaped("".join(run.text or "" for run in runs if run.tag.endswith("}t")))
+
+
+def _unescaped(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 

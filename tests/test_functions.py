@@ -76,6 +76,14 @@ def test_json_fields_are_scalars_of_one_well_formed_object(spark):
         '{"a": "text"}': "text",
         ' {"a": 2016.0} ': "2016.0",
         '{"a": false}': "false",
+        '{"a": 2.50}': "2.50",
+        '{"b": "1.0, \\"", "a": -0 }': "-0",
+        '{"a": 1E+400}': "1E+400",
+        '{"a": 123456789.123456789}': "123456789.123456789",
+        '{"a": "a\ufdd0b\\uFDD0s\\\\ufdd0"}': "a\ufdd0b\ufdd0s\\ufdd0",
+        '{"a": "\ufdd0n1.5"}': "\ufdd0n1.5",
+        '{"a": 1, 2.5: 1}': None,
+        '{"a": 02.5}': None,
         '{"a": "[1]"}': "[1]",
         '{"a": "{\\"[x"}': '{"[x',
         '{"a": "\\u005b1]"}': "[1]",
@@ -100,7 +108,7 @@ def test_json_fields_are_scalars_of_one_well_formed_object(spark):
 
 def test_damaged_json_is_accepted_exactly_when_python_accepts_it(evaluate):
     rng = random.Random(5)
-    intact = '{"a": [{"b": 1}, {"b": [2, "x"]}], "c": [1, {"d": "e"}], "f": {"g": null}, "h": "i"}'
+    intact = '{"a": [{"b": 1}, {"b": [2.5, "x"]}], "c": [1, {"d": "e"}],"f": {"g": null}, "h": "i"}'
 
     def damaged():
         at = rng.randrange(len(intact))
@@ -120,22 +128,31 @@ def test_damaged_json_is_accepted_exactly_when_python_accepts_it(evaluate):
     assert [case for case, count in zip(cases, found) if count != elements(case)] == []
 
 
-json_values = st.recursive(
-    st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.text('[{"\\}],:aé\n'),
-    lambda inner: st.lists(inner) | st.dictionaries(st.text('[{"a'), inner),
+json_strings = st.builds(
+    json.dumps, st.text('[{"\\}],:.1aé\n\ufdd0nsm'), ensure_ascii=st.booleans()
+)
+json_numbers = st.from_regex(r"\A-?(0|[1-9][0-9]{0,40})(\.[0-9]{1,30})?([eE][+-]?[0-9]{1,3})?\Z")
+json_texts = st.recursive(
+    st.sampled_from(["null", "true", "false"]) | json_numbers | json_strings,
+    lambda inner: (
+        st.lists(inner).map(lambda values: f"[{', '.join(values)}]")
+        | st.builds("{{{}: {}}}".format, json_strings, inner)
+    ),
     max_leaves=6,
 )
 
 
 @few_examples
-@given(st.lists(json_values, min_size=30, max_size=30))
+@given(st.lists(json_texts, min_size=30, max_size=30))
 def test_json_subtree_round_trips(spark, values):
-    documents = [json.dumps({"a": value}) for value in values]
-    rows = frame(spark, "n int, x string", list(enumerate(documents)))
+    def parsed(value):
+        return json.loads(value or "null", parse_float=Decimal)
+
+    rows = frame(spark, "n int, x string", [(n, f'{{"a": {v}}}') for n, v in enumerate(values)])
     subtrees = rows.withColumn("parsed", payloads.parse_object("x", "a string")).select(
         "n", payloads.json_subtree("parsed.a", "x", "$.a")
     )
-    assert [json.loads(subtree or "null") for _, subtree in sorted(subtrees.collect())] == values
+    assert [parsed(found) for _, found in sorted(subtrees.collect())] == list(map(parsed, values))
 
 
 amounts = st.integers(-(10**27), 10**27).map(lambda units: Decimal(f"{units}e-9"))
@@ -155,9 +172,22 @@ def test_quotients_and_differences_keep_nine_places(evaluate, pairs):
     assert evaluate(difference, pairs, kind) == [exact.subtract(a, b) for a, b in pairs]
 
 
-def test_huge_amounts_still_divide(assert_maps):
-    halved = arithmetic.ratio(F.col("x"), F.lit(2))
-    assert_maps(halved, {Decimal("4e25"): Decimal("2e25")}, casts.AMOUNT)
+def test_huge_amounts_keep_nine_places(assert_maps):
+    amount = F.col("x")
+    thirds = {Decimal("1e20"): Decimal("3" * 20 + ".333333333"), Decimal(2): Decimal("0.666666667")}
+    thirds[Decimal("-2e28")] = Decimal("-" + "6" * 28 + ".666666667")
+    assert_maps(arithmetic.ratio(amount, F.lit(3)), thirds, casts.AMOUNT)
+    tenfold = {Decimal("9e27"): Decimal("9e28"), Decimal("1e28"): None}
+    assert_maps(arithmetic.ratio(amount, F.lit(Decimal("0.1"))), tenfold, casts.AMOUNT)
+
+    less = arithmetic.exactly(lambda a, b: a - b, amount, F.lit(Decimal("1e-9")))
+    assert_maps(less, {Decimal("1e23"): Decimal("9" * 23 + ".999999999")}, casts.AMOUNT)
+    with pytest.raises(PySparkException, match="out of range"):
+        assert_maps(less, {Decimal("9e28"): None}, casts.AMOUNT)
+
+    huge = Decimal(9 * 10**28)
+    above = arithmetic.is_positive(lambda a, b: 4 * a - 4 * b, amount, F.lit(huge))
+    assert_maps(above, {Decimal(f"{huge}.000000001"): True, huge: False, 0: False}, casts.AMOUNT)
 
 
 def test_unit_value_check(assert_maps):
