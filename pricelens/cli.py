@@ -1,7 +1,9 @@
 """Run the jobs and queries from a command line. The exit status is 1 when a run is not a pass."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -12,23 +14,24 @@ from pricelens import tables
 from pricelens.jobs import build, load, merge
 from pricelens.jobs.forecast import run_forecast
 from pricelens.jobs.gate import run_gate
+from pricelens.jobs.merge_steps import InvalidCrosswalkError
 from pricelens.jobs.refresh import STAGES, refresh_tables
 from pricelens.operators.ridge import DEFAULT_SETTINGS, ForecastSettings
 from pricelens.plans.audits import payload_audit
 from pricelens.queries.registry import available_queries
+from pricelens.runtime import materialize
 from pricelens.session import get_session
 from pricelens.sources.feeds import FEEDS
-from pricelens.sources.landing import UnreadableFileError, scan_files
+from pricelens.sources.landing import scan_files
 from pricelens.sources.warehouse import MissingTableError, Warehouse
 from pricelens.streaming import live_tables
-from pricelens.streaming.ingest import incremental_ingest, ingested_folder
+from pricelens.streaming.ingest import incremental_ingest, ingested_folder, keep_ingesting
 
 log = logging.getLogger("pricelens")
 
-_SHOWN_ROWS = 50
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _MERGES = {
-    "nutrition": merge.merge_foods,
+    "nutrition": merge.merge_foods_to_ranking,
     "bls": merge.merge_series_prices,
     "fmap": merge.merge_nutrition_per_dollar,
 }
@@ -50,25 +53,36 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return 0 if options.command(get_session(), options) else 1
-    except (MissingTableError, UnreadableFileError, merge.InvalidCrosswalkError) as error:
+    except (MissingTableError, InvalidCrosswalkError) as error:
         log.error("%s", error)
         return 1
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """List the landed files, those that a load would not read first."""
+    """List the landed files and count them by state. Fails if a load would meet a malformed one."""
     files = (scan_files(spark, feed.folder(options.landing)) for feed in FEEDS)
-    _show(payload_audit(*files).orderBy("state", "source", "source_file"))
-    return True
+    audit = materialize(payload_audit(*files))
+    _report(audit.orderBy("state", "source", "source_file"), options.output)
+    totals = dict(audit.groupBy("state").count().collect())
+    for state, count in sorted(totals.items()):
+        log.info("%s files: %d", state, count)
+    return "malformed" not in totals
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Replace the raw tables from the landing folder."""
     feeds = [_FEEDS[name] for name in options.only]
     if options.dry_run:
-        _show(load.load_audit(spark, options.landing, feeds))
+        _report(load.load_audit(spark, options.landing, feeds))
     else:
-        _show(load.load_raw_tables(_warehouse(spark, options), options.landing, _now(), feeds))
+        _report(load.load_raw_tables(_warehouse(spark, options), options.landing, _now(), feeds))
+    return True
+
+
+def _rescue(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Replace the raw tables from the readable landed files, and quarantine the others."""
+    files = load.load_with_quarantine(_warehouse(spark, options), options.landing, _now())
+    _report(files.orderBy("state", "source", "source_file"), options.output)
     return True
 
 
@@ -86,7 +100,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
     warehouse = _warehouse(spark, options)
     build.build_models(warehouse, build.STAGING_VIEWS)
     gate = run_gate(warehouse)
-    _show(gate.report)
+    _report(gate.report)
     return gate.passed
 
 
@@ -103,7 +117,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     )
     if result is None:
         return True
-    _show(result.summary.orderBy("table_name"))
+    _report(result.summary.orderBy("table_name"))
     return result.passed
 
 
@@ -118,28 +132,46 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> bool:
         settings=ForecastSettings(options.holdout, options.min_train),
         dry_run=options.dry_run,
     )
-    _show(run.forecasts.drop("unit", "model", "generated_at"))
-    _show(run.skipped)
+    _report(run.forecasts, options.output and f"{options.output}/forecasts")
+    _report(run.skipped, options.output and f"{options.output}/skipped")
     return run.succeeded
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Merge one feed's landed files into the stored tables."""
     changes = _MERGES[options.feed](_warehouse(spark, options), options.landing)
-    _show(changes.groupBy("change").count())
+    _report(changes.groupBy("change").count())
+    return True
+
+
+def _labels(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge label files into the series lookup, and relabel the stored prices."""
+    changes = merge.merge_series_labels(_warehouse(spark, options), options.lookups)
+    _report(changes.select("series_id", "change").distinct().groupBy("change").count())
     return True
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge all feeds and lookups, update the ranking and forecasts, and check the result."""
+    warehouse = _warehouse(spark, options)
+    result = merge.merge_delivery(warehouse, options.landing, options.lookups, _now())
+    _report(result.summary.orderBy("table_name"))
+    return result.passed
+
+
 def _crosswalk(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Load a new crosswalk and rebuild the per-dollar table."""
-    _show(merge.replace_crosswalk(_warehouse(spark, options), options.lookups))
+    """Load a new crosswalk and update the per-dollar table."""
+    _report(merge.replace_crosswalk(_warehouse(spark, options), options.lookups))
     return True
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Append one feed's newly landed files to its raw table."""
     warehouse, feed = _warehouse(spark, options), _FEEDS[options.feed]
-    incremental_ingest(warehouse, options.landing, feed, every=options.every).awaitTermination()
+    if options.every:
+        keep_ingesting(warehouse, options.landing, feed, options.every).awaitTermination()
+    else:
+        incremental_ingest(warehouse, options.landing, feed)
     return True
 
 
@@ -149,17 +181,13 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> bool:
     kind, inputs = _LIVE_TABLES[options.table]
     live = kind(warehouse, *map(warehouse.read, inputs))
     live.follow(ingested_folder(warehouse, live.source), options.every).awaitTermination()
-    _show(live.read())
+    log.info("%s has %d rows", live.table.name, live.read().count())
     return True
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made query over a data folder."""
-    rows = available_queries()[options.name](spark, options.data)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(rows)
+    _report(available_queries()[options.name](spark, options.data), options.output)
     return True
 
 
@@ -170,9 +198,12 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     stored.add_argument("--namespace", default="pricelens", help="prefix of the catalog databases")
-    stored.add_argument("--shards", type=int, default=1, help="shards of the tables that merge")
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--landing", required=True, help=f"folder with {', '.join(_FEEDS)} in it")
+    looked_up = argparse.ArgumentParser(add_help=False)
+    looked_up.add_argument("--lookups", required=True, help="folder of the CSV lookups")
+    reported = argparse.ArgumentParser(add_help=False)
+    reported.add_argument("--output", help="new folder for the report as Parquet, not to print it")
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
@@ -182,7 +213,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(_audit, landed)
+    add(_audit, landed, reported)
+    add(_rescue, stored, landed, reported)
 
     command = add(_load, stored, landed)
     command.add_argument("--only", nargs="+", choices=_FEEDS, default=list(_FEEDS))
@@ -194,12 +226,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_check, stored)
 
-    command = add(_refresh, stored, landed)
-    command.add_argument("--lookups", required=True, help="folder of the CSV lookups")
+    command = add(_refresh, stored, landed, looked_up)
     command.add_argument("--resume", action="store_true", help="continue an unfinished run")
     command.add_argument("--stop-after", choices=STAGES)
 
-    command = add(_forecast, stored)
+    command = add(_forecast, stored, reported)
     command.add_argument("--source", default=tables.FCT_BLS_PRICES.name)
     command.add_argument("--target", default=tables.FCT_BLS_FORECAST.name)
     command.add_argument("--holdout", type=int, default=DEFAULT_SETTINGS.holdout)
@@ -207,31 +238,39 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--dry-run", action="store_true", help="report, but publish nothing")
 
     add(_merge, stored, landed).add_argument("feed", choices=_FEEDS)
-    add(_crosswalk, stored).add_argument("--lookups", required=True, help="folder of the CSV file")
+    add(_labels, stored, looked_up)
+    add(_crosswalk, stored, looked_up)
+    add(_deliver, stored, landed, looked_up)
 
     add(_ingest, stored, landed, streamed).add_argument("feed", choices=_FEEDS)
     add(_follow, stored, streamed).add_argument("table", choices=_LIVE_TABLES)
 
-    command = add(_query)
+    command = add(_query, reported)
     command.add_argument("name", choices=available_queries(), metavar="NAME", help="%(choices)s")
     command.add_argument("--data", required=True, help="folder of the Parquet tables")
-    command.add_argument("--output", help="new folder to write the result to, as Parquet")
     return parser
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.namespace, options.shards)
+    return Warehouse(spark, options.warehouse, options.namespace)
 
 
 def _lookups(warehouse: Warehouse, folder: str) -> list[DataFrame]:
-    """Load the lookups. One that has no records in the folder stays as it was last loaded."""
+    """Load the lookups. One that has no records in the folder stays as it is published."""
     load.load_lookups(warehouse, folder)
-    return [warehouse.read(raw) for raw in tables.RAW_LOOKUPS.values()]
+    loaded = {lookup: warehouse.read(raw) for lookup, raw in tables.RAW_LOOKUPS.items()}
+    return [warehouse.read_or_empty(old) if new.isEmpty() else new for old, new in loaded.items()]
 
 
 def _now() -> datetime:
     return datetime.now(UTC)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _report(rows: DataFrame, output: str | None = None) -> None:
+    """Write every row to a new Parquet folder, or else print it, separated by tabs."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        printer.writerow(rows.columns)
+        printer.writerows(rows.toLocalIterator())

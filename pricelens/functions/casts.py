@@ -28,6 +28,16 @@ def safe_decimal(text: str) -> Column:
     )
 
 
+def safe_float(text: str) -> Column:
+    """Read a plain or scientific number as an unrounded double, never NaN or infinite."""
+    number = f"try_cast({text} AS double)"
+    return F.expr(
+        f"""CASE WHEN ({text} RLIKE r'{_PLAIN_DECIMAL}' OR {text} RLIKE r'{_SCIENTIFIC_DECIMAL}')
+            AND abs({number}) < double('Infinity') THEN {number}
+        END"""
+    )
+
+
 def safe_flag(text: str) -> Column:
     """True for the word ``true`` in any case; false for anything else, null included."""
     return F.expr(rf"coalesce({text} RLIKE r'^(?i)true\z', false)")

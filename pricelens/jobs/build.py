@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pricelens import tables
 from pricelens.operators.frames import count_rows, union_all, with_constants
 from pricelens.plans import marts, staging
-from pricelens.runtime import concurrently
+from pricelens.runtime import concurrently, materialize
 from pricelens.sources.warehouse import Warehouse
 from pricelens.tables import Table
 
@@ -79,14 +79,18 @@ def with_dependants(name: str) -> list[Model]:
 
 
 def build_models(warehouse: Warehouse, models: Sequence[Model]) -> None:
-    """Publish models that do not depend on each other, side by side."""
+    """Publish models that do not depend on each other, side by side.
+
+    A view reads rows that are computed once, here, so that the tables and the checks on it do not
+    each parse the raw payloads again.
+    """
 
     def publish(model: Model) -> None:
         rows = model.plan(*(read_published(warehouse, name) for name in model.inputs))
         if model.table:
             warehouse.replace(model.table, rows)
         else:
-            warehouse.publish_view(model.name, rows)
+            warehouse.publish_view(model.name, materialize(rows))
 
     concurrently(warehouse.spark, [partial(publish, model) for model in models])
 

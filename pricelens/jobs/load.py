@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.frames import count_rows, union_all, with_constants
+from pricelens.operators.joins import as_lookup
 from pricelens.operators.latest import latest_snapshot
 from pricelens.runtime import concurrently
 from pricelens.sources.feeds import FEEDS, Feed
+from pricelens.sources.landing import list_files, read_files
 from pricelens.sources.lookups import load_seed
-from pricelens.sources.warehouse import Warehouse
-from pricelens.tables import RAW_LOOKUPS, Table
+from pricelens.sources.warehouse import Version, Warehouse
+from pricelens.tables import QUARANTINE, RAW_LOOKUPS, Table
 
 log = logging.getLogger(__name__)
 
@@ -28,39 +30,82 @@ def load_raw_tables(
 ) -> DataFrame:
     """Replace the raw table of each chosen feed, and report its file and row counts.
 
-    With ``newest_only``, a fetch that a later one supersedes is passed over, and not deleted.
+    With ``newest_only``, a fetch that a later one supersedes is neither read nor deleted.
     """
 
     def chosen_files(feed: Feed) -> DataFrame:
-        landed = feed.files(warehouse.spark, landing)
+        landed = feed.listing(warehouse.spark, landing)
         return latest_snapshot(landed) if newest_only and feed.restated else landed
 
-    files = concurrently(warehouse.spark, [partial(chosen_files, feed) for feed in feeds])
+    listings = concurrently(warehouse.spark, [partial(chosen_files, feed) for feed in feeds])
     before = [warehouse.read_or_empty(feed.table) for feed in feeds]
-    replaced = overwrite_tables(
-        warehouse, {feed.table: feed.raw_rows(read, loaded_at) for feed, read in zip(feeds, files)}
-    )
+    replaced = _load(warehouse, dict(zip(feeds, listings)), loaded_at)
     return union_all(
         _feed_counts(
-            feed, file_count=read, rows_before=old_rows, rows_after=warehouse.read(feed.table)
+            feed, file_count=listed, rows_before=old_rows, rows_after=warehouse.read(feed.table)
         ).withColumn("replaced", F.lit(feed.table in replaced))
-        for feed, read, old_rows in zip(feeds, files, before)
+        for feed, listed, old_rows in zip(feeds, listings, before)
+    )
+
+
+def load_with_quarantine(warehouse: Warehouse, landing: str, loaded_at: datetime) -> DataFrame:
+    """Rescue a delivery with broken files: load the readable ones, and set the others aside.
+
+    Every file is tried, whatever its name. A malformed one adds no rows, not even its readable
+    beginning; it is copied into the quarantine table with the reason, to be fetched again. The
+    report has one row per file, as ``loaded`` with its rows or ``quarantined`` with its size.
+    """
+
+    def screen(feed: Feed) -> tuple[DataFrame, DataFrame]:
+        listed = list_files(warehouse.spark, feed.folder(landing))
+        faults = as_lookup(feed.faults(read_files(listed)))
+        broken = read_files(listed.join(faults, "source_file", "left_semi"))
+        set_aside = with_constants(broken.join(faults, "source_file"), source=feed.name)
+        return listed.join(faults, "source_file", "left_anti"), set_aside
+
+    readable, broken = zip(*concurrently(warehouse.spark, [partial(screen, f) for f in FEEDS]))
+    quarantine = warehouse.stage(QUARANTINE, union_all(broken))
+    replaced = _load(warehouse, dict(zip(FEEDS, readable)), loaded_at)
+    warehouse.publish(QUARANTINE, quarantine)
+
+    def loaded(feed: Feed, listed: DataFrame) -> DataFrame:
+        rows = warehouse.read(feed.table).where(F.lit(feed.table in replaced))
+        counted = listed.join(rows.groupBy("source_file").count(), "source_file", "left")
+        described = ("source_file", "'loaded' AS state", "zeroifnull(count) AS row_count")
+        return with_constants(counted.selectExpr(*described), source=feed.name)
+
+    quarantined = warehouse.read(QUARANTINE).selectExpr(
+        "source",
+        "source_file",
+        "'quarantined' AS state",
+        "0L AS row_count",
+        "bigint(length(content)) AS quarantined_bytes",
+        "reason",
     )
+    return union_all([*map(loaded, FEEDS, readable), quarantined])
 
 
 def load_audit(spark: SparkSession, landing: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """A dry run: how many files each feed has and how many rows they hold. Writes nothing."""
-    files = concurrently(spark, [partial(feed.files, spark, landing) for feed in feeds])
+    """A dry run: how many files each feed has and how many rows they hold. Changes no table."""
+    listings = concurrently(spark, [partial(feed.listing, spark, landing) for feed in feeds])
     return union_all(
-        _feed_counts(feed, file_count=read, row_count=feed.parse(read))
-        for feed, read in zip(feeds, files)
+        _feed_counts(feed, file_count=listed, row_count=feed.parse(read_files(listed)))
+        for feed, listed in zip(feeds, listings)
     )
 
 
 def load_lookups(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Replace the raw table of each lookup from its CSV files, and return the stored records."""
-    seeds = {raw: load_seed(warehouse.spark, folder, lookup) for lookup, raw in RAW_LOOKUPS.items()}
-    overwrite_tables(warehouse, seeds)
+    """Replace the raw table of each lookup from its CSV files, and return the stored records.
+
+    A lookup without records gets an empty table. A malformed file leaves both as they were.
+    """
+
+    def stage(lookup: Table, raw: Table) -> Version:
+        return warehouse.stage(raw, load_seed(warehouse.spark, folder, lookup))
+
+    staged = concurrently(warehouse.spark, [partial(stage, *pair) for pair in RAW_LOOKUPS.items()])
+    for raw, version in zip(RAW_LOOKUPS.values(), staged):
+        warehouse.publish(raw, version)
     return union_all(
         with_constants(warehouse.read(raw), lookup_name=lookup.name)
         for lookup, raw in RAW_LOOKUPS.items()
@@ -86,5 +131,10 @@ def overwrite_tables(warehouse: Warehouse, contents: dict[Table, DataFrame]) ->
     return replaced
 
 
+def _load(warehouse: Warehouse, listings: dict[Feed, DataFrame], loaded_at: datetime) -> set[Table]:
+    rows = {f.table: f.raw_rows(read_files(listed), loaded_at) for f, listed in listings.items()}
+    return overwrite_tables(warehouse, rows)
+
+
 def _feed_counts(feed: Feed, **frames: DataFrame) -> DataFrame:
     return with_constants(count_rows(**frames), source=feed.name, table_name=feed.table.name)

@@ -10,6 +10,7 @@ from pricelens.operators.sizing import estimated_bytes, shuffle_width, spread
 from pricelens.runtime import materialize
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 200_000
 MAX_SALTS = 256
 
 
@@ -22,17 +23,33 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def changed_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The new rows whose key is not stored, or is stored with other values."""
-    values = F.struct(*stored.drop(*keys).columns)
-    paired = null_safe_join(new, stored.select(*keys, values.alias("stored")), keys, "left")
-    return paired.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` on all of its columns."""
+    return null_safe_join(rows, keys, keys.columns, "left_semi")
+
 
+def row_changes(
+    stored: DataFrame, new: DataFrame, keys: Sequence[str], complete: bool = False
+) -> DataFrame:
+    """The new rows that differ from what is stored, each with its ``previous`` other values.
 
-def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The new rows, and the stored rows whose key is not among them."""
-    kept = null_safe_join(stored, new.select(*keys), keys, "left_anti")
-    return kept.unionByName(new.select(*stored.columns))
+    ``previous`` is null for a new key. If the new rows are ``complete``, a stored key that they
+    lack is listed too, as ``removed``.
+    """
+    values = F.struct(*stored.drop(*keys).columns)
+    before = stored.select(*(F.col(k).alias(f"stored_{k}") for k in keys), values.alias("previous"))
+    matches = F.expr(" AND ".join(f"{key} <=> stored_{key}" for key in keys))
+    return (
+        new.select(*keys, values.alias("latest"))
+        .join(before, matches, "full" if complete else "left")
+        .where("NOT latest <=> previous")
+        .select(
+            *(F.coalesce(key, f"stored_{key}").alias(key) for key in keys),
+            "latest.*",
+            "previous",
+            F.isnull("latest").alias("removed"),
+        )
+    )
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -53,6 +70,21 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
+def are_few(count: int) -> bool:
+    """Whether so many keys may be broadcast. Keys compress too well to go by their files' size."""
+    return count <= BROADCAST_LIMIT_ROWS
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count the stored side of a join, and broadcast it within the limit or else shuffle it."""
+    return F.broadcast(stored) if are_few(stored.count()) else stored.hint("merge")
+
+
+def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """The combinations of some columns, written out for use with ``among``."""
+    return broadcast_if_few(materialize(rows.select(*columns).distinct()))
+
+
 def fan_out_join(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]
 ) -> DataFrame:

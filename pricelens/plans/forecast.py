@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.arithmetic import denoised, percent_change, percent_error
 from pricelens.operators import ridge
-from pricelens.operators.frames import require_fields
+from pricelens.operators.frames import require_fields, union_all
 from pricelens.operators.joins import as_lookup, null_safe_join
 from pricelens.operators.ranking import rank_values
 from pricelens.operators.ridge import DEFAULT_SETTINGS, ForecastSettings
 from pricelens.plans.marts import category_targets
+from pricelens.plans.serving import select_series
 from pricelens.tables import AREA_MONTH, AREA_SERIES, FCT_BLS_FORECAST
 
 MODEL_NAME = "ridge_ar1_seasonal"
@@ -236,25 +237,38 @@ def accuracy_leaderboard(forecasts: DataFrame) -> DataFrame:
 def history_for_forecast(
     prices: DataFrame, forecasts: DataFrame, item: str | None = None
 ) -> DataFrame:
-    """The dated prices of the series that have a forecast, or of those labelled ``item``."""
-    chosen = forecasts if item is None else forecasts.where(F.col("item_label") == item)
-    return require_fields(prices, "month_date").join(chosen, "series_id", "left_semi")
+    """The forecast panel of one item; by default, of the first label that has a forecast.
 
+    Of the forecast series with that label, the first is shown. Its rows are of three kinds: each
+    ``actual`` price, the ``forecast`` with its accuracy, and the two ends of the ``connector``
+    from the last price to the forecast. An unknown label gives no rows.
+    """
+    labelled = select_series(forecasts, None if item is None else [item])
+    first = labelled.orderBy("item_label", "series_id").select("series_id").take(1)
+    chosen = F.col("series_id").isin([series for (series,) in first])
+    history, forecast = require_fields(prices, "month_date").where(chosen), forecasts.where(chosen)
+    labels, point = ("item_label", "unit"), ("forecast_month", "forecast_price_usd")
+    accuracy = ("pct_change_vs_last", "mape_backtest", "naive_mape_backtest")
+    panel = union_all(
+        [
+            _points(history, "actual", "month_date", "price_usd", *labels),
+            _points(forecast, "forecast", *point, *labels, *accuracy),
+            _points(forecast, "connector", "last_actual_month", "last_actual_price_usd", *labels),
+            _points(forecast, "connector", *point, *labels),
+        ]
+    )
+    return panel.select("series_id", "kind", "month_date", *labels, "price_usd", *accuracy)
 
-def actuals_with_forecast(prices: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Each forecast series' history followed by its forecast point, ready to chart."""
 
-    def points(rows: DataFrame, kind: str, month: str, price: str) -> DataFrame:
-        return rows.select(
-            "series_id",
-            F.col(month).alias("month_date"),
-            F.lit(kind).alias("kind"),
-            "item_label",
-            F.col(price).cast("double").alias("price_usd"),
-        )
-
-    history = points(history_for_forecast(prices, forecasts), "actual", "month_date", "price_usd")
-    return history.union(points(forecasts, "forecast", "forecast_month", "forecast_price_usd"))
+def actuals_with_forecast(
+    prices: DataFrame, forecasts: DataFrame, item: str | None = None
+) -> DataFrame:
+    """The history and forecast point of every forecast series, or of those labelled ``item``."""
+    chosen = forecasts if item is None else select_series(forecasts, [item])
+    history = require_fields(prices, "month_date").join(chosen, "series_id", "left_semi")
+    return _points(history, "actual", "month_date", "price_usd", "item_label").union(
+        _points(chosen, "forecast", "forecast_month", "forecast_price_usd", "item_label")
+    )
 
 
 def score_forecasts(forecasts: DataFrame, later_prices: DataFrame) -> DataFrame:
@@ -276,5 +290,15 @@ def score_forecasts(forecasts: DataFrame, later_prices: DataFrame) -> DataFrame:
     )
 
 
+def _points(rows: DataFrame, kind: str, month: str, price: str, *carried: str) -> DataFrame:
+    return rows.select(
+        "series_id",
+        F.col(month).alias("month_date"),
+        F.lit(kind).alias("kind"),
+        *carried,
+        F.col(price).cast("double").alias("price_usd"),
+    )
+
+
 def _denoised(*names: str) -> list[Column]:
     return [denoised(F.col(name)).alias(name) for name in names]

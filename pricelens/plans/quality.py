@@ -18,9 +18,13 @@ RETAIL_PRICE_CHECKS = TableChecks(
     minimum={"price_usd": 0},
 )
 
-STAGING_CHECKS = (
+LOOKUP_CHECKS = (
     CROSSWALK_CHECKS,
     TableChecks("bls_series_items", key=("series_id",), not_null=("series_id",)),
+)
+
+STAGING_CHECKS = (
+    *LOOKUP_CHECKS,
     TableChecks("stg_nutrition", key=("fdc_id",), not_null=("fdc_id",)),
     TableChecks(
         "stg_prices_bls",

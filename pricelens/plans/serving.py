@@ -1,14 +1,14 @@
 """What a dashboard asks of the analytics tables: pickers, trends, inflation and top lists."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from pricelens.functions.arithmetic import percent_change
+from pricelens.functions.casts import safe_float
 from pricelens.functions.dates import month_label
 from pricelens.functions.text import nutrient_label
 from pricelens.operators.frames import require_fields, union_all
@@ -41,10 +41,37 @@ YEAR_LAG = 12
 _PLACE = ("efpg_code", "efpg_name", "region_code", "region_name", "month_date")
 
 
-def project_for_serving(rows: DataFrame, *columns: str) -> DataFrame:
-    """Select columns, with decimals as the floats that charts expect."""
-    decimals = {field.name for field in rows.schema if isinstance(field.dataType, DecimalType)}
-    return rows.select(*(F.col(c).cast("double") if c in decimals else c for c in columns))
+def project_for_serving(
+    rows: DataFrame,
+    *columns: str,
+    names: Mapping[str, str] | None = None,
+    floats: Collection[str] = (),
+) -> DataFrame:
+    """Select columns, some under new ``names``, with decimals as the floats that charts expect.
+
+    The columns in ``floats``, by their old or new name, become floats too, and text that is no
+    number becomes null. A name there that is not among the columns is ignored.
+    """
+    types = dict(rows.dtypes)
+
+    def served(column: str) -> Column:
+        name, kind = (names or {}).get(column, column), types.get(column, "")
+        if column not in floats and name not in floats and not kind.startswith("decimal"):
+            return F.col(column).alias(name)
+        number = safe_float(f"`{column}`") if kind == "string" else F.col(column).cast("double")
+        return number.alias(name)
+
+    return rows.select(*map(served, columns))
+
+
+def observation_extract(raw: DataFrame) -> DataFrame:
+    """The retail observations as fetched, yearly averages included, with prices as floats."""
+    return project_for_serving(
+        raw,
+        *("source_file", "series_id", "year", "period", "value", "loaded_at"),
+        names={"year": "price_year", "period": "price_period", "value": "price_usd"},
+        floats=["value"],
+    )
 
 
 def price_extract(area_prices: DataFrame) -> DataFrame:

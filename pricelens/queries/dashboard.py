@@ -14,6 +14,11 @@ def serving_price_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.price_extract(data.published(FCT_FMAP_PRICES, data.fct_fmap_prices))
 
 
+def serving_observation_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the retail observations as fetched, renamed, with text prices as floats or null."""
+    return serving.observation_extract(Dataset(spark, data_dir).raw_prices_bls)
+
+
 def price_trend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the national monthly prices of the first five categories."""
     return serving.price_trend_by_category(_stored_extract(Dataset(spark, data_dir)))

@@ -1,6 +1,5 @@
 """A data folder: one ``<name>.parquet`` for each raw table, lookup and file archive."""
 
-import math
 import uuid
 from datetime import UTC, datetime
 from functools import cached_property, partial
@@ -8,7 +7,6 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import tables
-from pricelens.operators.sizing import shuffle_width
 from pricelens.plans import marts, staging
 from pricelens.plans.serving import Nutrient
 from pricelens.runtime import concurrently, scratch_folder
@@ -57,15 +55,10 @@ class Dataset:
         restore_files(self._archive(LOOKUP_ARCHIVE), folder)
         return folder
 
-    def warehouse(self, *given: Table, sharded: bool = False) -> Warehouse:
+    def warehouse(self, *given: Table) -> Warehouse:
         """A new scratch warehouse whose ``given`` tables start out as those of the data folder."""
-        shards = math.gcd(self.spark.sparkContext.defaultParallelism, shuffle_width(self.spark))
-        warehouse = Warehouse(
-            self.spark,
-            scratch_folder(self.spark, "warehouse"),
-            namespace=f"scratch_{uuid.uuid4().hex[:12]}",
-            shards=shards if sharded else 1,
-        )
+        root = scratch_folder(self.spark, "warehouse")
+        warehouse = Warehouse(self.spark, root, f"scratch_{uuid.uuid4().hex[:12]}")
         for table in given:
             warehouse.attach(table, self.location(table.name))
         return warehouse

@@ -9,7 +9,7 @@ from pricelens.plans.serving import PROTEIN
 from pricelens.queries.dataset import RUN_TIME, Dataset
 from pricelens.runtime import materialize
 from pricelens.sources.feeds import SERIES_RESPONSES
-from pricelens.tables import FCT_BLS_FORECAST
+from pricelens.tables import FCT_BLS_FORECAST, FCT_BLS_PRICES
 
 
 def fct_bls_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,16 @@ def actuals_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.actuals_with_forecast(prices, forecasts)
 
 
+def history_for_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the first item's forecast panel: its history, its forecast and the line between."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse()
+    warehouse.replace(FCT_BLS_PRICES, data.fct_bls_prices)
+    run_forecast(warehouse, RUN_TIME)
+    published = warehouse.read(FCT_BLS_PRICES), warehouse.read_or_empty(FCT_BLS_FORECAST)
+    return forecast.history_for_forecast(*published)
+
+
 def forecast_vs_new_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the forecasts against the prices that landed afterwards.
 

@@ -42,6 +42,12 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_raw_tables(data.warehouse(*RAW_TABLES), data.restore_landing(*FEEDS), RUN_TIME)
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every readable landed file, set the broken ones aside, and account for each."""
+    data = Dataset(spark, data_dir)
+    return load.load_with_quarantine(data.warehouse(), data.restore_landing(*FEEDS), RUN_TIME)
+
+
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the files that a load would read and the rows that it would write."""
     return load.load_audit(spark, Dataset(spark, data_dir).restore_landing(*FEEDS))

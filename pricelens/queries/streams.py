@@ -32,14 +32,13 @@ def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_series_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every series' newest price and inflation current as observations stream in."""
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(sharded=True)
-    return _followed(data, live_tables.LiveSeriesInflation(warehouse, data.bls_series_items))
+    return _followed(data, live_tables.LiveSeriesInflation(data.warehouse(), data.bls_series_items))
 
 
 def stream_nutrient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the category nutrient profiles current as new and revised foods stream in."""
     data = Dataset(spark, data_dir)
-    live = live_tables.LiveNutrientProfile(data.warehouse(sharded=True))
+    live = live_tables.LiveNutrientProfile(data.warehouse())
     return _followed(data, live).drop("nutrient_name")
 
 
@@ -47,7 +46,7 @@ def stream_nutrition_per_dollar(spark: SparkSession, data_dir: str) -> DataFrame
     """Keep the ranked nutrients per dollar current as regional prices stream in."""
     data = Dataset(spark, data_dir)
     live = live_tables.LiveNutritionPerDollar(
-        data.warehouse(sharded=True), data.category_crosswalk, data.mapped_profile()
+        data.warehouse(), data.category_crosswalk, data.mapped_profile()
     )
     return _followed(data, live)
 
@@ -61,7 +60,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingested(data: Dataset, feed: Feed) -> DataFrame:
     warehouse, landing = data.warehouse(), scratch_folder(data.spark, "landing")
     for _ in deliver_files(data.archive(feed), feed.folder(landing), DELIVERIES):
-        incremental_ingest(warehouse, landing, feed, RUN_TIME).awaitTermination()
+        incremental_ingest(warehouse, landing, feed, RUN_TIME)
     return warehouse.read(feed.table)
 
 

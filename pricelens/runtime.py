@@ -1,9 +1,11 @@
 """Session-level helpers: shared scratch space, written intermediates and concurrent actions."""
 
+import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -14,20 +16,39 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_temporary_root = contextvars.ContextVar[str | None]("temporary_root", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives any of them.
 
     It lies under ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = (
+        _temporary_root.get()
+        or spark.conf.get(CHECKPOINT_DIR_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder on shared storage")
         root = _single_machine_scratch().name
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch folders of a block into one new folder, and remove that when it ends."""
+    folder = scratch_folder(spark, "temporary")
+    outer = _temporary_root.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_root.reset(outer)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @functools.cache
 def _single_machine_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="pricelens-", ignore_cleanup_errors=True)
@@ -56,5 +77,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     Every action runs to its end. The first failure, in the order given, is then raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -7,7 +7,6 @@ lets the loaders run over past deliveries, for a backfill or a rehearsal.
 import posixpath
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -17,6 +16,8 @@ from pyspark.sql import functions as F
 from pricelens.sources.landing import fail_on_file
 from pricelens.sources.storage import StoragePath
 
+_DRAFTS = ".drafts"
+
 
 def archived_files(archive: DataFrame) -> DataFrame:
     """An archive in the shape of a scanned landing folder."""
@@ -28,13 +29,12 @@ def archived_files(archive: DataFrame) -> DataFrame:
 def restore_files(archive: DataFrame, folder: str, subfolder: Column | None = None) -> None:
     """Write each archived file into a folder, or the ``subfolder`` of it, from the executors.
 
-    A file is written under a hidden name and then renamed, and one that is already there is left
+    A file is written into a subfolder and then moved up, and one that is already there is left
     alone, so a retried task does no harm.
     """
     root = StoragePath(archive.sparkSession, folder)
-    root.make_folder()
-    # Arrow knows Hadoop's s3a scheme as s3.
-    root_uri = quote(root.qualified().replace("s3a://", "s3://", 1), safe=":/@")
+    (root / _DRAFTS).make_folder()
+    root_uri = root.arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root_path = pyarrow.fs.FileSystem.from_uri(root_uri)
@@ -43,9 +43,8 @@ def restore_files(archive: DataFrame, folder: str, subfolder: Column | None = No
                 target = f"{root_path}/{name.as_py()}"
                 if storage.get_file_info(target).is_file:
                     continue
-                parent = posixpath.dirname(target)
-                storage.create_dir(parent)
-                draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+                storage.create_dir(posixpath.dirname(target))
+                draft = f"{root_path}/{_DRAFTS}/{uuid.uuid4().hex}"
                 with storage.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
                 storage.move(draft, target)

@@ -1,6 +1,4 @@
-"""External tables in Spark's catalog. Changing or dropping one never touches its files."""
-
-from collections.abc import Sequence
+"""External tables and views in Spark's catalog. Replacing one never touches its files."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -12,39 +10,30 @@ def create_database(spark: SparkSession, name: str, folder: str) -> None:
 
 def point_table_at(spark: SparkSession, name: str, schema: str, folder: str) -> None:
     """Make a table read a folder of Parquet files; in one step, unless its schema changes."""
-    if _is_registered(spark, name) and spark.table(name).schema == StructType.fromDDL(schema):
+    kind = _kind(spark, name)
+    if kind == "TABLE" and spark.table(name).schema == StructType.fromDDL(schema):
         spark.sql(f"ALTER TABLE {name} SET {_location(folder)}")
-    else:
-        _recreate(spark, name, f"({schema}) USING parquet {_location(folder)}")
-
-
-def point_shards_at(
-    spark: SparkSession, name: str, schema: str, root: str, folders: Sequence[str | None]
-) -> None:
-    """Make a table read one folder for each value of an extra partition column ``shard``."""
-    _recreate(spark, name, f"({schema}) USING parquet PARTITIONED BY (shard int) {_location(root)}")
-    partitions = " ".join(
-        f"PARTITION (shard = {shard}) {_location(folder)}"
-        for shard, folder in enumerate(folders)
-        if folder
-    )
-    if partitions:
-        spark.sql(f"ALTER TABLE {name} ADD {partitions}")
-
-
-def _is_registered(spark: SparkSession, name: str) -> bool:
-    """Whether the table exists. A managed one is refused, since it would take its data along."""
-    if not spark.catalog.tableExists(name):
-        return False
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} already exists and is not an external table")
-    return True
+        return
+    if kind:
+        spark.sql(f"DROP {kind} {name}")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {_location(folder)}")
 
 
-def _recreate(spark: SparkSession, name: str, definition: str) -> None:
-    if _is_registered(spark, name):
+def point_view_at(spark: SparkSession, name: str, query: str) -> None:
+    """Make a name stand for a query."""
+    if _kind(spark, name) == "TABLE":
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} {definition}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """What has this name now. A managed table is refused, since it would take its data along."""
+    if not spark.catalog.tableExists(name):
+        return None
+    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
+    if kind is None:
+        raise ValueError(f"{name} already exists and is not an external table")
+    return kind
 
 
 def _location(folder: str) -> str:

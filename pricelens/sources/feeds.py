@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pricelens.sources.documents import explode_food_pages, flatten_series_observations
-from pricelens.sources.landing import scan_all_files, stamp_lineage
-from pricelens.sources.workbooks import worksheet_records
+from pricelens.sources.landing import document_faults, list_files, read_files, stamp_lineage
+from pricelens.sources.workbooks import workbook_faults, worksheet_records
 from pricelens.tables import RAW_NUTRITION, RAW_PRICES_BLS, RAW_PRICES_FMAP, Table
 
 
@@ -17,6 +17,7 @@ class Feed:
     """A source of landed files, which arrive in the subfolder ``name`` of a landing folder.
 
     Each fetch of a ``restated`` feed is a whole snapshot that supersedes the fetch before it.
+    ``faults`` lists the files that ``parse`` would fail on, each with a ``reason``.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Feed:
     table: Table
     parse: Callable[[DataFrame], DataFrame]
     restated: bool
+    faults: Callable[[DataFrame], DataFrame] = document_faults
 
     @property
     def pattern(self) -> str:
@@ -32,9 +34,13 @@ class Feed:
     def folder(self, landing: str) -> str:
         return f"{landing.rstrip('/')}/{self.name}"
 
+    def listing(self, spark: SparkSession, landing: str) -> DataFrame:
+        """The names of the feed's landed files. Only the suffix decides which belong to it."""
+        return list_files(spark, self.folder(landing), self.pattern)
+
     def files(self, spark: SparkSession, landing: str) -> DataFrame:
-        """The feed's landed files. Fails if there are some that Spark would not read."""
-        return scan_all_files(spark, self.folder(landing), self.pattern)
+        """The feed's landed files with their content."""
+        return read_files(self.listing(spark, landing))
 
     def raw_rows(self, files: DataFrame, loaded_at: datetime | Column) -> DataFrame:
         """The rows that the files add to the raw table. A malformed file fails the job."""
@@ -43,6 +49,8 @@ class Feed:
 
 FOOD_PAGES = Feed("nutrition", ".json", RAW_NUTRITION, explode_food_pages, restated=True)
 SERIES_RESPONSES = Feed("bls", ".json", RAW_PRICES_BLS, flatten_series_observations, restated=True)
-PRICE_WORKBOOKS = Feed("fmap", ".xlsx", RAW_PRICES_FMAP, worksheet_records, restated=False)
+PRICE_WORKBOOKS = Feed(
+    "fmap", ".xlsx", RAW_PRICES_FMAP, worksheet_records, restated=False, faults=workbook_faults
+)
 
 FEEDS = (FOOD_PAGES, SERIES_RESPONSES, PRICE_WORKBOOKS)

@@ -1,61 +1,98 @@
-"""Landing folders, read as one row per file: ``source_file``, ``size_bytes`` and ``content``."""
+"""Landing folders: listed as one row per file, and read as ``source_file`` and ``content``.
 
+Spark's own file sources silently skip empty files, and those whose names start with ``_`` or
+``.``. Here only a pattern decides, so tasks list and open the files through Arrow. Jobs choose
+among the names in a listing, and the content of a file that they pass over is never read.
+"""
+
+from collections.abc import Iterator
 from datetime import datetime
+from fnmatch import fnmatchcase
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.payloads import parse_object
-from pricelens.operators.frames import compute_once, empty_frame
+from pricelens.operators.frames import compute_once
+from pricelens.operators.sizing import spread
+from pricelens.runtime import materialize
 from pricelens.sources.storage import StoragePath
-from pricelens.tables import Table
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+Batches = Iterator[pa.RecordBatch]
+
+LISTING = "folder string, path string, source_file string"
+NOT_ONE_OBJECT = "not one JSON object"
 
+_BATCH_BYTES = 8 * 1024 * 1024
 _WATCH_OPTIONS = {
     "recursiveFileLookup": True,
     # By default a stream ignores files that are a week older than the newest it has seen.
     "maxFileAge": "36500d",
-    # A backlog is worked off in batches of this size, so that a failure repeats only one.
-    "maxBytesPerTrigger": 256 * 1024**3,
 }
 
 
-class UnreadableFileError(ValueError):
-    """A landing folder holds a file that cannot be loaded."""
+def find_files(
+    spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = False
+) -> DataFrame:
+    """The files in a folder whose names match a glob, at the time that the frame is computed."""
+    uri = StoragePath(spark, folder).arrow_uri()
 
+    def find(requests: Batches) -> Batches:
+        for _ in requests:
+            storage, root = pyarrow.fs.FileSystem.from_uri(uri)
+            selector = pyarrow.fs.FileSelector(root, allow_not_found=True, recursive=recursive)
+            found = [
+                {"folder": uri, "path": entry.path, "source_file": entry.base_name}
+                for entry in storage.get_file_info(selector)
+                if entry.is_file and fnmatchcase(entry.base_name, pattern)
+            ]
+            yield from pa.Table.from_pylist(found).to_batches(10_000)
 
-def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files directly in a folder whose names match a glob; none if there is no such folder."""
-    if not StoragePath(spark, folder).exists():
-        return _named(empty_frame(spark, _BINARY_FILE_SCHEMA))
-    return _named(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder))
+    return spark.range(0, 1, numPartitions=1).mapInArrow(find, LISTING)
 
 
-def scan_all_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Like ``scan_files``, but fails instead of passing over a matching file.
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The matching files that are directly in a folder now; none if there is no such folder."""
+    return materialize(find_files(spark, folder, pattern))
 
-    Spark silently skips empty files, and files whose names start with ``_`` or ``.``.
-    """
-    landed = StoragePath(spark, folder).count(pattern)
-    files = scan_files(spark, folder, pattern)
-    skipped = landed - files.count()
-    if skipped > 0:
-        raise UnreadableFileError(f"{skipped} of the files {folder}/{pattern} are empty or hidden")
-    return files
 
+def read_files(listing: DataFrame) -> DataFrame:
+    """The ``source_file``, ``size_bytes`` and ``content`` of listed files, read side by side."""
 
-def watch_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """A stream of the matching files that appear in a folder or its subfolders."""
-    StoragePath(spark, folder).make_folder()
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _named(reader.options(pathGlobFilter=pattern, **_WATCH_OPTIONS).load(folder))
+    def read(batches: Batches) -> Batches:
+        storages, files, held = {}, [], 0
+        for listed in (row for batch in batches for row in batch.to_pylist()):
+            if listed["folder"] not in storages:
+                storages[listed["folder"]], _ = pyarrow.fs.FileSystem.from_uri(listed["folder"])
+            with storages[listed["folder"]].open_input_file(listed["path"]) as file:
+                content = file.read()
+            size = len(content)
+            files.append(dict(source_file=listed["source_file"], size_bytes=size, content=content))
+            if (held := held + size) >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(files)
+                files, held = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+    schema = "source_file string, size_bytes bigint, content binary"
+    return spread(listing, "path").mapInArrow(read, schema)
 
 
-def watch_rows(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A stream of the rows of a table, as its Parquet files appear in a folder or below it."""
+def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Read every file directly in a folder whose name matches a glob."""
+    return read_files(list_files(spark, folder, pattern))
+
+
+def watch_rows(spark: SparkSession, folder: str, schema: str, batch_bytes: int) -> DataFrame:
+    """A stream of the rows of the Parquet files that appear in a folder or below it.
+
+    A backlog is worked off in batches of ``batch_bytes``, so that a failure repeats only one.
+    """
     StoragePath(spark, folder).make_folder()
-    return spark.readStream.schema(table.ddl).options(**_WATCH_OPTIONS).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.options(**_WATCH_OPTIONS).parquet(folder)
 
 
 def with_text(files: DataFrame) -> DataFrame:
@@ -65,10 +102,17 @@ def with_text(files: DataFrame) -> DataFrame:
 
 def scan_json_documents(files: DataFrame, fields: str) -> DataFrame:
     """Parse the given fields of each file into ``document``. A malformed file fails the job."""
-    document = F.coalesce(parse_object("text", fields), fail_on_file("not one JSON object"))
+    document = F.coalesce(parse_object("text", fields), fail_on_file(NOT_ONE_OBJECT))
     return compute_once(with_text(files), document=document)
 
 
+def document_faults(files: DataFrame) -> DataFrame:
+    """The ``source_file`` and ``reason`` of each file that ``scan_json_documents`` would refuse."""
+    refused = with_text(files).where(parse_object("text", "any_field string").isNull())
+    reason = F.when(F.col("text").isNull(), "not UTF-8").otherwise(NOT_ONE_OBJECT)
+    return refused.select("source_file", reason.alias("reason"))
+
+
 def fail_on_file(reason: str) -> Column:
     """An expression that fails the job and names the file."""
     return F.raise_error(F.format_string(f"malformed file %s: {reason}", "source_file"))
@@ -77,11 +121,3 @@ def fail_on_file(reason: str) -> Column:
 def stamp_lineage(rows: DataFrame, loaded_at: datetime | Column) -> DataFrame:
     """Give every row of a load the same load time."""
     return rows.withColumn("loaded_at", F.lit(loaded_at))
-
-
-def _named(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("source_file"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )

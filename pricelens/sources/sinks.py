@@ -1,5 +1,6 @@
 """File writers: clustered Parquet, and a lossless JSON Lines export."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,44 +17,42 @@ _JSON_LINES = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_EXPORT_PREFIX = "export-"
-_FINISHED = ".finished"
+_EXPORT_MARKER = "_EXPORT"
 
 
-def write_clustered(
-    rows: DataFrame, folder: str, by: Sequence[str], partition_by: Sequence[str] = ()
-) -> None:
+def write_clustered(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
     """Write Parquet files that are each sorted on ``by``, so that a filter on it reads little.
 
     Sorting within tasks needs no shuffle. It also keeps the column inside the files, where a
     partition folder would turn ``'0813'`` into a number and ``''`` into null.
     """
     if by:
-        rows = rows.sortWithinPartitions(*partition_by, *by)
-    options = _SKIPPABLE_PARQUET if by else {}
-    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
+        rows = rows.sortWithinPartitions(*by)
+    rows.write.options(**(_SKIPPABLE_PARQUET if by else {})).parquet(folder)
 
 
-def write_json_landing(rows: DataFrame, folder: str) -> str:
+def write_json_landing(rows: DataFrame, folder: str) -> None:
     """Export rows as UTF-8 JSON Lines, with null fields and microseconds kept.
 
-    Each export gets a numbered subfolder, which is returned, and takes the place of the one
-    before only once it is complete.
+    The folder then holds this export alone, for any JSON reader. It is written beside the folder
+    and takes its place once it is complete; an earlier export is kept there under a hidden name.
+    A folder that holds anything else is refused.
     """
-    exports = StoragePath(rows.sparkSession, folder)
-    newest = exports.last_name(f"{_EXPORT_PREFIX}*[0-9]") or f"{_EXPORT_PREFIX}0"
-    number = int(newest.removeprefix(_EXPORT_PREFIX).partition(".")[0]) + 1
-    name = f"{_EXPORT_PREFIX}{number:06d}"
-    rows.write.options(**_JSON_LINES).json(str(exports / name), ignoreNullFields=False)
-    (exports / f"{name}{_FINISHED}").write_text("")
-    return str(exports / name)
+    target = StoragePath(rows.sparkSession, folder)
+    if target.names("*") and not (target / _EXPORT_MARKER).exists():
+        raise FileExistsError(f"{folder} holds something other than an export")
+    parent, _, name = target.qualified().rpartition("/")
+    draft, replaced = (
+        StoragePath(rows.sparkSession, f"{parent}/.{name}.{state}-{uuid.uuid4().hex}")
+        for state in ("draft", "replaced")
+    )
+    rows.write.options(**_JSON_LINES).json(str(draft), ignoreNullFields=False)
+    (draft / _EXPORT_MARKER).write_text("")
+    if target.exists():
+        target.move_to(replaced)
+    draft.move_to(target)
 
 
 def read_json_landing(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of the newest complete export in a folder. A damaged line fails the job."""
-    exports = StoragePath(spark, folder)
-    marker = exports.last_name(f"{_EXPORT_PREFIX}*{_FINISHED}")
-    if marker is None:
-        raise FileNotFoundError(f"no complete export in {folder}")
-    reader = spark.read.schema(schema).options(mode="FAILFAST", **_JSON_LINES)
-    return reader.json(str(exports / marker.removesuffix(_FINISHED)))
+    """The rows of an export. A damaged line fails the job."""
+    return spark.read.schema(schema).options(mode="FAILFAST", **_JSON_LINES).json(folder)

@@ -1,6 +1,7 @@
 """Small bookkeeping files and folders, on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -24,16 +25,16 @@ class StoragePath:
         """This path with its scheme, and absolute, so that it means the same to any process."""
         return self._files.makeQualified(self._path).toString()
 
+    def arrow_uri(self) -> str:
+        """This path for a task that opens it through Arrow, which knows Hadoop's s3a as s3."""
+        return quote(self.qualified().replace("s3a://", "s3://", 1), safe=":/@")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern."""
-        return len(self._matches(pattern))
-
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]

@@ -4,29 +4,29 @@ A table is replaced by writing a new folder and then recording that folder as cu
 therefore never see a half-written table, a failed job leaves the old one in place, and a job
 may read the table that it is replacing. Nothing is ever deleted.
 
-    <root>/<layer>/<table>/data-<id>/              Parquet files, in shard=<n> folders if sharded
+A merge writes only the rows that it changes, as a patch that reads lay over the table's folder.
+
+    <root>/<layer>/<table>/data-<id>/              Parquet files of a whole table, or of a patch
     <root>/<layer>/<table>/_versions/<number>.json the folders that make up one version
 """
 
 import json
-import math
 import re
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.frames import empty_frame
-from pricelens.operators.sizing import shuffle_width
-from pricelens.sources.catalog import create_database, point_shards_at, point_table_at
+from pricelens.operators.joins import are_few
+from pricelens.sources.catalog import create_database, point_table_at, point_view_at
 from pricelens.sources.sinks import write_clustered
 from pricelens.sources.storage import StoragePath
 from pricelens.tables import Table
 
-Shards = Collection[int] | None
-"""Some shards of a table, or ``None`` for the whole table."""
+# A table with this many patches is written whole again before it gets another.
+MAX_PATCHES = 32
 
 
 class MissingTableError(LookupError):
@@ -35,35 +35,29 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: a folder per shard, ``None`` for a shard without rows.
+    """One state of a table: a folder, and the ``patches`` on it in order, with their row counts.
 
     ``note`` is the writer's own, and is published in the same step as the rows.
     """
 
     number: int
-    folders: list[str | None]
+    folder: str
     note: str | None = None
+    patches: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
     """The tables under one root folder, with one catalog database per layer.
 
-    ``shards`` splits the tables that merges and streams update. Leave it at 1 where tables are
-    only rebuilt whole; otherwise choose it so that a shard holds about a gigabyte. A table must
-    have one writer at a time.
+    A table must have one writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, namespace: str = "pricelens", shards: int = 1
-    ):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = "pricelens"):
         if not re.fullmatch(r"[A-Za-z]\w*", namespace, re.ASCII):
             raise ValueError(f"not a valid namespace: {namespace!r}")
-        if shards < 1:
-            raise ValueError("shards must be at least 1")
         self.spark = spark
         self.root = StoragePath(spark, root).qualified()
         self.namespace = namespace
-        self.shards = shards
 
     def folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -87,63 +81,53 @@ class Warehouse:
         version = self.current(table)
         return version.note if version else None
 
-    def read(self, table: Table, shards: Shards = None) -> DataFrame:
-        """The table as it is now. Later versions do not change the returned frame."""
+    def require(self, table: Table) -> Version:
+        """The published version of a table that must have one."""
         version = self.current(table)
         if version is None:
             raise MissingTableError(f"{table.name} has not been published under {self.root}")
-        return self.read_version(table, version, shards)
+        return version
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now. Later versions do not change the returned frame."""
+        return self.read_version(table, self.require(table))
 
-    def read_or_empty(self, table: Table, shards: Shards = None) -> DataFrame:
+    def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, but a table that is not published yet has its schema and no rows."""
-        return self.read_version(table, self.current(table) or Version(0, []), shards)
+        version = self.current(table)
+        return self.read_version(table, version) if version else empty_frame(self.spark, table.ddl)
 
-    def read_version(self, table: Table, version: Version, shards: Shards = None) -> DataFrame:
+    def read_version(self, table: Table, version: Version) -> DataFrame:
         """The rows of one version, published or only staged."""
-        folders = [
-            folder
-            for shard, folder in enumerate(version.folders)
-            if folder and (shards is None or shard in shards)
-        ]
-        if not folders:
-            return empty_frame(self.spark, table.ddl)
-        return self.spark.read.schema(table.ddl).parquet(*folders)
-
-    def touched_shards(self, changes: DataFrame, *tables: Table) -> Shards:
-        """The shards that ``changes`` falls into, for tables that are sharded alike.
-
-        Gives ``None`` when a table has to be written whole, because it is new or unsharded or
-        was written with another number of shards.
-        """
-        versions = [self.current(table) for table in tables]
-        if self.shards == 1 or any(v is None or len(v.folders) != self.shards for v in versions):
-            return None
-        return frozenset(changes.agg(F.collect_set(self._shard_of(tables[0]))).first()[0])
-
-    def replace(
-        self, table: Table, rows: DataFrame, shards: Shards = None, note: str | None = None
-    ) -> None:
-        """Make ``rows`` the content of the table, or of the given shards of it."""
-        self.publish(table, self.stage(table, rows, shards, note))
-
-    def stage(
-        self, table: Table, rows: DataFrame, shards: Shards = None, note: str | None = None
-    ) -> Version:
+        whole = self.spark.read.schema(table.ddl).parquet(version.folder)
+        if not version.patches:
+            return whole
+        reader = self.spark.read.schema(f"{table.ddl}, removed boolean, patch_no int")
+        patches = reader.parquet(self._patch_folders(table, version))
+        return self.spark.sql(_overlay(table, version), whole=whole, patches=patches)
+
+    def replace(self, table: Table, rows: DataFrame, note: str | None = None) -> None:
+        """Make ``rows`` the content of the table."""
+        self.publish(table, self.stage(table, rows, note))
+
+    def stage(self, table: Table, rows: DataFrame, note: str | None = None) -> Version:
         """Write the next version of a table, without showing it to readers yet."""
-        previous = self.current(table)
-        target = f"{self.folder(table)}/data-{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*(f"cast({c} AS {kind}) {c}" for c, kind in table.columns.items()))
-        if table.shard_by and self.shards > 1:
-            folders = self._write_sharded(table, rows, target)
-        else:
-            write_clustered(rows, target, table.cluster_by)
-            folders = [target]
-        if shards is not None:
-            for shard in set(range(self.shards)).difference(shards):
-                if folders[shard]:
-                    raise ValueError(f"rows for {table.name} fall outside the replaced shards")
-                folders[shard] = previous.folders[shard]
-        return Version(previous.number + 1 if previous else 1, folders, note)
+        number, target = self._next_number(table), f"{self.folder(table)}/{_new_name()}"
+        write_clustered(table.conform(rows), target, table.cluster_by)
+        return Version(number, target, note)
+
+    def stage_patch(self, table: Table, changes: DataFrame) -> tuple[Version | None, DataFrame]:
+        """Write ``row_changes`` to a table. Gives the version, if any is due, and the changes."""
+        published = version = self.current(table)
+        if version is None or len(version.patches) >= MAX_PATCHES:
+            version = self.stage(table, self.read_or_empty(table), self.note(table))
+        number, name = self._next_number(table), _new_name()
+        target = f"{self.folder(table)}/{name}"
+        write_clustered(changes.withColumn("patch_no", F.lit(number)), target, table.cluster_by)
+        written = self.spark.read.schema(changes.schema).parquet(target)
+        if count := written.count():
+            version = replace(version, number=number, patches={**version.patches, name: count})
+        return (None if version == published else version), written
 
     def publish(self, table: Table, version: Version) -> None:
         """Make a staged version current. Fails if another was published since it was staged."""
@@ -153,9 +137,8 @@ class Warehouse:
 
     def attach(self, table: Table, location: str) -> None:
         """Publish existing Parquet data as the table, without copying or ever changing it."""
-        previous = self.current(table)
-        folders = [StoragePath(self.spark, location).qualified()]
-        self.publish(table, Version(previous.number + 1 if previous else 1, folders))
+        folder = StoragePath(self.spark, location).qualified()
+        self.publish(table, Version(self._next_number(table), folder))
 
     def publish_view(self, name: str, rows: DataFrame) -> None:
         rows.createOrReplaceTempView(self.view_name(name))
@@ -167,29 +150,48 @@ class Warehouse:
         """Point the catalog at a version, creating the layer's database if it is missing."""
         name = self.catalog_name(table)
         create_database(self.spark, name.partition(".")[0], f"{self.root}/{table.layer}")
-        if len(version.folders) == 1:
-            point_table_at(self.spark, name, table.ddl, version.folders[0])
+        if version.patches:
+            folders = {"whole": version.folder, "patches": self._patch_folders(table, version)}
+            sources = {key: f"parquet.`{path.replace('`', '``')}`" for key, path in folders.items()}
+            point_view_at(self.spark, name, _overlay(table, version).format(**sources))
         else:
-            point_shards_at(self.spark, name, table.ddl, self.folder(table), version.folders)
+            point_table_at(self.spark, name, table.ddl, version.folder)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's data folders that its current version does not use, for a retention job."""
-        version = self.current(table) or Version(0, [])
-        used = {folder.partition("/shard=")[0] for folder in version.folders if folder}
-        names = StoragePath(self.spark, self.folder(table)).names("data-*")
-        return sorted({f"{self.folder(table)}/{name}" for name in names} - used)
+        home, version = self.folder(table), self.current(table)
+        used = {version.folder.removeprefix(f"{home}/"), *version.patches} if version else set()
+        names = StoragePath(self.spark, home).names("data-*")
+        return [f"{home}/{name}" for name in names if name not in used]
 
     def _versions(self, table: Table) -> StoragePath:
         return StoragePath(self.spark, f"{self.folder(table)}/_versions")
 
-    def _shard_of(self, table: Table) -> Column:
-        return F.pmod(F.hash(*table.shard_by), F.lit(self.shards))
-
-    def _write_sharded(self, table: Table, rows: DataFrame, target: str) -> list[str | None]:
-        # Spark places rows by the same hash, so each of these tasks writes into a single shard.
-        tasks = self.shards * math.ceil(shuffle_width(self.spark) / self.shards)
-        placed = rows.repartition(tasks, *table.shard_by).withColumn("shard", self._shard_of(table))
-        write_clustered(placed, target, table.cluster_by, partition_by=("shard",))
-        written = set(StoragePath(self.spark, target).names("shard=*"))
-        names = (f"shard={shard}" for shard in range(self.shards))
-        return [f"{target}/{name}" if name in written else None for name in names]
+    def _next_number(self, table: Table) -> int:
+        version = self.current(table)
+        return version.number + 1 if version else 1
+
+    def _patch_folders(self, table: Table, version: Version) -> str:
+        return f"{self.folder(table)}/{{{','.join(version.patches)}}}"
+
+
+def _new_name() -> str:
+    return f"data-{uuid.uuid4().hex}"
+
+
+def _overlay(table: Table, version: Version) -> str:
+    """SQL for the rows of ``{whole}`` under ``{patches}``, of which the last with a key counts."""
+    columns = ", ".join(table.columns)
+    strategy = "BROADCAST" if are_few(sum(version.patches.values())) else "MERGE"
+    return f"""
+        SELECT /*+ {strategy}(patch) */ {columns}
+        FROM {{whole}} AS whole ANTI JOIN {{patches}} AS patch
+            ON {" AND ".join(f"whole.{key} <=> patch.{key}" for key in table.key)}
+        UNION ALL
+        SELECT {columns} FROM (
+            SELECT *, row_number()
+                OVER (PARTITION BY {", ".join(table.key)} ORDER BY patch_no DESC) AS recency
+            FROM {{patches}}
+        )
+        WHERE recency = 1 AND NOT removed
+    """

@@ -20,7 +20,8 @@ Batches = Iterator[pa.RecordBatch]
 
 BLOCK_BYTES = 512 * 1024
 
-_PLACE = "source_file string, sheet_name string, rows_before bigint, from_1904 boolean"
+_FILE = "source_file string, fault string"
+_PLACE = f"{_FILE}, sheet_name string, rows_before bigint, from_1904 boolean"
 _CELL = "struct<column_no bigint, cell_type string, number_value double, text_value string>"
 _XML_BLOCK = f"{_PLACE}, xml binary, strings map<int, string>, date_styles array<string>"
 _PARSED_BLOCK = f"{_PLACE}, sheet_rows array<struct<row_no bigint, cells array<{_CELL}>>>"
@@ -36,8 +37,8 @@ END"""
 # Any ``cell`` as text: whole numbers without a fraction, and dates to the second.
 _CELL_TEXT = f"""CASE
     WHEN cell.cell_type = 'date' THEN left(string(coalesce(
-        TIMESTAMP_NTZ '1970-01-01'
-            + INTERVAL 1 SECOND * round((cell.number_value - {_UNIX_EPOCH_SERIAL}) * 86400),
+        try_add(TIMESTAMP_NTZ '1970-01-01', try_multiply(
+            INTERVAL 1 SECOND, round((cell.number_value - {_UNIX_EPOCH_SERIAL}) * 86400))),
         try_cast(cell.text_value AS timestamp_ntz))), 19)
     WHEN cell.number_value IS NULL THEN cell.text_value
     WHEN cell.number_value != rint(cell.number_value) THEN string(cell.number_value)
@@ -99,20 +100,13 @@ def scan_workbooks(workbooks: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
     A block's own rows are those numbered above ``rows_before``; it also repeats the header row.
     The blocks are shuffled before they are parsed, so a long workbook is shared among tasks.
     """
-    xml_blocks = to_arrow_schema(StructType.fromDDL(_XML_BLOCK))
-    parsed_blocks = to_arrow_schema(StructType.fromDDL(_PARSED_BLOCK))
+    return _parsed_blocks(workbooks, block_bytes, strict=True)
 
-    def cut(file: dict) -> Batches:
-        for block in xlsx.cut_workbook(file["content"], block_bytes):
-            yield pa.RecordBatch.from_pylist([file | block], xml_blocks)
 
-    def parse(block: dict) -> Batches:
-        rows = xlsx.parse_block(block["xml"], dict(block["strings"]), set(block["date_styles"]))
-        yield pa.RecordBatch.from_pylist([block | {"sheet_rows": rows}], parsed_blocks)
-
-    blocks = workbooks.select("source_file", "content").mapInArrow(_row_by_row(cut), _XML_BLOCK)
-    shuffled = spread(blocks, "source_file", "sheet_name", "rows_before")
-    return shuffled.mapInArrow(_row_by_row(parse), _PARSED_BLOCK)
+def workbook_faults(workbooks: DataFrame) -> DataFrame:
+    """The ``source_file`` and ``reason`` of each file that ``scan_workbooks`` would refuse."""
+    faulty = _parsed_blocks(workbooks, BLOCK_BYTES, strict=False).where("fault IS NOT NULL")
+    return faulty.groupBy("source_file").agg(F.min("fault").alias("reason"))
 
 
 def sheet_rows_to_records(blocks: DataFrame) -> DataFrame:
@@ -139,16 +133,40 @@ def sheet_rows_to_records(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _row_by_row(step: Callable[[dict], Batches]) -> Callable[[Batches], Batches]:
-    """Adapt a step on one row to ``mapInArrow``, and name the file when it fails."""
+def _parsed_blocks(workbooks: DataFrame, block_bytes: int, strict: bool) -> DataFrame:
+    def cut(file: dict) -> Iterator[dict]:
+        return xlsx.cut_workbook(file["content"], block_bytes)
+
+    def parse(block: dict) -> Iterator[dict]:
+        strings, date_styles = dict(block["strings"]), set(block["date_styles"])
+        yield {"sheet_rows": xlsx.parse_block(block["xml"], strings, date_styles)}
+
+    blocks = _row_by_row(workbooks.select("source_file", "content"), cut, _XML_BLOCK, strict)
+    shuffled = spread(blocks, "source_file", "sheet_name", "rows_before")
+    return _row_by_row(shuffled, parse, _PARSED_BLOCK, strict)
+
+
+def _row_by_row(
+    rows: DataFrame, step: Callable[[dict], Iterator[dict]], schema: str, strict: bool
+) -> DataFrame:
+    """Extend each row by what a step makes of it. A failure is raised, or noted as ``fault``."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def attempt(row: dict) -> Iterator[dict]:
+        try:
+            yield from [{}] if row.get("fault") else step(row)
+        except MemoryError:
+            raise
+        except Exception as error:
+            if strict:
+                raise ValueError(f"malformed file {row['source_file']}: {error!r}") from error
+            yield {"fault": repr(error)}
 
     def task(batches: Batches) -> Batches:
         for batch in batches:
             for index in range(batch.num_rows):
                 (row,) = batch.slice(index, 1).to_pylist()
-                try:
-                    yield from step(row)
-                except Exception as error:
-                    raise ValueError(f"malformed file {row['source_file']}: {error!r}") from error
+                for made in attempt(row):
+                    yield pa.RecordBatch.from_pylist([row | made], fields)
 
-    return task
+    return rows.mapInArrow(task, schema)

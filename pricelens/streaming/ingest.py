@@ -1,16 +1,25 @@
-"""Append newly landed files to a raw table, each exactly once."""
+"""Append newly landed files to a raw table, each exactly once.
+
+The names of new files are first added to a queue, which is a Parquet table. A stream follows that
+queue and reads the files, so it takes exactly those that a batch load would take.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricelens.runtime import scratch_folder
 from pricelens.sources.feeds import Feed
-from pricelens.sources.landing import watch_files
+from pricelens.sources.landing import LISTING, find_files, read_files, watch_rows
 from pricelens.sources.warehouse import Warehouse
 from pricelens.streaming.triggers import start_stream
 from pricelens.tables import Table
 
+# A batch takes this much of the queue, which is some hundred thousand names.
+_QUEUE_BYTES_PER_BATCH = 8 * 1024 * 1024
+_NAMES_PER_QUEUE_FILE = 50_000
+
 
 def ingested_folder(warehouse: Warehouse, table: Table) -> str:
     """Where an ingest appends a raw table's rows, and other streams can follow them."""
@@ -18,22 +27,38 @@ def ingested_folder(warehouse: Warehouse, table: Table) -> str:
 
 
 def incremental_ingest(
-    warehouse: Warehouse,
-    landing: str,
-    feed: Feed,
-    loaded_at: datetime | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Start appending a feed's files to its raw table. No landed file is moved or deleted.
-
-    The first run takes every file in the landing folder, and its table takes the place of one
-    that a batch load wrote. Rows get ``loaded_at``, or else the time of their batch. Nothing is
+    warehouse: Warehouse, landing: str, feed: Feed, loaded_at: datetime | None = None
+) -> None:
+    """Append the files that have landed in a feed's folder, or below it, since the last run.
+
+    The first run takes every file. Once rows are committed, they take the place of a table that a
+    batch load wrote. A malformed file fails every run until it is repaired, and no landed file is
+    moved or deleted. Rows get ``loaded_at``, or else the time of their batch. Nothing is
     deduplicated here: staging lets revisions win, in whatever order they arrived.
     """
-    files = watch_files(warehouse.spark, feed.folder(landing), feed.pattern)
-    rows = feed.raw_rows(files, loaded_at or F.current_timestamp())
-    folder = ingested_folder(warehouse, feed.table)
+    spark, table = warehouse.spark, feed.table
+    queue, folder = f"{warehouse.folder(table)}/queue", ingested_folder(warehouse, table)
+    queued = watch_rows(spark, queue, LISTING, _QUEUE_BYTES_PER_BATCH)
+
+    landed = find_files(spark, feed.folder(landing), feed.pattern, recursive=True)
+    new = landed.join(spark.read.schema(LISTING).parquet(queue), "path", "left_anti")
+    if not new.isEmpty():
+        new.write.option("maxRecordsPerFile", _NAMES_PER_QUEUE_FILE).parquet(queue, mode="append")
+
+    rows = feed.raw_rows(read_files(queued), loaded_at or F.current_timestamp())
     writer = rows.writeStream.format("parquet").option("path", folder)
-    query = start_stream(writer, warehouse, feed.table, every)
-    warehouse.attach(feed.table, folder)
-    return query
+    start_stream(writer, warehouse, table, every=None).awaitTermination()
+
+    published = warehouse.current(table)
+    if published and published.folder == folder:
+        warehouse.register(table, published)
+    elif not published or not spark.read.schema(table.ddl).parquet(folder).isEmpty():
+        warehouse.attach(table, folder)
+
+
+def keep_ingesting(warehouse: Warehouse, landing: str, feed: Feed, every: str) -> StreamingQuery:
+    """Run the ingest at an interval such as ``"5 minutes"``, until it is stopped or fails."""
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    writer = ticks.writeStream.foreachBatch(lambda *_: incremental_ingest(warehouse, landing, feed))
+    checkpoint = scratch_folder(warehouse.spark, "ticks")
+    return writer.trigger(processingTime=every).start(checkpointLocation=checkpoint)

@@ -1,12 +1,14 @@
 """Tables that are brought up to date after every batch of raw rows.
 
 Revisions are settled by load time and file name, never by arrival, so rows may come in any order
-and none is too late; there is no watermark. The state lives in warehouse tables, and a batch
-reads and writes only the shards that it touches. Applying a batch twice changes nothing, even if
-the first attempt stopped halfway.
+and none is too late; there is no watermark. The state lives in warehouse tables. A batch computes
+only the series, nutrient groups or region-months that it touches, and writes only the rows that
+change. Applying a batch twice changes nothing, even if the first attempt stopped halfway.
 """
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelens import tables
 from pricelens.functions.arithmetic import percent_change
 from pricelens.operators.frames import fingerprint, require_fields, union_all
-from pricelens.operators.joins import broadcast_if_small, null_safe_join, upsert
+from pricelens.operators.joins import among, distinct_keys
 from pricelens.operators.latest import keep_latest
 from pricelens.plans import audits, marts, staging
+from pricelens.plans.changes import differs
 from pricelens.plans.serving import YEAR_LAG
-from pricelens.runtime import concurrently, materialize
+from pricelens.runtime import materialize, temporary_scratch
 from pricelens.sources.landing import watch_rows
+from pricelens.sources.update import Update
 from pricelens.sources.warehouse import Warehouse
-from pricelens.streaming.triggers import start_stream
+from pricelens.streaming.triggers import start_stream, stream_id
 from pricelens.tables import Table
 
+_BATCH_BYTES = 256 * 1024**3
+
+
+class ForeignProgressError(RuntimeError):
+    """Stored counts stem from another stream, so its batch numbers say nothing about this one."""
+
 
 class LiveTable(ABC):
     """Keeps ``table`` current from a stream of the rows of ``source``."""
@@ -37,9 +47,13 @@ class LiveTable(ABC):
 
     def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
         """Start applying the raw Parquet files that appear in a folder, from saved progress."""
-        rows = watch_rows(self.warehouse.spark, folder, self.source)
-        writer = rows.writeStream.foreachBatch(self.apply)
-        return start_stream(writer, self.warehouse, self.table, every)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with temporary_scratch(self.warehouse.spark):
+                self.apply(batch, batch_id)
+
+        rows = watch_rows(self.warehouse.spark, folder, self.source.ddl, _BATCH_BYTES)
+        return start_stream(rows.writeStream.foreachBatch(apply), self.warehouse, self.table, every)
 
     def read(self) -> DataFrame:
         return self.warehouse.read_or_empty(self.table)
@@ -48,24 +62,6 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of raw rows into the table."""
 
-    def _add_counts(self, table: Table, additions: DataFrame, batch_id: int) -> None:
-        """Add to the counts of a table, once per batch. Keys left with no count are dropped.
-
-        Unlike choosing a winner, adding is not harmless to repeat. So the batch id is published
-        together with the sums, and a batch that is already in them is passed over.
-        """
-        last_batch = self.warehouse.note(table)
-        if last_batch is not None and int(last_batch) >= batch_id:
-            return
-        counters = [name for name in table.columns if name not in table.key]
-        sums = (
-            self.warehouse.read_or_empty(table)
-            .unionByName(additions)
-            .groupBy(*table.key)
-            .agg(*(F.sum(name).alias(name) for name in counters))
-        )
-        self.warehouse.replace(table, sums.where(F.col(counters[0]) > 0), note=str(batch_id))
-
 
 class LiveSeriesInflation(LiveTable):
     """Every series' newest price, with its month-over-month and year-over-year change.
@@ -85,13 +81,10 @@ class LiveSeriesInflation(LiveTable):
         return super().read().drop("recent_months")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        series = materialize(batch.select("series_id").distinct())
-        shards = self.warehouse.touched_shards(series, self.table)
-        stored = self.warehouse.read_or_empty(self.table, shards)
-        touched = broadcast_if_small(series)
-        updated = self._advance(stored.join(touched, "series_id", "left_semi"), batch)
-        untouched = stored.join(touched, "series_id", "left_anti")
-        self.warehouse.replace(self.table, untouched.unionByName(updated), shards)
+        series = distinct_keys(batch, "series_id")
+        with Update(self.warehouse) as update:
+            stale = among(update.read(self.table), series)
+            update.restate(self.table, stale, self._advance(stale, batch))
 
     def _advance(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         key, version = ("series_id", "month_date"), staging.OBSERVATION_VERSION
@@ -117,48 +110,30 @@ class LiveSeriesInflation(LiveTable):
 class LiveNutrientProfile(LiveTable):
     """Each category's exact median nutrient amounts.
 
-    The medians come from a histogram of amounts. When a newer version of a food wins, the old
-    version's amounts are taken out of it and the new ones put in, so no other food is parsed.
+    A food is parsed once, when its version wins, and its amounts are kept. A median is taken
+    again only where one of those amounts comes, goes or changes.
     """
 
     source = tables.RAW_NUTRITION
     table = tables.LIVE_NUTRIENT_PROFILE
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        warehouse, foods = self.warehouse, tables.WINNING_FOODS
-        shards = warehouse.touched_shards(batch, foods)
-        stored = warehouse.read_or_empty(foods, shards)
-
-        version = F.struct(*staging.FOOD_VERSION)
-        challengers = keep_latest(batch, foods.key, staging.FOOD_VERSION)
-        holders = stored.select(*foods.key, version.alias("ousted"))
-        winners = materialize(
-            null_safe_join(challengers, holders, foods.key, "left").where(
-                F.col("ousted").isNull() | (version > F.col("ousted"))
-            )
-        )
-        ousted = require_fields(winners, "ousted").select(*foods.key, "ousted.*")
-        retractions = _histogram(ousted).withColumn("count", -F.col("count"))
-        self._add_counts(
-            tables.AMOUNT_HISTOGRAM, union_all([_histogram(winners), retractions]), batch_id
-        )
-
-        # The winners are stored only now, so that a repeated batch still finds whom they oust.
-        profile = marts.category_median_profile(warehouse.read(tables.AMOUNT_HISTOGRAM))
-        concurrently(
-            warehouse.spark,
-            [
-                lambda: warehouse.replace(self.table, profile),
-                lambda: warehouse.replace(foods, upsert(stored, winners, foods.key), shards),
-            ],
-        )
+        amounts = tables.FOOD_AMOUNTS
+        with Update(self.warehouse) as update:
+            winners = _contend(update, tables.WINNING_FOODS, batch, staging.FOOD_VERSION)
+            stale = among(update.read(amounts), distinct_keys(winners, "fdc_id"))
+            parsed = marts.food_nutrient_values(staging.clean_foods(winners))
+            groups = distinct_keys(update.restate(amounts, stale, parsed), *self.table.key)
+            histogram = marts.amount_histogram(among(update.read(amounts), groups))
+            medians = marts.category_median_profile(histogram)
+            update.restate(self.table, among(update.read(self.table), groups), medians)
 
 
 class LiveNutritionPerDollar(LiveTable):
     """The ranked nutrients per dollar, for a given crosswalk and nutrient profile.
 
-    The categories of a region and month share a shard, so they are all ranked again together.
-    After a restart with another crosswalk or profile, the first batch ranks every shard again.
+    A new price has all categories of its region and month ranked again. After a restart with
+    another crosswalk or profile, the first batch ranks everything again.
     """
 
     source = tables.RAW_PRICES_FMAP
@@ -166,25 +141,34 @@ class LiveNutritionPerDollar(LiveTable):
 
     def __init__(self, warehouse: Warehouse, crosswalk: DataFrame, profile: DataFrame):
         super().__init__(warehouse)
-        self._crosswalk = crosswalk
+        self._crosswalk = materialize(crosswalk)
         self._profile = materialize(marts.mapped_categories(profile, crosswalk))
         self._basis = fingerprint(union_all([marts.category_targets(crosswalk), self._profile]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         warehouse, prices = self.warehouse, tables.WINNING_AREA_PRICES
-        arrivals = materialize(staging.area_price_versions(batch).select(*prices.columns))
-        same_basis = warehouse.note(self.table) == self._basis
-        shards = warehouse.touched_shards(arrivals, prices, self.table) if same_basis else None
-        contenders = warehouse.read_or_empty(prices, shards).unionByName(arrivals)
-        winners = keep_latest(contenders, prices.key, staging.WORKSHEET_VERSION)
-        warehouse.replace(prices, winners, shards)
-        current = warehouse.read(prices, shards)
-        ranked = marts.nutrients_per_dollar(current, self._crosswalk, self._profile)
-        warehouse.replace(self.table, ranked, shards, note=self._basis)
+        if warehouse.note(self.table) != self._basis:
+            warehouse.replace(self.table, self._rank(warehouse.read_or_empty(prices)), self._basis)
+        arrivals = materialize(prices.conform(staging.area_price_versions(batch)))
+        with Update(warehouse) as update:
+            winners = _contend(update, prices, arrivals, staging.WORKSHEET_VERSION)
+            repriced = winners.where(differs("mean_unit_value"))
+            mapped = marts.apply_crosswalk(repriced, self._crosswalk)
+            months = distinct_keys(mapped, *tables.REGION_MONTH)
+            ranked = self._rank(among(update.read(prices), months))
+            update.restate(self.table, among(update.read(self.table), months), ranked)
+
+    def _rank(self, prices: DataFrame) -> DataFrame:
+        return marts.nutrients_per_dollar(prices, self._crosswalk, self._profile)
 
 
 class LiveLoadMonitor(LiveTable):
-    """The number of raw observations, and of each kind of fault among them, per load day."""
+    """The number of raw observations, and of each kind of fault among them, per load day.
+
+    Unlike choosing a winner, adding is not harmless to repeat. So the ids of the stream and of
+    its last batch are published together with the sums, and a batch that is in them is passed
+    over. A stream with other saved progress fails, since it would skip or double rows.
+    """
 
     source = tables.RAW_PRICES_BLS
     table = tables.LIVE_LOAD_COUNTS
@@ -194,8 +178,21 @@ class LiveLoadMonitor(LiveTable):
         self._items = items
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._add_counts(self.table, audits.load_fault_counts(batch, self._items), batch_id)
-
-
-def _histogram(raw_foods: DataFrame) -> DataFrame:
-    return marts.amount_histogram(marts.food_nutrient_values(staging.clean_foods(raw_foods)))
+        table, stream = self.table, stream_id(self.warehouse, self.table)
+        if note := self.warehouse.note(table):
+            counted_by, last_batch = json.loads(note)
+            if counted_by != stream or last_batch > batch_id:
+                raise ForeignProgressError(f"{table.name} was counted from other saved progress")
+            if last_batch == batch_id:
+                return
+        counts = self.read().unionByName(audits.load_fault_counts(batch, self._items))
+        sums = (F.sum(name).alias(name) for name in table.columns if name not in table.key)
+        totals = counts.groupBy(*table.key).agg(*sums)
+        self.warehouse.replace(table, totals, json.dumps([stream, batch_id]))
+
+
+def _contend(update: Update, table: Table, rows: DataFrame, version: Sequence[str]) -> DataFrame:
+    """Let rows compete with the stored winners of their keys, and return those that take over."""
+    holders = among(update.read(table), distinct_keys(rows, *table.key))
+    winners = keep_latest(holders.unionByName(rows), table.key, version)
+    return update.restate(table, holders, winners)

@@ -1,7 +1,10 @@
 """Starting a stream, either to catch up once or to keep running."""
 
+import json
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pricelens.sources.storage import StoragePath
 from pricelens.sources.warehouse import Warehouse
 from pricelens.tables import Table
 
@@ -15,5 +18,15 @@ def start_stream(
     through what has arrived and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{warehouse.folder(table)}/_checkpoint"
+    checkpoint = str(_checkpoint(warehouse, table))
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+
+
+def stream_id(warehouse: Warehouse, table: Table) -> str | None:
+    """What tells the table's stream from one with other saved progress; restarts keep it."""
+    metadata = _checkpoint(warehouse, table) / "metadata"
+    return json.loads(metadata.read_text())["id"] if metadata.exists() else None
+
+
+def _checkpoint(warehouse: Warehouse, table: Table) -> StoragePath:
+    return StoragePath(warehouse.spark, f"{warehouse.folder(table)}/_checkpoint")

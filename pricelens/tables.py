@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from pricelens.functions.casts import AMOUNT
 
 
@@ -9,22 +11,24 @@ from pricelens.functions.casts import AMOUNT
 class Table:
     """A stored table.
 
-    ``key`` identifies a row, nulls counting as one value. Rows that agree on ``shard_by`` are
-    stored together, so that a merge can leave the other shards alone. Files are sorted by
-    ``cluster_by``, so that a filter on it skips most of their content.
+    ``key`` identifies a row, nulls counting as one value. Files are sorted by ``cluster_by``, so
+    that a filter on it skips most of their content.
     """
 
     name: str
     layer: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
-    shard_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of some rows, in their declared order and types."""
+        return rows.selectExpr(*(f"cast({c} AS {kind}) {c}" for c, kind in self.columns.items()))
+
 
 SERIES_MONTH = ("series_id", "year", "month_num")
 AREA_SERIES = ("efpg_code", "region_code")
@@ -108,7 +112,6 @@ FCT_BLS_PRICES = Table(
         "is_latest": "boolean",
     },
     key=SERIES_MONTH,
-    shard_by=("series_id",),
 )
 
 _AREA_MONTH_COLUMNS = {"efpg_code": "bigint", "region_code": "bigint", "month_date": "date"}
@@ -143,7 +146,6 @@ FCT_FMAP_PRICES = Table(
         **dict.fromkeys(ATTACHED_INDEXES, AMOUNT),
     },
     key=AREA_MONTH,
-    shard_by=REGION_MONTH,
 )
 
 DIM_NUTRITION = Table(
@@ -174,7 +176,6 @@ FCT_NUTRITION_PER_DOLLAR = Table(
         "nutrient_rank": "bigint",
     },
     key=(*AREA_MONTH, *NUTRIENT),
-    shard_by=REGION_MONTH,
     cluster_by=("nutrient_number",),
 )
 
@@ -209,7 +210,6 @@ CLEAN_FOODS = Table(
         "food_nutrients": "string",
     },
     key=("fdc_id",),
-    shard_by=("fdc_id",),
 )
 
 # Every supplemental index seen so far, including those whose price has not arrived yet.
@@ -221,7 +221,6 @@ KNOWN_PRICE_INDEXES = Table(
         **dict.fromkeys(ATTACHED_INDEXES, AMOUNT),
     },
     key=AREA_MONTH,
-    shard_by=REGION_MONTH,
 )
 
 QUALITY_REPORT = Table(
@@ -238,6 +237,13 @@ QUALITY_REPORT = Table(
     key=("table_name", "check_kind", "column_names"),
 )
 
+QUARANTINE = Table(
+    "quarantine",
+    "audit",
+    {"source": "string", "source_file": "string", "content": "binary", "reason": "string"},
+    key=("source", "source_file"),
+)
+
 # Tables that streams keep current, and the state that they keep to do so.
 
 LIVE_SERIES_INFLATION = Table(
@@ -257,7 +263,6 @@ LIVE_SERIES_INFLATION = Table(
         ),
     },
     key=("series_id",),
-    shard_by=("series_id",),
 )
 
 LIVE_NUTRIENT_PROFILE = Table(
@@ -276,7 +281,6 @@ LIVE_NUTRITION_PER_DOLLAR = Table(
         "nutrient_rank": "bigint",
     },
     key=FCT_NUTRITION_PER_DOLLAR.key,
-    shard_by=REGION_MONTH,
     cluster_by=("nutrient_number",),
 )
 
@@ -294,19 +298,19 @@ LIVE_LOAD_COUNTS = Table(
     key=("load_date",),
 )
 
-WINNING_FOODS = Table(
-    "winning_foods", "state", RAW_NUTRITION.columns, key=("fdc_id",), shard_by=("fdc_id",)
-)
+# The payload is kept only because it decides between two listings in the same file and load.
+WINNING_FOODS = Table("winning_foods", "state", RAW_NUTRITION.columns, key=("fdc_id",))
 
-AMOUNT_HISTOGRAM = Table(
-    "amount_histogram",
+FOOD_AMOUNTS = Table(
+    "food_amounts",
     "state",
     {
+        "fdc_id": "bigint",
         **dict.fromkeys((*CATEGORY_NUTRIENT, "nutrient_name"), "string"),
         "amount_per_100g": AMOUNT,
-        "count": "bigint",
     },
-    key=(*CATEGORY_NUTRIENT, "nutrient_name", "amount_per_100g"),
+    key=("fdc_id", *CATEGORY_NUTRIENT),
+    cluster_by=("food_category",),
 )
 
 WINNING_AREA_PRICES = Table(
@@ -320,5 +324,4 @@ WINNING_AREA_PRICES = Table(
         "row_index": "bigint",
     },
     key=AREA_MONTH,
-    shard_by=REGION_MONTH,
 )

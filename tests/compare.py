@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from pricelens.queries import sql
 from pricelens.queries.dataset import FEED_ARCHIVES, LOOKUP_ARCHIVE
-from pricelens.tables import LOOKUPS, RAW_TABLES
+from pricelens.sources.warehouse import Warehouse
+from pricelens.tables import LOOKUPS, RAW_TABLES, Table
 
 INPUTS = [*(t.name for t in (*RAW_TABLES, *LOOKUPS)), *FEED_ARCHIVES.values(), LOOKUP_ARCHIVE]
 JSON_COLUMNS = {"raw_json", "food_nutrients", "footnotes"}
@@ -35,6 +36,11 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=_nulls_first)
 
 
+def last_patch_rows(warehouse: Warehouse, table: Table) -> int:
+    """How many rows the last update of a table wrote."""
+    return [0, *warehouse.current(table).patches.values()][-1]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; floats to nine digits, JSON as parsed."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)

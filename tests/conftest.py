@@ -53,6 +53,7 @@ def configured(spark):
 def no_broadcasts(configured, monkeypatch):
     """Plan every join as if both of its sides were large."""
     monkeypatch.setattr("pricelens.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr("pricelens.operators.joins.BROADCAST_LIMIT_ROWS", -1)
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -60,8 +61,3 @@ def no_broadcasts(configured, monkeypatch):
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
-
-
-@pytest.fixture
-def sharded_warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "sharded"), f"test_{uuid.uuid4().hex}", shards=4)

@@ -7,8 +7,9 @@ name. An approximate result is held to its error bounds by a ``verify_`` method.
 import json
 import math
 import re
+import zipfile
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import cached_property
 from pathlib import Path
@@ -26,6 +27,14 @@ _PER_DOLLAR_KEY = tables.FCT_NUTRITION_PER_DOLLAR.key
 _PER_DOLLAR_KEY_DDL = ", ".join(
     f"{name} {tables.FCT_NUTRITION_PER_DOLLAR.columns[name]}" for name in _PER_DOLLAR_KEY
 )
+_DELIVERED = (
+    *tables.LOOKUPS,
+    tables.FCT_BLS_PRICES,
+    tables.FCT_FMAP_PRICES,
+    tables.DIM_NUTRITION,
+    tables.FCT_NUTRITION_PER_DOLLAR,
+    tables.FCT_BLS_FORECAST,
+)
 
 
 class Expected:
@@ -61,6 +70,118 @@ class Expected:
             "raw_prices_fmap": self.landed_records,
         }
 
+    @cached_property
+    def merged_inputs(self) -> dict[str, pa.Table]:
+        """The inputs from which a rebuild gives what merging everything that landed gives."""
+
+        def extended(raw: str, landed: str) -> pa.Table:
+            stored, new = self.inputs[raw], self.sql(landed)
+            return pa.concat_tables([stored, new.select(stored.column_names).cast(stored.schema)])
+
+        records = sorted(self.load_lookups().to_pylist(), key=lambda row: row["source_file"])
+        edition = [row for row in records if row["lookup_name"] == "category_crosswalk"]
+        listed = [*self.inputs["bls_series_items"].to_pylist(), *records]
+        labels = {row["series_id"]: row for row in listed if row["series_id"] is not None}
+        return {
+            "raw_nutrition": extended("raw_nutrition", "last_listed_foods"),
+            "raw_prices_bls": extended("raw_prices_bls", "load_series_responses"),
+            "raw_prices_fmap": self.all_records,
+            "category_crosswalk": arrow_table(tables.CATEGORY_CROSSWALK, edition),
+            "bls_series_items": arrow_table(tables.BLS_SERIES_ITEMS, list(labels.values())),
+        }
+
+    def load_with_quarantine(self) -> pa.Table:
+        counted = {
+            "nutrition": ("food_pages", lambda page: len(page.get("foods") or [])),
+            "bls": ("series_responses", _observation_count),
+            "fmap": ("price_workbooks", None),
+        }
+        files = []
+        for source, (archive, count) in counted.items():
+            for name, content in zip(*self.inputs[archive].to_pydict().values()):
+                try:
+                    rows = count(json.loads(content)) if count else _record_count(content)
+                    files.append((source, name, "loaded", rows))
+                except (ValueError, zipfile.BadZipFile):
+                    size = len(content.encode() if count else content)
+                    files.append((source, name, "quarantined", 0, size))
+        described = "state string, row_count bigint, quarantined_bytes bigint"
+        return arrow_table(f"source string, source_file string, {described}", files)
+
+    def verify_load_with_quarantine(self, actual: pa.Table) -> None:
+        assert_same_rows(actual.drop("reason"), self.load_with_quarantine())
+        assert all(bool(row["reason"]) == (row["state"] != "loaded") for row in actual.to_pylist())
+
+    def merge_series_labels(self) -> pa.Table:
+        old, new = (
+            _by_key(inputs["bls_series_items"], ["series_id"])
+            for inputs in (self.inputs, self.merged_inputs)
+        )
+        prices = self.sql("fct_bls_prices", **self.merged_inputs).to_pylist()
+        priced = {(row["series_id"],) for row in prices}
+        rows = []
+        for row in [*prices, *(new[key] for key in new.keys() - priced)]:
+            was, now = (lookup.get((row["series_id"],), {}) for lookup in (old, new))
+            listed = "inserted" if not was else "unchanged" if was == now else "updated"
+            earlier = {"previous_label": was.get("item_label"), "previous_unit": was.get("unit")}
+            rows.append({**row, **earlier, "change": listed if now else "unlisted"})
+        described = "previous_label string, previous_unit string, change string"
+        return arrow_table(f"{tables.FCT_BLS_PRICES.ddl}, {described}", rows)
+
+    def merge_foods_to_ranking(self) -> pa.Table:
+        foods = {"raw_nutrition": self.merged_inputs["raw_nutrition"]}
+        before = _by_key(self.sql("fct_nutrition_per_dollar"), _PER_DOLLAR_KEY)
+        after = _by_key(self.sql("fct_nutrition_per_dollar", **foods), _PER_DOLLAR_KEY)
+        profile = _by_key(self.sql("dim_nutrition", **foods), tables.CATEGORY_NUTRIENT)
+        figures, rows = ("amount_per_100g", "amount_per_dollar", "nutrient_rank"), []
+        for key in before | after:
+            old, new = before.get(key, {}), after.get(key, {})
+            applies = {
+                "inserted": not old,
+                "deleted": not new,
+                "revalued": old.get("amount_per_100g") != new.get("amount_per_100g"),
+                "reranked": old.get("nutrient_rank") != new.get("nutrient_rank"),
+            }
+            change = next(filter(applies.get, applies), "unchanged")
+            n_foods = profile[new["fdc_food_category"], *key[-2:]]["n_foods"] if new else None
+            rows.append((*key, n_foods, *map(new.get, figures), *map(old.get, figures[1:]), change))
+        return arrow_table(
+            f"{_PER_DOLLAR_KEY_DDL}, n_foods bigint, amount_per_100g decimal(38,9), "
+            "amount_per_dollar decimal(38,9), nutrient_rank bigint, previous_amount decimal(38,9), "
+            "previous_rank bigint, change string",
+            rows,
+        )
+
+    def merge_daily_delivery(self) -> pa.Table:
+        def states(table: tables.Table) -> Iterator[dict]:
+            for inputs in (self.inputs, self.merged_inputs):
+                given = table in tables.LOOKUPS
+                rows = inputs[table.name] if given else self.sql(table.name, **inputs)
+                compared = [name for name in table.columns if name != "nutrient_name"]
+                yield _by_key(rows.select(compared), table.key)
+
+        gates = ("quality_gate_staging", "quality_gate_analytics")
+        checks = (row for gate in gates for row in self.sql(gate, **self.merged_inputs).to_pylist())
+        failed = Counter(check["table_name"] for check in checks if not check["passed"])
+        old_prices, new_prices = (
+            {tuple({**row, "is_latest": 0}.values()) for row in state.values() if row["month_date"]}
+            for state in states(tables.FCT_BLS_PRICES)
+        )
+        rows = []
+        for table in _DELIVERED:
+            before, after = states(table)
+            updated = {key for key in after if before.get(key) != after[key]}
+            if table is tables.FCT_BLS_FORECAST:
+                updated = {price[:1] for price in old_prices ^ new_prices}
+            kept = before.keys() & after.keys()
+            counts = (len(after) - len(kept), len(updated & kept), len(before) - len(kept))
+            rows.append((table.name, len(after), *counts, failed[table.name]))
+        return arrow_table(
+            "table_name string, row_count bigint, inserted_rows bigint, updated_rows bigint, "
+            "deleted_rows bigint, failed_checks bigint",
+            rows,
+        )
+
     def scan_workbook_cells(self) -> pa.Table:
         return brute_force.workbook_cells(self.inputs["price_workbooks"])
 
@@ -239,3 +360,13 @@ def _newest_files(archive: pa.Table) -> pa.Table:
     names = sorted(n for n in archive["source_file"].to_pylist() if n.endswith(".json"))
     newest = {re.sub(r"\d{8}T\d{6}Z", "", name, count=1): name for name in names}
     return archive.filter(pc.field("source_file").isin(list(newest.values())))
+
+
+def _observation_count(response: dict) -> int:
+    listed = (response.get("Results") or {}).get("series") or []
+    return sum(len(series.get("data") or []) for series in listed if series)
+
+
+def _record_count(workbook: bytes) -> int:
+    archive = pa.table({"source_file": ["any.xlsx"], "content": [workbook]})
+    return len(brute_force.worksheet_records(archive))

@@ -10,6 +10,7 @@ import pytest
 from pricelens.jobs.forecast import run_forecast
 from pricelens.operators.ridge import ForecastSettings
 from pricelens.plans import forecast
+from pricelens.runtime import materialize
 from pricelens.tables import FCT_BLS_FORECAST, FCT_BLS_PRICES
 from tests.brute_force import ridge_forecast
 from tests.builders import LATER, frame, month
@@ -88,10 +89,26 @@ def test_settings_are_validated(settings):
 
 
 def test_history_is_found_through_the_forecast_of_an_item(spark):
-    table = price_table(spark, eggs=seasonal(13), milk=seasonal(12), tea=seasonal(3))
-    published = forecast.fct_bls_forecast(table, LATER)
-    sizes = [forecast.history_for_forecast(table, published, i).count() for i in ("eggs", "tea")]
-    assert sizes == [13, 0]
+    table = price_table(spark, eggs=seasonal(13), milk=[2] * 12, beer=seasonal(3))
+    published = materialize(forecast.fct_bls_forecast(table, LATER))
+    charts = (forecast.actuals_with_forecast(table, published, i) for i in ("eggs", "beer", None))
+    assert [chart.count() for chart in charts] == [14, 0, 27]
+    panels = (forecast.history_for_forecast(table, published, i) for i in ("Eggs", "beer", None))
+    assert [panel.count() for panel in panels] == [0, 0, 16]
+
+    milk = forecast.history_for_forecast(table, published, "milk").where("kind != 'actual'")
+    assert tuples(milk, "kind", "month_date", "price_usd", "pct_change_vs_last") == [
+        ("connector", month(11), 2, None),
+        ("connector", month(12), 2, None),
+        ("forecast", month(12), 2, 0),
+    ]
+
+
+def test_the_leaderboard_comes_in_order_of_accuracy(spark):
+    errors = {"a": None, "b": 2.5, "c": 0.1, "d": 9.0, "e": 2.5}
+    rows = [{"series_id": name, "mape_backtest": error} for name, error in errors.items()]
+    board = forecast.accuracy_leaderboard(frame(spark, FCT_BLS_FORECAST, rows)).collect()
+    assert [row[:2] for row in board] == [("c", 1), ("b", 2), ("e", 2), ("d", 4), ("a", 5)]
 
 
 def test_the_job_publishes_only_a_real_run_that_forecast_something(spark, warehouse):

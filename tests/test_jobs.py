@@ -3,15 +3,19 @@
 The broken files and faulty prices are made up for the tests.
 """
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 
 from pricelens import cli, tables
-from pricelens.jobs import build, merge
+from pricelens.jobs import build, load, merge
+from pricelens.jobs.forecast import run_forecast
 from pricelens.jobs.load import load_audit, load_lookups, load_raw_tables
+from pricelens.jobs.merge_steps import InvalidCrosswalkError
 from pricelens.jobs.refresh import refresh_tables
+from pricelens.plans import marts
 from pricelens.sources.feeds import FOOD_PAGES, PRICE_WORKBOOKS, SERIES_RESPONSES
-from pricelens.sources.landing import UnreadableFileError
 from pricelens.sources.lookups import load_seed
 from pricelens.sources.warehouse import Warehouse
 from tests.builders import (
@@ -25,9 +29,11 @@ from tests.builders import (
     observations,
     price_workbook,
     series_response,
+    sheet_xml,
+    workbook,
     write_files,
 )
-from tests.compare import tuples
+from tests.compare import last_patch_rows, tuples
 from tests.faults import Interruption, interrupt_before_publishing
 
 PER_DOLLAR = tables.FCT_NUTRITION_PER_DOLLAR
@@ -71,9 +77,9 @@ def refresh(landing, lookups):
 
 
 @pytest.fixture
-def built(sharded_warehouse, refresh):
-    refresh(sharded_warehouse, stop_after="derived_tables")
-    return sharded_warehouse
+def built(warehouse, refresh):
+    refresh(warehouse, stop_after="derived_tables")
+    return warehouse
 
 
 def versions(warehouse, *stored):
@@ -100,7 +106,7 @@ class TestLoad:
     @pytest.mark.parametrize("content", ["{", ""])
     def test_one_malformed_file_leaves_every_table_as_it_was(self, warehouse, landing, content):
         land(landing, SERIES_RESPONSES, {"cut off.json": content})
-        with pytest.raises((PySparkException, UnreadableFileError)):
+        with pytest.raises(PySparkException, match="malformed file cut off.json"):
             load_raw_tables(warehouse, str(landing), EARLY)
         assert versions(warehouse, *tables.RAW_TABLES) == [0, 0, 0]
 
@@ -113,11 +119,46 @@ class TestLoad:
         assert len(first) == 3
         assert tuples(load_lookups(warehouse, lookups)) == first
 
+    def test_lookups_without_records_replace_their_tables(self, warehouse, lookups, tmp_path):
+        load_lookups(warehouse, lookups)
+        emptied = write_files(tmp_path / "emptied", {"category_crosswalk.csv": CROSSWALK_HEADER})
+        assert load_lookups(warehouse, emptied).isEmpty()
+
+    def test_a_superseded_file_is_never_opened(self, warehouse, landing):
+        with patch.object(load, "read_files", wraps=load.read_files) as opened:
+            load_raw_tables(warehouse, str(landing), EARLY, [FOOD_PAGES], newest_only=True)
+        ((listing,),) = (call.args for call in opened.call_args_list)
+        assert "content" not in listing._jdf.queryExecution().analyzed().toString()
+        assert tuples(listing, "source_file") == [("cheese_20250102T000000Z.json",)]
+
+    def test_broken_files_are_quarantined_whole_and_the_rest_is_loaded(self, warehouse, tmp_path):
+        half_readable = workbook({"Data": sheet_xml([["A"], [1]]), "Torn": "<row>"})
+        page = food_page(food(1, "tea"), food(1, "tea"))
+        land(tmp_path, FOOD_PAGES, {"whole.tmp": page, "cut.json": page[:-9], "none.json": "{}"})
+        land(tmp_path, SERIES_RESPONSES, {"empty.json": "", "latin.json": b'{"a": "\xe9"}'})
+        land(tmp_path, PRICE_WORKBOOKS, {"torn.xlsx": half_readable})
+        for _ in range(2):
+            report = load.load_with_quarantine(warehouse, str(tmp_path), EARLY)
+            assert tuples(report.drop("reason")) == [
+                ("bls", "empty.json", "quarantined", 0, 0),
+                ("bls", "latin.json", "quarantined", 0, 10),
+                ("fmap", "torn.xlsx", "quarantined", 0, len(half_readable)),
+                ("nutrition", "cut.json", "quarantined", 0, len(page) - 9),
+                ("nutrition", "none.json", "loaded", 0, None),
+                ("nutrition", "whole.tmp", "loaded", 2, None),
+            ]
+        assert warehouse.read(tables.RAW_PRICES_FMAP).isEmpty()
+        kept = warehouse.read(tables.QUARANTINE).where("source = 'fmap' AND reason != ''")
+        assert tuples(kept, "content") == [(half_readable,)]
+
 
 class TestRefresh:
     def test_a_failed_gate_fails_the_run_but_leaves_the_tables(self, warehouse, landing, refresh):
         clean = refresh(warehouse)
         assert clean.passed
+        for view in build.STAGING_VIEWS:
+            plan = warehouse.read_view(view.name)._jdf.queryExecution().analyzed().toString()
+            assert "raw_json" not in plan and "Window" not in plan
         assert sum(row.check_count for row in clean.summary.collect()) == 47
         assert tuples(warehouse.read(PER_DOLLAR), "amount_per_dollar") == [(40,), (48,)]
 
@@ -158,10 +199,11 @@ class TestMerge:
 
         changed = merge.merge_series_prices(built, str(new)).where("change != 'unchanged'")
         assert tuples(changed, "previous_price_usd", "price_usd") == [(1, 7)]
-        folders = built.current(tables.FCT_BLS_PRICES).folders
+        assert last_patch_rows(built, tables.FCT_BLS_PRICES) == 1
+        version = built.current(tables.FCT_BLS_PRICES)
         repeated = merge.merge_series_prices(built, str(new))
         assert tuples(repeated, "change") == [("unchanged",)] * 13
-        assert built.current(tables.FCT_BLS_PRICES).folders == folders
+        assert built.current(tables.FCT_BLS_PRICES) == version
 
         described = ("fdc_id", "previous_category", "food_category")
         first, second = (merge.merge_foods(built, str(new)) for _ in range(2))
@@ -182,13 +224,90 @@ class TestMerge:
         assert tuples(february, "price_index_ccd") == [(1.5,)]
         assert merge.merge_nutrition_per_dollar(built, new).isEmpty()
 
+    def test_only_the_months_with_a_new_price_are_ranked_again(self, built, tmp_path):
+        def merge_prices(name, cheap_month):
+            records = [area_record(1, 0, n, 0.1 if n == cheap_month else 0.5) for n in range(24)]
+            book = price_workbook([*records, *(area_record(2, 0, n, 0.4) for n in range(24))])
+            new = land(tmp_path / name, PRICE_WORKBOOKS, {"a.xlsx": book})
+            merge.merge_nutrition_per_dollar(built, new)
+
+        merge_prices("first", cheap_month=None)
+        with patch.object(marts, "rank_per_dollar", wraps=marts.rank_per_dollar) as ranked:
+            merge_prices("second", cheap_month=17)
+        assert tuples(ranked.call_args.args[0], "year", "month_num") == [(2017, 6)] * 2
+        assert [last_patch_rows(built, table) for table in BUILT] == [0, 1, 0, 2]
+
+    def test_merged_foods_reach_the_profiles_and_the_ranking(self, built, tmp_path):
+        iron = nutrient(3, "303", "MG", "Iron")
+        page = food_page(food(2, "fish", nutrient(24)), food(3, "cheese", iron))
+        new = land(tmp_path / "new", FOOD_PAGES, {"a.json": page})
+        with interrupt_before_publishing(PER_DOLLAR), pytest.raises(Interruption):
+            merge.merge_foods_to_ranking(built, new)
+
+        report = merge.merge_foods_to_ranking(built, new)
+        described = ("change", "unit", "n_foods", "amount_per_dollar", "previous_rank")
+        assert tuples(report, *described) == [
+            ("deleted", "G", None, None, 1),
+            ("deleted", "G", None, None, 2),
+            ("inserted", "MG", 1, 5, None),
+            ("inserted", "MG", 1, 6, None),
+        ]
+        profiles = tuples(built.read(tables.DIM_NUTRITION), "food_category", "unit")
+        assert profiles == [("cheese", "MG"), ("fish", "G")]
+        assert tuples(merge.merge_foods_to_ranking(built, new), "change") == [("unchanged",)] * 2
+
+    def test_the_last_label_in_the_greatest_file_relabels_the_prices(self, built, tmp_path):
+        header = "series_id,item_label,unit\n"
+        files = {
+            "bls_series_items_1.csv": header + "A,Zucchini,kg\nB,Tea,box\n,Nothing,kg",
+            "bls_series_items_2.csv": header + "A,Yolks,kg\nA,Large eggs,",
+        }
+        folder = write_files(tmp_path / "labels", files)
+        described = ("series_id", "item_label", "unit", "previous_label", "change")
+        assert tuples(merge.merge_series_labels(built, folder), *described) == [
+            *[("A", "Large eggs", None, "Eggs", "updated")] * 13,
+            ("B", "Tea", "box", None, "inserted"),
+        ]
+        assert tuples(merge.merge_series_labels(built, folder), "change") == [("unchanged",)] * 14
+        assert versions(built, tables.BLS_SERIES_ITEMS, tables.FCT_BLS_PRICES) == [2, 2]
+
+    def test_a_delivery_is_applied_whole_or_not_at_all_and_once(self, built, lookups, tmp_path):
+        run_forecast(built, EARLY)
+        stored = (*tables.LOOKUPS, *BUILT, tables.FCT_BLS_FORECAST)
+        new = tmp_path / "new"
+        land(new, SERIES_RESPONSES, {"a.json": series_response(observations("A", [-1]))})
+        land(new, FOOD_PAGES, {"a.json": food_page(food(2, "cheese", nutrient(30)))})
+        land(new, PRICE_WORKBOOKS, {"a.xlsx": b"PK"})
+        with pytest.raises(PySparkException, match="malformed file a.xlsx"):
+            merge.merge_delivery(built, str(new), lookups, LATER)
+        assert versions(built, *stored) == [1] * 7
+
+        land(new, PRICE_WORKBOOKS, {"a.xlsx": price_workbook([area_record(1, 0, 1, 1)])})
+        result = merge.merge_delivery(built, str(new), lookups, LATER)
+        assert not result.passed
+        assert tuples(result.summary) == [
+            ("bls_series_items", 1, 0, 0, 0, 0),
+            ("category_crosswalk", 2, 0, 0, 0, 0),
+            ("dim_nutrition", 1, 0, 1, 0, 0),
+            ("fct_bls_forecast", 1, 0, 1, 0, 0),
+            ("fct_bls_prices", 13, 0, 1, 0, 1),
+            ("fct_fmap_prices", 3, 1, 0, 0, 0),
+            ("fct_nutrition_per_dollar", 3, 1, 2, 0, 0),
+        ]
+        assert tuples(built.read(PER_DOLLAR), "amount_per_dollar") == [(30,), (50,), (60,)]
+        assert built.read(tables.QUALITY_REPORT).count() == 31
+
+        place = ["--warehouse", built.root, "--namespace", built.namespace]
+        assert cli.main(["deliver", *place, "--landing", str(new), "--lookups", lookups]) == 1
+        assert versions(built, *stored) == [1, 1, 2, 2, 2, 2, 2]
+
     def test_a_crosswalk_replaces_the_old_one_only_if_it_is_valid(self, built, tmp_path):
         def replace_with(records):
             files = {"category_crosswalk.csv": CROSSWALK_HEADER + records}
             return merge.replace_crosswalk(built, write_files(tmp_path / "edition", files))
 
         for records in ("a,1,cheese,\nb,1,cheese,", "a,one,cheese,", "a,1,,"):
-            with pytest.raises(merge.InvalidCrosswalkError):
+            with pytest.raises(InvalidCrosswalkError):
                 replace_with(records)
         assert tuples(replace_with(""), "change") == [("same",)] * 2
         assert versions(built, tables.CATEGORY_CROSSWALK, *BUILT) == [1] * 5
@@ -214,7 +333,7 @@ def test_the_command_line_reports_failure_in_its_exit_status(warehouse, landing,
 
 
 def test_the_command_line_ingests_follows_and_merges(built, landing, capsys):
-    stored = ["--warehouse", built.root, "--namespace", built.namespace, "--shards", "4"]
+    stored = ["--warehouse", built.root, "--namespace", built.namespace]
     land(landing, SERIES_RESPONSES, {"b.json": series_response(observations("B", [2, 3]))})
     assert cli.main(["merge", "bls", *stored, "--landing", str(landing)]) == 0
     assert built.read(tables.FCT_BLS_PRICES).count() == 15
@@ -224,3 +343,12 @@ def test_the_command_line_ingests_follows_and_merges(built, landing, capsys):
     assert tuples(current, "series_id", "price_usd") == [("A", 13), ("B", 3)]
     assert cli.main(["audit", "--landing", str(landing)]) == 0
     assert "supplemental.xlsx" in capsys.readouterr().out
+
+
+def test_the_audit_lists_every_file_and_fails_on_a_malformed_one(spark, tmp_path, capsys):
+    files = {f"{n}.json.tmp": "{" for n in range(60)} | {"_b.json": "{}", "empty.json": ""}
+    assert cli.main(["audit", "--landing", land(tmp_path, FOOD_PAGES, files)]) == 1
+    _, *lines = capsys.readouterr().out.splitlines()
+    states = {name: state for _, name, _, state, *_ in (line.split("\t") for line in lines)}
+    assert states.keys() == files.keys()
+    assert (states["_b.json"], states["empty.json"]) == ("ready", "malformed")

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from pricelens import tables
-from pricelens.plans import crosswalk, marts, prices, serving, staging
+from pricelens.plans import crosswalk, marts, nutrition, prices, serving, staging
 from pricelens.queries.dataset import Dataset
 from tests.builders import (
     EARLY,
@@ -19,6 +19,7 @@ from tests.builders import (
     month,
     nutrient,
     observation,
+    observations,
     worksheet_rows,
 )
 from tests.compare import tuples
@@ -109,6 +110,19 @@ def test_the_profile_takes_the_lower_median_of_generic_foods(cheese_profile):
     assert tuples(cheese_profile) == [("hard cheese", "203", "Protein", "G", 4, 24)]
 
 
+def test_unquoted_numbers_keep_every_digit(spark):
+    record = '{"Year": 2016, "Month": 1, "Unit_value_mean_wtd": 123456789.123456789}'
+    staged = staging.stg_prices_fmap(frame(spark, tables.RAW_PRICES_FMAP, worksheet_rows([record])))
+    assert tuples(staged, "mean_unit_value") == [(Decimal("123456789.123456789"),)]
+
+    entries = '[{"nutrientNumber":269.30,"value":4e-05},{"nutrientNumber":"269.3","value":1}]'
+    foods = frame(spark, tables.CLEAN_FOODS, [(1, "Tea", "Foundation", "tea", entries)])
+    assert tuples(marts.food_nutrient_values(foods), "nutrient_number", "amount_per_100g") == [
+        ("269.3", 1),
+        ("269.30", Decimal("0.00004")),
+    ]
+
+
 def test_tied_amounts_share_a_rank_and_a_zero_price_comes_last(per_dollar):
     january = per_dollar.where("region_code = 0 AND month_num = 1")
     assert tuples(january, "efpg_code", "amount_per_dollar", "nutrient_rank") == [
@@ -128,6 +142,98 @@ def test_top_categories_take_a_region_a_month_and_a_count(per_dollar):
     assert places(nutrient=serving.Nutrient("0203", "G")) == []
 
 
+def test_the_nutrient_menu_comes_in_order_of_name(spark):
+    listed = [("303", "Iron", "MG"), ("208", "Energy", "kJ"), ("203", "Protein", "G")]
+    listed += [("208", "Energy", "KCAL"), ("303", "Iron", "MG")]
+    rows = frame(spark, "nutrient_number string, nutrient_name string, unit string", listed)
+    menu = serving.nutrient_menu(rows).collect()
+    assert [(row.display_label, row.is_default) for row in menu] == [
+        ("Energy (KCAL) / $", False),
+        ("Energy (kJ) / $", False),
+        ("Iron (MG) / $", False),
+        ("Protein (G) / $", True),
+    ]
+
+
+def test_serving_renames_columns_and_reads_text_as_floats(spark):
+    texts = {" 4.250\t": 4.25, "2.5e0": 2.5, "-0.5": -0.5, "0": 0.0}
+    texts |= dict.fromkeys(["", "-", "NaN", "Infinity", "1,204.5", "3.120(P)", "1d", "1e999", None])
+    rows = frame(spark, "a string, b string, c int", [(text, text) for text in texts])
+    served = serving.project_for_serving(rows, "a", "b", names={"b": "usd"}, floats=["b", "absent"])
+    assert served.dtypes == [("a", "string"), ("usd", "double")]
+    assert dict(served.collect()) == texts
+
+
+def test_calendar_inflation_is_null_across_a_gap(spark):
+    raw = frame(spark, tables.RAW_PRICES_BLS, observations("A", [2, 3, None, *[4] * 9, 5, None, 6]))
+    changes = prices.calendar_inflation(staging.series_prices(raw))
+    by_month = {row.month_date: (row.mom_pct, row.yoy_pct) for row in changes.collect()}
+    expected = {1: (50, None), 3: (None, None), 12: (25, 150), 14: (None, None)}
+    assert {offset: by_month[month(offset)] for offset in expected} == expected
+
+
+def test_revisions_are_summed_up_per_load_day(spark):
+    raw = observations("A", [2, 4, 7]) + observations("A", [3, 3, 7, 9], at=LATER)
+    history = prices.series_price_history(frame(spark, tables.RAW_PRICES_BLS, raw))
+    assert tuples(prices.price_revision_summary(history)) == [
+        (EARLY.date(), 3, 0, None, None),
+        (LATER.date(), 1, 2, 37.5, 50),
+    ]
+
+
+def test_each_chain_of_the_price_index_starts_at_100(spark):
+    # In February one price quadruples, on a share of spending that grows from 1/4 to 3/4.
+    bought = [(1, 0, 1, 10), (2, 0, 1, 30), (1, 1, 4, 30), (2, 1, 1, 10), (1, 2, 2, 5)]
+    bought += [(1, 4, 8, 5), (1, 5, 10, 5)]
+    records = [area_record(c, 0, n, p, Purchase_dollars_wtd=spent) for c, n, p, spent in bought]
+    raw = frame(spark, tables.RAW_PRICES_FMAP, worksheet_rows(records))
+    levels = prices.chained_price_index(staging.area_purchases(raw)).selectExpr(
+        "month(month_date)", "month(base_month)", "category_count", "round(price_index, 9)"
+    )
+    assert sorted(levels.collect()) == [
+        (1, 1, 0, 100),
+        (2, 1, 2, 200),
+        (3, 1, 1, 100),
+        (5, 5, 0, 100),
+        (6, 5, 1, 125),
+    ]
+
+
+def test_a_regional_premium_compares_like_with_like(spark):
+    priced = [(1, 0, 1), (2, 0, 4), (1, 7, 8), (2, 7, 2), (3, 7, 99)]
+    rows = worksheet_rows([area_record(c, region, 0, price) for c, region, price in priced])
+    staged = staging.stg_prices_fmap(frame(spark, tables.RAW_PRICES_FMAP, rows))
+    premium = tuples(prices.regional_price_premium(staged))
+    assert premium == [(7, month(0, 2016), 2, pytest.approx(2), 1)]
+
+
+def test_a_streak_ends_with_a_defeat_or_a_missing_month(spark, cheese_profile):
+    by_category = {1: [1, 1, 3, 1, None, 1], 2: [2, 1, 2, 2, None, 2]}
+    records = [area_record(c, 0, *at) for c, row in by_category.items() for at in enumerate(row)]
+    staged = staging.stg_prices_fmap(frame(spark, tables.RAW_PRICES_FMAP, worksheet_rows(records)))
+    mapping = frame(spark, tables.CATEGORY_CROSSWALK, [("", c, "hard cheese") for c in (1, 2)])
+    ranked = marts.fct_nutrition_per_dollar(staged, mapping, cheese_profile)
+    streaks = nutrition.best_value_streaks(ranked)
+    found = streaks.selectExpr("efpg_code", "month(first_month)", "month_count").collect()
+    assert sorted(found) == [(1, 1, 2), (1, 4, 1), (1, 6, 1), (2, 2, 2)]
+
+
+def test_a_food_costs_the_lowest_price_of_its_category(spark, area_prices):
+    targets = [("", 1, "fish"), ("", 3, "fish"), ("", 4, "fish"), ("", 5, "beans")]
+    foods = [food(1, "fish", nutrient(20)), food(2, "fish", nutrient(30))]
+    foods += [food(3, "beans", nutrient(5)), food(4, "beans", nutrient(1))]
+    staged = staging.stg_nutrition(frame(spark, tables.RAW_NUTRITION, food_rows(foods)))
+    mapping = frame(spark, tables.CATEGORY_CROSSWALK, targets)
+    values = marts.food_nutrient_values(staged)
+    best = nutrition.top_foods_per_dollar(area_prices, mapping, values, count=3)
+    january = best.where("region_code = 0 AND month_date = '2016-01-01'")
+    assert tuples(january, "place", "fdc_id", "efpg_code", "amount_per_dollar") == [
+        (1, 2, 1, 60),
+        (2, 3, 5, 50),
+        (3, 1, 1, 40),
+    ]
+
+
 def test_trends_take_explicit_choices(area_prices):
     in_region = serving.price_trend_by_category(area_prices, "national", ["category 3"])
     assert tuples(in_region, "mean_unit_value") == [(0.6,), (0.7,)]

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import checks
 from pricelens.operators.frames import fingerprint
-from pricelens.operators.joins import changed_rows, fan_out_join, upsert
+from pricelens.operators.joins import fan_out_join, row_changes
 from pricelens.operators.latest import keep_latest, latest_snapshot
 from pricelens.operators.panel import estimate_gaps
 from pricelens.operators.quantiles import approximate_quantiles, exact_quantiles
-from pricelens.operators.ranking import rank_values
+from pricelens.operators.ranking import rank_values, running_totals
 from tests.builders import frame, month
 from tests.compare import tuples
 
@@ -32,7 +32,7 @@ def skewed_amounts():
             Decimal(f"{10**9 + rng.randint(-spread, spread)}e-9"),
         )
         for spread in rng.choices(spreads, k=3000)
-    ] + [("single", Decimal(5)), ("pair", Decimal(1)), ("pair", Decimal(2))]
+    ] + [("single", Decimal("123456789.123456789")), ("pair", Decimal(1)), ("pair", Decimal(2))]
 
 
 def sorted_groups(rows):
@@ -54,7 +54,8 @@ def test_exact_quantiles_equal_sorting_each_group(spark, skewed_amounts):
 
 def test_approximate_quantiles_are_members_within_their_error(spark, skewed_amounts):
     rows = frame(spark, "k string, v decimal(38,9)", skewed_amounts)
-    found = dict(rows.groupBy("k").agg(approximate_quantiles(F.col("v"), [0.5], 200)[0]).collect())
+    medians = approximate_quantiles(rows, ["k"], "v", {"median": 0.5}, 200)
+    found = dict(medians.drop("count").collect())
     for key, values in sorted_groups(skewed_amounts).items():
         middle, slack = math.ceil(len(values) / 2), math.ceil(len(values) / 200)
         assert found[key] in values[max(0, middle - 1 - slack) : middle + slack]
@@ -75,6 +76,17 @@ def test_ranks_add_up_across_ranges(spark, configured, dense):
     assert {(g, v): r for g, v, r in ranked.collect()} == {row: rank(*row) for row in set(rows)}
 
 
+def test_running_totals_of_a_hot_group_are_summed_in_many_tasks(spark, configured):
+    rows = spark.range(900).selectExpr("id", "if(id < 800, NULL, 'rare') AS g", "id % 7 AS n")
+    with configured(UNCOALESCED):
+        totals = running_totals(rows, ["id"], ["g"], before="n")
+        found = tuples(totals.withColumn("task", F.spark_partition_id()), "id", "before", "task")
+    assert [before for _, before, _ in found] == [
+        sum(i % 7 for i in range(800 if n >= 800 else 0, n)) for n in range(900)
+    ]
+    assert len({task for _, _, task in found[:800]}) > 2
+
+
 def test_keep_latest_treats_null_keys_as_one(spark):
     rows = [(None, 1, "b"), (None, 2, "a"), (None, 2, "a"), (1, 1, "a"), (1, 1, "b")]
     kept = keep_latest(frame(spark, "k int, t int, f string", rows), ["k"], ["t", "f"])
@@ -88,16 +100,13 @@ def test_latest_snapshot_compares_feeds_exactly_and_is_idempotent(spark):
     assert tuples(once) == tuples(latest_snapshot(once)) == [(name,) for name in sorted(kept)]
 
 
-def test_upsert_matches_null_keys(spark):
-    stored = frame(spark, "k int, v string", [(None, "old"), (1, "old"), (2, "old")])
-    new = frame(spark, "k int, v string", [(None, "new"), (2, None), (3, "new")])
-    assert tuples(upsert(stored, new, ["k"])) == [(None, "new"), (1, "old"), (2, None), (3, "new")]
-
-
-def test_changed_rows_compare_nulls_as_values(spark):
-    stored = frame(spark, "k int, v string", [(None, None), (1, "a"), (2, "a")])
-    new = frame(spark, "k int, v string", [(None, None), (1, "a"), (2, None), (3, None)])
-    assert tuples(changed_rows(stored, new, ["k"])) == [(2, None), (3, None)]
+def test_row_changes_match_null_keys_and_compare_nulls_as_values(spark):
+    stored = frame(spark, "k int, v string", [(None, "a"), (0, None), (1, "a"), (2, "a"), (4, "a")])
+    new = frame(spark, "k int, v string", [(None, "b"), (0, None), (1, "a"), (2, None), (3, None)])
+    upserts = [(None, "b", ("a",), False), (2, None, ("a",), False), (3, None, None, False)]
+    assert tuples(row_changes(stored, new, ["k"])) == upserts
+    complete = row_changes(stored, new, ["k"], complete=True)
+    assert tuples(complete) == [*upserts, (4, None, ("a",), True)]
 
 
 def test_a_fingerprint_ignores_order_but_not_content(spark):

@@ -17,7 +17,7 @@ from pricelens.sources.feeds import FOOD_PAGES, SERIES_RESPONSES
 from pricelens.sources.landing import scan_files
 from pricelens.sources.lookups import csv_records
 from pricelens.sources.sinks import read_json_landing, write_json_landing
-from tests.builders import EARLY, frame, sheet_xml, workbook
+from tests.builders import EARLY, frame, sheet_xml, workbook, write_files
 from tests.compare import tuples
 
 
@@ -42,6 +42,16 @@ def test_every_element_of_a_page_is_kept_as_it_is(files):
     assert [fdc_id for _, fdc_id, _ in found] == [2**63 - 1, *[None] * 6]
 
 
+def test_unquoted_numbers_are_loaded_as_written(files):
+    page = '{"foods": [{"fdcId": 1, "big": 1e400, "name": "a\ufdd0b", "n": [2.50]}]}'
+    stored = '{"fdcId":1,"big":1e400,"name":"a\ufdd0b","n":[2.50]}'
+    assert tuples(FOOD_PAGES.parse(files(page=page)), "raw_json") == [(stored,)]
+
+    response = '{"Results": {"series": [{"data": [{"value": 2.50, "footnotes": [1.10]}]}]}}'
+    rows = SERIES_RESPONSES.parse(files(response=response))
+    assert tuples(rows, "value", "footnotes") == [("2.50", "[1.10]")]
+
+
 def test_a_mistyped_observation_does_not_hide_the_others(files):
     points = [{"value": " 2.050", "footnotes": [{}]}, 7, {"value": "1", "footnotes": "none"}]
     response = {"Results": {"series": [{"seriesID": "A", "data": points}, None]}}
@@ -70,6 +80,9 @@ def test_every_kind_of_cell(files):
         '<c t="s"><v>1</v></c>': ("text", None, " Rich & <b>\r"),
         '<c t="inlineStr"><is><t/></is></c>': ("text", None, ""),
         '<c t="str"><f>A1</f><v>cached</v></c>': ("text", None, "cached"),
+        '<c t="str"><f>A1</f><v></v></c>': ("text", None, ""),
+        '<c t="str"><f>A1</f><v>a_x000D_b</v></c>': ("text", None, "a\rb"),
+        '<c s="4"><v>45360</v></c>': ("date", None, "2024-03-09 00:00:00"),
         '<c s="3"><f>1/2</f><v>0.5</v></c>': ("number", 0.5, None),
         '<c t="b"><v>0</v></c>': ("boolean", None, "false"),
         '<c t="e"><v>#DIV/0!</v></c>': ("error", None, "#DIV/0!"),
@@ -85,7 +98,8 @@ def test_every_kind_of_cell(files):
     styles = (
         '<numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd hh:mm"/>'
         '<numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts><cellXfs>'
-        '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+        '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>'
+        '<xf numFmtId="31"/></cellXfs>'
     )
     row = f'<row r="3">{"".join(cells)}<c r="Z3" s="1"/><c r="AB3"><v>1</v></c></row>'
     found = workbooks.scan_workbook_cells(files(book=workbook({"S": row}, strings, styles)))
@@ -147,8 +161,8 @@ def test_csv_text_is_unchanged_and_codes_are_typed(files):
         '"a\r\n""b"",\n",7, 9" pie ,""\r\n\n#,7.5,,c\\'
     )
     assert tuples(csv_records(files(csv=content), tables.CATEGORY_CROSSWALK)) == [
-        ("csv", None, None, "c\\", "#"),
-        ("csv", ' 9" pie ', 7, None, 'a\r\n"b",\n'),
+        ("csv", None, None, "c\\", "#", 1),
+        ("csv", ' 9" pie ', 7, None, 'a\r\n"b",\n', 0),
     ]
 
 
@@ -165,7 +179,7 @@ def test_csv_round_trips_random_fields(files):
         writer = csv.writer(text, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"]))
         writer.writerows([tables.BLS_SERIES_ITEMS.columns, *rows])
         contents[name] = text.getvalue()
-        expected += [(name, *(field or None for field in row)) for row in rows]
+        expected += [(name, *(field or None for field in row), n) for n, row in enumerate(rows)]
     found = csv_records(files(**contents), tables.BLS_SERIES_ITEMS)
     assert Counter(tuples(found)) == Counter(expected)
 
@@ -180,7 +194,7 @@ def test_a_misshapen_csv_fails_the_job(files, content):
 
 
 def test_an_archive_round_trips_through_a_folder(spark, files, tmp_path):
-    archive = files(**{"a 100%25+b [1] {é}.gz": b"\x00\xff", "plain.json": "{}"})
+    archive = files(**{"a 100%25+b [1] {é}.gz": b"\x00\xff", "_a.json": "{}", ".b": ""})
     folder = str(tmp_path / "a folder 5%")
     restore_files(archive, folder)
     restore_files(archive, folder)
@@ -196,8 +210,16 @@ def test_an_export_is_lossless_and_takes_the_place_of_the_one_before(spark, tmp_
     payloads = ['{"a":  "é\\n"}\r\n', "", "not JSON \N{LINE SEPARATOR}\x00\N{BREAD}"]
     foods = zip([2**63 - 1, None, None], payloads)
     rows = frame(spark, tables.RAW_NUTRITION, [("f", *food, EARLY) for food in foods] * 2)
-    write_json_landing(rows.limit(1), str(tmp_path))
-    write_json_landing(rows, str(tmp_path))
-    (tmp_path / "export-000003").mkdir()
-    assert tuples(read_json_landing(spark, str(tmp_path), tables.RAW_NUTRITION.ddl)) == tuples(rows)
-    assert write_json_landing(rows, str(tmp_path)).endswith("export-000004")
+    folder = str(tmp_path / "export")
+    write_json_landing(rows.limit(1), folder)
+    write_json_landing(rows, folder)
+    with pytest.raises(PySparkException):
+        write_json_landing(rows.where("raise_error('lost') IS NULL"), folder)
+    assert tuples(read_json_landing(spark, folder, tables.RAW_NUTRITION.ddl)) == tuples(rows)
+    assert spark.read.json(folder).count() == 6
+    assert spark.read.json(str(tmp_path), recursiveFileLookup=True).count() == 6
+
+
+def test_an_export_does_not_displace_other_files(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_json_landing(spark.range(1), write_files(tmp_path, {"notes.txt": "keep"}))

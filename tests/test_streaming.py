@@ -4,14 +4,19 @@ The prices, foods and the truncated file are made up for the tests.
 """
 
 import os
+import time
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricelens import tables
+from pricelens.jobs.load import load_raw_tables
+from pricelens.plans import marts
 from pricelens.sources.feeds import SERIES_RESPONSES
 from pricelens.streaming import live_tables
-from pricelens.streaming.ingest import incremental_ingest, ingested_folder
+from pricelens.streaming.ingest import incremental_ingest, ingested_folder, keep_ingesting
 from pricelens.streaming.replay import deliver_rows
 from tests.builders import (
     EARLY,
@@ -26,7 +31,7 @@ from tests.builders import (
     series_response,
     worksheet_rows,
 )
-from tests.compare import tuples
+from tests.compare import last_patch_rows, tuples
 from tests.faults import Interruption, interrupt_before_publishing
 
 
@@ -39,7 +44,7 @@ def test_each_landed_file_is_ingested_once_and_can_feed_a_live_table(warehouse,
     monitor = live_tables.LiveLoadMonitor(warehouse, items)
 
     def catch_up():
-        incremental_ingest(warehouse, str(tmp_path), SERIES_RESPONSES, EARLY).awaitTermination()
+        incremental_ingest(warehouse, str(tmp_path), SERIES_RESPONSES, EARLY)
         monitor.follow(ingested_folder(warehouse, tables.RAW_PRICES_BLS)).awaitTermination()
         return tuples(warehouse.read(tables.RAW_PRICES_BLS), "source_file", "value")
 
@@ -57,31 +62,50 @@ def test_each_landed_file_is_ingested_once_and_can_feed_a_live_table(warehouse,
 def test_running_streams_pick_up_files_as_they_land(warehouse, items, tmp_path):
     live = live_tables.LiveSeriesInflation(warehouse, items)
     follower = live.follow(ingested_folder(warehouse, live.source), every="100 milliseconds")
-    ingest = incremental_ingest(warehouse, str(tmp_path), SERIES_RESPONSES, every="1 second")
+    ingest = keep_ingesting(warehouse, str(tmp_path), SERIES_RESPONSES, every="1 second")
     try:
         for name, prices in [("b.json", [2, 3]), ("a.json", [2, 4])]:
             response = series_response(observations("A", prices))
             land(tmp_path, SERIES_RESPONSES, {"new.tmp": response})
             (tmp_path / "bls" / "new.tmp").rename(tmp_path / "bls" / name)
-            ingest.processAllAvailable()
-            follower.processAllAvailable()
-            assert tuples(live.read(), "price_usd") == [(prices[-1],)]
+            deadline = time.monotonic() + 120
+            while tuples(live.read(), "price_usd") != [(prices[-1],)]:
+                assert ingest.isActive and follower.isActive and time.monotonic() < deadline
+                time.sleep(0.2)
     finally:
         ingest.stop()
         follower.stop()
 
 
-def test_a_malformed_file_stops_an_ingest_until_it_is_repaired(warehouse, tmp_path):
+@pytest.mark.parametrize("damaged", ["{", ""])
+def test_a_malformed_file_stops_an_ingest_and_the_loaded_table_stays(warehouse, tmp_path, damaged):
     response = series_response(observations("A", [1]))
-    landing = land(tmp_path, SERIES_RESPONSES, {"a.json": response, "b.json": response[:-1]})
-    with pytest.raises(StreamingQueryException, match="malformed file b.json"):
-        incremental_ingest(warehouse, landing, SERIES_RESPONSES).awaitTermination()
-    assert warehouse.read(tables.RAW_PRICES_BLS).isEmpty()
-
-    land(tmp_path, SERIES_RESPONSES, {"b.json": response})
-    incremental_ingest(warehouse, landing, SERIES_RESPONSES).awaitTermination()
+    landing = land(tmp_path, SERIES_RESPONSES, dict.fromkeys(["a.json", "_b.json"], response))
+    load_raw_tables(warehouse, landing, EARLY, [SERIES_RESPONSES])
+    land(tmp_path, SERIES_RESPONSES, {".c.json": damaged})
+    with pytest.raises(StreamingQueryException, match="malformed file .c.json"):
+        incremental_ingest(warehouse, landing, SERIES_RESPONSES)
+    assert warehouse.read(tables.RAW_PRICES_BLS).count() == 2
+
+    land(tmp_path, SERIES_RESPONSES, {".c.json": response, "d.json": response})
+    incremental_ingest(warehouse, landing, SERIES_RESPONSES)
     stored = warehouse.spark.table(warehouse.catalog_name(tables.RAW_PRICES_BLS))
-    assert tuples(stored, "source_file") == [("a.json",), ("b.json",)]
+    assert tuples(stored, "source_file") == [(".c.json",), ("_b.json",), ("a.json",), ("d.json",)]
+
+
+def test_counts_refuse_a_stream_with_other_saved_progress(spark, warehouse, items, tmp_path):
+    raw = frame(spark, tables.RAW_PRICES_BLS, observations("A", [1] * 4)).coalesce(1)
+    monitor, inbox = live_tables.LiveLoadMonitor(warehouse, items), str(tmp_path / "inbox")
+    deliveries = deliver_rows(raw, inbox, 2)
+    next(deliveries)
+    monitor.follow(inbox).awaitTermination()
+
+    next(deliveries)
+    progress = Path(warehouse.folder(monitor.table).removeprefix("file:"), "_checkpoint")
+    progress.rename(progress.with_name("_mislaid"))
+    with pytest.raises(StreamingQueryException, match="other saved progress"):
+        monitor.follow(inbox).awaitTermination()
+    assert tuples(monitor.read(), "row_count") == [(2,)]
 
 
 def test_counts_survive_a_failed_and_a_repeated_batch(spark, warehouse, items, tmp_path):
@@ -95,8 +119,8 @@ def test_counts_survive_a_failed_and_a_repeated_batch(spark, warehouse, items, t
         assert tuples(monitor.read(), "row_count") == [(3 * delivery + 3,)]
 
 
-def test_late_rows_correct_inflation_by_load_time_not_arrival(spark, sharded_warehouse, items):
-    live = live_tables.LiveSeriesInflation(sharded_warehouse, items)
+def test_late_rows_correct_inflation_by_load_time_not_arrival(spark, warehouse, items):
+    live = live_tables.LiveSeriesInflation(warehouse, items)
     batches = [
         (observations("A", [1, 2, None, *[4] * 10, 8], at=LATER), (8, 100, 700)),
         (observations("A", [9] * 14, at=EARLY), (8, 100, 300)),
@@ -113,11 +137,11 @@ def test_late_rows_correct_inflation_by_load_time_not_arrival(spark, sharded_war
 
 @pytest.mark.parametrize(
     "cut_off_at",
-    [tables.AMOUNT_HISTOGRAM, tables.WINNING_FOODS, tables.LIVE_NUTRIENT_PROFILE],
+    [tables.FOOD_AMOUNTS, tables.WINNING_FOODS, tables.LIVE_NUTRIENT_PROFILE],
     ids=lambda table: table.name,
 )
-def test_a_revised_food_leaves_its_old_groups_once(spark, sharded_warehouse, cut_off_at):
-    live = live_tables.LiveNutrientProfile(sharded_warehouse)
+def test_a_revised_food_leaves_its_old_groups_once(spark, warehouse, cut_off_at):
+    live = live_tables.LiveNutrientProfile(warehouse)
     first = [food(1, "tea", nutrient(1)), *(food(n, "fish", nutrient(9)) for n in (2, 3))]
     live.apply(frame(spark, live.source, food_rows(first, "b.json")), 0)
 
@@ -130,13 +154,26 @@ def test_a_revised_food_leaves_its_old_groups_once(spark, sharded_warehouse, cut
     assert tuples(live.read(), "food_category", "n_foods", "amount_per_100g") == [("fish", 2, 5)]
 
 
-def test_a_new_price_reranks_its_rivals_and_no_other_shard(spark, sharded_warehouse):
+def test_one_food_has_only_its_old_and_new_category_computed_again(spark, warehouse):
+    live = live_tables.LiveNutrientProfile(warehouse)
+    pantry = [food(n, f"category {n % 10}", nutrient(n)) for n in range(30)]
+    live.apply(frame(spark, live.source, food_rows(pantry)), 0)
+
+    moved = frame(spark, live.source, food_rows([food(3, "category 4", nutrient(3))], at=LATER))
+    with patch.object(marts, "amount_histogram", wraps=marts.amount_histogram) as counted:
+        live.apply(moved, 1)
+    (amounts,) = counted.call_args.args
+    assert tuples(amounts, "fdc_id") == [(3,), (4,), (13,), (14,), (23,), (24,)]
+    written = (tables.WINNING_FOODS, tables.FOOD_AMOUNTS, live.table)
+    assert [last_patch_rows(warehouse, table) for table in written] == [1, 2, 2]
+
+
+def test_a_new_price_reranks_its_rivals_and_no_other_month(spark, warehouse):
     crosswalk = frame(spark, tables.CATEGORY_CROSSWALK, [("", 1, "cheese"), ("", 2, "cheese")])
     profile = frame(spark, tables.DIM_NUTRITION, [("cheese", "203", "Protein", "G", 1, 24)])
-    live = live_tables.LiveNutritionPerDollar(sharded_warehouse, crosswalk, profile)
+    live = live_tables.LiveNutritionPerDollar(warehouse, crosswalk, profile)
     first = worksheet_rows([area_record(1, 0, offset, 1) for offset in range(24)], at=LATER)
     live.apply(frame(spark, live.source, first), 0)
-    folders = set(sharded_warehouse.current(live.table).folders)
 
     late = worksheet_rows([area_record(2, 0, 0, 0.5), area_record(1, 0, 0, 0.1)], at=EARLY)
     with interrupt_before_publishing(live.table), pytest.raises(Interruption):
@@ -146,9 +183,9 @@ def test_a_new_price_reranks_its_rivals_and_no_other_shard(spark, sharded_wareho
     january = live.read().where("month_date = '2016-01-01'")
     assert tuples(january, "nutrient_rank", "amount_per_dollar") == [(1, 48), (2, 24)]
     assert live.read().count() == 25
-    assert len(folders - set(sharded_warehouse.current(live.table).folders)) == 1
+    assert last_patch_rows(warehouse, live.table) == 2
 
     narrowed = crosswalk.where("fmap_efpg_code = 2")
-    restarted = live_tables.LiveNutritionPerDollar(sharded_warehouse, narrowed, profile)
+    restarted = live_tables.LiveNutritionPerDollar(warehouse, narrowed, profile)
     restarted.apply(frame(spark, live.source, late), 2)
     assert tuples(restarted.read(), "efpg_code") == [(2,)]

@@ -1,16 +1,18 @@
 """Publishing tables, and where scratch data goes."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from pricelens.runtime import materialize, scratch_folder
+from pricelens.runtime import materialize, materialize_all, scratch_folder, temporary_scratch
+from pricelens.sources.update import Update
 from pricelens.sources.warehouse import MissingTableError, Warehouse
 from pricelens.tables import Table
 from tests.compare import tuples
 
-NUMBERS = Table("numbers", "raw", {"id": "bigint", "label": "string"}, ("id",), shard_by=("id",))
+NUMBERS = Table("numbers", "raw", {"id": "bigint", "label": "string"}, ("id",))
 
 
 def numbers(spark, label, count=40):
@@ -26,7 +28,7 @@ def test_a_missing_table_is_an_error_unless_it_is_optional(warehouse):
 
 def test_a_table_can_be_replaced_from_itself(spark, warehouse):
     warehouse.replace(NUMBERS, numbers(spark, "'0813'"))
-    before, first_folders = warehouse.read(NUMBERS), warehouse.current(NUMBERS).folders
+    before, first_folders = warehouse.read(NUMBERS), [warehouse.current(NUMBERS).folder]
     warehouse.replace(NUMBERS, before.where("id = 1"))
     assert before.count() == 40
     assert tuples(spark.table(warehouse.catalog_name(NUMBERS))) == [(1, "0813")]
@@ -50,29 +52,37 @@ def test_of_two_rival_versions_only_the_first_is_published(spark, warehouse):
     assert tuples(warehouse.read(NUMBERS)) == [(0, "1")]
 
 
-def test_replacing_some_shards_keeps_the_files_of_the_others(spark, sharded_warehouse):
-    warehouse = sharded_warehouse
-    warehouse.replace(NUMBERS, numbers(spark, "'old'"))
-    before = warehouse.current(NUMBERS).folders
-    change = numbers(spark, "'new'", 1)
-    shards = warehouse.touched_shards(change, NUMBERS)
-    in_shard = warehouse.read(NUMBERS, shards).count()
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_an_update_writes_only_the_rows_that_change(request, spark, warehouse, shuffled):
+    if shuffled:
+        request.getfixturevalue("no_broadcasts")
+    warehouse.replace(NUMBERS, numbers(spark, "'old'", 1000))
+    folder = warehouse.current(NUMBERS).folder
+    with Update(warehouse) as update:
+        update.upsert(NUMBERS, numbers(spark, "if(id % 100 = 0, 'new', 'old')", 1001))
+    with Update(warehouse) as update:
+        stale = update.read(NUMBERS).where("id IN (0, 1, 100)")
+        update.restate(NUMBERS, stale, numbers(spark, 7, 1))
 
-    with pytest.raises(ValueError, match="outside the replaced shards"):
-        warehouse.replace(NUMBERS, numbers(spark, "'new'"), shards)
-    warehouse.replace(NUMBERS, change, shards)
-    assert len(set(before) & set(warehouse.current(NUMBERS).folders)) == 3
-    assert spark.table(warehouse.catalog_name(NUMBERS)).count() == 40 - in_shard + 1
-    assert len(warehouse.unused_folders(NUMBERS)) == 1
+    version = warehouse.current(NUMBERS)
+    assert (version.folder, list(version.patches.values())) == (folder, [11, 3])
+    assert warehouse.unused_folders(NUMBERS) == []
+    expected = [(0, "7"), *((n, "old" if n % 100 else "new") for n in range(2, 1001) if n != 100)]
+    assert tuples(warehouse.read(NUMBERS)) == expected
+    assert tuples(spark.table(warehouse.catalog_name(NUMBERS))) == expected
 
-    warehouse.replace(NUMBERS, change.limit(0), shards)
-    assert warehouse.read(NUMBERS).count() == 40 - in_shard
+    warehouse.replace(NUMBERS, warehouse.read(NUMBERS))
+    assert not warehouse.current(NUMBERS).patches
+    assert tuples(spark.table(warehouse.catalog_name(NUMBERS))) == expected
 
 
-def test_another_number_of_shards_rewrites_the_whole_table(spark, sharded_warehouse):
-    sharded_warehouse.replace(NUMBERS, numbers(spark, "'old'"))
-    resized = Warehouse(spark, sharded_warehouse.root, sharded_warehouse.namespace, shards=3)
-    assert resized.touched_shards(numbers(spark, "'new'", 1), NUMBERS) is None
+def test_many_patches_are_folded_into_the_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("pricelens.sources.warehouse.MAX_PATCHES", 2)
+    for count in (3, 2, 1):
+        with Update(warehouse) as update:
+            update.upsert(NUMBERS, numbers(spark, count, count))
+    assert len(warehouse.current(NUMBERS).patches) == 1
+    assert tuples(warehouse.read(NUMBERS)) == [(0, "1"), (1, "2"), (2, "3")]
 
 
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
@@ -88,6 +98,17 @@ def test_intermediates_go_to_the_checkpoint_directory(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_scratch_space_is_given_back(spark):
+    def files(rows):
+        return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
+
+    lasting = files(materialize(spark.range(3)))
+    with temporary_scratch(spark):
+        passing = files(*materialize_all(spark.range(3)))
+        assert all(map(Path.exists, passing))
+    assert all(map(Path.exists, lasting)) and not any(map(Path.exists, passing))
+
+
 def test_a_cluster_must_name_its_checkpoint_directory():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
