@@ -4,4 +4,4 @@ The package turns landed JSON, spreadsheet and CSV files into typed tables, rank
 categories by the nutrients a dollar buys, and forecasts retail prices.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

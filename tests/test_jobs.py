@@ -209,6 +209,7 @@ class TestMerge:
         first, second = (merge.merge_foods(built, str(new)) for _ in range(2))
         assert tuples(first, *described) == [(2, "cheese", "fish"), (3, None, "tea")]
         assert tuples(second, *described) == [(2, "fish", "fish"), (3, "tea", "tea")]
+        assert built.read(PER_DOLLAR).isEmpty()
 
     def test_an_interrupted_workbook_merge_is_completed_by_repeating_it(self, built, tmp_path):
         book = price_workbook([area_record(2, 0, 0, 0.4), area_record(1, 0, 1, 1)])
