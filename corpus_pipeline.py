@@ -78,7 +78,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _stored_order(docs: DataFrame) -> list[Column]:
     try:
         stored = docs.metadataColumn("_metadata")
-        order = [stored["file_name"], stored["row_index"]]
+        # From the 100,000th file on, the numbers in the names are a digit longer.
+        order = [F.length(stored["file_name"]), stored["file_name"], stored["row_index"]]
         docs.select(*order)
     except AnalysisException:
         return [F.col("doc_id")]
