@@ -15,6 +15,7 @@ from pricelens.llm.bktree import BKTree, build_tree, search_tree
 from pricelens.llm.columns import attach, map_texts, spare_name
 from pricelens.llm.components import connected_components, spanning_links
 from pricelens.operators.joins import broadcast_if_small
+from pricelens.operators.sizing import spread
 from pricelens.runtime import materialize
 
 HASH_SEED = 42
@@ -91,16 +92,15 @@ def link_fingerprints(
 
     def plant(piece: pa.Table) -> pa.Table:
         tree = build_tree(piece["fingerprint"].to_numpy())
-        place = {name: piece[name][:1] for name in ("shard", "piece")}
+        place = {name: piece[name][:1] for name in ("shard", "piece", "pieces")}
         return pa.table({**place, "nodes": [tree.nodes], "edges": [tree.edges]})
 
-    trees = materialize(
-        _sharded(fingerprints, radius, tree_size)
-        .groupBy("shard", "piece")
-        .applyInArrow(plant, "shard long, piece long, nodes array<long>, edges array<long>")
-    )
-    probes = trees.selectExpr("shard", "piece AS probe_piece", "nodes AS probes")
-    searches = probes.join(broadcast_if_small(trees), "shard").where("probe_piece <= piece")
+    pieces = _sharded(fingerprints, radius, tree_size).groupBy("shard", "piece")
+    schema = "shard long, piece long, pieces long, nodes array<long>, edges array<long>"
+    trees = materialize(pieces.applyInArrow(plant, schema))
+    # Links have no direction, so a piece looks only into its own tree and the later ones.
+    visits = trees.selectExpr("shard", "explode(sequence(piece, pieces - 1)) piece", "nodes probes")
+    searches = spread(visits, "shard", "piece").join(broadcast_if_small(trees), ["shard", "piece"])
     return searches.select("probes", "nodes", "edges").mapInArrow(
         partial(_search, radius=radius), "node long, other long"
     )
@@ -165,8 +165,7 @@ def _sharded(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
     shards = max(1, math.ceil(2 * contested.count() / tree_size))
     dealt = contested.select("fingerprint", F.pmod("bucket", F.lit(shards)).alias("shard"))
     sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("pieces"))
-    piece = F.pmod(F.xxhash64("fingerprint"), "pieces")
-    return dealt.join(sizes, "shard").select("shard", piece.alias("piece"), "fingerprint")
+    return dealt.join(sizes, "shard").withColumn("piece", F.pmod(F.hash("fingerprint"), "pieces"))
 
 
 def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
