@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,11 +60,11 @@ def format_conversations(
 ) -> DataFrame:
     """From (``conv_id``, ``turn``, ``role``, ``text``) to one training text per conversation.
 
-    A row has ``conv_id``, ``segment``, ``n_messages``, the formatted ``text`` and its
-    ``loss_spans``: the ``start`` and ``end``, in code points and the end excluded, of every text of
-    a trained role. A conversation too long for one value continues in rows with higher
-    ``segment`` numbers, each of at most ``segment_turns`` turns and ``segment_chars`` characters
-    plus one turn. No turn is cut or left out.
+    A row has ``conv_id``, ``n_messages``, the formatted ``text`` and its ``loss_spans``: the
+    ``start`` and ``end``, in code points and the end excluded, of every text of a trained role. A
+    conversation too long for one value ``is_split`` into rows with ascending ``segment`` numbers,
+    each of at most ``segment_turns`` turns and ``segment_chars`` characters plus one turn. No turn
+    is cut or left out.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. A null role or text is
     empty, repeated rows are all kept, and rows with a null ``conv_id`` form one conversation. Other
@@ -78,12 +79,13 @@ def format_conversations(
     )
     return (
         _segmented(turns.select("conv_id", turn.alias("turn")), segment_chars, segment_turns)
-        .groupBy("conv_id", "segment")
+        .groupBy("conv_id", "is_split", "segment")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .withColumn("messages", _merge_roles(F.col("turns")))
         .withColumn("pieces", _pieces(F.col("messages"), template))
         .select(
             "conv_id",
+            "is_split",
             "segment",
             F.size("messages").alias("n_messages"),
             _joined(F.col("pieces"), lambda p: F.concat(p.before, p.text, p.after)).alias("text"),
@@ -115,39 +117,6 @@ def masked_text(text: Column, spans: Column, template: ChatTemplate | None = Non
     return (template or ChatTemplate()).unescape(masked)
 
 
-def audit_formatted(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
-    """Digest what each formatted conversation reads back as, to compare it with its source.
-
-    ``turns_sha256`` covers role, line feed, text, line feed for each of the ``n_turns`` turns, and
-    ``loss_sha256`` the ``loss_chars`` characters under the mask. SHA-256 cannot be put together
-    from parts, so this check, unlike the formatting, needs a conversation to fit in one value.
-    """
-    text, turns, parts = F.col("text"), F.col("turns"), F.col("parts")
-    part = F.struct(
-        "segment",
-        _joined(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))).alias("said"),
-        masked_text(text, F.col("loss_spans"), template).alias("trained"),
-    )
-    return (
-        formatted.withColumn("turns", parse_turns(text, template))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size(turns)).alias("n_turns"),
-            F.sum(F.length(text)).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-        )
-        .withColumn("trained", F.array_join(parts.trained, ""))
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join(parts.said, ""), 256).alias("turns_sha256"),
-            F.length("trained").cast("long").alias("loss_chars"),
-            F.sha2("trained", 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
-    )
-
-
 def _segmented(turns: DataFrame, segment_chars: int, segment_turns: int) -> DataFrame:
     """Add ``segment``. Only conversations that overflow their first need a running total."""
     least = -(-segment_chars // segment_turns)
@@ -159,9 +128,9 @@ def _segmented(turns: DataFrame, segment_chars: int, segment_turns: int) -> Data
     short = null_safe_join(turns, overflowing, ["conv_id"], "left_anti")
     long = null_safe_join(sized, overflowing, ["conv_id"], "left_semi")
     cut = running_totals(long, ["turn"], ["conv_id"], offset="chars").selectExpr(
-        "conv_id", "turn", f"offset DIV {segment_chars} AS segment"
+        "conv_id", "turn", "true AS is_split", f"offset DIV {segment_chars} AS segment"
     )
-    return short.withColumn("segment", F.lit(0).cast("long")).unionByName(cut)
+    return short.selectExpr("*", "false AS is_split", "0L AS segment").unionByName(cut)
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -213,5 +182,5 @@ def _loss_spans(pieces: Column) -> Column:
     return F.aggregate(pieces, F.struct(F.lit(0), F.array()).cast(state), advance).spans
 
 
-def _joined(elements: Column, render) -> Column:
+def _joined(elements: Column, render: Callable[[Column], Column]) -> Column:
     return F.array_join(F.transform(elements, render), "")
