@@ -5,6 +5,7 @@ only its own two languages, so their weights go to the few features that tell re
 """
 
 import itertools
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -29,6 +30,8 @@ from pricelens.runtime import materialize
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1000
 MAX_LANGUAGES = 500
+# Every task gets the whole model, which at this many pairs takes 64 MB.
+MAX_PAIRS = 2000
 
 # ISO 639-1 codes of languages that are easily confused, by family.
 FAMILIES = {
@@ -86,6 +89,8 @@ def train_language_model(
         members.setdefault(family_of.get(language, UNLISTED_FAMILY), []).append(language)
 
     fields = [members, *({language: [language] for language in kin} for kin in members.values())]
+    if sum(math.comb(len(field), 2) for field in fields) > MAX_PAIRS:
+        raise ValueError(f"more than {MAX_PAIRS} pairs to fit; list smaller families")
     between, *within = _fit_contests(sample, fields, feature_bits)
     return LanguageModel(between, dict(zip(members, within)), feature_bits)
 
@@ -131,7 +136,7 @@ def _fit_contests(
         for sign, side in zip((1, -1), sides)
         for language in side
     ]
-    weights = [np.zeros((len(f) * (len(f) - 1) // 2, 1 << bits), np.float32) for f in fields]
+    weights = [np.zeros((math.comb(len(field), 2), 1 << bits), np.float32) for field in fields]
 
     def fit(duel: pa.Table) -> pa.Table:
         duel = duel.sort_by([("draw", "ascending"), ("sign", "ascending")])
