@@ -51,17 +51,7 @@ class Reading(NamedTuple):
 
 def read_words(texts: pa.Array) -> Reading:
     chars = characters(texts)
-    alphabet = chars.alphabet()
-    tests = {
-        UPPER: np.strings.isupper(alphabet),
-        LOWER: np.strings.isalpha(alphabet),
-        DIGIT: np.strings.isdigit(alphabet),
-        STOP: np.isin(alphabet, list(STOPS)),
-        PAUSE: np.isin(alphabet, list(PAUSES)),
-        SYMBOL: np.isin(alphabet, list(SYMBOLS)),
-        OTHER: ~np.strings.isspace(alphabet),
-    }
-    kinds = np.select(list(tests.values()), list(tests)).astype(np.uint8).take(chars.points)
+    kinds = chars.classify(_kinds)
     words = split_words(chars)
     marks = np.flatnonzero(kinds & (DIGIT | STOP | PAUSE | SYMBOL))
     repeated = repeated_words(words, (3, 10))
@@ -90,6 +80,19 @@ def cast_votes(texts: pa.Array) -> np.ndarray:
     return votes
 
 
+def _kinds(alphabet: np.ndarray) -> np.ndarray:
+    tests = {
+        UPPER: np.strings.isupper(alphabet),
+        LOWER: np.strings.isalpha(alphabet),
+        DIGIT: np.strings.isdigit(alphabet),
+        STOP: np.isin(alphabet, list(STOPS)),
+        PAUSE: np.isin(alphabet, list(PAUSES)),
+        SYMBOL: np.isin(alphabet, list(SYMBOLS)),
+        OTHER: ~np.strings.isspace(alphabet),
+    }
+    return np.select(list(tests.values()), list(tests)).astype(np.uint8)
+
+
 def _measures(reading: Reading) -> dict[str, np.ndarray]:
     words, kinds = reading.words, reading.kinds
     count = np.diff(words.bounds)

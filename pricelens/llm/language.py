@@ -112,7 +112,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def letter_ngrams(texts: pa.Array, bits: int) -> np.ndarray:
     """Unit vectors of hashed lower-case letter 1- to 3-grams, with word edges as a blank."""
     chars = characters(texts, lower=True)
-    letters = chars.points * np.strings.isalpha(chars.alphabet()).take(chars.points)
+    letters = chars.points * chars.classify(np.strings.isalpha)
     padded = np.pad(letters, 1)
     counts = np.zeros((len(texts), 1 << bits), np.int64)
     for first in range(0, len(letters), 2 * CHUNK_BYTES):

@@ -96,7 +96,7 @@ def _measure(texts: pa.Array, lengths: list[int]) -> pa.StructArray:
     word_chars = words.per_text(words.lengths)
     repeated = repeated_words(words, {REPEAT_WINDOW, *lengths})
     in_repeated_line, opens_line = repeated_lines(chars, words)
-    symbols = np.flatnonzero(np.isin(chars.alphabet(), list(SYMBOLS)).take(chars.points))
+    symbols = np.flatnonzero(chars.classify(lambda alphabet: np.isin(alphabet, list(SYMBOLS))))
 
     def coverage(marked: np.ndarray) -> np.ndarray:
         return words.per_text(words.lengths * marked) / np.maximum(word_chars, 1)

@@ -1,5 +1,6 @@
 """Cutting a chunk of texts into hashed words, terms or lines, without a loop over characters."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +20,14 @@ class Characters(NamedTuple):
     points: np.ndarray
     bounds: np.ndarray
 
-    def alphabet(self) -> np.ndarray:
-        """Every character up to the highest in use, to build tables that ``points`` can index."""
-        return np.arange(self.points.max() + 1, dtype="<u4").view("<U1")
+    def classify(self, test: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """A value for each code point, from a function of strings that sees each character once."""
+        beyond_latin = np.unique(self.points[self.points > 0xFF])
+        alphabet = np.concatenate([np.arange(0x100, dtype="<u4"), beyond_latin])
+        values = test(alphabet.view("<U1"))
+        table = np.zeros(alphabet[-1] + 1, values.dtype)
+        table[alphabet] = values
+        return table.take(self.points)
 
 
 class Tokens(NamedTuple):
@@ -66,11 +72,13 @@ def split_lines(chars: Characters) -> Tokens:
 
 def split_terms(chars: Characters) -> Tokens:
     """Runs of letters and digits; in a script without spaces, single characters."""
-    inside = np.strings.isalnum(chars.alphabet())
-    joining = inside.copy()
-    for first, beyond in UNSPACED_SCRIPTS:
-        joining[first:beyond] = False
-    return _cut(chars, inside.take(chars.points), joining.take(chars.points))
+    return _cut(chars, chars.classify(np.strings.isalnum), chars.classify(_joins_a_term))
+
+
+def _joins_a_term(alphabet: np.ndarray) -> np.ndarray:
+    points = alphabet.view("<u4")
+    unspaced = [(points >= first) & (points < beyond) for first, beyond in UNSPACED_SCRIPTS]
+    return np.strings.isalnum(alphabet) & ~np.any(unspaced, axis=0)
 
 
 def _cut(chars: Characters, inside: np.ndarray, joining: np.ndarray | None = None) -> Tokens:
