@@ -1,6 +1,7 @@
 """Licence scans: recognise notices by TF-IDF cosine, and let folders pass their licence down."""
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,13 +17,13 @@ from pricelens.llm.tokens import NEWLINE, ROLLING_BASE, characters, split_terms
 from pricelens.operators.joins import as_lookup
 from pricelens.runtime import materialize
 
-MIN_SIMILARITY = 0.75
+MIN_SIMILARITY = 0.8
 UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = (
     r"(?i)(^|/)(licen[sc]e|copying|unlicense)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?\z"
 )
 
-# A text without any of these holds no notice, and is not looked at further.
+# Every notice has one of these, so only their surroundings are compared with the templates.
 CUES = r"(?i)licen[sc]|copyright|rights\W+reserved|public\W+domain|\bcc(0|\W+by)\b"
 # A notice may be interrupted by this many other words, such as the name of its holder.
 MAX_GAP = 8
@@ -173,18 +174,19 @@ def _term_numbers(terms: np.ndarray, index: TemplateIndex) -> np.ndarray:
     return np.where(index.terms.take(numbers, mode="clip") == terms, numbers, len(index.terms))
 
 
-def _passages(words: np.ndarray, lines: np.ndarray, index: TemplateIndex) -> Iterator[tuple]:
-    """Ranges of words: the whole text, and the lines and runs that use the templates' wording."""
+def _passages(
+    words: np.ndarray, lines: np.ndarray, cues: np.ndarray, index: TemplateIndex
+) -> list[list[int]]:
+    """The ranges of words around cues: the whole text, a line, or a run of template wording."""
+    line_starts = np.flatnonzero(np.diff(lines, prepend=-1))
+    firsts, stops = [[0], line_starts], [[len(words)], line_starts[1:], [len(words)]]
     hits = np.flatnonzero(_term_numbers(_word_pairs(words), index) < len(index.terms))
-    if len(hits):
-        yield 0, len(words)
-        used = np.unique(lines[hits])
-        yield from zip(np.searchsorted(lines, used), np.searchsorted(lines, used, "right"))
-        for reach in (1, MAX_GAP + 2):
-            for run in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
-                # A lone pair, such as "of the", is chance.
-                if len(run) > 1:
-                    yield run[0], run[-1] + 2
+    for reach in (1, MAX_GAP + 2):
+        firsts.append(hits[np.diff(hits, prepend=-np.inf) > reach])
+        stops.append(hits[np.diff(hits, append=np.inf) > reach] + 2)
+    ranges = np.stack([np.concatenate(firsts), np.concatenate(stops)], axis=1)
+    cues_before = np.searchsorted(cues, ranges)
+    return np.unique(ranges[cues_before[:, 0] < cues_before[:, 1]], axis=0).tolist()
 
 
 def _match(texts: pa.Array, index: TemplateIndex, min_similarity: float) -> pa.Array:
@@ -193,8 +195,10 @@ def _match(texts: pa.Array, index: TemplateIndex, min_similarity: float) -> pa.A
         chars = characters(texts[row : row + 1], lower=True)
         words = split_terms(chars)
         lines = np.searchsorted(np.flatnonzero(chars.points == NEWLINE), words.starts)
+        cue_starts = [cue.start() for cue in re.finditer(CUES, texts[row].as_py())]
+        cues = np.searchsorted(words.starts, cue_starts, "right") - 1
         strongest = (False, 0.0)
-        for first, stop in sorted(set(_passages(words.hashes, lines, index))):
+        for first, stop in _passages(words.hashes, lines, cues, index):
             scores = cosines(words.hashes[first:stop], index).round(6)
             best = scores.argmax()
             license_id = index.licenses[best]
