@@ -119,8 +119,13 @@ class Warehouse:
     def stage_patch(self, table: Table, changes: DataFrame) -> tuple[Version | None, DataFrame]:
         """Write ``row_changes`` to a table. Gives the version, if any is due, and the changes."""
         published = version = self.current(table)
-        if version is None or len(version.patches) >= MAX_PATCHES:
-            version = self.stage(table, self.read_or_empty(table), self.note(table))
+        if version is None:
+            version = self.stage(table, changes)
+            previous = F.lit(None).cast(changes.schema["previous"].dataType)
+            as_added = {"previous": previous, "removed": F.lit(False)}
+            return version, self.read_version(table, version).withColumns(as_added)
+        if len(version.patches) >= MAX_PATCHES:
+            version = self.stage(table, self.read_version(table, version), version.note)
         number, name = self._next_number(table), _new_name()
         target = f"{self.folder(table)}/{name}"
         write_clustered(changes.withColumn("patch_no", F.lit(number)), target, table.cluster_by)

@@ -3,6 +3,7 @@
 The broken files and faulty prices are made up for the tests.
 """
 
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -41,9 +42,7 @@ BUILT = (tables.FCT_BLS_PRICES, tables.FCT_FMAP_PRICES, tables.DIM_NUTRITION, PE
 CROSSWALK_HEADER = "fmap_efpg_name,fmap_efpg_code,fdc_food_category,notes\n"
 
 
-@pytest.fixture
-def landing(tmp_path):
-    folder = tmp_path / "landing"
+def write_landing(folder):
     pages = {
         "cheese_20250101T000000Z.json": food_page(food(1, "cheese", nutrient(99))),
         "cheese_20250102T000000Z.json": food_page(food(2, "cheese", nutrient(24))),
@@ -58,27 +57,48 @@ def landing(tmp_path):
     return folder
 
 
-@pytest.fixture
-def lookups(tmp_path):
+def write_lookups(folder):
     files = {
         "category_crosswalk.csv": CROSSWALK_HEADER + "hard,1,cheese,\nsoft,2,cheese,\n",
         "bls_series_items.csv": "series_id,item_label,unit\nA,Eggs,dozen\n",
     }
-    return write_files(tmp_path / "lookups", files)
+    return write_files(folder, files)
+
+
+def run_refresh(landing, lookups, warehouse, **options):
+    seeds = (load_seed(warehouse.spark, lookups, lookup) for lookup in tables.LOOKUPS)
+    return refresh_tables(warehouse, str(landing), *seeds, EARLY, **options)
+
+
+@pytest.fixture
+def landing(tmp_path):
+    return write_landing(tmp_path / "landing")
+
+
+@pytest.fixture
+def lookups(tmp_path):
+    return write_lookups(tmp_path / "lookups")
 
 
 @pytest.fixture
 def refresh(landing, lookups):
-    def run(warehouse, **options):
-        seeds = (load_seed(warehouse.spark, lookups, lookup) for lookup in tables.LOOKUPS)
-        return refresh_tables(warehouse, str(landing), *seeds, EARLY, **options)
+    return partial(run_refresh, landing, lookups)
 
-    return run
+
+@pytest.fixture(scope="module")
+def built_once(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("built")
+    warehouse = Warehouse(spark, str(root / "warehouse"), "built_once")
+    inputs = write_landing(root / "landing"), write_lookups(root / "lookups")
+    run_refresh(*inputs, warehouse, stop_after="derived_tables")
+    return warehouse
 
 
 @pytest.fixture
-def built(warehouse, refresh):
-    refresh(warehouse, stop_after="derived_tables")
+def built(warehouse, built_once):
+    """A warehouse of the test's own, whose tables start out as those of a finished build."""
+    for table in (*tables.RAW_TABLES, *tables.LOOKUPS, *BUILT):
+        warehouse.attach(table, built_once.current(table).folder)
     return warehouse
 
 

@@ -78,11 +78,11 @@ def test_an_update_writes_only_the_rows_that_change(request, spark, warehouse, s
 
 def test_many_patches_are_folded_into_the_table(spark, warehouse, monkeypatch):
     monkeypatch.setattr("pricelens.sources.warehouse.MAX_PATCHES", 2)
-    for count in (3, 2, 1):
+    for count in (4, 3, 2, 1):
         with Update(warehouse) as update:
             update.upsert(NUMBERS, numbers(spark, count, count))
     assert len(warehouse.current(NUMBERS).patches) == 1
-    assert tuples(warehouse.read(NUMBERS)) == [(0, "1"), (1, "2"), (2, "3")]
+    assert tuples(warehouse.read(NUMBERS)) == [(0, "1"), (1, "2"), (2, "3"), (3, "4")]
 
 
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
