@@ -71,7 +71,9 @@ def attach(
     """
     joined_on, decision, repeat = spare_name(), spare_name(), spare_name()
     content = F.xxhash64(F.struct("*").cast("string"))
-    keyed = docs.select("*", key.alias(joined_on), content.alias(repeat))
+    # A stored key has become nullable. Were it cast inside the join, the window would shuffle anew.
+    stored_key = key.cast(decisions.schema["key"].dataType)
+    keyed = docs.select("*", stored_key.alias(joined_on), content.alias(repeat))
     decided = decisions.select(
         F.col("key").alias(joined_on), F.struct(*decisions.drop("key").columns).alias(decision)
     )
