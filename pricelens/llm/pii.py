@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.columns import map_texts
 from pricelens.llm.deobfuscation import (
-    BETWEEN_DIGITS,
     BRACKETED_AT,
     DIGIT_WORD,
     DISGUISED_DOT,
@@ -22,11 +21,16 @@ from pricelens.llm.deobfuscation import (
     normalise,
 )
 
-# Every identifier has a digit or an at sign, so a text without one, or a disguise of one, is
-# clean. Apart from the Latin-1 letters, any character beyond ASCII may be such a disguise.
-CUES = (
-    r"[0-9@]|[^\x00-\x7F\xC0-\xFF]| AT "
-    f"|(?i:{BRACKETED_AT}|{DISGUISED_DOT}|{DIGIT_WORD}(?:{BETWEEN_DIGITS}|[ ().-]+){DIGIT_WORD})"
+# What a text must hold to have a plain identifier, or a disguised one. Arrow tests for these far
+# faster than the detectors and transducers can run. Beyond ASCII, any character but an accented
+# Latin letter or common typography may be a disguise.
+PLAIN_CUES = "[0-9@]"
+DISGUISE_CUES = "|".join(
+    [
+        r"[^\x00-\x7FÀ-ž‘’‚“”„«»—…•°©®£€¡¿]| AT | @ ",
+        f"(?i:{BRACKETED_AT}|{DISGUISED_DOT}|plus {DIGIT_WORD})",
+        f"(?i:[0-9][ ().-]+{DIGIT_WORD}|{DIGIT_WORD}[ (),.-]+(?:[0-9]|{DIGIT_WORD}))",
+    ]
 )
 OUTER_DIGIT_WORDS = regex.compile(rf"(?i)^(?:{DIGIT_WORD} )+|(?: {DIGIT_WORD})+$")
 
@@ -72,7 +76,7 @@ DETECTORS = {
             r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
         )
     ),
-    "ip": Detector(regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), check=_are_octets),
+    "ip": Detector(regex.compile(r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}"), check=_are_octets),
     "card": Detector(regex.compile(r"[0-9](?:[ -]?[0-9]++)++"), range(13, 20), _passes_luhn),
     "phone": Detector(regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), range(9, 16)),
 }
@@ -107,9 +111,9 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text", F.when(F.isnotnull("text"), map_texts(redact, "string")))
 
 
-def find_spans(text: str) -> list[Span]:
-    """The identifiers of one text."""
-    normalised, spans = normalise(text), []
+def find_spans(text: str, disguises: bool = True) -> list[Span]:
+    """The identifiers of one text; without ``disguises``, only those that are written plainly."""
+    normalised, spans = normalise(text) if disguises else Normalised(text, []), []
     for kind, detector in DETECTORS.items():
         found = [Span(kind, *match.span(), False) for match in detector.find(text)]
         if normalised.text != text:
@@ -119,8 +123,11 @@ def find_spans(text: str) -> list[Span]:
 
 
 def _scan(texts: pa.Array) -> list[list[Span]]:
-    suspect = pc.match_substring_regex(texts, CUES).to_pylist()
-    return [find_spans(text.as_py()) if cued else [] for text, cued in zip(texts, suspect)]
+    cues = (pc.match_substring_regex(texts, cue).to_pylist() for cue in (PLAIN_CUES, DISGUISE_CUES))
+    return [
+        find_spans(text.as_py(), disguised) if plain or disguised else []
+        for text, plain, disguised in zip(texts, *cues)
+    ]
 
 
 def _disguised_spans(kind: str, text: str, normalised: Normalised, plain: list[Span]) -> list[Span]:
