@@ -32,8 +32,9 @@ _MARK = chr(0xFDD0)
 _STRING_TAG, _NUMBER_TAG, _OWN_MARK = (_MARK + letter for letter in "snm")
 
 # From the end of the last match over strings, punctuation and short integers, to any other number.
+# Java runs a greedy repeat of one character class twice as fast as a possessive one.
 _NEXT_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?+[1-9]\d{0,17}+)(?![\d.eE]))*+)'
+    r'\G((?:[^"0-9-]+|"[^"\\]*(?:\\.[^"\\]*)*+"|(?:0|-?+[1-9]\d{0,17}+)(?![\d.eE]))*+)'
     r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,\]}])"
 )
 
@@ -139,7 +140,7 @@ def _tagged(payload: str) -> str:
     marks = rf"regexp_replace({payload}, r'{_MARK}|(?<!\\)(?:\\\\)*+\\u(?i:fdd0)', '$0m')"
     # A closing quote is never followed by an opening bracket, so this only touches strings.
     # Few payloads have such a string or the mark, and looking is far cheaper than replacing.
-    signs = ('"{', '"[', r"\u005", r"\u007", _MARK, r"\uf", r"\uF")
+    signs = ('"{', '"[', r"\u", _MARK)
     strings = rf"""if(
         {" OR ".join(f"contains({payload}, r'{sign}')" for sign in signs)},
         regexp_replace({marks}, r'"(?=[{{\[]|\\u00[57][bB])', '"{_STRING_TAG}'),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.frames import count_rows, union_all, with_constants
 from pricelens.operators.joins import as_lookup
-from pricelens.operators.latest import latest_snapshot
+from pricelens.operators.latest import newest_files
 from pricelens.runtime import concurrently
 from pricelens.sources.feeds import FEEDS, Feed
 from pricelens.sources.landing import list_files, read_files
@@ -35,7 +35,7 @@ def load_raw_tables(
 
     def chosen_files(feed: Feed) -> DataFrame:
         landed = feed.listing(warehouse.spark, landing)
-        return latest_snapshot(landed) if newest_only and feed.restated else landed
+        return newest_files(landed) if newest_only and feed.restated else landed
 
     listings = concurrently(warehouse.spark, [partial(chosen_files, feed) for feed in feeds])
     before = [warehouse.read_or_empty(feed.table) for feed in feeds]

@@ -23,6 +23,15 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def keys_match(left: Sequence[str], right: Sequence[str]) -> str:
+    """SQL for two keys of the same types being equal, nulls included, in a join of large tables.
+
+    Spark sorts fastest by the first eight bytes of the first join key, so a hash goes first.
+    """
+    hashes = f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})"
+    return " AND ".join([hashes, *(f"{one} <=> {other}" for one, other in zip(left, right))])
+
+
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` on all of its columns."""
     return null_safe_join(rows, keys, keys.columns, "left_semi")
@@ -38,7 +47,7 @@ def row_changes(
     """
     values = F.struct(*stored.drop(*keys).columns)
     before = stored.select(*(F.col(k).alias(f"stored_{k}") for k in keys), values.alias("previous"))
-    matches = F.expr(" AND ".join(f"{key} <=> stored_{key}" for key in keys))
+    matches = F.expr(keys_match(keys, [f"stored_{key}" for key in keys]))
     return (
         new.select(*keys, values.alias("latest"))
         .join(before, matches, "full" if complete else "left")

@@ -29,18 +29,18 @@ def top_per_group(
     return leaders.withColumn("place", F.col("place").cast("long"))
 
 
-def latest_snapshot(rows: DataFrame) -> DataFrame:
-    """Keep the rows whose ``source_file`` is the newest fetch of its feed.
+def newest_files(files: DataFrame) -> DataFrame:
+    """Of one row per ``source_file``, keep those that are the newest fetch of their feed.
 
     A file's feed is its name without the fetch time. A name without one is always kept.
     """
     stamp = F.regexp_extract("source_file", _STAMPED_NAME, 2)
     feed = F.regexp_replace("source_file", _STAMPED_NAME, "$1$3")
-    newest_first = Window.partitionBy(feed, stamp == "").orderBy(stamp.desc())
-    newest = (
-        rows.select("source_file")
-        .distinct()
-        .withColumn("recency", F.rank().over(newest_first))
-        .where("recency = 1")
-    )
-    return rows.join(as_lookup(newest.select("source_file")), "source_file", "left_semi")
+    recency = F.rank().over(Window.partitionBy(feed, stamp == "").orderBy(stamp.desc()))
+    return files.withColumn("recency", recency).where("recency = 1").drop("recency")
+
+
+def latest_snapshot(rows: DataFrame) -> DataFrame:
+    """Keep the rows that come from the ``newest_files``."""
+    newest = newest_files(rows.select("source_file").distinct())
+    return rows.join(as_lookup(newest), "source_file", "left_semi")

@@ -93,7 +93,9 @@ def stg_prices_bls(raw: DataFrame, items: DataFrame) -> DataFrame:
 
 def series_prices(raw: DataFrame) -> DataFrame:
     """The winning price of each series and month, with the columns that made it win."""
-    return keep_latest(retail_price_versions(raw), SERIES_MONTH, OBSERVATION_VERSION)
+    # Spark sorts fastest by the first eight bytes of the first key, which series ids mostly share.
+    versions = retail_price_versions(raw).withColumn("lead", F.xxhash64(*SERIES_MONTH))
+    return keep_latest(versions, ["lead", *SERIES_MONTH], OBSERVATION_VERSION).drop("lead")
 
 
 def retail_price_versions(raw: DataFrame) -> DataFrame:

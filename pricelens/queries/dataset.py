@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens import tables
 from pricelens.plans import marts, staging
 from pricelens.plans.serving import Nutrient
-from pricelens.runtime import concurrently, scratch_folder
+from pricelens.runtime import concurrently, materialize_all, scratch_folder
 from pricelens.sources.archive import restore_files
 from pricelens.sources.feeds import FOOD_PAGES, PRICE_WORKBOOKS, SERIES_RESPONSES, Feed
 from pricelens.sources.warehouse import Warehouse
@@ -154,7 +154,10 @@ class Dataset:
         return marts.category_median_profile(marts.amount_histogram(values))
 
     def per_dollar(self, profile: DataFrame) -> DataFrame:
-        prices = self.stg_prices_fmap
+        """The per-dollar rows of a profile. Its foods and the prices are parsed side by side."""
+        mapped = marts.apply_crosswalk(self.stg_prices_fmap, self.category_crosswalk)
+        copied = [c for c in mapped.columns if c in tables.FCT_NUTRITION_PER_DOLLAR.columns]
+        prices, profile = materialize_all(mapped.select(copied).drop("fdc_food_category"), profile)
         return marts.fct_nutrition_per_dollar(prices, self.category_crosswalk, profile)
 
     def _archive(self, name: str) -> DataFrame:

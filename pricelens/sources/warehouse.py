@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.frames import empty_frame
-from pricelens.operators.joins import are_few
+from pricelens.operators.joins import are_few, keys_match
 from pricelens.sources.catalog import create_database, point_table_at, point_view_at
 from pricelens.sources.sinks import write_clustered
 from pricelens.sources.storage import StoragePath
@@ -186,16 +186,16 @@ def _new_name() -> str:
 
 def _overlay(table: Table, version: Version) -> str:
     """SQL for the rows of ``{whole}`` under ``{patches}``, of which the last with a key counts."""
-    columns = ", ".join(table.columns)
+    columns, key = ", ".join(table.columns), ", ".join(table.key)
+    sides = ([f"{side}.{name}" for name in table.key] for side in ("whole", "patch"))
     strategy = "BROADCAST" if are_few(sum(version.patches.values())) else "MERGE"
     return f"""
         SELECT /*+ {strategy}(patch) */ {columns}
-        FROM {{whole}} AS whole ANTI JOIN {{patches}} AS patch
-            ON {" AND ".join(f"whole.{key} <=> patch.{key}" for key in table.key)}
+        FROM {{whole}} AS whole ANTI JOIN {{patches}} AS patch ON {keys_match(*sides)}
         UNION ALL
         SELECT {columns} FROM (
             SELECT *, row_number()
-                OVER (PARTITION BY {", ".join(table.key)} ORDER BY patch_no DESC) AS recency
+                OVER (PARTITION BY xxhash64({key}), {key} ORDER BY patch_no DESC) AS recency
             FROM {{patches}}
         )
         WHERE recency = 1 AND NOT removed
