@@ -32,7 +32,7 @@ DISGUISE_CUES = "|".join(
         f"(?i:[0-9][ ().-]+{DIGIT_WORD}|{DIGIT_WORD}[ (),.-]+(?:[0-9]|{DIGIT_WORD}))",
     ]
 )
-OUTER_DIGIT_WORDS = regex.compile(rf"(?i)^(?:{DIGIT_WORD} )+|(?: {DIGIT_WORD})+$")
+OUTER_DIGIT_WORDS = regex.compile(rf"(?i)^(?:{DIGIT_WORD} )+|(?: {DIGIT_WORD}){{1,19}}$")
 
 
 class Span(NamedTuple):
