@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.salting import salted_join
 from pricelens.runtime import materialize
 
 
@@ -12,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
     until every component is a star. Each step is a minimum, which map tasks pre-aggregate, and a
-    join, so no task gathers a node's neighbours. The edges are written out after every pass.
+    salted join, so no task gathers a node's neighbours. The edges are written after every step.
     """
     ends = ("node", "other")
     edges = materialize(
@@ -21,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_large_star(edges))
+        edges = materialize(_small_star(edges).distinct())
     return edges
 
 
@@ -32,16 +34,15 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to its own lowest neighbour."""
     onward = _lowest_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select(
-        "node", F.coalesce("lowest", "root").alias("root")
-    )
+    moved = salted_join(edges, onward, "root", spread_by="node", how="left")
+    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and all its lower neighbours, to the lowest of them."""
     tied = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    paired = edges.join(_lowest_roots(edges), "node")
-    return paired.select(tied.alias("node"), F.col("lowest").alias("root")).distinct()
+    paired = salted_join(edges, _lowest_roots(edges), "node", spread_by="root")
+    return paired.select(tied.alias("node"), F.col("lowest").alias("root"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 from pricelens.llm.bktree import BKTree, build_tree, search_tree
 from pricelens.llm.columns import attach, map_texts, spare_name
 from pricelens.llm.components import connected_components, spanning_links
+from pricelens.llm.salting import salted_join
 from pricelens.operators.joins import broadcast_if_small
 from pricelens.operators.sizing import spread
 from pricelens.runtime import materialize
@@ -57,10 +58,11 @@ def near_duplicate_groups(
     """
     signed = _signed(docs, shingle_words)
     members = materialize(_members(signed, radius, tree_size))
-    labels = members.join(_leaders(members), "root").select(
+    labels = salted_join(members, _leaders(members), "root", spread_by="fingerprint").select(
         "fingerprint", F.col("key.doc_id").alias("component_id")
     )
-    return signed.join(labels, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
+    labelled = salted_join(signed, labels, "fingerprint", spread_by="key")
+    return labelled.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -160,12 +162,13 @@ def _sharded(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
     ]
     placed = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
     shared = placed.groupBy("bucket").count().where("count > 1")
-    contested = materialize(placed.join(shared, "bucket", "left_semi"))
+    contested = materialize(salted_join(placed, shared, "bucket", "fingerprint", "left_semi"))
 
     shards = max(1, math.ceil(2 * contested.count() / tree_size))
     dealt = contested.select("fingerprint", F.pmod("bucket", F.lit(shards)).alias("shard"))
     sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("pieces"))
-    return dealt.join(sizes, "shard").withColumn("piece", F.pmod(F.hash("fingerprint"), "pieces"))
+    sized = salted_join(dealt, sizes, "shard", spread_by="fingerprint")
+    return sized.withColumn("piece", F.pmod(F.hash("fingerprint"), "pieces"))
 
 
 def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
