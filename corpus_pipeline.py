@@ -4,10 +4,12 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 ``documents`` and ``benchmark`` tables. A stage keeps the columns that it is given, whatever their
 names, and turns no rows into none. To run all of them and write the shards:
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--work WORK_FOLDER]
 """
 
 import argparse
+import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +21,9 @@ from pricelens.llm.queries import read_table
 from pricelens.llm.repetition import keep_quality
 from pricelens.llm.sharding import assign_shards, write_shards
 from pricelens.llm.simhash import drop_near_duplicates
-from pricelens.runtime import materialize
+from pricelens.runtime import scratch_folder, temporary_scratch
 from pricelens.session import get_session
+from pricelens.sources.storage import StoragePath
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,14 +70,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    The results go to the shared folder ``work``, or else to a new scratch folder; a stage's own
+    intermediate tables are removed when it ends. Given the ``work`` of a run that was cut off,
+    this continues after the last finished stage, so the input must not have changed in between.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    progress = _work_folder(spark, work or scratch_folder(spark, "corpus"), sf_dir)
+    for name, stage in STAGES:
+        finished = progress / f"{name}.done"
+        if not finished.exists():
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with temporary_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(str(progress / attempt))
+            finished.write_text(attempt)
+        docs = spark.read.parquet(str(progress / finished.read_text()))
     return docs
 
 
+def _work_folder(spark: SparkSession, work: str, sf_dir: str) -> StoragePath:
+    """Tie a folder to one input, so that no run continues from the stages of another corpus."""
+    folder, source = StoragePath(spark, work), sf_dir.rstrip("/")
+    owner = folder / "input"
+    if not owner.exists():
+        owner.write_text(source)
+    elif owner.read_text() != source:
+        raise ValueError(f"{work} holds a run over {owner.read_text()}, not over {source}")
+    return folder
+
+
 def _stored_order(docs: DataFrame) -> list[Column]:
     try:
         stored = docs.metadataColumn("_metadata")
@@ -86,12 +112,17 @@ def _stored_order(docs: DataFrame) -> list[Column]:
     return order
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn a table of documents into training shards.")
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
-    arguments = parser.parse_args()
-    write_shards(run(get_session(), arguments.data), arguments.output)
+    parser.add_argument("--work", help="shared folder that keeps finished stages for a restart")
+    options = parser.parse_args(arguments)
+    spark = get_session()
+    if StoragePath(spark, options.output).exists():
+        parser.error(f"{options.output} already exists")
+    with temporary_scratch(spark):
+        write_shards(run(spark, options.data, options.work), options.output)
 
 
 if __name__ == "__main__":
