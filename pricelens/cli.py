@@ -19,7 +19,7 @@ from pricelens.jobs.refresh import STAGES, refresh_tables
 from pricelens.operators.ridge import DEFAULT_SETTINGS, ForecastSettings
 from pricelens.plans.audits import payload_audit
 from pricelens.queries.registry import available_queries
-from pricelens.runtime import materialize
+from pricelens.runtime import materialize, temporary_scratch
 from pricelens.session import get_session
 from pricelens.sources.feeds import FEEDS
 from pricelens.sources.landing import scan_files
@@ -51,8 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = get_session()
     try:
-        return 0 if options.command(get_session(), options) else 1
+        with temporary_scratch(spark):
+            return 0 if options.command(spark, options) else 1
     except (MissingTableError, InvalidCrosswalkError) as error:
         log.error("%s", error)
         return 1

@@ -3,6 +3,7 @@
 The broken files and faulty prices are made up for the tests.
 """
 
+import os
 from functools import partial
 from unittest.mock import patch
 
@@ -16,6 +17,7 @@ from pricelens.jobs.load import load_audit, load_lookups, load_raw_tables
 from pricelens.jobs.merge_steps import InvalidCrosswalkError
 from pricelens.jobs.refresh import refresh_tables
 from pricelens.plans import marts
+from pricelens.runtime import CHECKPOINT_DIR_SETTING
 from pricelens.sources.feeds import FOOD_PAGES, PRICE_WORKBOOKS, SERIES_RESPONSES
 from pricelens.sources.lookups import load_seed
 from pricelens.sources.warehouse import Warehouse
@@ -340,6 +342,21 @@ class TestMerge:
         assert versions(built, tables.CATEGORY_CROSSWALK, *BUILT) == [2, 1, 1, 1, 2]
 
 
+@pytest.fixture
+def leaves_no_scratch(spark, monkeypatch):
+    """Check after every command that the checkpoint folder holds what it held before."""
+    scratch, main = spark.conf.get(CHECKPOINT_DIR_SETTING), cli.main
+
+    def checked(arguments):
+        before = set(os.listdir(scratch))
+        status = main(arguments)
+        assert set(os.listdir(scratch)) == before
+        return status
+
+    monkeypatch.setattr(cli, "main", checked)
+
+
+@pytest.mark.usefixtures("leaves_no_scratch")
 def test_the_command_line_reports_failure_in_its_exit_status(warehouse, landing, lookups):
     stored = ["--warehouse", warehouse.root, "--namespace", warehouse.namespace]
     land(landing, SERIES_RESPONSES, {"b.json": series_response(observations("unlisted", [1]))})
@@ -353,6 +370,7 @@ def test_the_command_line_reports_failure_in_its_exit_status(warehouse, landing,
     assert tuples(warehouse.read(tables.FCT_BLS_FORECAST), "item_label") == [("Eggs",)]
 
 
+@pytest.mark.usefixtures("leaves_no_scratch")
 def test_the_command_line_ingests_follows_and_merges(built, landing, capsys):
     stored = ["--warehouse", built.root, "--namespace", built.namespace]
     land(landing, SERIES_RESPONSES, {"b.json": series_response(observations("B", [2, 3]))})
