@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.columns import map_texts
 from pricelens.llm.license_templates import PROPRIETARY, default_templates
+from pricelens.llm.salting import lookup_join
 from pricelens.llm.tokens import NEWLINE, ROLLING_BASE, characters, split_terms
-from pricelens.operators.joins import as_lookup
 from pricelens.runtime import materialize
 
 MIN_SIMILARITY = 0.8
@@ -86,7 +86,7 @@ def scan_licenses(
         .agg(F.array_join(F.sort_array(F.collect_set(own)), " AND ").alias("declared"))
     )
     nearest = _nearest_declarations(scanned.select("folder").distinct(), declared)
-    return scanned.join(as_lookup(nearest), "folder", "left").select(
+    return lookup_join(scanned, materialize(nearest), "folder", "doc_id", "left").select(
         "doc_id",
         "path",
         F.coalesce(own, "declared").alias("license"),
@@ -152,9 +152,9 @@ def _nearest_declarations(folders: DataFrame, declared: DataFrame) -> DataFrame:
     steps = F.array_remove(F.split("folder", "/"), "")
     depths = F.sequence(F.lit(0), F.array_size(steps))
     ancestors = F.transform(depths, lambda depth: F.array_join(F.slice(steps, 1, depth), "/"))
+    lineages = folders.select("folder", F.posexplode(ancestors).alias("depth", "ancestor"))
     return (
-        folders.select("folder", F.posexplode(ancestors).alias("depth", "ancestor"))
-        .join(as_lookup(declared), "ancestor")
+        lookup_join(lineages, materialize(declared), "ancestor", spread_by="folder")
         .groupBy("folder")
         .agg(*(F.max_by(name, "depth").alias(name) for name in ("ancestor", "declared")))
     )

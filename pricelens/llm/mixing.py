@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.columns import attach, spare_name, word_count
-from pricelens.operators.joins import broadcast_if_small, null_safe_join
+from pricelens.llm.salting import lookup_join
+from pricelens.operators.joins import null_safe_join
 from pricelens.operators.ranking import rank_values, running_totals
 from pricelens.runtime import materialize
 
@@ -157,8 +158,10 @@ def _decide(
     shuffled = [F.xxhash64(F.lit(seed), "key"), "key"]
     queued = running_totals(entries, shuffled, ["source"], offset="words")
     sizes = queued.groupBy("source").agg(F.sum("words").alias("source_size"))
-    targets = broadcast_if_small(source_targets(sizes, schedules, budget, max_epochs))
-    return key, null_safe_join(queued, targets, ["source"]).drop("source", "words")
+    targets = source_targets(sizes, schedules, budget, max_epochs)
+    # Inside a struct, the null source matches itself.
+    queued, targets = (rows.withColumn("source", F.struct("source")) for rows in (queued, targets))
+    return key, lookup_join(queued, targets, "source", spread_by="key").drop("source", "words")
 
 
 def _placement(decision: Column, repeat: Column) -> dict[str, Column]:

@@ -1,10 +1,10 @@
-"""A join in which one key, such as a huge group of copies, may hold much of a table."""
+"""Joins in which one key, such as a huge group of copies, may hold much of a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.columns import spare_name
-from pricelens.operators.joins import MAX_SALTS
+from pricelens.operators.joins import MAX_SALTS, fits_broadcast
 from pricelens.operators.sizing import shuffle_width
 
 
@@ -16,11 +16,22 @@ def salted_join(
     Adaptive execution splits no key where one side of a join is an aggregate. So a sketch first
     names at most ``MAX_SALTS`` keys, among them all that exceed one salt's share of the rows.
     Their rows are salted by ``spread_by``, and their lookup rows copied once per salt. The result
-    is the same whichever keys are named. ``rows`` is read twice, so it should be a stored table.
+    is the same whichever keys are named. They are named by their hashes, so a key may be long, a
+    struct or null. ``rows`` is read twice, so it should be a stored table.
     """
     width = min(shuffle_width(rows.sparkSession), MAX_SALTS)
-    hot_keys = rows.freqItems([key], support=1 / width).first()[0]
-    salts, salt = F.when(F.col(key).isin(hot_keys), width).otherwise(1), spare_name()
+    key_hash = F.xxhash64(key)
+    hot = rows.select(key_hash.alias("hash")).freqItems(["hash"], support=1 / width).first()[0]
+    salts, salt = F.when(key_hash.isin(hot), width).otherwise(1), spare_name()
     salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, salt], how).drop(salt)
+
+
+def lookup_join(
+    rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join to a stored lookup: broadcast while its files are within the limit, salted beyond."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, spread_by, how)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.columns import attach
+from pricelens.llm.salting import salted_join
 from pricelens.operators.ranking import running_totals
 from pricelens.runtime import materialize
 
@@ -36,8 +37,8 @@ def assign_shards(
 
     Rows with the same ``group`` share a shard, and the shards' total ``size``, by default
     ``record_bytes``, is as even as the groups allow. Slots follow ``order``, nulls first, and ties
-    follow a hash of the row. Slots are numbered in ranges, so a huge group is still spread over
-    many tasks. The result does not depend on how the input is partitioned.
+    follow a hash of the row. A huge group is salted to get its shard and numbered in ranges, so
+    it is spread over many tasks. The result does not depend on how the input is partitioned.
 
     Null texts form one group, and take up only the length field. Repeated rows each get a slot.
     A group larger than an even share has a shard to itself. With fewer groups than shards, the
@@ -55,7 +56,8 @@ def assign_shards(
     ).withColumn("group", F.col("key.group"))
 
     groups = entries.groupBy("group").agg(F.sum("size").alias("size"))
-    placed = entries.join(schedule_groups(groups, shards, shards * groups_per_shard), "group")
+    schedule = schedule_groups(groups, shards, shards * groups_per_shard)
+    placed = salted_join(entries, schedule, "group", spread_by="key")
     slotted = running_totals(
         placed.select("key", "shard", "records"), ["key"], ["shard"], slot="records"
     )

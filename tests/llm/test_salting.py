@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.llm import components, simhash
+from pricelens.llm import components, licenses, mixing, sharding, simhash
 from pricelens.llm.salting import salted_join
+from pricelens.operators.ranking import running_totals
 from tests.compare import tuples
 
 ROWS = 6000
@@ -53,3 +54,40 @@ def test_a_crowded_bucket_of_near_copies_fills_no_task(spark, plain_shuffles):
 def test_a_large_group_of_copies_fills_no_task(spark, plain_shuffles):
     docs = spark.range(ROWS).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
     assert largest_task_share(simhash.near_duplicate_groups(docs)) < 0.2
+
+
+def test_null_keys_of_a_left_join_fill_no_task(spark, plain_shuffles):
+    rows = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    joined = salted_join(rows, spark.range(ROWS).toDF("key"), "key", "id", "left")
+    assert largest_task_share(joined) < 0.2 and joined.count() == ROWS
+
+
+def test_a_large_group_gets_its_shard_in_many_tasks(spark, plain_shuffles, monkeypatch):
+    shares = []
+
+    def measuring(placed, *arguments, **totals):
+        shares.append(largest_task_share(placed))
+        return running_totals(placed, *arguments, **totals)
+
+    monkeypatch.setattr(sharding, "running_totals", measuring)
+    docs = spark.range(ROWS).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
+    copies = sharding.assign_shards(docs).where("text = '0'")
+    assert tuples(copies, "shard", "slot") == [(0, slot) for slot in range(ROWS // 3)]
+    assert max(shares) < 0.2
+
+
+def test_a_large_source_among_too_many_to_broadcast_fills_no_task(spark, plain_shuffles):
+    docs = spark.range(ROWS).selectExpr("id AS doc_id", "string(if(id % 3 = 0, NULL, id)) source")
+    schedules = docs.selectExpr("source", "array(1D) AS weights").distinct()
+    _, decisions = mixing._decide(docs, schedules, 2.0, max_epochs=2, size=F.lit(1), seed=0)
+    assert largest_task_share(decisions) < 0.2
+    large = ROWS // 3
+    assert tuples(decisions, "target") == [(2.0,)] * (ROWS - large) + [(2.0 * large,)] * large
+
+
+def test_a_large_folder_among_too_many_to_broadcast_fills_no_task(spark, plain_shuffles):
+    path = "if(id = 0, 'LICENSE', concat(if(id % 3 = 0, 0, id), '/', id, '.txt')) AS path"
+    files = spark.range(ROWS).selectExpr("id AS doc_id", path, "'' AS text")
+    scanned = licenses.scan_licenses(files)
+    assert largest_task_share(scanned) < 0.2
+    assert tuples(scanned, "license") == [(licenses.UNRECOGNISED,)] * ROWS
