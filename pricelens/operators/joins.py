@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.frames import compute_once
-from pricelens.operators.sizing import estimated_bytes, shuffle_width, spread
+from pricelens.operators.sizing import estimated_bytes, shuffle_width, spread_rows
 from pricelens.runtime import materialize
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -101,13 +101,16 @@ def fan_out_join(
 
     A plain shuffle on ``key`` would keep only as many tasks busy as there are keys. If the
     lookup is small enough to broadcast, the facts are partitioned on ``spread_by`` before they
-    multiply, and later windows and groupings on those columns need no further shuffle. A larger
+    multiply, and later windows and groupings on those columns need no further shuffle. The joined
+    rows are counted first, to size those partitions, so the facts should be stored. A larger
     lookup is joined on ``key`` salted with ``spread_by``.
     """
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
-        return _presorted(spread(facts, *spread_by), spread_by).join(F.broadcast(lookup), key)
+        lookup = F.broadcast(lookup)
+        shares = spread_rows(facts, facts.join(lookup, key).count(), *spread_by)
+        return _presorted(shares, spread_by).join(lookup, key)
 
     partitions = shuffle_width(facts.sparkSession)
     salts = min(partitions, MAX_SALTS)

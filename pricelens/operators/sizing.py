@@ -1,6 +1,9 @@
 """Size estimates, and task counts for steps whose input says little about the work they do."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+# A task sorts or groups this many rows of a few hundred bytes without spilling.
+ROWS_PER_TASK = 400_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,3 +20,9 @@ def shuffle_width(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Partition rows ahead of a costly step, which adaptive execution would pack too tightly."""
     return rows.repartition(shuffle_width(rows.sparkSession), *by)
+
+
+def spread_rows(rows: DataFrame, count: int, *by: str | Column) -> DataFrame:
+    """Partition rows for a step that holds ``count`` rows in all: more rows make more tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, count // ROWS_PER_TASK + 1), *by)

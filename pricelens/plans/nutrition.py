@@ -48,7 +48,7 @@ def nutrition_per_dollar_wide(
         F.desc_nulls_last("protein_g_per_dollar")
     )
     return (
-        fan_out_nutrients(apply_crosswalk(area_prices, crosswalk), amounts)
+        fan_out_nutrients(materialize(apply_crosswalk(area_prices, crosswalk)), amounts)
         .select(
             *AREA_MONTH,
             "mean_unit_value",
@@ -106,7 +106,8 @@ def top_foods_per_dollar(
         1,
     )
     offers = fan_out_nutrients(
-        cheapest.drop("place"), richest.select("food_category", "fdc_id", "amount_per_100g")
+        materialize(cheapest.drop("place")),
+        richest.select("food_category", "fdc_id", "amount_per_100g"),
     ).withColumn(
         "amount_per_dollar", per_dollar(F.col("amount_per_100g"), F.col("mean_unit_value"))
     )

@@ -28,7 +28,7 @@ def write_clustered(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
     """
     if by:
         rows = rows.sortWithinPartitions(*by)
-    rows.write.options(**(_SKIPPABLE_PARQUET if by else {})).parquet(folder)
+    rows.write.options(**(_SKIPPABLE_PARQUET if by else {})).parquet(folder, compression="zstd")
 
 
 def write_json_landing(rows: DataFrame, folder: str) -> None:
