@@ -5,9 +5,13 @@ from decimal import Decimal
 import pytest
 
 from pricelens import tables
-from pricelens.plans import marts
+from pricelens.jobs import merge_steps
+from pricelens.operators.joins import row_changes
+from pricelens.plans import changes, marts
+from pricelens.sources.update import Update
 from tests import builders
 from tests.builders import frame, month
+from tests.compare import tuples
 
 PER_DOLLAR = tables.FCT_NUTRITION_PER_DOLLAR
 INPUTS = (tables.FCT_FMAP_PRICES, tables.CATEGORY_CROSSWALK, tables.DIM_NUTRITION)
@@ -37,6 +41,23 @@ def ranking_inputs(spark):
     return [frame(spark, table, rows) for table, rows in zip(INPUTS, (prices, crosswalk, profile))]
 
 
+@pytest.fixture
+def no_patches(monkeypatch):
+    monkeypatch.setattr("pricelens.sources.update.MAX_PATCH_ROWS", 0)
+
+
+@pytest.fixture
+def ranked(warehouse, ranking_inputs):
+    for table, rows in zip(INPUTS, ranking_inputs):
+        warehouse.replace(table, rows.coalesce(1))
+    warehouse.replace(PER_DOLLAR, rebuilt(warehouse))
+    return warehouse
+
+
+def rebuilt(warehouse):
+    return marts.fct_nutrition_per_dollar(*map(warehouse.read, INPUTS))
+
+
 def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -45,3 +66,28 @@ def test_ranking_tasks_are_sized_by_the_multiplied_rows(spark, ranking_inputs, s
     prices = frame(spark, tables.FCT_FMAP_PRICES, [price(1, n, 0, "1") for n in range(500)])
     ranked = marts.fct_nutrition_per_dollar(prices, *ranking_inputs[1:])
     assert ", 501), REPARTITION_BY_NUM" in plan(ranked)
+
+
+@pytest.mark.parametrize("outdated", [False, True])
+def test_a_large_reranking_reports_what_a_join_would(spark, ranked, no_patches, outdated):
+    if outdated:
+        ranked.replace(PER_DOLLAR, ranked.read(PER_DOLLAR).replace(3, 9, "nutrient_rank"))
+    before, table = ranked.read(PER_DOLLAR), tables.DIM_NUTRITION
+    medians = [
+        ("cheese", "203", "Protein", "G", 2, 30),
+        ("cheese", "303", "Iron", "MG", 1, 1),
+        ("fish", "203", "Protein", "G", 1, 20),
+        ("fish", "303", "Iron", "MG", 1, 3),
+    ]
+    with Update(ranked) as update:
+        revalued = update.restate(table, update.read(table), frame(spark, table, medians))
+        changed = merge_steps.update_ranking(update, profile_changes=revalued)
+
+    after, profile = ranked.read(PER_DOLLAR), ranked.read(table)
+    assert tuples(after) == tuples(rebuilt(ranked))
+    assert tuples(after) == tuples(spark.table(ranked.catalog_name(PER_DOLLAR)))
+    expected = row_changes(before, after, PER_DOLLAR.key, complete=True)
+    assert sorted(map(str, changed.collect())) == sorted(map(str, expected.collect()))
+    report = changes.ranking_changes(update.read_marked(PER_DOLLAR), changed, profile)
+    assert tuples(report) == tuples(changes.ranking_changes(after, changed, profile))
+    assert ("Join" in plan(after)) == outdated
