@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import word_stems
 from pricelens.operators.frames import require_fields, union_all
 from pricelens.operators.latest import top_per_group
+from pricelens.plans.changes import differs, is_inserted
 from pricelens.plans.marts import category_targets, filter_generic_foods
 from pricelens.runtime import materialize
-from pricelens.tables import FCT_NUTRITION_PER_DOLLAR
 
 # How much of a word's evidence comes from a category's name; the rest is from its foods.
 NAME_WEIGHT = 0.6
@@ -43,26 +43,19 @@ def crosswalk_coverage(
 
 
 def crosswalk_change_effect(
-    old_crosswalk: DataFrame, new_crosswalk: DataFrame, old_rows: DataFrame, new_rows: DataFrame
+    old_crosswalk: DataFrame, new_crosswalk: DataFrame, new_rows: DataFrame, changes: DataFrame
 ) -> DataFrame:
     """Per price category: how its mapping changed, and what that did to its per-dollar rows."""
-    key = FCT_NUTRITION_PER_DOLLAR.key
-    ranks = union_all(
-        [
-            old_rows.select(*key, F.col("nutrient_rank").alias("old_rank")),
-            new_rows.select(*key, F.col("nutrient_rank").alias("new_rank")),
-        ]
+    removed = F.col("removed")
+    moved = changes.groupBy("efpg_code").agg(
+        (F.count_if(removed) - F.count_if(is_inserted())).alias("old_rows"),
+        F.count_if(~removed & ~is_inserted() & differs("nutrient_rank")).alias("reranked_rows"),
     )
-    effect = (
-        ranks.groupBy(*key)
-        .agg(F.max("old_rank").alias("old_rank"), F.max("new_rank").alias("new_rank"))
-        .groupBy("efpg_code")
-        .agg(
-            F.count("old_rank").alias("old_rows"),
-            F.count("new_rank").alias("new_rows"),
-            F.count_if(F.col("old_rank") != F.col("new_rank")).alias("reranked_rows"),
-        )
+    stored = new_rows.groupBy("efpg_code").agg(
+        F.count("*").alias("old_rows"), F.count("*").alias("new_rows")
     )
+    totals = (F.sum(name).alias(name) for name in ("old_rows", "new_rows", "reranked_rows"))
+    effect = union_all([stored, moved]).groupBy("efpg_code").agg(*totals)
     old, new = F.col("old_category"), F.col("new_category")
     change = (
         F.when(old.isNull(), "added")

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from pricelens import tables
-from pricelens.jobs import merge_steps
+from pricelens.jobs import merge, merge_steps
 from pricelens.operators.joins import row_changes
 from pricelens.plans import changes, marts
 from pricelens.sources.update import Update
@@ -91,3 +91,17 @@ def test_a_large_reranking_reports_what_a_join_would(spark, ranked, no_patches,
     report = changes.ranking_changes(update.read_marked(PER_DOLLAR), changed, profile)
     assert tuples(report) == tuples(changes.ranking_changes(after, changed, profile))
     assert ("Join" in plan(after)) == outdated
+
+
+def test_a_new_crosswalk_is_reported_without_shuffling_the_ranking(ranked, no_patches, tmp_path):
+    edition = "fmap_efpg_name,fmap_efpg_code,fdc_food_category,notes\n,2,fish,\n,3,fish,\n,4,fish,"
+    folder = builders.write_files(tmp_path / "edition", {"category_crosswalk.csv": edition})
+    report = merge.replace_crosswalk(ranked, folder)
+    assert "region_code" not in plan(report)
+    assert tuples(report) == [
+        (1, "cheese", None, "removed", 8, 0, 0),
+        (2, "cheese", "fish", "remapped", 8, 8, 0),
+        (3, "fish", "fish", "same", 8, 8, 4),
+        (4, None, "fish", "added", 0, 8, 0),
+    ]
+    assert tuples(ranked.read(PER_DOLLAR)) == tuples(rebuilt(ranked))
