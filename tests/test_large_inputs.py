@@ -6,6 +6,7 @@ import pytest
 
 from pricelens import tables
 from pricelens.jobs import merge, merge_steps
+from pricelens.operators import checks
 from pricelens.operators.joins import row_changes
 from pricelens.plans import changes, marts
 from pricelens.sources.update import Update
@@ -105,3 +106,20 @@ def test_a_new_crosswalk_is_reported_without_shuffling_the_ranking(ranked, no_pa
         (4, None, "fish", "added", 0, 8, 0),
     ]
     assert tuples(ranked.read(PER_DOLLAR)) == tuples(rebuilt(ranked))
+
+
+def test_keys_with_one_hash_count_as_repeats_only_if_they_are_equal(spark, no_broadcasts):
+    rows = [(1, None, 1), (None, 1, 1), (2, 2, -1), (2, 2, 1), (3, 3, -1), (1, 4, None)]
+    given = {
+        "child": frame(spark, "a bigint, b bigint, v bigint", rows),
+        "parent": frame(spark, "id bigint", [(1,)]),
+    }
+    link = checks.ForeignKey("a", "parent", "id")
+    suite = [checks.TableChecks("child", ("a", "b"), ("b",), {"v": 0}, link)]
+    report = checks.quality_report(given.get, suite, stored=True)
+    assert tuples(report, "check_kind", "failures", "checked_rows") == [
+        ("grain", 1, 6),
+        ("minimum", 2, 6),
+        ("not_null", 1, 6),
+        ("relationship", 3, 6),
+    ]
