@@ -24,7 +24,7 @@ from pricelens.plans.changes import differs
 from pricelens.plans.serving import YEAR_LAG
 from pricelens.runtime import materialize, temporary_scratch
 from pricelens.sources.landing import watch_rows
-from pricelens.sources.update import Update
+from pricelens.sources.update import Update, fits_patch
 from pricelens.sources.warehouse import Warehouse
 from pricelens.streaming.triggers import start_stream, stream_id
 from pricelens.tables import Table
@@ -133,7 +133,8 @@ class LiveNutritionPerDollar(LiveTable):
     """The ranked nutrients per dollar, for a given crosswalk and nutrient profile.
 
     A new price has all categories of its region and month ranked again. After a restart with
-    another crosswalk or profile, the first batch ranks everything again.
+    another crosswalk or profile, the first batch ranks everything again. So does a batch that
+    reaches more rows than fit a patch.
     """
 
     source = tables.RAW_PRICES_FMAP
@@ -156,7 +157,10 @@ class LiveNutritionPerDollar(LiveTable):
             mapped = marts.apply_crosswalk(repriced, self._crosswalk)
             months = distinct_keys(mapped, *tables.REGION_MONTH)
             ranked = self._rank(among(update.read(prices), months))
-            update.restate(self.table, among(update.read(self.table), months), ranked)
+            if fits_patch(ranked.count()):
+                update.restate(self.table, among(update.read(self.table), months), ranked)
+            else:
+                update.replace(self.table, self._rank(update.read(prices)))
 
     def _rank(self, prices: DataFrame) -> DataFrame:
         return marts.nutrients_per_dollar(prices, self._crosswalk, self._profile)

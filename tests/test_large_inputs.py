@@ -10,6 +10,7 @@ from pricelens.operators import checks
 from pricelens.operators.joins import row_changes
 from pricelens.plans import changes, marts
 from pricelens.sources.update import Update
+from pricelens.streaming.live_tables import LiveNutritionPerDollar
 from tests import builders
 from tests.builders import frame, month
 from tests.compare import tuples
@@ -123,3 +124,19 @@ def test_keys_with_one_hash_count_as_repeats_only_if_they_are_equal(spark, no_br
         ("not_null", 1, 6),
         ("relationship", 3, 6),
     ]
+
+
+def test_a_large_batch_leaves_a_ranking_without_patches(warehouse, ranking_inputs, no_patches):
+    live = LiveNutritionPerDollar(warehouse, *ranking_inputs[1:])
+
+    def apply(*prices):
+        rows = builders.worksheet_rows([builders.area_record(*cells) for cells in prices])
+        live.apply(frame(warehouse.spark, live.source, rows), 0)
+        return warehouse.current(live.table)
+
+    apply((1, 0, 0, 1), (1, 0, 1, 2))
+    version = apply((2, 0, 0, 0.5))
+    assert not version.patches
+    assert apply((2, 0, 0, 0.5)) == version
+    protein = live.read().where("nutrient_number = '203'")
+    assert tuples(protein, "amount_per_dollar", "nutrient_rank") == [(12, 1), (24, 2), (48, 1)]
