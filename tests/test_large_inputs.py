@@ -8,7 +8,8 @@ from pricelens import tables
 from pricelens.jobs import merge, merge_steps
 from pricelens.operators import checks
 from pricelens.operators.joins import row_changes
-from pricelens.plans import changes, marts
+from pricelens.plans import changes, marts, staging
+from pricelens.sources.feeds import SERIES_RESPONSES
 from pricelens.sources.update import Update
 from pricelens.streaming.live_tables import LiveNutritionPerDollar
 from tests import builders
@@ -140,3 +141,29 @@ def test_a_large_batch_leaves_a_ranking_without_patches(warehouse, ranking_input
     assert apply((2, 0, 0, 0.5)) == version
     protein = live.read().where("nutrient_number = '203'")
     assert tuples(protein, "amount_per_dollar", "nutrient_rank") == [(12, 1), (24, 2), (48, 1)]
+
+
+@pytest.fixture
+def priced(spark, warehouse):
+    items = frame(spark, tables.BLS_SERIES_ITEMS, [("A", "Eggs", "dozen")])
+    rows = [row for series in ("A", "B", None) for row in builders.observations(series, [1, 2])]
+    raw = frame(spark, tables.RAW_PRICES_BLS, rows)
+    warehouse.replace(tables.BLS_SERIES_ITEMS, items)
+    warehouse.replace(tables.FCT_BLS_PRICES, staging.stg_prices_bls(raw, items))
+    return warehouse
+
+
+def test_a_large_upsert_is_read_and_reported_without_a_shuffle(priced, no_patches, tmp_path):
+    response = builders.series_response(builders.observations("A", [1, 5, 6]))
+    landing = builders.land(tmp_path / "new", SERIES_RESPONSES, {"a.json": response})
+    report = merge.merge_series_prices(priced, landing)
+    assert "Exchange" not in plan(report) + plan(priced.read(tables.FCT_BLS_PRICES))
+    assert tuples(report, "change", "previous_price_usd", "price_usd") == [
+        ("inserted", None, 6),
+        *[("unchanged", 1, 1)] * 3,
+        *[("unchanged", 2, 2)] * 2,
+        ("updated", 2, 5),
+    ]
+    version = priced.current(tables.FCT_BLS_PRICES)
+    assert tuples(merge.merge_series_prices(priced, landing), "change") == [("unchanged",)] * 7
+    assert priced.current(tables.FCT_BLS_PRICES) == version
