@@ -167,3 +167,18 @@ def test_a_large_upsert_is_read_and_reported_without_a_shuffle(priced, no_patche
     version = priced.current(tables.FCT_BLS_PRICES)
     assert tuples(merge.merge_series_prices(priced, landing), "change") == [("unchanged",)] * 7
     assert priced.current(tables.FCT_BLS_PRICES) == version
+
+
+def test_many_prices_are_relabelled_without_a_patch(priced, no_patches, tmp_path):
+    files = {"bls_series_items_1.csv": "series_id,item_label,unit\nA,,\nB,Tea,box\nC,Jam,jar"}
+    report = merge.merge_series_labels(priced, builders.write_files(tmp_path / "labels", files))
+    assert not priced.current(tables.FCT_BLS_PRICES).patches
+    assert tuples(report, "change", "item_label", "previous_label", "price_usd") == [
+        ("inserted", "Jam", None, None),
+        ("inserted", "Tea", None, 1),
+        ("inserted", "Tea", None, 2),
+        ("unlisted", None, None, 1),
+        ("unlisted", None, None, 2),
+        ("updated", None, "Eggs", 1),
+        ("updated", None, "Eggs", 2),
+    ]
