@@ -1,6 +1,7 @@
 """What the jobs do once their inputs are large, shown on few made-up rows with lowered limits."""
 
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -9,7 +10,7 @@ from pricelens.jobs import merge, merge_steps
 from pricelens.operators import checks
 from pricelens.operators.joins import row_changes
 from pricelens.plans import changes, marts, staging
-from pricelens.sources.feeds import SERIES_RESPONSES
+from pricelens.sources.feeds import PRICE_WORKBOOKS, SERIES_RESPONSES
 from pricelens.sources.update import Update
 from pricelens.streaming.live_tables import LiveNutritionPerDollar
 from tests import builders
@@ -182,3 +183,14 @@ def test_many_prices_are_relabelled_without_a_patch(priced, no_patches, tmp_path
         ("updated", None, "Eggs", 1),
         ("updated", None, "Eggs", 2),
     ]
+
+
+def test_many_new_prices_rank_only_their_months_and_leave_no_patch(ranked, no_patches, tmp_path):
+    book = builders.price_workbook([builders.area_record(2, 0, 1, 0.25)])
+    landing = builders.land(tmp_path / "new", PRICE_WORKBOOKS, {"a.xlsx": book})
+    with patch.object(marts, "rank_per_dollar", wraps=marts.rank_per_dollar) as ranking:
+        report = merge.merge_nutrition_per_dollar(ranked, landing)
+    assert tuples(ranking.call_args.args[0], *tables.REGION_MONTH) == [(0, month(1, 2016))] * 6
+    assert tuples(report, "efpg_code", "change") == [(1, "reranked")] * 2 + [(2, "repriced")] * 2
+    assert not ranked.current(PER_DOLLAR).patches
+    assert tuples(ranked.read(PER_DOLLAR)) == tuples(rebuilt(ranked))
