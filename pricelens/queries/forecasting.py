@@ -100,7 +100,8 @@ def forecast_vs_new_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     responses = SERIES_RESPONSES.files(spark, data.restore_landing(SERIES_RESPONSES))
-    landed_prices = staging.series_prices(SERIES_RESPONSES.raw_rows(responses, RUN_TIME))
+    landed = materialize(SERIES_RESPONSES.raw_rows(responses, RUN_TIME))
+    landed_prices = staging.series_prices(landed)
     forecasts = forecast.fct_bls_forecast(data.fct_bls_prices, RUN_TIME)
     return forecast.score_forecasts(forecasts, landed_prices)
 

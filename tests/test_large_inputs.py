@@ -194,3 +194,20 @@ def test_many_new_prices_rank_only_their_months_and_leave_no_patch(ranked, no_pa
     assert tuples(report, "efpg_code", "change") == [(1, "reranked")] * 2 + [(2, "repriced")] * 2
     assert not ranked.current(PER_DOLLAR).patches
     assert tuples(ranked.read(PER_DOLLAR)) == tuples(rebuilt(ranked))
+
+
+@pytest.fixture
+def observed(spark, small_tasks):
+    rows = [row for n in range(50) for row in builders.observations(f"S{n}", [1] * 20)]
+    return frame(spark, tables.RAW_PRICES_BLS, rows)
+
+
+def assert_dealt_out_first(rows):
+    """The only shuffle follows the number of rows, and nothing holds rows before it."""
+    _, scan_side = plan(rows).split("Exchange hashpartitioning")
+    assert ", 501), REPARTITION_BY_NUM" in scan_side
+    assert "Sort" not in scan_side and "Aggregate" not in scan_side
+
+
+def test_observations_are_dealt_out_before_revisions_are_settled(observed):
+    assert_dealt_out_first(staging.series_prices(observed))
