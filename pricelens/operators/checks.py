@@ -51,8 +51,12 @@ def check_unique(rows: DataFrame, column: str, *details: Column) -> DataFrame:
 
 
 def check_grain(rows: DataFrame, columns: Sequence[str], *details: Column) -> DataFrame:
-    """The combinations that repeat, with their ``row_count`` and any further aggregates."""
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("row_count"), *details)
+    """The combinations that repeat, with their ``row_count`` and any further aggregates.
+
+    The rows are counted first, to size the tasks that group them, so they should be stored.
+    """
+    shares = spread_rows(rows, rows.count(), *columns)
+    counted = shares.groupBy(*columns).agg(F.count("*").alias("row_count"), *details)
     return counted.where(F.col("row_count") > 1)
 
 

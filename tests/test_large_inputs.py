@@ -211,3 +211,7 @@ def assert_dealt_out_first(rows):
 
 def test_observations_are_dealt_out_before_revisions_are_settled(observed):
     assert_dealt_out_first(staging.series_prices(observed))
+
+
+def test_observations_are_dealt_out_before_their_grain_is_checked(observed):
+    assert_dealt_out_first(checks.check_grain(observed, ["series_id", "year", "period"]))
