@@ -12,6 +12,7 @@ from pricelens.operators.joins import as_lookup
 from pricelens.operators.latest import keep_latest
 from pricelens.operators.panel import estimate_gaps
 from pricelens.operators.quantiles import approximate_quantiles
+from pricelens.operators.sizing import spread_rows
 from pricelens.plans.staging import INDEX_FIELDS, OBSERVATION_VERSION, retail_price_versions
 from pricelens.runtime import materialize
 from pricelens.tables import AREA_MONTH, AREA_SERIES, REGION_MONTH
@@ -29,7 +30,7 @@ def series_price_history(raw: DataFrame) -> DataFrame:
     A month is first reduced to one price per load, so its window is bounded by the loads.
     """
     key = ("series_id", "month_date")
-    observations = require_fields(retail_price_versions(raw), *key)
+    observations = spread_rows(require_fields(retail_price_versions(raw), *key), raw.count(), *key)
     per_load = keep_latest(observations, [*key, "loaded_at"], OBSERVATION_VERSION)
     in_time = Window.partitionBy(*key).orderBy("loaded_at")
     return (

@@ -10,6 +10,7 @@ from pricelens.jobs import merge, merge_steps
 from pricelens.operators import checks
 from pricelens.operators.joins import row_changes
 from pricelens.plans import changes, marts, staging
+from pricelens.plans.prices import series_price_history
 from pricelens.sources.feeds import PRICE_WORKBOOKS, SERIES_RESPONSES
 from pricelens.sources.update import Update
 from pricelens.streaming.live_tables import LiveNutritionPerDollar
@@ -215,3 +216,7 @@ def test_observations_are_dealt_out_before_revisions_are_settled(observed):
 
 def test_observations_are_dealt_out_before_their_grain_is_checked(observed):
     assert_dealt_out_first(checks.check_grain(observed, ["series_id", "year", "period"]))
+
+
+def test_observations_are_dealt_out_before_their_history_is_told(observed):
+    assert_dealt_out_first(series_price_history(observed))
