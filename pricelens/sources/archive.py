@@ -8,9 +8,8 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 
-import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricelens.sources.landing import fail_on_file
@@ -36,23 +35,22 @@ def restore_files(archive: DataFrame, folder: str, subfolder: Column | None = No
     (root / _DRAFTS).make_folder()
     root_uri = root.arrow_uri()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(files: Iterator[Row]) -> None:
         storage, root_path = pyarrow.fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                target = f"{root_path}/{name.as_py()}"
-                if storage.get_file_info(target).is_file:
-                    continue
-                storage.create_dir(posixpath.dirname(target))
-                draft = f"{root_path}/{_DRAFTS}/{uuid.uuid4().hex}"
-                with storage.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                storage.move(draft, target)
-            yield batch.select(["name"])
+        for name, content in files:
+            target = f"{root_path}/{name}"
+            if storage.get_file_info(target).is_file:
+                continue
+            storage.create_dir(posixpath.dirname(target))
+            draft = f"{root_path}/{_DRAFTS}/{uuid.uuid4().hex}"
+            with storage.open_output_stream(draft, compression=None) as stream:
+                stream.write(content)
+            storage.move(draft, target)
 
     name = F.col("source_file")
     leaves_folder = name.contains("/") | name.isin("", ".", "..")
     base_name = F.when(leaves_folder, fail_on_file("not a base name")).otherwise(name)
     parts = [base_name] if subfolder is None else [subfolder, base_name]
     files = archive.select(F.concat_ws("/", *parts).alias("name"), F.col("content").cast("binary"))
-    files.mapInArrow(write, "name string").write.save(format="noop", mode="append")
+    # Rows reach Python a few at a time, where an Arrow batch would hold thousands of whole files.
+    files.foreachPartition(write)

@@ -11,6 +11,7 @@ from pricelens.operators import checks
 from pricelens.operators.joins import row_changes
 from pricelens.plans import changes, marts, staging
 from pricelens.plans.prices import series_price_history
+from pricelens.sources.archive import restore_files
 from pricelens.sources.feeds import PRICE_WORKBOOKS, SERIES_RESPONSES
 from pricelens.sources.update import Update
 from pricelens.streaming.live_tables import LiveNutritionPerDollar
@@ -220,3 +221,11 @@ def test_observations_are_dealt_out_before_their_grain_is_checked(observed):
 
 def test_observations_are_dealt_out_before_their_history_is_told(observed):
     assert_dealt_out_first(series_price_history(observed))
+
+
+def test_files_are_restored_without_gathering_them_in_arrow_batches(spark, tmp_path):
+    files = {"a.json": b"{}", "b.xlsx": b"\x00\xff", "empty.json": b""}
+    archive = frame(spark, "source_file string, content binary", list(files.items()))
+    with patch.object(type(archive), "mapInArrow", side_effect=AssertionError):
+        restore_files(archive, str(tmp_path))
+    assert {name: (tmp_path / name).read_bytes() for name in files} == files
