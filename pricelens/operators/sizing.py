@@ -1,9 +1,15 @@
 """Size estimates, and task counts for steps whose input says little about the work they do."""
 
+import contextlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # A task sorts or groups this many rows of a few hundred bytes without spilling.
 ROWS_PER_TASK = 400_000
+# A task that only passes narrow rows on to a shuffle can buffer more of them.
+ROWS_PER_SPLIT = 1_500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,6 +28,28 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *by)
 
 
+def read_dense(spark: SparkSession, schema: StructType | str, folder: str) -> DataFrame:
+    """Read Parquet whose rows take only a few bytes each, in splits that are sized by rows.
+
+    A split of the usual bytes would hold tens of millions of rows, and a task that feeds a wide
+    shuffle buffers all of its rows. The split size is a session's setting, so a session of its
+    own opens the files, and the caller's stays as it is.
+    """
+    rows = spark.read.schema(schema).parquet(folder)
+    # Files with fewer bytes than a split has rows are not worth counting.
+    if estimated_bytes(rows) < ROWS_PER_SPLIT or (count := rows.count()) < ROWS_PER_SPLIT:
+        return rows
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        # A reused session also lists settings that only take effect when an application starts.
+        with contextlib.suppress(AnalysisException):
+            reader.conf.set(name, value)
+    cores = spark.sparkContext.defaultParallelism
+    reader.conf.set("spark.sql.files.minPartitionNum", max(cores, count // ROWS_PER_SPLIT + 1))
+    # A union belongs to the session of its first frame.
+    return rows.limit(0).union(reader.read.schema(schema).parquet(folder))
+
+
 def spread_rows(rows: DataFrame, count: int, *by: str | Column) -> DataFrame:
     """Partition rows for a step that holds ``count`` rows in all: more rows make more tasks."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

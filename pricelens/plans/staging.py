@@ -23,7 +23,7 @@ from pricelens.functions.payloads import (
 )
 from pricelens.functions.text import blank_to_null, normalize_label, null_sentinels
 from pricelens.operators.frames import compute_once, require_fields
-from pricelens.operators.joins import broadcast_if_small
+from pricelens.operators.joins import broadcast_if_small, fits_broadcast
 from pricelens.operators.latest import keep_latest
 from pricelens.operators.sizing import spread_rows
 from pricelens.tables import AREA_MONTH, BLS_SERIES_ITEMS, FCT_BLS_PRICES, SERIES_MONTH
@@ -88,8 +88,12 @@ def clean_foods(raw: DataFrame) -> DataFrame:
 
 
 def stg_prices_bls(raw: DataFrame, items: DataFrame) -> DataFrame:
-    """One labelled retail price per series and month."""
-    return label_series(series_prices(raw), items).select(*FCT_BLS_PRICES.columns)
+    """One labelled retail price per series and month.
+
+    Labels that are too many to broadcast are joined to ``whole_series``.
+    """
+    prices = series_prices(raw) if fits_broadcast(items) else whole_series(raw)
+    return label_series(prices, items).select(*FCT_BLS_PRICES.columns)
 
 
 def series_prices(raw: DataFrame) -> DataFrame:
@@ -104,6 +108,15 @@ def series_prices(raw: DataFrame) -> DataFrame:
     return keep_latest(versions, ["lead", *SERIES_MONTH], OBSERVATION_VERSION).drop("lead")
 
 
+def whole_series(raw: DataFrame) -> DataFrame:
+    """The same prices with each series in one task, and more tasks for more observations.
+
+    Windows, groupings and joins on ``series_id`` then run in those tasks, whatever the session's
+    shuffle width. Revisions are settled first, so the calendar bounds even the hottest series.
+    """
+    return spread_rows(series_prices(raw), raw.count(), "series_id")
+
+
 def retail_price_versions(raw: DataFrame) -> DataFrame:
     """Every monthly observation that has a readable price, typed, revisions included."""
     priced = compute_once(filter_monthly_periods(raw), price_usd=safe_decimal("value"))

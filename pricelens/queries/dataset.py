@@ -37,7 +37,7 @@ class Dataset:
         return f"{self._data_dir}/{name}.parquet"
 
     def table(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.location(table.name))
+        return table.scan(self.spark, self.location(table.name))
 
     def archive(self, feed: Feed) -> DataFrame:
         return self._archive(FEED_ARCHIVES[feed])

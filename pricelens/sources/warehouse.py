@@ -106,7 +106,7 @@ class Warehouse:
             marked = self.spark.read.schema(f"{table.ddl}, removed boolean").parquet(version.folder)
             whole = marked.where("NOT removed").drop("removed")
         else:
-            whole = self.spark.read.schema(table.ddl).parquet(version.folder)
+            whole = table.scan(self.spark, version.folder)
         if not version.patches:
             return whole
         reader = self.spark.read.schema(f"{table.ddl}, removed boolean, patch_no int")

@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.functions.casts import AMOUNT
+from pricelens.operators.sizing import read_dense
 
 
 @dataclass(frozen=True, eq=False)
@@ -12,7 +13,8 @@ class Table:
     """A stored table.
 
     ``key`` identifies a row, nulls counting as one value. Files are sorted by ``cluster_by``, so
-    that a filter on it skips most of their content.
+    that a filter on it skips most of their content. A ``dense`` table stores a row in a few bytes,
+    so its scans are split by rows.
     """
 
     name: str
@@ -20,11 +22,18 @@ class Table:
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    dense: bool = False
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    def scan(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table's columns of the Parquet files in a folder."""
+        if self.dense:
+            return read_dense(spark, self.ddl, folder)
+        return spark.read.schema(self.ddl).parquet(folder)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of some rows, in their declared order and types."""
         return rows.selectExpr(*(f"cast({c} AS {kind}) {c}" for c, kind in self.columns.items()))
@@ -57,6 +66,7 @@ RAW_PRICES_BLS = Table(
         "footnotes": "string",
         "loaded_at": "timestamp",
     },
+    dense=True,
 )
 
 RAW_PRICES_FMAP = Table(
