@@ -112,6 +112,11 @@ class Dataset:
         """The retail prices, for queries that can do without the join to their labels."""
         return staging.series_prices(self.raw_prices_bls)
 
+    @cached_property
+    def unlabelled_series(self) -> DataFrame:
+        """The same prices, partitioned for queries that work through each series."""
+        return staging.whole_series(self.raw_prices_bls)
+
     @cached_property
     def stg_prices_bls(self) -> DataFrame:
         return staging.stg_prices_bls(self.raw_prices_bls, self.bls_series_items)

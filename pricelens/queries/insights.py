@@ -58,7 +58,7 @@ def calendar_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing months inside each retail series."""
-    return prices.series_gaps(Dataset(spark, data_dir).unlabelled_prices)
+    return prices.series_gaps(Dataset(spark, data_dir).unlabelled_series)
 
 
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

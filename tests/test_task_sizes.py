@@ -15,6 +15,10 @@ from tests.compare import tuples
 SERIES = [f"S{number}" for number in range(50)]
 MONTHS = 20
 
+SERIES_QUERIES = [
+    "series_gaps",
+]
+
 
 @pytest.fixture
 def tasks(spark, monkeypatch) -> int:
@@ -79,3 +83,8 @@ def test_a_session_reused_with_other_settings_reads_in_splits_too(spark, data_di
 
 def test_many_labels_are_joined_in_tasks_sized_by_rows(shuffle_widths, tasks, no_broadcasts):
     assert shuffle_widths("fct_bls_prices") == {tasks}
+
+
+@pytest.mark.parametrize("name", SERIES_QUERIES)
+def test_series_are_worked_through_in_tasks_sized_by_rows(shuffle_widths, tasks, name):
+    assert shuffle_widths(name) == {tasks}
