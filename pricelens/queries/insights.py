@@ -53,7 +53,7 @@ def price_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retail inflation by the calendar, which never compares across a missing month."""
-    return prices.calendar_inflation(Dataset(spark, data_dir).unlabelled_prices)
+    return prices.calendar_inflation(Dataset(spark, data_dir).unlabelled_series)
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

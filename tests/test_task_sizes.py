@@ -17,6 +17,7 @@ MONTHS = 20
 
 SERIES_QUERIES = [
     "series_gaps",
+    "calendar_inflation",
 ]
 
 
