@@ -33,7 +33,7 @@ def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's training rows: each price, the one before it, and its place in the year."""
-    return forecast.seasonal_lag_features(Dataset(spark, data_dir).unlabelled_prices)
+    return forecast.seasonal_lag_features(Dataset(spark, data_dir).unlabelled_series)
 
 
 def fit_series_ridge(spark: SparkSession, data_dir: str) -> DataFrame:

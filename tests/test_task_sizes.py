@@ -18,6 +18,7 @@ MONTHS = 20
 SERIES_QUERIES = [
     "series_gaps",
     "calendar_inflation",
+    "seasonal_lag_features",
 ]
 
 
