@@ -38,7 +38,7 @@ def seasonal_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_series_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one seasonal ridge model per series, and list its coefficients."""
-    return forecast.fit_series_ridge(Dataset(spark, data_dir).unlabelled_prices)
+    return forecast.fit_series_ridge(Dataset(spark, data_dir).unlabelled_series)
 
 
 def backtest_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def forecast_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_year_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend every series' forecast to twelve months."""
-    return forecast.forecast_year_ahead(Dataset(spark, data_dir).unlabelled_prices)
+    return forecast.forecast_year_ahead(Dataset(spark, data_dir).unlabelled_series)
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:

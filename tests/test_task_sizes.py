@@ -19,6 +19,8 @@ SERIES_QUERIES = [
     "series_gaps",
     "calendar_inflation",
     "seasonal_lag_features",
+    "fit_series_ridge",
+    "forecast_year_ahead",
 ]
 
 
