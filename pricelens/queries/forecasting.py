@@ -43,7 +43,7 @@ def fit_series_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each series' last six months out of sample, beside the last-value baseline."""
-    return forecast.backtest_one_step(Dataset(spark, data_dir).unlabelled_prices)
+    return forecast.backtest_one_step(Dataset(spark, data_dir).unlabelled_series)
 
 
 def forecast_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ SERIES_QUERIES = [
     "seasonal_lag_features",
     "fit_series_ridge",
     "forecast_year_ahead",
+    "backtest_one_step",
 ]
 
 
