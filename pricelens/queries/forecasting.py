@@ -48,7 +48,7 @@ def backtest_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare five ridge penalties per series by backtest error, and mark the best."""
-    return forecast.forecast_penalty_search(Dataset(spark, data_dir).unlabelled_prices)
+    return forecast.forecast_penalty_search(Dataset(spark, data_dir).unlabelled_series)
 
 
 def forecast_year_ahead(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ SERIES_QUERIES = [
     "fit_series_ridge",
     "forecast_year_ahead",
     "backtest_one_step",
+    "forecast_penalty_search",
 ]
 
 
