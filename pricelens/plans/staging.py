@@ -87,12 +87,13 @@ def clean_foods(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_prices_bls(raw: DataFrame, items: DataFrame) -> DataFrame:
+def stg_prices_bls(raw: DataFrame, items: DataFrame, by_series: bool = False) -> DataFrame:
     """One labelled retail price per series and month.
 
-    Labels that are too many to broadcast are joined to ``whole_series``.
+    The prices come as ``whole_series`` if asked ``by_series``, or if the labels are too many to
+    broadcast.
     """
-    prices = series_prices(raw) if fits_broadcast(items) else whole_series(raw)
+    prices = whole_series(raw) if by_series or not fits_broadcast(items) else series_prices(raw)
     return label_series(prices, items).select(*FCT_BLS_PRICES.columns)
 
 

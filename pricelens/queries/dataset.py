@@ -134,6 +134,12 @@ class Dataset:
     def fct_bls_prices(self) -> DataFrame:
         return marts.fct_bls_prices(self.stg_prices_bls)
 
+    @cached_property
+    def labelled_series(self) -> DataFrame:
+        """The retail price table, partitioned for queries that work through each series."""
+        staged = staging.stg_prices_bls(self.raw_prices_bls, self.bls_series_items, by_series=True)
+        return marts.fct_bls_prices(staged)
+
     @cached_property
     def fct_fmap_prices(self) -> DataFrame:
         return marts.fct_fmap_prices(self.stg_prices_fmap, self.stg_fmap_price_index)

@@ -15,7 +15,7 @@ from pricelens.tables import FCT_BLS_FORECAST, FCT_BLS_PRICES
 def fct_bls_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecast job: next month's price of every series, with its backtest accuracy."""
     data = Dataset(spark, data_dir)
-    return run_forecast(data.warehouse(), RUN_TIME, source=data.fct_bls_prices).forecasts
+    return run_forecast(data.warehouse(), RUN_TIME, source=data.labelled_series).forecasts
 
 
 def landing_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         return with_constants(forecast.forecast_summary(stored), stage=stage)
 
     before = summarise("before")
-    warehouse.replace(FCT_BLS_FORECAST, forecast.fct_bls_forecast(data.fct_bls_prices, RUN_TIME))
+    warehouse.replace(FCT_BLS_FORECAST, forecast.fct_bls_forecast(data.labelled_series, RUN_TIME))
     return before.union(summarise("after"))
 
 
@@ -102,7 +102,7 @@ def forecast_vs_new_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = SERIES_RESPONSES.files(spark, data.restore_landing(SERIES_RESPONSES))
     landed = materialize(SERIES_RESPONSES.raw_rows(responses, RUN_TIME))
     landed_prices = staging.series_prices(landed)
-    forecasts = forecast.fct_bls_forecast(data.fct_bls_prices, RUN_TIME)
+    forecasts = forecast.fct_bls_forecast(data.labelled_series, RUN_TIME)
     return forecast.score_forecasts(forecasts, landed_prices)
 
 

@@ -23,6 +23,8 @@ SERIES_QUERIES = [
     "forecast_year_ahead",
     "backtest_one_step",
     "forecast_penalty_search",
+    "fct_bls_forecast",
+    "forecast_summary",
 ]
 
 
