@@ -72,7 +72,7 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all forecasts from the most to the least accurate in the backtest."""
-    forecasts = forecast.fct_bls_forecast(Dataset(spark, data_dir).fct_bls_prices, RUN_TIME)
+    forecasts = forecast.fct_bls_forecast(Dataset(spark, data_dir).labelled_series, RUN_TIME)
     return forecast.accuracy_leaderboard(materialize(forecasts))
 
 

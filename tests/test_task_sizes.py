@@ -25,6 +25,7 @@ SERIES_QUERIES = [
     "forecast_penalty_search",
     "fct_bls_forecast",
     "forecast_summary",
+    "accuracy_leaderboard",
 ]
 
 
