@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens import tables
 from pricelens.jobs import build, load, merge
-from pricelens.jobs.forecast import run_forecast
+from pricelens.jobs.forecast import read_series, run_forecast
 from pricelens.jobs.gate import run_gate
 from pricelens.jobs.merge_steps import InvalidCrosswalkError
 from pricelens.jobs.refresh import STAGES, refresh_tables
@@ -129,7 +129,7 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> bool:
     run = run_forecast(
         warehouse,
         _now(),
-        source=warehouse.read(replace(tables.FCT_BLS_PRICES, name=options.source)),
+        source=read_series(warehouse, replace(tables.FCT_BLS_PRICES, name=options.source)),
         target=replace(tables.FCT_BLS_FORECAST, name=options.target),
         settings=ForecastSettings(options.holdout, options.min_train),
         dry_run=options.dry_run,

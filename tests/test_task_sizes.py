@@ -26,6 +26,7 @@ SERIES_QUERIES = [
     "fct_bls_forecast",
     "forecast_summary",
     "accuracy_leaderboard",
+    "history_for_forecast",
 ]
 
 
