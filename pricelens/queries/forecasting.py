@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.jobs.forecast import forecast_from_landing, run_forecast
 from pricelens.operators.frames import with_constants
+from pricelens.operators.sizing import spread_rows
 from pricelens.plans import forecast, staging
 from pricelens.plans.serving import PROTEIN
 from pricelens.queries.dataset import RUN_TIME, Dataset
@@ -78,9 +79,12 @@ def accuracy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actuals_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every forecast series' price history followed by its forecast point."""
-    prices = materialize(Dataset(spark, data_dir).fct_bls_prices)
-    forecasts = materialize(forecast.fct_bls_forecast(prices, RUN_TIME))
-    return forecast.actuals_with_forecast(prices, forecasts)
+    prices = materialize(Dataset(spark, data_dir).fct_bls_prices, dense=True)
+    count = prices.count()
+    series = spread_rows(prices, count, "series_id")
+    forecasts = materialize(forecast.fct_bls_forecast(series, RUN_TIME))
+    # A shuffled join deals the prices out like the forecasts, so those get the prices' tasks.
+    return forecast.actuals_with_forecast(prices, spread_rows(forecasts, count, "series_id"))
 
 
 def history_for_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.operators.sizing import read_dense
+
 T = TypeVar("T")
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -54,14 +56,16 @@ def _single_machine_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="pricelens-", ignore_cleanup_errors=True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Compute ``rows`` now, into a table in the shared scratch space.
 
     Unlike a cache, the result survives the loss of executors, and Spark knows its true size
-    when it decides whether to broadcast it.
+    when it decides whether to broadcast it. ``dense`` rows are read back in splits sized by rows.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
+    if dense:
+        return read_dense(rows.sparkSession, rows.schema, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

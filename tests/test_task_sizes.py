@@ -27,6 +27,7 @@ SERIES_QUERIES = [
     "forecast_summary",
     "accuracy_leaderboard",
     "history_for_forecast",
+    "actuals_with_forecast",
 ]
 
 
@@ -95,6 +96,10 @@ def test_many_labels_are_joined_in_tasks_sized_by_rows(shuffle_widths, tasks, no
     assert shuffle_widths("fct_bls_prices") == {tasks}
 
 
+def test_many_forecasts_are_joined_in_tasks_sized_by_rows(shuffle_widths, tasks, no_broadcasts):
+    assert shuffle_widths("actuals_with_forecast") == {tasks}
+
+
 @pytest.mark.parametrize("name", SERIES_QUERIES)
 def test_series_are_worked_through_in_tasks_sized_by_rows(shuffle_widths, tasks, name):
     assert shuffle_widths(name) == {tasks}
