@@ -52,10 +52,18 @@ def read_dense(spark: SparkSession, schema: StructType | str, folder: str) -> Da
 
 def spread_rows(rows: DataFrame, count: int, *by: str | Column) -> DataFrame:
     """Partition rows for a step that holds ``count`` rows in all: more rows make more tasks."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, count // ROWS_PER_TASK + 1), *by)
+    return rows.repartition(_task_count(rows.sparkSession, count), *by)
+
+
+def spread_ranges(rows: DataFrame, count: int, *by: str) -> DataFrame:
+    """The same in ranges, so that ordering the result on ``by`` needs no further shuffle."""
+    return rows.repartitionByRange(_task_count(rows.sparkSession, count), *by)
 
 
 def spread_stored(stored: DataFrame, *by: str) -> DataFrame:
     """``spread_rows`` for rows that are stored, and so are cheap to count."""
     return spread_rows(stored, stored.count(), *by)
+
+
+def _task_count(spark: SparkSession, count: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK + 1)

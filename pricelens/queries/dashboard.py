@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.operators.sizing import spread_ranges
 from pricelens.plans import marts, serving, staging
 from pricelens.queries.dataset import RUN_TIME, Dataset
 from pricelens.runtime import materialize
@@ -31,13 +32,14 @@ def price_trend_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month and year-over-year inflation of every retail series, in order."""
-    prices = Dataset(spark, data_dir).fct_bls_prices
+    data = Dataset(spark, data_dir)
+    prices = spread_ranges(data.fct_bls_prices, data.raw_prices_bls.count(), "series_id")
     return serving.ordered_series(serving.series_inflation(prices))
 
 
 def latest_month_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and inflation of every labelled item in the newest month."""
-    return serving.latest_month_snapshot(Dataset(spark, data_dir).fct_bls_prices)
+    return serving.latest_month_snapshot(Dataset(spark, data_dir).labelled_series)
 
 
 def recent_series_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ SERIES_QUERIES = [
     "accuracy_leaderboard",
     "history_for_forecast",
     "actuals_with_forecast",
+    "series_inflation",
+    "latest_month_snapshot",
 ]
 
 
@@ -100,6 +102,12 @@ def test_many_forecasts_are_joined_in_tasks_sized_by_rows(shuffle_widths, tasks,
     assert shuffle_widths("actuals_with_forecast") == {tasks}
 
 
+def test_inflation_stays_in_order_across_its_tasks(spark, data_dir, tasks):
+    rows = available_queries()["series_inflation"](spark, data_dir).collect()
+    expected = [(series, builders.month(n)) for series in sorted(SERIES) for n in range(MONTHS)]
+    assert [(row.series_id, row.month_date) for row in rows] == expected
+
+
 @pytest.mark.parametrize("name", SERIES_QUERIES)
 def test_series_are_worked_through_in_tasks_sized_by_rows(shuffle_widths, tasks, name):
     assert shuffle_widths(name) == {tasks}
